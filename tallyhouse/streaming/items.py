@@ -19,7 +19,7 @@ from tallyhouse.session import in_parallel
 from tallyhouse.sources.datasets import Tables
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import ANALYTICS, QUALITY, Warehouse
-from tallyhouse.streaming.running import arrived_rows, key_counts, start, with_key_counts
+from tallyhouse.streaming.running import arrived_rows, cached, key_counts, start, with_key_counts
 
 
 class QualityMonitor:
@@ -56,7 +56,7 @@ class QualityMonitor:
             counts = evaluate(spark, {self.spec.name: arrived, **needed}, additive).select(repeats.columns)
             self.results.accumulate(counts.unionByName(repeats), tag)
 
-        return start(with_key_counts(rows, key), f"{self.spec.name}_monitor", self.warehouse, store, every)
+        return start(with_key_counts(rows, key), f"{self.spec.name}_monitor", self.warehouse, cached(store), every)
 
     def read(self) -> DataFrame:
         return self.results.read().select("rule_id", "total_records", "failed_records", *named(status=STATUS))
@@ -85,7 +85,7 @@ class DailySales:
             sums = named(total_items="count(*)", gmv=total("price"), total_freight=total("freight_value"))
             self.sales.accumulate(dated.groupBy(self.sales.key).agg(*sums), tag)
 
-        return start(items, "daily_sales", self.warehouse, store, every)
+        return start(items, "daily_sales", self.warehouse, cached(store), every)
 
     def read(self) -> DataFrame:
         return self.sales.read()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.sources.warehouse import ANALYTICS, Warehouse
-from tallyhouse.streaming.running import start
+from tallyhouse.streaming.running import start, upserts_into
 
 
 class OrderStatusTracker:
@@ -26,7 +26,7 @@ class OrderStatusTracker:
         statuses = (
             updates.where("order_id IS NOT NULL")
             .select("update_id", "exported_at", "is_deleted", "order_id", "order_status")
-            .dropDuplicates(["order_id", "update_id"])
+            .dropDuplicates(["update_id"])
             .groupBy("order_id")
             .agg(*history)
             .selectExpr(
@@ -39,7 +39,7 @@ class OrderStatusTracker:
                 "update_count",
             )
         )
-        return start(statuses, "order_status", self.warehouse, self.statuses.upsert, every)
+        return start(statuses, "order_status", self.warehouse, upserts_into(self.statuses), every)
 
     def read(self) -> DataFrame:
         return self.statuses.read()

@@ -13,7 +13,7 @@ from tallyhouse.model import ORDER_PAYMENTS
 from tallyhouse.operators.frames import union_all
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.warehouse import CLEAN, QUALITY, Warehouse
-from tallyhouse.streaming.running import key_counts, start, with_key_counts
+from tallyhouse.streaming.running import cached, key_counts, start, upserts_into, with_key_counts
 
 
 class PaymentRouter:
@@ -33,7 +33,7 @@ class PaymentRouter:
         }
 
     def start(self, payments: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start(with_key_counts(payments, ORDER_PAYMENTS.columns), "payment_routing", self.warehouse, self._store, every)
+        return start(with_key_counts(payments, ORDER_PAYMENTS.columns), "payment_routing", self.warehouse, cached(self._store), every)
 
     def read(self) -> DataFrame:
         """Rows and value per route and payment type, counted from what is stored."""
@@ -81,7 +81,7 @@ class PaymentMatcher:
             payment_value=total("payment_value"),
         )
         per_order = union_all(sides).where("order_id IS NOT NULL").groupBy("order_id").agg(*findings)
-        return start(per_order, "payment_match", self.warehouse, self.unmatched.upsert, every)
+        return start(per_order, "payment_match", self.warehouse, upserts_into(self.unmatched), every)
 
     def read(self) -> DataFrame:
         return self.unmatched.read()

@@ -11,7 +11,7 @@ from tallyhouse.model import ORDER_REVIEWS
 from tallyhouse.sources.deliveries import parse_deliveries
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.warehouse import QUALITY, STAGING, Warehouse
-from tallyhouse.streaming.running import start
+from tallyhouse.streaming.running import cached, start
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -36,7 +36,7 @@ class ReviewIngest:
         self.rejects = warehouse.table(QUALITY, "rejected_deliveries")
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start(files, "review_ingest", self.warehouse, self._store, every)
+        return start(files, "review_ingest", self.warehouse, cached(self._store), every)
 
     def read(self) -> DataFrame:
         """What has been loaded from each file: records, null values and characters."""

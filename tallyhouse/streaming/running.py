@@ -9,19 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import literal_table, union_all
 from tallyhouse.sources.location import Location
+from tallyhouse.sources.stored import KeyedTable
 from tallyhouse.sources.warehouse import Warehouse
 
+Store = Callable[[DataFrame, str], None]
+
 
 def watch_parquet(folder: Location, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that land in a folder, as a stream of bounded batches."""
     return folder.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder.path)
 
 
-def start(
-    stream: DataFrame, name: str, warehouse: Warehouse, store: Callable[[DataFrame, str], None], every: str | None
-) -> StreamingQuery:
+def start(stream: DataFrame, name: str, warehouse: Warehouse, store: Store, every: str | None) -> StreamingQuery:
     """Call ``store(batch, tag)`` for each batch of new or changed rows.
 
     Progress is saved in the warehouse, beside the results. A batch that runs again after a failure
@@ -29,19 +30,35 @@ def start(
     With ``every``, such as "1 minute", the stream keeps running; without, it stops when it has
     caught up.
     """
+    progress = warehouse.root / "streams" / name
+    if not progress.exists():
+        # An empty first batch makes the results readable before anything has arrived.
+        store(literal_table(warehouse.spark, [], stream.schema.toDDL()), f"{name}_start")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress.path)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.foreachBatch(lambda batch, batch_id: store(batch, f"{name}_{batch_id}")).start()
+
 
-    def store_once(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+def cached(store: Store) -> Store:
+    """For a ``store`` that reads its batch several times: compute the batch only once."""
+
+    def store_cached(batch: DataFrame, tag: str) -> None:
         try:
-            # State is saved only by computing the whole batch, even if every write is then skipped.
-            batch.write.format("noop").mode("append").save()
-            store(batch, f"{name}_{batch_id}")
+            _compute(batch.persist())
+            store(batch, tag)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", (warehouse.root / "streams" / name).path)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(store_once).start()
+    return store_cached
+
+
+def upserts_into(table: KeyedTable) -> Store:
+    return lambda batch, tag: _compute(batch) if table.has_applied(tag) else table.upsert(batch, tag)
+
+
+def _compute(batch: DataFrame) -> None:
+    """State is saved only by computing the whole batch, so even one that needs no storing is computed."""
+    batch.write.format("noop").mode("append").save()
 
 
 def with_key_counts(stream: DataFrame, key: Sequence[str]) -> DataFrame:
