@@ -111,14 +111,29 @@ UPDATE_SCHEMA = pa.schema(
     | dict.fromkeys(ORDERS.columns, pa.string())
 )
 
+WHOLESALE_TYPES = {
+    "customer": {"c_custkey": pa.int64(), "c_acctbal": pa.float64()},
+    "supplier": {"s_suppkey": pa.int64()},
+    "part": {"p_partkey": pa.int64()},
+    "orders": {"o_orderkey": pa.int64(), "o_custkey": pa.int64(), "o_orderdate": pa.timestamp("us")},
+    "lineitem": dict.fromkeys(["l_orderkey", "l_partkey", "l_suppkey", "l_linenumber"], pa.int64())
+    | {"l_quantity": pa.float64(), "l_shipdate": pa.timestamp("us")},
+}
+WHOLESALE_POOLS = {
+    pa.int64(): [None, *[0] * 6, *range(12)],
+    pa.float64(): [None, float("nan"), -0.0, 0.0, -1.5, 17.0],
+    pa.timestamp("us"): [None, datetime(1995, 4, 2, 2, 30), datetime(1995, 4, 2, 3, 15), datetime(1996, 1, 1)],
+}
+
 
 def write_awkward_data(folder: Path, seed: int = 1, empty: bool = False) -> str:
-    """Write the marketplace's tables into a folder, or with ``empty`` only their schemas."""
+    """Write all input tables into a folder, or with ``empty`` only their schemas."""
     rng = random.Random(seed)
     tables = {f"raw_{name}": (_text_schema(spec), _rows(rng, spec, ROW_COUNTS[name])) for name, spec in TABLES.items()}
     tables["order_updates"] = (UPDATE_SCHEMA, _updates(rng))
     tables["review_files"] = (FILE_SCHEMA, _files(rng))
     tables["quality_rules"] = (RULE_SCHEMA, RULES)
+    tables |= {name: (pa.schema(types), _wholesale_rows(rng, name)) for name, types in WHOLESALE_TYPES.items()}
     for name, (schema, rows) in tables.items():
         _write(folder, name, schema, [] if empty else rows)
     return str(folder)
@@ -182,3 +197,9 @@ def _files(rng: random.Random) -> list[tuple]:
     scrambled = [f"{HEADER}\n{''.join(rng.choices(pieces, k=rng.randrange(60)))}" for _ in range(60)]
     contents = [*FILE_CONTENTS, *scrambled, FILE_CONTENTS[3]]
     return [(file_id, f"delivery_{file_id}.csv", content) for file_id, content in enumerate(contents, start=-4)]
+
+
+def _wholesale_rows(rng: random.Random, name: str) -> list[tuple]:
+    ids = rng.choices(range(12), k=200) if name == "lineitem" else range(10)
+    _, *types = WHOLESALE_TYPES[name].values()
+    return [(row_id, *(rng.choice(WHOLESALE_POOLS[kind]) for kind in types)) for row_id in ids]
