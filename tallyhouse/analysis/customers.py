@@ -24,7 +24,8 @@ def customers_by_place(staging: Tables) -> DataFrame:
     """Customers, orders and GMV per state and city, ignoring case and outer spaces."""
     orders = with_customer(_valued_orders(staging), staging, PERSON, "customer_city", "customer_state", how="inner")
     place = named(customer_state="upper(trim(customer_state))", customer_city="lower(trim(customer_city))")
-    return orders.groupBy(*place).agg(*named(customer_count=f"count(DISTINCT {PERSON})", order_count="count(*)", gmv=total("gmv")))
+    figures = named(customer_count=f"count(DISTINCT {PERSON})", order_count="count(*)", gmv=total("gmv"))
+    return orders.groupBy(*place).agg(*figures)
 
 
 def cohorts(staging: Tables) -> DataFrame:
@@ -32,9 +33,10 @@ def cohorts(staging: Tables) -> DataFrame:
 
     Orders are summed per person and month first, so the windows see one row per month at most.
     """
-    orders = with_customer(_valued_orders(staging, PURCHASED), staging, PERSON, how="inner").dropna(subset=[PERSON, PURCHASED])
+    orders = with_customer(_valued_orders(staging, PURCHASED), staging, PERSON, how="inner")
     return (
-        orders.groupBy(PERSON, *named(order_month=month_of(PURCHASED)))
+        orders.dropna(subset=[PERSON, PURCHASED])
+        .groupBy(PERSON, *named(order_month=month_of(PURCHASED)))
         .agg(*named(orders="count(*)", gmv="sum(gmv)"))
         .select("*", *named(cohort_month=f"min(order_month) OVER (PARTITION BY {PERSON})"))
         .groupBy("cohort_month", *named(months_since=f"{month_number('order_month')} - {month_number('cohort_month')}"))
@@ -88,13 +90,14 @@ def identity_groups(staging: Tables) -> DataFrame:
     reviewed_orders = lookup(orders, reviews.select("order_id").distinct(), "order_id", "inner")
 
     holders = staging["customers"].select("customer_id", PERSON).dropna()
+    summary = named(least_holder=f"min({PERSON})", is_shared=f"min({PERSON}) <> max({PERSON})")
     links = []
     for held, onward in (("customer_id", reviewed_orders), ("order_id", reviews), ("review_id", None)):
-        least = holders.groupBy(held).agg(*named(least_holder=f"min({PERSON})", is_shared=f"min({PERSON}) <> max({PERSON})"))
-        least = materialize(least, "identities")
+        least = materialize(holders.groupBy(held).agg(*summary), "identities")
         links.append(lookup(holders, least.where("is_shared"), held, "inner").select(PERSON, "least_holder"))
         if onward is not None:
-            holders = lookup(onward, least.select(held, *named(**{PERSON: "least_holder"})), held, "inner")
+            passed_on = lookup(onward, least.selectExpr(held, f"least_holder AS {PERSON}"), held, "inner")
+            holders = materialize(passed_on.drop(held), "identities")
 
     members = connected_components(union_all(links)).toDF(PERSON, "group_id")
     sizes = members.groupBy("group_id").agg(*named(group_size="count(*)"))

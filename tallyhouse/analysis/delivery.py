@@ -9,7 +9,7 @@ from tallyhouse.functions.calendar import SECONDS_PER_DAY, day_of, month_of, sec
 from tallyhouse.functions.expressions import named
 from tallyhouse.marts.facts import with_customer
 from tallyhouse.model import DELIVERED, ORDERS, PROMISED, PURCHASED, SHIPPED
-from tallyhouse.operators.frames import to_rows
+from tallyhouse.operators.frames import to_rows, where_computed
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.percentiles import exact_percentiles
 from tallyhouse.operators.picking import typed_lead_rows
@@ -29,8 +29,7 @@ QUANTILE_ACCURACY = 2_000
 def deliveries(raw_orders: DataFrame) -> DataFrame:
     """The lead rows of the delivered orders, with ``delivery_seconds``, ``delivery_days`` and ``is_late``."""
     return (
-        typed_lead_rows(raw_orders, ORDERS)
-        .where(IS_DELIVERED)
+        where_computed(typed_lead_rows(raw_orders, ORDERS), IS_DELIVERED)
         .select("*", *named(delivery_seconds=seconds_between(PURCHASED, DELIVERED), is_late=IS_LATE))
         .select("*", *named(delivery_days=f"delivery_seconds / {SECONDS_PER_DAY}"))
     )
@@ -48,13 +47,10 @@ def delivery_by_month(raw_orders: DataFrame) -> DataFrame:
 
 def delivery_quantiles_by_state(staging: Tables) -> DataFrame:
     """Estimated median and tail of delivery days per customer state, from one small sketch each."""
-    quantiles = f"percentile_approx(delivery_days, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
-    return (
-        with_customer(deliveries(staging["orders"]), staging, "customer_state")
-        .groupBy("customer_state")
-        .agg(*named(delivered_orders="count(*)", days=quantiles))
-        .select("customer_state", "delivered_orders", *named(p50_days="days[0]", p90_days="days[1]", p99_days="days[2]"))
-    )
+    days = f"percentile_approx(delivery_days, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
+    figures = named(delivered_orders="count(*)", p50_days=f"{days}[0]", p90_days=f"{days}[1]", p99_days=f"{days}[2]")
+    orders = with_customer(deliveries(staging["orders"]), staging, "customer_state")
+    return orders.groupBy("customer_state").agg(*figures)
 
 
 def scores_against_delivery(raw_orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -85,15 +81,20 @@ def daily_backlog(raw_orders: DataFrame) -> DataFrame:
 
     An order is two events, not one row per open day. The running sum sees one row per active day.
     """
-    orders = typed_lead_rows(raw_orders, ORDERS, "order_status", PURCHASED, SHIPPED, DELIVERED).where(
-        f"{PURCHASED} IS NOT NULL AND (order_status IN {CLOSED_STATUSES!r}) IS NOT TRUE"
+    orders = where_computed(
+        typed_lead_rows(raw_orders, ORDERS, "order_status", PURCHASED, SHIPPED, DELIVERED),
+        f"{PURCHASED} IS NOT NULL AND (order_status IN {CLOSED_STATUSES!r}) IS NOT TRUE",
     )
     events = [(day_of(PURCHASED), "true"), (f"CASE WHEN {IS_DELIVERED} THEN {day_of(DELIVERED)} END", "false")]
     running = named(
         open_orders="sum(placed - delivered) OVER (ORDER BY day)",
         quiet_until="coalesce(lead(day) OVER (ORDER BY day) - 1, day)",
     )
-    on_the_day = named(placed_orders="if(calendar_day = day, placed, 0)", delivered_orders="if(calendar_day = day, delivered, 0)")
+    each_day = named(
+        calendar_day="date_add(day, quiet_days)",
+        placed_orders="if(quiet_days = 0, placed, 0)",
+        delivered_orders="if(quiet_days = 0, delivered, 0)",
+    )
     return (
         to_rows(orders, ["day", "is_purchase"], events)
         .where("day IS NOT NULL")
@@ -101,6 +102,5 @@ def daily_backlog(raw_orders: DataFrame) -> DataFrame:
         .agg(*named(placed="count_if(is_purchase)", delivered="count_if(NOT is_purchase)"))
         .select("*", *running)
         .selectExpr("*", "explode(sequence(0, datediff(quiet_until, day))) AS quiet_days")
-        .selectExpr("*", "date_add(day, quiet_days) AS calendar_day")
-        .select("calendar_day", *on_the_day, "open_orders")
+        .select(*each_day, "open_orders")
     )

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import mean, named, total
-from tallyhouse.marts.core import CATEGORY
+from tallyhouse.marts.categories import CATEGORY
 from tallyhouse.marts.facts import product_categories
 from tallyhouse.model import TRANSLATIONS
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.pagerank import page_rank
 from tallyhouse.operators.picking import lead_rows, top_rows
+from tallyhouse.session import together
 
 
 def sales_by_english_category(items: DataFrame, raw_products: DataFrame, raw_translations: DataFrame) -> DataFrame:
@@ -48,5 +50,6 @@ def bought_together(baskets: Baskets, min_together: int = 2) -> DataFrame:
 
 def copurchase_centrality(baskets: Baskets, iterations: int = 15, damping: float = 0.85) -> DataFrame:
     """Each product's neighbours, link weight and PageRank in the network of shared baskets."""
-    ranked = baskets.neighbour_counts().join(baskets.page_rank(iterations, damping), "product_id")
-    return ranked.select("product_id", "neighbour_count", "total_weight", "score")
+    spark = baskets.members.sparkSession
+    neighbours, ranks = together(spark, baskets.neighbour_counts, lambda: page_rank(baskets, iterations, damping))
+    return neighbours.join(ranks, "product_id")

@@ -20,6 +20,7 @@ from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import with_membership
 from tallyhouse.quality.builtin import REFERENTIAL_RULES, SEVERE_VALUE_RULES
 from tallyhouse.quality.engine import breaks, failing_rows
+from tallyhouse.quality.rules import tables_of
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.datasets import Tables
 from tallyhouse.sources.scratch import materialize
@@ -36,36 +37,40 @@ class Cascade:
 
 
 def cascade(spark: SparkSession, staging: Tables) -> Cascade:
-    valid = {name: _valid_rows(staging[name], name) for name in TABLES}
+    """Split staging into the rows that a strict layer keeps and records of those that it removes."""
+    is_valid = {name: _validity(name) for name in TABLES}
     leads: dict[str, DataFrame] = {}
 
     def settle(name: str) -> DataFrame:
-        return materialize(_with_lost_parents(counted_leads(valid[name], TABLES[name]), name, staging, leads), "cascade")
+        candidates = counted_leads(staging[name].where(is_valid[name]), TABLES[name])
+        return materialize(_with_lost_parents(candidates, name, staging, leads), "cascade")
 
-    order = TopologicalSorter({name: [rule.parent for rule in REFERENTIAL_RULES if rule.table == name] for name in TABLES})
+    parents = {name: [rule.parent for rule in REFERENTIAL_RULES if rule.table == name] for name in TABLES}
+    order = TopologicalSorter(parents)
     order.prepare()
     while ready := order.get_ready():
         leads.update(zip(ready, in_parallel(spark, settle, ready), strict=True))
         order.done(*ready)
 
     invalid = [
-        as_records(failing_rows(staging, name, SEVERE_VALUE_RULES), TABLES[name], reason="'invalid'", rule_ids="failed_rules")
-        for name in dict.fromkeys(rule.table for rule in SEVERE_VALUE_RULES)
+        _records(failing_rows(staging, name, SEVERE_VALUE_RULES), name, "invalid")
+        for name in tables_of(SEVERE_VALUE_RULES)
     ]
-    duplicate = surplus_rows(valid, leads).selectExpr(
+    duplicate = surplus_rows(staging, leads, among=is_valid).selectExpr(
         "source_table", "record_identifier", "'duplicate' AS reason", "array(rule_id) AS rule_ids", CONTEXT
     )
-    orphan = [
-        as_records(leads[name].where("is_orphan"), TABLES[name], reason="'orphan'", rule_ids="failed_rules")
-        for name in dict.fromkeys(rule.table for rule in REFERENTIAL_RULES)
-    ]
+    orphan = [_records(leads[name].where("is_orphan"), name, "orphan") for name in tables_of(REFERENTIAL_RULES)]
     kept = {name: leads[name].where("NOT is_orphan").select(spec.columns) for name, spec in TABLES.items()}
     return Cascade(kept, union_all([*invalid, duplicate, *orphan]))
 
 
-def _valid_rows(raw: DataFrame, name: str) -> DataFrame:
+def _validity(name: str) -> str:
     broken = " OR ".join(breaks(rule) for rule in SEVERE_VALUE_RULES if rule.table == name)
-    return raw.where(f"NOT ({broken or 'false'})")
+    return f"NOT ({broken or 'false'})"
+
+
+def _records(rows: DataFrame, name: str, reason: str) -> DataFrame:
+    return as_records(rows, TABLES[name], reason=f"'{reason}'", rule_ids="failed_rules")
 
 
 def _with_lost_parents(rows: DataFrame, name: str, staging: Tables, settled: Tables) -> DataFrame:
@@ -77,4 +82,5 @@ def _with_lost_parents(rows: DataFrame, name: str, staging: Tables, settled: Tab
             rows = with_membership(rows, rule.column, remaining, f"in_{rule.parent}", skew_from=staging[name])
             failures.append(f"CASE WHEN NOT in_{rule.parent} THEN '{rule.rule_id}' END")
     failed = f"array_compact(CAST(array({', '.join(failures)}) AS ARRAY<STRING>))"
-    return rows.selectExpr(*columns, f"{failed} AS failed_rules").selectExpr("*", "size(failed_rules) > 0 AS is_orphan")
+    judged = rows.selectExpr(*columns, f"{failed} AS failed_rules")
+    return judged.selectExpr("*", "size(failed_rules) > 0 AS is_orphan")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from tallyhouse.cleaning.quarantine import CONTEXT, as_records
+from tallyhouse.cleaning.quarantine import CONTEXT
+from tallyhouse.functions.expressions import aliased
+from tallyhouse.functions.records import record_identifier, record_json
 from tallyhouse.model import TABLES, TableSpec
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import union_all, where_computed
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picking import first_rows
 from tallyhouse.operators.windows import SortedGroups, sum_before
@@ -19,30 +23,55 @@ def counted_leads(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return first_rows(raw, spec.key, values, source_rows="count(*)")
 
 
-def surplus_rows(staging: Tables, leads: Tables) -> DataFrame:
+def surplus_rows(staging: Tables, leads: Tables, among: Mapping[str, str] | None = None) -> DataFrame:
     """A quarantine record for every staging row but the lead row of its key.
 
-    ``leads`` holds the stored ``counted_leads`` of each table. Only the rows of repeated keys are
-    sorted and numbered, and a key with very many rows is numbered by many tasks.
+    ``leads`` holds the stored ``counted_leads`` of each table. If they were chosen among only some
+    of a table's rows, ``among`` gives the SQL condition for those. Only the rows of repeated keys are
+    sorted and numbered, all tables in one go, and a key with very many rows by many tasks.
     """
-    repeated = union_all(_repeated_rows(staging[name], leads[name], TABLES[name]) for name in leads)
-    largest = union_all(rows.select("source_rows") for rows in leads.values()).selectExpr("max(source_rows)").first()[0]
-    numbered = SortedGroups.of(repeated, "_key", ["_text"], largest or 0).with_columns(_earlier=sum_before("1"))
+    specs = [TABLES[name] for name in leads]
+    repeated = union_all(
+        _repeated_rows(staging[spec.name], leads[spec.name], spec, (among or {}).get(spec.name, "true"))
+        for spec in specs
+    )
+    sizes = union_all(rows.select("source_rows") for rows in leads.values())
+    largest = sizes.selectExpr("coalesce(max(source_rows), 0)").first()[0]
+    cells = _cells(max(specs, key=lambda spec: len(spec.columns)))
+    nulls_last = [term for cell in cells for term in (f"{cell} IS NULL", cell)]
+    numbered = SortedGroups.of(repeated, "_key", nulls_last, largest).with_columns(_earlier=sum_before("1"))
+
+    as_json = " ".join(f"WHEN '{spec.name}' THEN {record_json(spec, _cells(spec))}" for spec in specs)
     return numbered.rows.where("_earlier > 0").selectExpr(
         "source_table",
         "record_identifier",
         "'UNIQ-' || source_table AS rule_id",
         "_earlier + 1 AS copy_no",
         "is_exact_copy",
-        CONTEXT,
+        f"CASE source_table {as_json} END AS {CONTEXT}",
+    )
+
+
+def _repeated_rows(raw: DataFrame, leads: DataFrame, spec: TableSpec, condition: str) -> DataFrame:
+    """The rows of repeated keys, in one shape for all tables."""
+    key, row = f"{_key_text(spec)} AS _key", f"array({', '.join(spec.columns)})"
+    repeated_keys = leads.where("source_rows > 1").selectExpr(key, f"{row} AS _lead")
+    rows = where_computed(lookup(raw.selectExpr("*", key), repeated_keys, "_key", "inner"), condition)
+    details = aliased(
+        source_table=f"'{spec.name}'",
+        record_identifier=record_identifier(spec),
+        is_exact_copy=f"{row} = _lead",
+        **dict(zip(_cells(spec), spec.columns, strict=True)),
     )
+    return rows.selectExpr("_key", *details)
+
+
+def _key_text(spec: TableSpec) -> str:
+    """One text, never null, for each table and key. The lengths keep null and all texts apart."""
+    parts = (f"coalesce({column} || '#' || length({column}), '#')" for column in spec.key)
+    return f"concat_ws('/', {', '.join(parts)}, '{spec.name}')"
 
 
-def _repeated_rows(raw: DataFrame, leads: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows of repeated keys, in one shape for all tables. Inside an array, null equals null."""
-    key = f"array('{spec.name}', {', '.join(spec.key)}) AS _key"
-    nulls_last = ", ".join(f"struct({column} IS NULL AS is_null, {column} AS text)" for column in spec.columns)
-    repeated_keys = leads.where("source_rows > 1").selectExpr(key, f"array({', '.join(spec.columns)}) AS _lead")
-    rows = lookup(raw.selectExpr("*", key), repeated_keys, "_key", "inner")
-    is_exact_copy = f"array({', '.join(spec.columns)}) = _lead"
-    return as_records(rows, spec, _key="_key", _text=f"array({nulls_last})", is_exact_copy=is_exact_copy)
+def _cells(spec: TableSpec) -> list[str]:
+    """Names for a table's columns by position, which all tables share."""
+    return [f"_cell_{position}" for position in range(len(spec.columns))]

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.cleaning.tables import HAS_BAD_WEIGHT, LACKS_A_MEASURE, PAYMENT_ROUTES
-from tallyhouse.functions.expressions import named
+from tallyhouse.functions.expressions import aliased
 from tallyhouse.functions.parsing import with_typed_column
 from tallyhouse.functions.records import record_identifier, record_json
 from tallyhouse.model import ORDER_PAYMENTS, PRODUCTS, TABLES, TableSpec
 from tallyhouse.operators.frames import union_all
 from tallyhouse.quality.engine import failing_rows
-from tallyhouse.quality.rules import Rule
+from tallyhouse.quality.rules import Rule, tables_of
 from tallyhouse.sources.datasets import Tables
 
 CONTEXT = "original_values_or_context"
@@ -27,7 +27,7 @@ NO_INSTALLMENTS = ("DOM-order_payments-installments", "Installments > 0", "Insta
 def as_records(raw: DataFrame, spec: TableSpec, **details: str) -> DataFrame:
     """Staging rows as quarantine records, with ``details`` between their identifier and their text."""
     columns = {"source_table": f"'{spec.name}'", "record_identifier": record_identifier(spec), **details}
-    return raw.select(*named(**columns, **{CONTEXT: record_json(spec)}))
+    return raw.selectExpr(*aliased(**columns, **{CONTEXT: record_json(spec)}))
 
 
 def restored(records: DataFrame, spec: TableSpec) -> DataFrame:
@@ -58,7 +58,7 @@ def rule_failures(staging: Tables, rules: Sequence[Rule]) -> DataFrame:
     """One record per staging row and rule that it breaks."""
     return union_all(
         as_records(failing_rows(staging, table, rules), TABLES[table], rule_id="explode(failed_rules)")
-        for table in dict.fromkeys(rule.table for rule in rules)
+        for table in tables_of(rules)
     )
 
 

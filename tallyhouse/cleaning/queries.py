@@ -30,3 +30,13 @@ def clean_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review row, typed, with its free text untouched."""
     return read_clean(spark, data_dir)["order_reviews"]
+
+
+def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer row. All of it stays text, so zip codes keep their leading zeros."""
+    return read_clean(spark, data_dir)["customers"]
+
+
+def clean_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every seller row, as text like the customers."""
+    return read_clean(spark, data_dir)["sellers"]

@@ -11,7 +11,8 @@ WITH described AS (
               FROM (DESCRIBE FROM raw_product_category_name_translation)
 )
 SELECT table_name, column_name,
-       CASE WHEN column_name IN ('order_item_id', 'payment_sequential', 'payment_installments', 'review_score') THEN 'int'
+       CASE WHEN column_name IN ('order_item_id', 'payment_sequential', 'payment_installments', 'review_score')
+            THEN 'int'
             WHEN regexp_matches(column_name, '(^price|_value|_lenght|_qty|_g|_cm)$') THEN 'number'
             WHEN regexp_matches(column_name, '_(timestamp|at|date)$') THEN 'time'
             ELSE 'text' END AS kind

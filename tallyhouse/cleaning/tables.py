@@ -10,7 +10,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.expressions import named
+from tallyhouse.functions.expressions import aliased
 from tallyhouse.functions.parsing import with_types
 from tallyhouse.model import MEASURES, MILESTONES, TABLES, WEIGHT
 from tallyhouse.sources.datasets import LazyTables, Tables, read_staging
@@ -35,7 +35,6 @@ PAYMENT_ROUTES = {
     "quarantine": "payment_installments < 1",
     "unaccounted": "payment_installments IS NULL",
 }
-PAYMENT_ROUTE = f"CASE {' '.join(f'WHEN {condition} THEN {name!r}' for name, condition in PAYMENT_ROUTES.items())} END"
 
 
 def blank_reversed_milestones(orders: DataFrame) -> DataFrame:
@@ -52,13 +51,13 @@ def blank_reversed_milestones(orders: DataFrame) -> DataFrame:
             columns[column] = f"CASE WHEN {in_order} THEN {column} END"
         else:
             columns[column] = column
-    return orders.select(*named(**columns))
+    return orders.selectExpr(*aliased(**columns))
 
 
 def blank_weightless_measures(products: DataFrame) -> DataFrame:
     """Distrust all measures of a product without a positive weight, but keep it for its sales."""
     trusted = {measure: f"CASE WHEN {WEIGHT} > 0 THEN {measure} END" for measure in MEASURES}
-    return products.select(*named(**{column: trusted.get(column, column) for column in products.columns}))
+    return products.selectExpr(*aliased(**{column: trusted.get(column, column) for column in products.columns}))
 
 
 def keep_payable(payments: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def fields_of(record: str) -> str:
     quoted = rf"""r'(?s)\A"({QUOTED_TEXT})"?+(.*)'"""
     unquoted = f"""replace(regexp_extract(field, {quoted}, 1), '""', '"') || regexp_extract(field, {quoted}, 2)"""
     fields = f"regexp_extract_all(',' || {record}, r',({FIELD})')"
-    return f"""transform({fields}, field -> if(startswith(field, '"'), {unquoted}, field))"""
+    with_quotes = f"""transform({fields}, field -> if(startswith(field, '"'), {unquoted}, field))"""
+    return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
 
 
 def leaves_quote_open(line: str) -> str:

@@ -6,9 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(column: str) -> str:
+    """A column name as SQL, whatever characters it holds."""
+    return f"`{column.replace('`', '``')}`"
+
+
+def aliased(**expressions: str) -> list[str]:
+    """Arguments for ``selectExpr``, from SQL expressions keyed by their output names."""
+    return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
+
+
 def named(**expressions: str) -> list[Column]:
-    """Columns for ``select`` or ``agg``, from SQL expressions keyed by their output names."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+    """The same as columns, for ``select``, ``groupBy`` or ``agg``."""
+    return [F.expr(expression) for expression in aliased(**expressions)]
 
 
 def money(amount: str) -> str:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.expressions import named
+from tallyhouse.functions.expressions import aliased, quoted
 from tallyhouse.model import Kind, TableSpec
 
 # The accepted spelling of each kind, and the type that it is read into.
@@ -19,17 +19,24 @@ FORMS = {
 }
 
 
+def has_form(text: str, kind: Kind) -> str:
+    """Whether a text is spelt like an integer, amount or time. Spaces at both ends are ignored."""
+    form, _ = FORMS[kind]
+    return rf"{text} RLIKE r'\A *{form} *\z'"
+
+
 def typed(text: str, kind: Kind) -> str:
-    """The value that a text expression stands for. Spaces at both ends are ignored."""
+    """The value that a text expression stands for."""
     if kind is Kind.TEXT:
         return text
-    form, sql_type = FORMS[kind]
-    return rf"CASE WHEN {text} RLIKE r'\A *{form} *\z' THEN try_cast({text} AS {sql_type}) END"
+    _, sql_type = FORMS[kind]
+    return f"CASE WHEN {has_form(text, kind)} THEN try_cast({text} AS {sql_type}) END"
 
 
 def with_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Type whichever of the table's columns are present; any other column passes through."""
-    return rows.select(*named(**{name: typed(name, spec.kinds.get(name, Kind.TEXT)) for name in rows.columns}))
+    values = {name: typed(quoted(name), spec.kinds.get(name, Kind.TEXT)) for name in rows.columns}
+    return rows.selectExpr(*aliased(**values))
 
 
 def with_typed_column(raw: DataFrame, spec: TableSpec, name: str, expression: str) -> DataFrame:

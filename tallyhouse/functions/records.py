@@ -12,9 +12,10 @@ def record_identifier(spec: TableSpec) -> str:
     return " || '-' || ".join(spec.key)
 
 
-def record_json(spec: TableSpec) -> str:
-    """A JSON object of every column's raw text, nulls included."""
-    return f"to_json(struct({', '.join(spec.columns)}), map('ignoreNullFields', 'false'))"
+def record_json(spec: TableSpec, cells: Iterable[str] | None = None) -> str:
+    """A JSON object of every column's raw text, nulls included. ``cells`` holds them under other names."""
+    fields = ", ".join(f"{cell} AS {column}" for cell, column in zip(cells or spec.columns, spec.columns, strict=True))
+    return f"to_json(struct({fields}), map('ignoreNullFields', 'false'))"
 
 
 def null_cells(columns: Iterable[str]) -> str:

@@ -18,8 +18,8 @@ TAG_PREFIX = "orders_"
 class MonthlySales:
     """Sales per purchase month, corrected by what changed instead of being computed again.
 
-    A changed order is subtracted as it was and added as it is, so an update costs in proportion to
-    the batch and writes only the months touched. Each write is tagged with the version of the orders
+    A changed order is subtracted as it was and added as it is, so an update reads only the changed
+    orders and writes only the months touched. Each write is tagged with the version of the orders
     that it reflects; after a crash, or several merges, ``catch_up`` continues from there.
     """
 
@@ -37,23 +37,24 @@ class MonthlySales:
 
     def load(self, items: DataFrame) -> None:
         """Compute all months from the clean items and the orders as they are now."""
-        version = self.orders.version
-        totals = self.order_totals.replace(order_totals(items))
-        self.table.replace(_by_month(self._signed(version, +1), totals), f"{TAG_PREFIX}{version}")
+        self.order_totals.replace(order_totals(items))
+        self._compute_all()
 
     def catch_up(self) -> None:
-        """Apply whatever has been merged into the orders since the last call."""
+        """Apply what has been merged since the last call. If the orders were rewritten in full, start afresh."""
         reflected, version = int(self.table.current()[-1].tag.removeprefix(TAG_PREFIX)), self.orders.version
         if reflected == version:
             return
-        changed = self.orders.table.keys_changed(after=reflected)
-        moves = restrict(self._signed(reflected, -1).unionByName(self._signed(version, +1)), changed, "order_id")
-        corrections = _by_month(moves, restrict(self.order_totals.read(), changed, "order_id"))
-        self.table.accumulate(corrections, f"{TAG_PREFIX}{version}")
+        moves = self.orders.moves(after=reflected)
+        if moves is None:
+            self._compute_all()
+        else:
+            corrections = _by_month(moves, restrict(self.order_totals.read(), moves, "order_id"))
+            self.table.accumulate(corrections, f"{TAG_PREFIX}{version}")
 
-    def _signed(self, version: int, sign: int) -> DataFrame:
-        columns = named(order_month=month_of(PURCHASED), sign=str(sign))
-        return self.orders.read(version).select("order_id", "order_status", *columns)
+    def _compute_all(self) -> None:
+        months = _by_month(self.orders.read().selectExpr("*", "1 AS sign"), self.order_totals.read())
+        self.table.replace(months, f"{TAG_PREFIX}{self.orders.version}")
 
 
 def _by_month(orders: DataFrame, totals: DataFrame) -> DataFrame:
@@ -66,4 +67,4 @@ def _by_month(orders: DataFrame, totals: DataFrame) -> DataFrame:
         gmv=total_or_zero("sign * gmv"),
         total_freight=total_or_zero("sign * total_freight"),
     )
-    return orders.join(totals, "order_id", "left").groupBy("order_month").agg(*sums)
+    return orders.join(totals, "order_id", "left").groupBy(*named(order_month=month_of(PURCHASED))).agg(*sums)

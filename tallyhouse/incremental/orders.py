@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.cleaning.tables import HAS_ANOMALY, clean_table
-from tallyhouse.functions.expressions import named
-from tallyhouse.model import ORDERS
+from tallyhouse.functions.expressions import aliased, named
+from tallyhouse.model import ORDERS, PURCHASED
 from tallyhouse.operators.joins import restrict
 from tallyhouse.operators.picking import last_rows, lead_rows
 from tallyhouse.operators.windows import SortedGroups, following, previous, sum_before
+from tallyhouse.session import together
 from tallyhouse.sources.warehouse import CLEAN, QUALITY, Warehouse
 
 VERSION = ["exported_at", "update_id"]
 
+# What the tables that follow the current orders need to know about one.
+FOLLOWED = f"struct(order_status, {PURCHASED})"
+
 
 def exported_versions(raw_orders: DataFrame, *columns: str) -> DataFrame:
     """The export's lead rows in the shape of updates, with a null version that any update beats."""
@@ -32,7 +36,11 @@ def later_export(raw_orders: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 class CurrentOrders:
-    """The stored clean orders. A deleted order stays as a tombstone, to fend off older updates."""
+    """The stored clean orders. A deleted order stays as a tombstone, to fend off older updates.
+
+    Each stored row also notes the status and purchase time that it ``replaced``, so that tables
+    which follow this one can correct themselves from the changed rows alone.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.table = warehouse.keyed_table(CLEAN, "current_orders", ["order_id"])
@@ -42,26 +50,43 @@ class CurrentOrders:
     def version(self) -> int:
         return self.table.current()[-1].number
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        remaining = self.table.read(as_of).where("NOT is_deleted")
+    def read(self) -> DataFrame:
+        remaining = self.table.read().where("NOT is_deleted")
         return remaining.selectExpr(*ORDERS.columns, "has_timestamp_anomaly", "update_id AS last_update_id")
 
     def load(self, raw_orders: DataFrame) -> None:
         """Start from a full export."""
-        self.table.replace(self._cleaned(exported_versions(raw_orders)))
+        self.table.replace(_as_stored(exported_versions(raw_orders), replaced=f"if(false, {FOLLOWED}, NULL)"))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of updates, writing only the orders for which it brings a newer version."""
-        self.rejected.upsert(updates.where("order_id IS NULL").distinct())
         version = f"struct({', '.join(VERSION)})"
-        stored = restrict(self.table.read().selectExpr("order_id", f"{version} AS stored_version"), updates, "order_id")
-        compared = winning_versions(updates).join(stored, "order_id", "left")
-        self.table.upsert(self._cleaned(compared.where(f"stored_version IS NULL OR {version} > stored_version")))
-
-    @staticmethod
-    def _cleaned(versions: DataFrame) -> DataFrame:
-        anomaly = named(has_timestamp_anomaly=HAS_ANOMALY)
-        return clean_table(versions, ORDERS.name).select(*ORDERS.columns, *anomaly, *VERSION, "is_deleted")
+        stored = self.table.read().select(
+            "order_id", *named(stored_version=version, stored=f"if(is_deleted, NULL, {FOLLOWED})")
+        )
+        compared = winning_versions(updates).join(restrict(stored, updates, "order_id"), "order_id", "left")
+        newer = compared.where(f"stored_version IS NULL OR {version} > stored_version")
+        together(
+            updates.sparkSession,
+            lambda: self.table.upsert(_as_stored(newer, replaced="stored")),
+            lambda: self.rejected.upsert(updates.where("order_id IS NULL").distinct()),
+        )
+
+    def moves(self, after: int) -> DataFrame | None:
+        """The changes after a version: with ``sign`` -1 an order as it was, with +1 as it became.
+
+        None if the table has been rewritten in full since.
+        """
+        changes = self.table.changes(after)
+        if changes is None:
+            return None
+        states = f"explode(map(-1, replaced, 1, if(is_deleted, NULL, {FOLLOWED}))) AS (sign, state)"
+        return changes.selectExpr("order_id", states).where("state IS NOT NULL").select("order_id", "sign", "state.*")
+
+
+def _as_stored(versions: DataFrame, replaced: str) -> DataFrame:
+    notes = aliased(has_timestamp_anomaly=HAS_ANOMALY, replaced=replaced)
+    return clean_table(versions, ORDERS.name).selectExpr(*ORDERS.columns, *VERSION, "is_deleted", *notes)
 
 
 def status_periods(raw_orders: DataFrame, updates: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ WITH versions AS (
 ), islands AS (
     SELECT *, row_number() OVER timeline AS place, lead(exported_at) OVER timeline AS replaced_at,
            row_number() OVER timeline
-               - row_number() OVER (PARTITION BY order_id, is_deleted, order_status ORDER BY exported_at NULLS FIRST) AS island
+               - row_number() OVER (PARTITION BY order_id, is_deleted, order_status
+                    ORDER BY exported_at NULLS FIRST) AS island
     FROM versions
     WINDOW timeline AS (PARTITION BY order_id ORDER BY exported_at NULLS FIRST)
 )

@@ -46,18 +46,21 @@ def forecast_sales(staging: Tables, warehouse: Warehouse, months: int = 3, cover
         for measure in MEASURES
         for part in ("forecast", "low", "high")
     }
-    month = named(forecast_month="make_date(int(month_no DIV 12), month_no % 12 + 1, 1)", months_ahead=f"month_no - {origin}")
+    month = named(
+        forecast_month="make_date(int(month_no DIV 12), month_no % 12 + 1, 1)", months_ahead=f"month_no - {origin}"
+    )
     return forecast(history, origin, months, coverage).groupBy("product_category", *month).agg(*named(**wide))
 
 
 def monthly_history(staging: Tables) -> DataFrame:
     """The ``value`` of each measure per category and ``month_no`` in which it sold anything."""
     items = with_category(clean_table(staging["order_items"], "order_items"), product_categories(staging["products"]))
-    orders = typed_lead_rows(staging["orders"], ORDERS, PURCHASED).select("order_id", *named(month_no=month_number(PURCHASED)))
+    orders = typed_lead_rows(staging["orders"], ORDERS, PURCHASED)
+    dated = orders.select("order_id", *named(month_no=month_number(PURCHASED))).dropna()
     monthly = (
         items.groupBy("order_id", "product_category")
         .agg(*named(gmv="sum(price)"))
-        .join(orders.dropna(), "order_id")
+        .join(dated, "order_id")
         .groupBy("product_category", "month_no")
         .agg(*named(orders="count(*)", gmv="coalesce(sum(gmv), 0)"))
     )
@@ -72,22 +75,22 @@ def forecast(history: DataFrame, origin: int, months: int, coverage: float) -> D
     seasons = F.broadcast(_seasonal_factors(known))
 
     def with_season(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", "month_no % 12 AS season").join(seasons, ["measure", "season"], "left").fillna(1.0, ["factor"])
+        seasoned = rows.selectExpr("*", "month_no % 12 AS season")
+        return seasoned.join(seasons, ["measure", "season"], "left").fillna(1.0, ["factor"])
 
     # Since its first sale, a month without sales is a month with zero sales.
     zeros = known.groupBy(SERIES).agg(*named(since="min(month_no)"))
     zeros = zeros.selectExpr(*SERIES, f"explode(sequence(since, {origin})) AS month_no", "0D AS value")
     filled = union_all([known, zeros]).groupBy(*SERIES, "month_no").agg(*named(value="sum(value)"))
-    trends = with_season(filled).selectExpr("*", "value / factor AS level").groupBy(SERIES).agg(
-        *named(
-            n="count(*)",
-            centre="avg(month_no)",
-            mean="avg(level)",
-            sxx="regr_sxx(level, month_no)",
-            sxy="regr_sxy(level, month_no)",
-            syy="regr_syy(level, month_no)",
-        )
+    moments = named(
+        n="count(*)",
+        centre="avg(month_no)",
+        mean="avg(level)",
+        sxx="regr_sxx(level, month_no)",
+        sxy="regr_sxy(level, month_no)",
+        syy="regr_syy(level, month_no)",
     )
+    trends = with_season(filled).selectExpr("*", "value / factor AS level").groupBy(SERIES).agg(*moments)
 
     # With fewer than four months there is no trend to speak of, and the range is the mean itself.
     trend = "greatest(if(n < 4, mean, mean + sxy / sxx * (month_no - centre)), 0)"
@@ -96,15 +99,14 @@ def forecast(history: DataFrame, origin: int, months: int, coverage: float) -> D
     variance = f"greatest(syy - sxy * sxy / sxx, 0) / (n - 2) * ({growth} + 1 / n + pow(month_no - centre, 2) / sxx)"
     z = NormalDist().inv_cdf((1 + coverage) / 2)
     student_t = f"({z}D + {(z**3 + z) / 4}D / (n - 2))"
+    in_season = named(
+        forecast="trend * factor", low="greatest(trend - margin, 0) * factor", high="(trend + margin) * factor"
+    )
     return (
         with_season(trends.selectExpr("*", f"explode(sequence({origin + 1}, {origin + months})) AS month_no"))
         .select("*", *named(trend=trend))
         .select("*", *named(margin=f"if(n < 4, abs(mean), {student_t} * sqrt({variance}))"))
-        .select(
-            *SERIES,
-            "month_no",
-            *named(forecast="trend * factor", low="greatest(trend - margin, 0) * factor", high="(trend + margin) * factor"),
-        )
+        .select(*SERIES, "month_no", *in_season)
     )
 
 
@@ -128,7 +130,7 @@ def backtest(history: DataFrame, origin: int, months: int, coverage: float) -> D
 
 def _last_full_month(history: DataFrame) -> int:
     totals = history.where("measure = 'orders'").groupBy("month_no").agg(*named(orders="sum(value)"))
-    full = totals.withColumn("busiest", totals.selectExpr("max(orders)").scalar()).where(f"orders >= {MIN_MONTH_SHARE} * busiest")
+    full = totals.where(F.col("orders") >= MIN_MONTH_SHARE * totals.selectExpr("max(orders)").scalar())
     return full.selectExpr("coalesce(max(month_no), 0)").first()[0]
 
 

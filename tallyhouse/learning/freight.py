@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.model import MEASURES, PRODUCTS, WEIGHT
-from tallyhouse.operators.frames import literal_table
+from tallyhouse.operators.frames import literal_table, where_computed
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picking import typed_lead_rows
 from tallyhouse.sources.scratch import materialize
@@ -35,13 +35,16 @@ class Tariff:
         return f"({self.base!r}D + {self.per_gram!r}D * weight + {self.per_cubic_cm!r}D * volume)"
 
 
-def freight_outliers(items: DataFrame, raw_products: DataFrame, warehouse: Warehouse, threshold: float = 4.0) -> DataFrame:
+def freight_outliers(
+    items: DataFrame, raw_products: DataFrame, warehouse: Warehouse, threshold: float = 4.0
+) -> DataFrame:
     """The items whose freight lies more than ``threshold`` spreads from a least-squares tariff."""
     sizes = named(weight=f"double({WEIGHT})", volume=" * ".join(f"double({side})" for side in MEASURES[1:]))
-    measured = typed_lead_rows(raw_products, PRODUCTS).where(" AND ".join(f"{measure} > 0" for measure in MEASURES))
+    is_measured = " AND ".join(f"{measure} > 0" for measure in MEASURES)
+    products = where_computed(typed_lead_rows(raw_products, PRODUCTS), is_measured).select("product_id", *sizes)
     shown = ["order_id", "order_item_id", "product_id", "freight_value"]
-    charges = lookup(items.where("freight_value >= 0").select(shown), measured.select("product_id", *sizes), "product_id", "inner")
-    charges = materialize(charges, MODEL)
+    charged = where_computed(items.select(shown), "freight_value >= 0")
+    charges = materialize(lookup(charged, products, "product_id", "inner", skew_from=items), MODEL)
 
     tariff = fit_tariff(charges)
     error = f"(freight_value - {tariff.expected_freight})"
@@ -72,7 +75,7 @@ def fit_tariff(charges: DataFrame) -> Tariff:
     if moments.mean_freight is None:
         return Tariff(0.0, 0.0, 0.0)
     covariances = np.array(moments.covariances)
-    scale = np.array([variance**-0.5 if varies else 0.0 for variance, varies in zip(covariances.diagonal(), moments.varies, strict=True)])
+    scale = np.power(covariances.diagonal(), -0.5, out=np.zeros(len(INPUTS)), where=moments.varies)
     correlations = covariances * np.outer(scale, scale)
     slopes = scale * (np.linalg.pinv(correlations, rcond=1e-12) @ (scale * moments.with_freight))
     return Tariff(float(moments.mean_freight - slopes @ moments.means), *slopes.tolist())

@@ -81,13 +81,14 @@ def predict_delivery_days(staging: Tables, warehouse: Warehouse, test_from: str)
         return examples.select(*shown, *named(predicted_days="CAST(NULL AS DOUBLE)"))
 
     predictions = model.transform(examples).select(*shown, "predicted_days")
-    median = examples.where(IS_TRAINING).selectExpr(f"percentile_approx(actual_days, 0.5, {QUANTILE_ACCURACY})").scalar()
+    median = examples.where(IS_TRAINING).selectExpr(f"percentile_approx(actual_days, 0.5, {QUANTILE_ACCURACY})")
+    held_out = predictions.where(IS_TEST).withColumn("training_median", median.scalar())
     scores = named(
         test_orders="count(*)",
         mean_absolute_error="avg(abs(predicted_days - actual_days))",
         error_of_training_median="avg(abs(training_median - actual_days))",
     )
-    store_model(model, predictions.where(IS_TEST).withColumn("training_median", median).select(*scores), warehouse, DELIVERY_MODEL)
+    store_model(model, held_out.select(*scores), warehouse, DELIVERY_MODEL)
     return predictions
 
 

@@ -31,13 +31,15 @@ def learn_low_review(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def learn_customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Five segments of customers, by how recently, how often and how much they buy."""
-    return segments.segment_customers(read_marts(spark, data_dir)["v_customer_analysis"], Warehouse.at(spark, output_dir))
+    customers = read_marts(spark, data_dir)["v_customer_analysis"]
+    return segments.segment_customers(customers, Warehouse.at(spark, output_dir))
 
 
 def learn_freight_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Freight charges that are implausible for the product's weight and size."""
     staging = read_staging(spark, data_dir)
-    return freight.freight_outliers(clean_tables(staging)["order_items"], staging["products"], Warehouse.at(spark, output_dir))
+    items = clean_tables(staging)["order_items"]
+    return freight.freight_outliers(items, staging["products"], Warehouse.at(spark, output_dir))
 
 
 def learn_sales_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from itertools import combinations, permutations
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.functions.parsing import typed
+from tallyhouse.functions.parsing import has_form, typed
 from tallyhouse.functions.sketches import SHARD, distinct_sketch, merged_set_sketch, set_sketch
 from tallyhouse.model import Kind
 from tallyhouse.operators.frames import literal_table, to_rows, union_all
@@ -61,12 +61,13 @@ def propose_rules(spark: SparkSession, tables: Tables, min_confidence: float = 0
     """Catalogue entries for the regularities of all-text tables, each with its evidence."""
     profile = materialize(union_all(_profile(name, rows) for name, rows in tables.items()), "rules")
     columns = profile.where("filled > 0").drop("sketch").collect()
+    required = [column for column in columns if column.filled >= min_confidence * column.row_count]
     identifying = [column for column in columns if _could_identify(column)]
     keys = [column for column in identifying if column.distinct_values >= PROMISING * column.row_count]
     keyless = [column for column in identifying if column.table_name not in {key.table_name for key in keys}]
 
     candidates = [
-        *(_about(column, Dimension.COMPLETENESS) for column in columns if column.filled >= min_confidence * column.row_count),
+        *(_about(column, Dimension.COMPLETENESS) for column in required),
         *(_about(column, Dimension.UNIQUENESS) for column in keys),
         *_two_column_keys(tables, keyless),
         *_foreign_keys(profile, identifying, keys),
@@ -93,13 +94,14 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
     counts = {
         "row_count": "count(*)",
         "filled": "count(value)",
-        "numbers": f"count({typed('value', Kind.NUMBER)})",
-        "fractions": "count_if(value RLIKE '^-?[0-9]+[.]')",
-        "zero_padded": "count_if(value RLIKE '^0[0-9]')",
-        "times": f"count({typed('value', Kind.TIME)})",
+        "numbers": "count_if(is_number)",
+        "fractions": "count_if(is_number AND contains(value, '.'))",
+        "zero_padded": "count_if(is_number AND value >= '00' AND value < '1')",
+        "times": f"count_if(contains(value, '-') AND {has_form('value', Kind.TIME)})",
     }
     return (
-        cells.groupBy("column_name", *named(shard=SHARD))
+        cells.select("*", *named(is_number=has_form("value", Kind.NUMBER)))
+        .groupBy("column_name", *named(shard=SHARD))
         .agg(*named(**counts, sketch=set_sketch("value")))
         .groupBy(*named(table_name=f"'{table}'"), "column_name")
         .agg(*named(**{name: f"sum({name})" for name in counts}, sketch=merged_set_sketch("sketch")))
@@ -179,28 +181,34 @@ def _ranges(tables: Tables, columns: Sequence[Row]) -> list[Candidate]:
     cells = union_all(
         to_rows(
             tables[table],
-            ["table_name", "column_name", "value"],
-            [(f"'{table}'", f"'{name}'", typed(name, Kind.NUMBER)) for name in names],
+            ["table_name", "column_name", "cents"],
+            [(f"'{table}'", f"'{name}'", f"bigint(100 * {typed(name, Kind.NUMBER)})") for name in names],
         )
         for table, names in _by_table(columns).items()
     )
-    step = "CAST(pow(10, floor(log10(greatest(abs(value), 0.01)))) AS DECIMAL(18, 2))"
+    step = "bigint(pow(10, floor(log10(greatest(abs(cents), 1)))))"
+    bucket = named(low="cents - pmod(cents, step)", high="cents + pmod(-cents, step)")
     column = "PARTITION BY table_name, column_name"
+    position = named(up_to=f"sum(count) OVER ({column} ORDER BY low, high)", filled=f"sum(count) OVER ({column})")
     bounds = (
-        cells.where("value IS NOT NULL")
-        .groupBy("table_name", "column_name", *named(low=f"value - pmod(value, {step})", high=f"value + pmod(-value, {step})"))
+        cells.where("cents IS NOT NULL")
+        .select("*", *named(step=step))
+        .groupBy("table_name", "column_name", *bucket)
         .count()
-        .select("*", *named(up_to=f"sum(count) OVER ({column} ORDER BY low, high)", filled=f"sum(count) OVER ({column})"))
+        .select("*", *position)
         .where(f"up_to > {RANGE_TAIL} * filled AND up_to - count < {1 - RANGE_TAIL} * filled")
         .groupBy("table_name", "column_name")
-        .agg(*named(low="double(min(low))", high="double(max(high))"))
+        .agg(*named(low="min(low) / 100", high="max(high) / 100"))
+        .take(len(columns))
     )
-    return [_about(found, Dimension.VALIDITY, min_value=found.low, max_value=found.high) for found in bounds.take(len(columns))]
+    return [_about(found, Dimension.VALIDITY, min_value=found.low, max_value=found.high) for found in bounds]
 
 
 def _time_orders(columns: Sequence[Row]) -> list[Candidate]:
     return [
-        Candidate(Dimension.CONSISTENCY, table, pair) for table, names in _by_table(columns).items() for pair in permutations(names, 2)
+        Candidate(Dimension.CONSISTENCY, table, pair)
+        for table, names in _by_table(columns).items()
+        for pair in permutations(names, 2)
     ]
 
 

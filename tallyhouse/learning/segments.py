@@ -18,7 +18,9 @@ SCALING = "customer_segment_scaling"
 CENTRES = "customer_segment_centres"
 
 
-def segment_customers(customer_analysis: DataFrame, warehouse: Warehouse, segments: int = 5, seed: int = 1) -> DataFrame:
+def segment_customers(
+    customer_analysis: DataFrame, warehouse: Warehouse, segments: int = 5, seed: int = 1
+) -> DataFrame:
     """Assign every paying customer to a k-means segment, numbered from the least to the most valuable.
 
     The three values are long-tailed and on different scales, so their logarithms are standardised
@@ -45,9 +47,11 @@ def segment_customers(customer_analysis: DataFrame, warehouse: Warehouse, segmen
 
 def _standardised(customers: DataFrame, warehouse: Warehouse) -> DataFrame:
     moments = [
-        (f"'{name}'", f"avg(log1p({name}))", f"if(min({name}) = max({name}), 0, stddev_pop(log1p({name})))") for name in FEATURES
+        (f"'{name}'", f"avg(log1p({name}))", f"if(min({name}) = max({name}), 0, stddev_pop(log1p({name})))")
+        for name in FEATURES
     ]
-    scaling = warehouse.table(MODELS, SCALING).replace(to_rows(customers, ["feature", "log_mean", "log_deviation"], moments))
+    fitted = to_rows(customers, ["feature", "log_mean", "log_deviation"], moments)
+    scaling = warehouse.table(MODELS, SCALING).replace(fitted)
     scaled = {
         f"scaled_{name}": f"(log1p({name}) - {mean!r}D) / {deviation!r}D" if deviation else "0D"
         for name, mean, deviation in scaling.take(len(FEATURES))

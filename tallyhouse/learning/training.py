@@ -9,6 +9,7 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.expressions import aliased
 from tallyhouse.model import PURCHASED
 from tallyhouse.sources.stored import VersionedFolder
 from tallyhouse.sources.warehouse import MODELS, Warehouse
@@ -35,10 +36,11 @@ def fit(examples: DataFrame, features: Sequence[str], *estimators: Estimator) ->
     The model replaces a missing feature by its training mean, so no row is ever dropped.
     """
     training = examples.where(IS_TRAINING)
-    count, *means = training.selectExpr("count(*)", *(f"coalesce(avg(double({name})), 0)" for name in features)).first()
-    if count == 0:
+    averages = aliased(**{name: f"coalesce(avg(double({name})), 0)" for name in features})
+    means = training.selectExpr("count(*) AS example_count", *averages).first()
+    if means.example_count == 0:
         return None
-    filled = ", ".join(f"coalesce({name}, {mean!r}D) AS filled_{name}" for name, mean in zip(features, means, strict=True))
+    filled = ", ".join(f"coalesce({name}, {means[name]!r}D) AS filled_{name}" for name in features)
     preparation = [
         SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
         VectorAssembler(inputCols=[f"filled_{name}" for name in features], outputCol="features"),
@@ -48,11 +50,12 @@ def fit(examples: DataFrame, features: Sequence[str], *estimators: Estimator) ->
 
 def store_model(model: PipelineModel, scores: DataFrame, warehouse: Warehouse, name: str) -> None:
     """Store a model as ``models/<name>`` and its one row of test scores as ``models/<name>_scores``."""
-    with VersionedFolder(warehouse.root / MODELS / name).new_version() as folder:
-        model.save(folder.path)
+    with VersionedFolder(warehouse.root / MODELS / name).new_version() as version:
+        model.save(version.folder.path)
     stored = warehouse.table(MODELS, f"{name}_scores").replace(scores)
     log.info("%s on held-out rows: %s", name, stored.first().asDict())
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
+    """The newest stored model of that name."""
     return PipelineModel.load(VersionedFolder(warehouse.root / MODELS / name).current()[-1].folder.path)

@@ -14,14 +14,12 @@ from tallyhouse.cleaning.quarantine import invalid_records
 from tallyhouse.cleaning.tables import HAS_ANOMALY, clean_tables, validity_flag
 from tallyhouse.functions.calendar import month_of
 from tallyhouse.functions.expressions import mean, money, named, percentage, ratio, total
-from tallyhouse.marts.persons import PERSON, person_totals
-from tallyhouse.model import APPROVED, PURCHASED, UNKNOWN_CATEGORY
+from tallyhouse.marts.categories import category_sales
+from tallyhouse.marts.persons import person_counts, person_totals
+from tallyhouse.model import APPROVED, PURCHASED
 from tallyhouse.operators.frames import side_by_side, with_total
-from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.datasets import LazyTables, Tables, read_staging
 
-CATEGORY = f"coalesce(product_category_name, '{UNKNOWN_CATEGORY}')"
-
 
 def order_totals(items: DataFrame) -> DataFrame:
     """Items summed per order: the only form in which they are joined to orders."""
@@ -31,10 +29,9 @@ def order_totals(items: DataFrame) -> DataFrame:
 
 def order_kpis(customers: DataFrame, orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
     """The headline figures in one row. Each table is aggregated at its own grain."""
-    persons = person_totals(customers, orders).where(f"{PERSON} IS NOT NULL")
     figures = side_by_side(
         orders.select(*named(total_orders="count(DISTINCT order_id)")),
-        persons.select(*named(total_customers="count(*)", repeat_customers="count_if(total_orders > 1)")),
+        person_counts(customers, orders),
         items.select(*named(gmv=total("price"), total_freight=total("freight_value"), total_items="count(*)")),
         reviews.select(*named(average_review_score=mean("review_score"))),
     )
@@ -69,24 +66,6 @@ def monthly_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def category_sales(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales per product category. A repeated product row counts its items again."""
-    listings = products.groupBy("product_id", "product_category_name").agg(*named(listings="count(*)"))
-    sales = named(
-        total_items="sum(copies)",
-        gmv=total("price * copies"),
-        total_freight=total("freight_value * copies"),
-        merchandise_plus_freight=total("(price + freight_value) * copies"),
-        order_count="count(DISTINCT order_id)",
-    )
-    return (
-        lookup(items, listings, "product_id")
-        .select("*", *named(product_category=CATEGORY, copies="coalesce(listings, 1)"))
-        .groupBy("product_category")
-        .agg(*sales)
-    )
-
-
 def payment_analysis(payments: DataFrame) -> DataFrame:
     """Orders, transactions and value per payment method."""
     return payments.groupBy("payment_type").agg(
@@ -130,7 +109,8 @@ def data_quality_summary(orders: DataFrame, products: DataFrame, quarantine: Dat
         valid_order_timestamp_percentage=percentage(f"count_if({approved_in_order})", f"count({approved_in_order})"),
     )
     uncategorised = named(products_with_missing_category="count_if(product_category_name IS NULL)")
-    return side_by_side(quarantine.select(*quarantined), orders.select(*milestones), products.select(*uncategorised)).select(
+    figures = side_by_side(quarantine.select(*quarantined), orders.select(*milestones), products.select(*uncategorised))
+    return figures.select(
         "total_invalid_records",
         "invalid_product_records",
         "invalid_payment_records",

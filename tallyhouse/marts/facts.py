@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.cleaning.tables import clean_tables
 from tallyhouse.functions.calendar import month_of
 from tallyhouse.functions.expressions import mean, named, total
-from tallyhouse.marts.core import CATEGORY
+from tallyhouse.marts.categories import CATEGORY
 from tallyhouse.marts.persons import PERSON
 from tallyhouse.model import CUSTOMERS, ORDERS, PRODUCTS, PURCHASED
 from tallyhouse.operators.frames import union_all
@@ -70,26 +70,21 @@ def sales_cube(staging: Tables) -> DataFrame:
     up. Grouping by person first then makes the customer count a plain count as well.
     """
     items = with_category(clean_tables(staging)["order_items"], product_categories(staging["products"]))
-    per_order = items.groupingSets([["order_id", "product_category"], ["order_id"]], "order_id", "product_category").agg(
+    with_and_without = [["order_id", "product_category"], ["order_id"]]
+    per_order = items.groupingSets(with_and_without, *with_and_without[0]).agg(
         *named(total_items="count(*)", gmv="sum(price)")
     )
     orders = typed_lead_rows(staging["orders"], ORDERS, "customer_id", PURCHASED)
-    placed = with_customer(orders, staging, PERSON, "customer_state").select("*", *named(order_month=month_of(PURCHASED)))
+    dated = orders.select("order_id", "customer_id", *named(order_month=month_of(PURCHASED)))
 
     always = ["product_category", PERSON]
     subsets = [["order_month", "customer_state"], ["order_month"], ["customer_state"], []]
     level = "4 * grouping(order_month) + if(product_category IS NULL, 2, 0) + grouping(customer_state)"
+    sums = {"total_items": "sum(total_items)", "gmv": total("gmv")}
     return (
-        per_order.join(placed, "order_id", "left")
+        per_order.join(with_customer(dated, staging, PERSON, "customer_state"), "order_id", "left")
         .groupingSets([always + subset for subset in subsets], *always, *subsets[0])
-        .agg(*named(grouping_level=level, total_items="sum(total_items)", gmv="sum(gmv)", order_count="count(order_id)"))
+        .agg(*named(grouping_level=level, **sums, order_count="count(order_id)"))
         .groupBy("grouping_level", "order_month", "product_category", "customer_state")
-        .agg(
-            *named(
-                total_items="sum(total_items)",
-                gmv=total("gmv"),
-                order_count="sum(order_count)",
-                customer_count=f"count({PERSON})",
-            )
-        )
+        .agg(*named(**sums, order_count="sum(order_count)", customer_count=f"count({PERSON})"))
     )

@@ -10,14 +10,28 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import named, total
 from tallyhouse.model import PURCHASED
+from tallyhouse.operators.fanout import has_crowded_key, overcounts
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import lookup, with_membership
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 PERSON = "customer_unique_id"
 
-# While no customer id has more rows than this, pairing orders with customer rows stays linear.
-MAX_ROWS_PER_ID = 16
+
+def person_counts(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row: the known persons with an order, and those among them with more than one.
+
+    A person has several orders exactly if their least and greatest order id differ. Both can be
+    taken per customer id first, so that no customer row meets more than one row of orders.
+    """
+    placed = orders.where("customer_id IS NOT NULL").groupBy("customer_id")
+    ranges = placed.agg(*named(low="min(order_id)", high="max(order_id)"))
+    return (
+        lookup(customers.select("customer_id", PERSON).dropna(), ranges, "customer_id", "inner")
+        .groupBy(PERSON)
+        .agg(*named(came_back="min(low) < max(high)"))
+        .select(*named(total_customers="count(*)", repeat_customers="count_if(came_back)"))
+    )
 
 
 def person_totals(customers: DataFrame, orders: DataFrame, order_values: DataFrame | None = None) -> DataFrame:
@@ -26,55 +40,37 @@ def person_totals(customers: DataFrame, orders: DataFrame, order_values: DataFra
     The result is that of pairing every customer row with every order row of its customer id, each
     pair carrying the ``gmv`` that ``order_values`` gives its order. The null person is one group.
     """
-    placed = orders.where("customer_id IS NOT NULL")
-    valued = placed.selectExpr("customer_id", "order_id", f"{PURCHASED} AS first_order", f"{PURCHASED} AS last_order")
-    valued = valued.selectExpr("*", "0 AS gmv") if order_values is None else lookup(valued, order_values, "order_id")
-    identified = customers.where("customer_id IS NOT NULL")
-    holders = identified.groupBy("customer_id", PERSON).agg(*named(copies="count(*)"))
+    holders = customers.where("customer_id IS NOT NULL").select("customer_id", PERSON)
+    placed = orders.where("customer_id IS NOT NULL").selectExpr(
+        "customer_id", "order_id", f"{PURCHASED} AS first_order", f"{PURCHASED} AS last_order"
+    )
+    valued = placed.selectExpr("*", "0 AS gmv") if order_values is None else lookup(placed, order_values, "order_id")
 
-    if identified.groupBy("customer_id").count().where(f"count > {MAX_ROWS_PER_ID}").isEmpty():
-        pairs = lookup(valued, holders, "customer_id", "inner", skew_from=placed)
-        order_count = "count(DISTINCT order_id)"
+    if has_crowded_key(holders, "customer_id"):
+        shares, order_count = _shares_by_id(holders, valued, placed), "sum(orders)"
     else:
-        per_id = valued.groupBy("customer_id").agg(
-            *named(orders="count(DISTINCT order_id)", gmv="sum(gmv)", first_order="min(first_order)", last_order="max(last_order)")
-        )
-        summed = lookup(holders, per_id, "customer_id", "inner", skew_from=identified)
-        pairs = union_all([summed, _overcounts(holders, placed)])
-        order_count = "sum(orders)"
-
-    return pairs.groupBy(PERSON).agg(
+        shares = lookup(valued, holders, "customer_id", "inner", skew_from=placed)
+        order_count = "count(DISTINCT order_id)"
+    return shares.groupBy(PERSON).agg(
         *named(
             total_orders=order_count,
-            total_gmv=total("gmv * copies"),
+            total_gmv=total("gmv"),
             first_order_date="min(first_order)",
             last_order_date="max(last_order)",
         )
     )
 
 
-def _overcounts(holders: DataFrame, orders: DataFrame) -> DataFrame:
-    """Negative ``orders`` for each order that a person holds through more than one customer id.
-
-    Only orders listed under several ids are at risk. A person's id with the most of them is their
-    anchor: its orders are never listed per person, only probed for those of the person's other ids.
-    """
-    listings = orders.select("customer_id", "order_id").dropna()
-    under_several = listings.groupBy("order_id").agg(*named(is_shared="min(customer_id) <> max(customer_id)"))
-    shared = lookup(listings, under_several.where("is_shared").select("order_id"), "order_id", "inner")
-    shared = materialize(shared.distinct(), "persons")
-
-    # Wrapped in a struct, the null person joins like any other.
-    at_risk = lookup(holders, shared.groupBy("customer_id").count(), "customer_id", "inner")
-    at_risk = materialize(at_risk.selectExpr(f"struct({PERSON}) AS person", "customer_id", "count"), "persons")
-    anchors = at_risk.groupBy("person").agg(*named(anchor="max(struct(count, customer_id)).customer_id"))
-    elsewhere = (
-        lookup(at_risk, anchors, "person", "inner")
-        .where("customer_id <> anchor")
-        .join(shared, "customer_id")
-        .groupBy("person", *named(listing="array(anchor, order_id)"))
-        .count()
+def _shares_by_id(holders: DataFrame, valued: DataFrame, placed: DataFrame) -> DataFrame:
+    """What each customer id adds to each of its persons, without pairing them with its orders."""
+    sums = named(
+        orders="count(DISTINCT order_id)", gmv="sum(gmv)", first_order="min(first_order)", last_order="max(last_order)"
+    )
+    held = materialize(holders.groupBy("customer_id", PERSON).agg(*named(copies="count(*)")), "persons")
+    shares = lookup(held, valued.groupBy("customer_id").agg(*sums), "customer_id", "inner")
+    return union_all(
+        [
+            shares.selectExpr(PERSON, "orders", "gmv * copies AS gmv", "first_order", "last_order"),
+            overcounts(held, placed, "customer_id", PERSON, "order_id").selectExpr(PERSON, "-overcount AS orders"),
+        ]
     )
-    anchored = shared.selectExpr("array(customer_id, order_id)")
-    probed = with_membership(materialize(elsewhere, "persons"), "listing", anchored, "is_under_anchor")
-    return probed.selectExpr(f"person.{PERSON}", "if(is_under_anchor, 0, 1) - count AS orders")

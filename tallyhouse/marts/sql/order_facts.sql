@@ -1,7 +1,8 @@
 WITH paid AS (
     SELECT order_id, count(*) AS payments, sum(payment_value) AS payment_value FROM clean_order_payments GROUP BY ALL
 ), reviewed AS (
-    SELECT order_id, count(*) AS reviews, avg(review_score) AS average_review_score FROM clean_order_reviews GROUP BY ALL
+    SELECT order_id, count(*) AS reviews, avg(review_score) AS average_review_score
+    FROM clean_order_reviews GROUP BY ALL
 )
 SELECT order_id, customer_unique_id, order_status, order_purchase_timestamp,
        coalesce(items, 0) AS item_count, price_sum AS gmv, freight_sum AS total_freight,

@@ -1,12 +1,9 @@
 """Which products share baskets, computed without pairing off a huge basket.
 
-A bulk order of n products stands for n * n / 2 pairs. Two facts avoid listing them, and keep every
-result exact:
-
-* A pair that shares k baskets shares one outside the k - 1 largest of either product. So each
-  product's largest bulk baskets are *set aside*: they suggest no partners, and are only asked
-  whether they hold a partner found elsewhere. This is prefix filtering, as in set-similarity joins.
-* A sum over a product's neighbours is a sum over its baskets' totals, less its own part.
+A bulk order of n products stands for n * n / 2 pairs. But a pair that shares k baskets shares one
+outside the k - 1 largest of either product. So each product's largest bulk baskets are *set aside*:
+they suggest no partners, and are only asked whether they hold a partner found elsewhere. This is
+prefix filtering, as in set-similarity joins, and it keeps every result exact.
 """
 
 from __future__ import annotations
@@ -16,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import hot_key_rows, lookup, salts_for, with_membership
+from tallyhouse.operators.joins import lookup, salts_for, with_membership
 from tallyhouse.operators.picking import top_rows
 from tallyhouse.sources.scratch import materialize
 
@@ -24,18 +21,32 @@ from tallyhouse.sources.scratch import materialize
 # searched for partners, that is done in blocks of about this size.
 BULK_SIZE = 32
 
-ITERATIONS_PER_CHECKPOINT = 5
+PAIR = {"product_a": "a.product_id", "product_b": "b.product_id", "orders_a": "a.orders", "orders_b": "b.orders"}
+
+# What a pair has to ask: whether each basket that one of the two set aside holds the other.
+PAIR_QUESTIONS = """if(size(a.aside) = 0 OR size(b.aside) = 0, array(), concat(
+    transform(a.aside, basket -> struct(basket AS basket_no, b.product_id AS product_id)),
+    transform(array_except(b.aside, a.aside), basket -> struct(basket AS basket_no, a.product_id AS product_id))))"""
+
+# What a product has to ask about a neighbour: whether the basket that it set aside holds it anyway.
+NEIGHBOUR_QUESTION = """CASE WHEN size(a.aside) > 0 AND size(b.aside) > 0
+                        THEN struct(a.aside[0] AS basket_no, b.product_id AS product_id) END"""
 
 
 class Baskets:
-    """The distinct products of each order, stored once for the analyses below."""
+    """The distinct products of each order, stored once for the analyses below.
+
+    ``members`` has a row of ``basket_no``, ``size`` and ``product_id`` for each product in a basket of
+    at least two.
+    """
 
     def __init__(self, items: DataFrame, bulk_size: int = BULK_SIZE) -> None:
         self._bulk_size = bulk_size
         self._contents = materialize(items.select("order_id", "product_id").dropna().distinct(), "baskets")
         sizes = self._contents.groupBy("order_id").agg(*named(size="count(*)"))
         self._baskets = materialize(sizes.selectExpr("*", "monotonically_increasing_id() AS basket_no"), "baskets")
-        self._members = materialize(lookup(self._contents, self._baskets.where("size > 1"), "order_id", "inner"), "baskets")
+        members = lookup(self._contents, self._baskets.where("size > 1"), "order_id", "inner")
+        self.members = materialize(members.drop("order_id"), "baskets")
 
     def count(self) -> int:
         """The number of baskets, those with a single product included."""
@@ -45,118 +56,60 @@ class Baskets:
         """Pairs of products that share at least ``min_together`` baskets, with their counts."""
         if min_together < 1:
             raise ValueError("min_together must be at least 1")
-        frequent = self._contents.groupBy("product_id").agg(*named(orders="count(*)")).where(f"orders >= {min_together}")
-        searched = self._members_with(frequent, set_aside=min_together - 1).where("NOT array_contains(aside, order_id)")
+        products = self._contents.groupBy("product_id").agg(*named(orders="count(*)"))
+        members = self._members_among(products.where(f"orders >= {min_together}"), set_aside=min_together - 1)
+        searched = members.where("NOT is_aside")
         candidates = (
             self._partners(searched, searched)
             .where("a.product_id < b.product_id")
-            .groupBy(
-                *named(
-                    product_a="a.product_id",
-                    product_b="b.product_id",
-                    orders_a="a.orders",
-                    orders_b="b.orders",
-                    questions="""if(size(a.aside) = 0 OR size(b.aside) = 0, array(), concat(
-                        transform(a.aside, basket -> array(basket, b.product_id)),
-                        transform(array_except(b.aside, a.aside), basket -> array(basket, a.product_id))))""",
-                )
-            )
+            .groupBy(*named(**PAIR, questions=PAIR_QUESTIONS))
             .agg(*named(found="count(*)"))
             .where(f"found + size(questions) >= {min_together}")
+            .selectExpr(*PAIR, "found", "explode_outer(questions) AS question")
         )
-        asked = self._ask_bulk_baskets(candidates.selectExpr("* EXCEPT (questions)", "explode_outer(questions) AS question"))
         return (
-            asked.groupBy("product_a", "product_b", "orders_a", "orders_b")
+            self._with_answers(candidates)
+            .groupBy(*PAIR)
             .agg(*named(orders_together="max(found) + count_if(is_held)"))
             .where(f"orders_together >= {min_together}")
         )
 
     def neighbour_counts(self) -> DataFrame:
         """For each product that has any, the number of other products it shares a basket with."""
-        members = self._members_with(self._members.select("product_id").distinct(), set_aside=1)
-        is_aside = "array_contains(aside, order_id)"
+        members = self._members_among(self.members.select("product_id").distinct(), set_aside=1)
         found_elsewhere = (
-            self._partners(members.where(f"NOT {is_aside}"), members)
+            self._partners(members.where("NOT is_aside"), members)
             .where("a.product_id <> b.product_id")
-            .selectExpr(
-                "a.product_id",
-                "b.product_id AS neighbour",
-                "CASE WHEN size(a.aside) > 0 AND size(b.aside) > 0 THEN array(a.aside[0], b.product_id) END AS question",
-            )
-            .distinct()
+            .selectExpr("a.product_id", "b.product_no", f"{NEIGHBOUR_QUESTION} AS question")
+            .groupBy("product_id", "question")
+            .agg(*named(neighbours="count(DISTINCT product_no)"))
         )
         parts = [
-            members.where(is_aside).selectExpr("product_id", "size - 1 AS neighbours"),
-            self._ask_bulk_baskets(found_elsewhere).where("NOT is_held").selectExpr("product_id", "1L AS neighbours"),
+            members.where("is_aside").selectExpr("product_id", "size - 1 AS neighbours"),
+            self._with_answers(found_elsewhere).where("NOT is_held").select("product_id", "neighbours"),
         ]
         return union_all(parts).groupBy("product_id").agg(*named(neighbour_count="sum(neighbours)"))
 
-    def page_rank(self, iterations: int, damping: float) -> DataFrame:
-        """Weighted PageRank of the products, where a link's weight is the number of shared baskets.
-
-        Scores flow from products to baskets and back, so an iteration is linear in the item rows.
-        """
-        totals = self._members.groupBy("product_id").agg(*named(orders="count(*)", total_weight="sum(size - 1)"))
-        product_salts = salts_for("orders", hot_key_rows(totals))
-        numbered = totals.select("*", *named(product_no="monotonically_increasing_id()", product_salts=product_salts))
-        products = materialize(numbered, "ranks")
-        links = self._salted_links(products)
-        start = 1 / max(products.count(), 1)
-
-        scores = products.selectExpr("product_no", "product_salts", "total_weight", f"{start!r}D AS score")
-        outward = links.select("product_no", "product_salt", "basket_no", "basket_salts")
-        inward = links.select("basket_no", "basket_salt", "factor", "product_no", "product_salts", "total_weight")
-        for iteration in range(1, iterations + 1):
-            scores = (
-                scores.selectExpr("product_no", _every_salt("product"), "score / total_weight AS share")
-                .join(outward, ["product_no", "product_salt"])
-                .groupBy("basket_no", "basket_salts")
-                .agg(*named(pooled="sum(share)"))
-                .selectExpr("basket_no", _every_salt("basket"), "pooled")
-                .join(inward, ["basket_no", "basket_salt"])
-                .groupBy("product_no", "product_salts", "total_weight")
-                .agg(*named(score=f"{(1 - damping) * start!r}D + {damping!r}D * sum(factor * pooled)"))
-            )
-            if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-                scores = materialize(scores, "ranks")
-        return products.join(scores.select("product_no", "score"), "product_no").select("product_id", "total_weight", "score")
-
-    def _salted_links(self, products: DataFrame) -> DataFrame:
-        """Product-basket links, salted once on both ends.
-
-        A product gets its own share back from each of its baskets. One more private basket with a
-        negative factor cancels that, so that an iteration has to read the scores only once.
-        """
-        columns = ["product_no", "product_salts", "total_weight"]
-        shared = lookup(self._members, products, "product_id", "inner").selectExpr(
-            *columns, "basket_no", f"{salts_for('size', hot_key_rows(products))} AS basket_salts", "1L AS factor"
-        )
-        private = products.selectExpr(*columns, "-1 - product_no AS basket_no", "1 AS basket_salts", "-orders AS factor")
-        salts = named(product_salt="pmod(hash(basket_no), product_salts)", basket_salt="pmod(hash(product_no), basket_salts)")
-        return materialize(shared.unionByName(private).select("*", *salts), "ranks")
-
-    def _members_with(self, products: DataFrame, set_aside: int) -> DataFrame:
+    def _members_among(self, products: DataFrame, set_aside: int) -> DataFrame:
         """The members among ``products``, with its columns and ``aside``: their largest bulk baskets."""
-        largest = top_rows(self._bulk_members(), [F.desc("size"), F.desc("order_id")], set_aside, per=["product_id"])
-        aside = largest.groupBy("product_id").agg(*named(aside="sort_array(collect_list(order_id))"))
-        described = products.join(aside, "product_id", "left").withColumn("aside", F.expr("coalesce(aside, array())"))
-        return lookup(self._members, materialize(described, "baskets"), "product_id", "inner")
+        largest = top_rows(self._bulk_members(), [F.desc("size"), F.desc("basket_no")], set_aside, per=["product_id"])
+        aside = largest.groupBy("product_id").agg(*named(largest="sort_array(collect_list(basket_no))"))
+        details = named(product_no="monotonically_increasing_id()", aside="coalesce(largest, array())")
+        described = products.join(aside, "product_id", "left").select(*products.columns, *details)
+        members = lookup(self.members, materialize(described, "baskets"), "product_id", "inner")
+        return members.selectExpr("*", "array_contains(aside, basket_no) AS is_aside")
 
     def _partners(self, seekers: DataFrame, members: DataFrame) -> DataFrame:
         """Each seeker ``a`` with each member ``b`` of its basket. A large basket is split in blocks."""
         blocks = salts_for("size", self._bulk_size)
         left = seekers.selectExpr("*", f"explode(sequence(0, {blocks} - 1)) AS block")
         right = members.selectExpr("*", f"pmod(hash(product_id), {blocks}) AS block")
-        return left.alias("a").join(right.alias("b"), ["order_id", "block"])
+        return left.alias("a").join(right.alias("b"), ["basket_no", "block"])
 
-    def _ask_bulk_baskets(self, rows: DataFrame) -> DataFrame:
-        """Add ``is_held``: whether the bulk basket in ``question``, [order, product], holds the product."""
-        held = self._bulk_members().selectExpr("array(order_id, product_id)")
-        return with_membership(rows, "question", held, "is_held")
+    def _with_answers(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_held``: whether the bulk basket named in ``question`` holds the product named there."""
+        held = self._bulk_members().selectExpr("struct(basket_no, product_id)")
+        return with_membership(materialize(rows, "baskets"), "question", held, "is_held")
 
     def _bulk_members(self) -> DataFrame:
-        return self._members.where(f"size > {self._bulk_size}")
-
-
-def _every_salt(side: str) -> str:
-    return f"explode(sequence(0, {side}_salts - 1)) AS {side}_salt"
+        return self.members.where(f"size > {self._bulk_size}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.expressions import named
+from tallyhouse.functions.expressions import aliased
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,7 +21,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(*totals: DataFrame) -> DataFrame:
     """One row with the columns of several one-row aggregates, which are computed independently."""
     stacked = union_all(totals)
-    return stacked.select(*named(**{column: f"max({column})" for column in stacked.columns}))
+    return stacked.selectExpr(*aliased(**{column: f"max({column})" for column in stacked.columns}))
 
 
 def to_rows(frame: DataFrame, columns: Sequence[str], rows: Iterable[Sequence[str]]) -> DataFrame:
@@ -35,11 +35,26 @@ def to_rows(frame: DataFrame, columns: Sequence[str], rows: Iterable[Sequence[st
     return frame.selectExpr(f"array({listed}) AS _rows").selectExpr("inline(_rows)")
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
-    """Parameters, such as rule definitions, as a table of known size that needs no Python worker."""
+def metric_rows(frame: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
+    """Rows of ``metric`` and ``value``, from labels and SQL expressions that yield one number each."""
+    values = [(f"'{label}'", f"double({value})") for label, value in metrics.items()]
+    return to_rows(frame, ["metric", "value"], values)
+
+
+def where_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """``where`` for a condition on columns that are costly to compute, such as parsed times.
+
+    The optimizer would push a filter below their projection, and so compute them again for every
+    mention. A generator that yields one row or none stays where it is.
+    """
+    return rows.selectExpr("*", f"explode(CASE WHEN {condition} THEN array(true) END) AS _holds").drop("_holds")
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Iterable[object]], schema: str) -> DataFrame:
+    """Parameters, such as rule definitions, as one partition of known size that needs no Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:

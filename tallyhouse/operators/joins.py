@@ -6,15 +6,19 @@ Where the facts can be summed up per join key first, the jobs do that and use an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
+from tallyhouse.operators.frames import literal_table
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 
+# Hot keys are looked for among just enough rows to meet each of them this many times.
+SIGHTINGS = 20
+
 # The bound on the broadcast list of hot keys. A key beyond it has under 0.01% of the rows and is
 # joined without salt.
 MAX_HOT_KEYS = 10_000
@@ -32,27 +36,35 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension that has few rows per key, without sending a hot key to one task.
 
-    A small dimension is broadcast. Otherwise the rows of each hot key, null included, are spread
-    over salts, and only those keys' dimension rows are repeated per salt. Adaptive execution
+    A small dimension is broadcast. Otherwise a quick job reads the facts' key column to find hot
+    keys, and without any the join is an ordinary one. The rows of a hot key, null included, are
+    spread over salts, and only that key's dimension rows are repeated per salt. Adaptive execution
     cannot do this here, because it leaves a join alone when one side ends in an aggregation.
 
     ``how`` is "left" or "inner". ``skew_from`` is a frame with the same hot keys as the facts that
-    is cheaper to scan, usually the table they derive from; it affects only the speed.
+    is cheaper to scan, usually the table they derive from. Which keys count as hot affects only the
+    speed, never the result.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
 
-    hot = F.broadcast(_hot_keys(facts if skew_from is None else skew_from, key))
+    # Equal keys hash alike only if both sides have the same type.
+    ((_, key_type),) = facts.select(key).union(dimension.select(key)).dtypes
+    key_hash = f"xxhash64(CAST({key} AS {key_type}))"
+    keys = (facts if skew_from is None else skew_from).select(key)
+    hot_keys = _hot_keys(keys if how == "left" else keys.dropna(), key_hash)
+    if not hot_keys:
+        return facts.join(dimension, key, how)
+
+    hot = F.broadcast(literal_table(facts.sparkSession, hot_keys, "_hash BIGINT, _salts INT"))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return rows.join(hot, F.expr(f"{key_hash} = _hash"), "left").select(*rows.columns, *named(_salt=salt))
+
     # The input partition spreads even identical rows, and is the same when a task is retried.
-    salt = "pmod(spark_partition_id(), coalesce(_salts, 1)) AS _salt"
-    every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
-    salted_facts = facts.join(hot, F.expr(f"{key} <=> _hot_key"), "left")
-    salted_dimension = dimension.join(hot.withColumnRenamed("_hot_key", key), key, "left")
-    return (
-        salted_facts.selectExpr(*facts.columns, salt)
-        .join(salted_dimension.selectExpr(*dimension.columns, every_salt), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    spread_facts = salted(facts, "pmod(spark_partition_id(), coalesce(_salts, 1))")
+    repeated_dimension = salted(dimension, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return spread_facts.join(repeated_dimension, [key, "_salt"], how).drop("_salt")
 
 
 def with_membership(
@@ -64,16 +76,19 @@ def with_membership(
     """
     marks = members.toDF(key).distinct().selectExpr(key, f"true AS {flag}")
     marked = lookup(rows, marks, key, skew_from=skew_from)
-    return marked.selectExpr(*rows.columns, f"{flag} IS NOT NULL AS {flag}")
+    return marked.select(*rows.columns, *named(**{flag: f"{flag} IS NOT NULL"}))
 
 
 def restrict(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table, unique by key, whose key occurs in a batch.
+    """A large table, unique by key, cut down for a join with a batch where that saves work.
 
-    If the batch is small enough to broadcast, the table is filtered where it lies, unshuffled.
+    The keys of a small batch are broadcast, so that the table is filtered where it lies and only
+    the rows that the batch needs are shuffled. For a large batch the table stays whole.
     """
-    keys = batch.select(key).distinct()
-    return table.join(F.broadcast(keys) if fits_broadcast(keys) else keys, key, "left_semi")
+    keys = batch.select(key)
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys.distinct()), key, "left_semi")
 
 
 def hot_key_rows(rows: DataFrame) -> int:
@@ -86,12 +101,15 @@ def salts_for(row_count: str, rows_per_salt: int) -> str:
     return f"CAST(least(ceil({row_count} / {rows_per_salt}), {MAX_SALTS}) AS INT)"
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The hottest keys and the salts each needs. Counted exactly, so both join sides agree."""
+def _hot_keys(keys: DataFrame, key_hash: str) -> list[Row]:
+    """The hashes of the hottest keys, and the salts that each needs."""
+    limit = hot_key_rows(keys)
+    sightings = min(SIGHTINGS, limit)
     return (
-        rows.groupBy(F.col(key).alias("_hot_key"))
-        .agg(*named(_salts=salts_for("count(*)", hot_key_rows(rows))))
+        keys.sample(fraction=sightings / limit, seed=0)
+        .groupBy(*named(_hash=key_hash))
+        .agg(*named(_salts=salts_for("count(*)", sightings)))
         .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
+        .orderBy(F.desc("_salts"))
+        .take(MAX_HOT_KEYS)
     )

@@ -46,7 +46,7 @@ def sum_before(value: str) -> WindowFunction:
 
 @dataclass(frozen=True)
 class SortedGroups:
-    """Rows grouped by the non-null column ``key`` and sorted by ``order``, nulls first.
+    """Rows grouped by the non-null column ``key`` and sorted by the SQL terms ``order``, nulls first.
 
     ``rows`` has an extra column ``_slice``. It is null when no group is large enough to be cut,
     and then the optimizer drops the summaries and leaves an ordinary window.
@@ -62,7 +62,8 @@ class SortedGroups:
             return cls(rows.selectExpr("*", "CAST(NULL AS INT) AS _slice"), key, order)
         # The origin breaks ties, so that a run of identical rows is cut as well. The range bounds
         # are sampled, so the slices are written down to be the same for every reader.
-        ranged = rows.selectExpr("*", "spark_partition_id() AS _origin").repartitionByRange(key, *order, "_origin")
+        traced = rows.selectExpr("*", "spark_partition_id() AS _origin")
+        ranged = traced.repartitionByRange(key, *map(F.expr, order), "_origin")
         sliced = ranged.selectExpr(*rows.columns, "spark_partition_id() AS _slice")
         return cls(materialize(sliced, "slices"), key, order)
 

@@ -39,7 +39,9 @@ def analytics_publish(spark: SparkSession, data_dir: str, output_dir: str | None
     return stages.publish_marts(marts_of(staging), clean_tables(staging), Warehouse.at(spark, output_dir)).rows
 
 
-def report_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None, enforce: bool = False) -> DataFrame:
+def report_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, enforce: bool = False
+) -> DataFrame:
     """Publish the business report, and return each stored section's rows and control total."""
     staging, warehouse = read_staging(spark, data_dir), Warehouse.at(spark, output_dir)
     stages.publish_report(warehouse.replace(ANALYTICS, marts_of(staging)), clean_tables(staging), warehouse, enforce)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from enum import StrEnum
 
@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.frames import literal_table
 from tallyhouse.plans import stages
-from tallyhouse.reconciliation.gates import GateError, baseline_table
+from tallyhouse.quality.builtin import BUILTIN_RULES
+from tallyhouse.quality.rules import Rule
+from tallyhouse.reconciliation.gates import Checks, GateError, baseline_table
+from tallyhouse.sources.stored import VersionedFolder
 from tallyhouse.sources.warehouse import ANALYTICS, CLEAN, QUALITY, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,9 +28,13 @@ STAGES = ("ingestion", "validation", "cleaning", "analytics", "reporting", "base
 REFRESH_LOG = "refresh_log"
 LOG_SCHEMA = "stage_no INT, stage STRING, status STRING, failed_checks ARRAY<STRING>, seconds DOUBLE, error STRING"
 
+# A folder with a mark for the start of each run and for each stage that the run has finished.
+JOURNAL = "journal"
+
 
 class Status(StrEnum):
     COMPLETED = "completed"
+    REUSED = "reused"
     FAILED = "failed"
     SKIPPED = "skipped"
 
@@ -57,51 +64,72 @@ def refresh(
     exports_dir: str,
     warehouse: Warehouse,
     *,
+    file_names: Mapping[str, str] | None = None,
+    rules: Sequence[Rule] = BUILTIN_RULES,
     expected: Mapping[str, float] | None = None,
     enforce_gates: bool = True,
     only: Collection[str] = STAGES,
-    file_names: Mapping[str, str] | None = None,
+    resume: bool = False,
 ) -> list[Outcome]:
     """Run the stages in order, store their outcomes in ``quality/refresh_log``, and return them.
 
     The first stage that raises an error, or fails an enforced gate, ends the run in a
     ``RefreshError``. Failed quality rules never do. The last stage compares the headline metrics
     with ``expected``, or else with the baseline recorded in the warehouse, if there is one.
+
+    ``resume`` says that the exports are still those of the previous run. If that run did not get to
+    its end, the stages that it finished are not repeated.
     """
     if unknown := sorted(set(only) - set(STAGES)):
         raise ValueError(f"unknown stages: {', '.join(unknown)}")
-
-    def check_baseline() -> stages.Checks:
-        return stages.check_baseline(warehouse.read(ANALYTICS), _baseline(warehouse, expected), warehouse, enforce_gates)
-
+    baseline, read = _baseline(warehouse, expected), warehouse.read
     jobs = {
         "ingestion": lambda: stages.load_staging(exports_dir, warehouse, file_names),
-        "validation": lambda: stages.validate(warehouse.read(STAGING), warehouse),
-        "cleaning": lambda: stages.build_clean_layer(warehouse.read(STAGING), warehouse),
+        "validation": lambda: stages.validate(read(STAGING), warehouse, rules),
+        "cleaning": lambda: stages.build_clean_layer(read(STAGING), warehouse),
         "analytics": lambda: stages.publish_stored_marts(warehouse),
-        "reporting": lambda: stages.publish_report(warehouse.read(ANALYTICS), warehouse.read(CLEAN), warehouse, enforce_gates),
-        "baseline": check_baseline,
+        "reporting": lambda: stages.publish_report(read(ANALYTICS), read(CLEAN), warehouse, enforce_gates),
+        "baseline": lambda: stages.check_baseline(read(ANALYTICS), baseline, warehouse, enforce_gates),
     }
+    journal = VersionedFolder(warehouse.root / JOURNAL)
+    finished = _begin_run(journal, only, resume)
+
     outcomes: list[Outcome] = []
     failure = None
     for stage_no, stage in enumerate(STAGES, start=1):
         if failure or stage not in only:
-            outcomes.append(Outcome(stage_no, stage, Status.SKIPPED))
+            outcome = Outcome(stage_no, stage, Status.SKIPPED)
+        elif stage in finished:
+            outcome = Outcome(stage_no, stage, Status.REUSED)
         else:
-            outcome, failure = _run_stage(stage_no, stage, jobs[stage])
-            outcomes.append(outcome)
+            # Whatever follows was built on this stage's former output.
+            finished = set()
+            outcome, failure = _run_stage(stage_no, stage, jobs[stage], journal)
+        outcomes.append(outcome)
 
     entries = literal_table(warehouse.spark, map(astuple, outcomes), LOG_SCHEMA)
-    warehouse.table(QUALITY, REFRESH_LOG).replace(entries.coalesce(1))
+    warehouse.table(QUALITY, REFRESH_LOG).replace(entries)
     if failure:
         raise RefreshError(outcomes) from failure
     return outcomes
 
 
-def _run_stage(stage_no: int, stage: str, job: Callable[[], stages.Checks]) -> tuple[Outcome, Exception | None]:
+def _begin_run(journal: VersionedFolder, wanted: Collection[str], resume: bool) -> set[str]:
+    """Continue the unfinished run and return its finished stages, or else open a new run."""
+    finished = {mark.tag for mark in journal.current()} if resume and journal.exists() else set()
+    if finished and not finished.issuperset(wanted):
+        return finished
+    with journal.new_version(is_full=True, tag="start"):
+        return set()
+
+
+def _run_stage(
+    stage_no: int, stage: str, job: Callable[[], Checks], journal: VersionedFolder
+) -> tuple[Outcome, Exception | None]:
     started = time.monotonic()
     try:
-        failed_checks = job().failed
+        with journal.new_version(is_full=False, tag=stage):
+            failed_checks = job().failed
     except Exception as error:
         log.error("%s failed: %s", stage, error)
         failed_checks = error.failed_checks if isinstance(error, GateError) else None

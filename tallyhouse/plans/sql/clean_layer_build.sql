@@ -9,7 +9,8 @@ WITH dropped AS (
        OR (c.as_time < other.as_time
            AND other.column_name || ' <= ' || c.column_name IN (SELECT column_name FROM builtin_rules))
 ), events AS (
-    SELECT table_name, CASE is_unaccounted WHEN true THEN 'unaccounted' WHEN false THEN 'left out' ELSE 'clean' END AS event
+    SELECT table_name, CASE is_unaccounted WHEN true THEN 'unaccounted' WHEN false THEN 'left out'
+           ELSE 'clean' END AS event
     FROM staging_rows LEFT JOIN dropped USING (row_id)
     UNION ALL
     SELECT source_table, 'quarantined' FROM quarantine_records
@@ -17,7 +18,8 @@ WITH dropped AS (
     SELECT table_name, 'nulled'
     FROM staging_cells ANTI JOIN dropped USING (row_id)
     WHERE text IS NOT NULL AND (
-        CASE kind WHEN 'int' THEN as_int IS NULL WHEN 'number' THEN as_number IS NULL WHEN 'time' THEN as_time IS NULL END
+        CASE kind WHEN 'int' THEN as_int IS NULL WHEN 'number' THEN as_number IS NULL
+             WHEN 'time' THEN as_time IS NULL END
         OR (row_id, column_name) IN (SELECT (row_id, column_name) FROM blanked))
 )
 SELECT table_name,

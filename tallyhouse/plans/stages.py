@@ -8,9 +8,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.cleaning.quarantine import as_records, invalid_records, stamped
+from tallyhouse.cleaning.quarantine import invalid_records, stamped
 from tallyhouse.cleaning.tables import clean_tables
-from tallyhouse.functions.expressions import named
 from tallyhouse.marts.core import QUARANTINE, build_marts
 from tallyhouse.model import TABLES
 from tallyhouse.operators.frames import literal_table, union_all
@@ -18,13 +17,19 @@ from tallyhouse.quality.builtin import BUILTIN_RULES
 from tallyhouse.quality.engine import evaluate
 from tallyhouse.quality.report import REPORT_FILE, write_report
 from tallyhouse.quality.rules import Rule
-from tallyhouse.reconciliation.gates import BLOCKS_THE_REPORT, Checks, baseline_checks, cross_grain_checks, headline_metrics
-from tallyhouse.reconciliation.layers import blanked_milestones, mart_checks, row_accounts, staging_totals, volumes
+from tallyhouse.reconciliation.gates import (
+    BLOCKS_THE_REPORT,
+    Checks,
+    baseline_checks,
+    cross_grain_checks,
+    headline_metrics,
+)
+from tallyhouse.reconciliation.layers import blanked_milestones, mart_checks, row_accounts, staging_rows, volumes
 from tallyhouse.reporting.pages import cards
 from tallyhouse.reporting.sections import report_sections
 from tallyhouse.reporting.store import ReportStore
-from tallyhouse.session import in_parallel
-from tallyhouse.sources.csv_files import read_export
+from tallyhouse.session import in_parallel, together
+from tallyhouse.sources.csv_files import Export, read_export
 from tallyhouse.sources.datasets import Tables
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.warehouse import ANALYTICS, CLEAN, QUALITY, STAGING, Warehouse
@@ -35,6 +40,10 @@ RULE_RESULTS = "data_quality_results"
 BASELINE = "baseline"
 BUSINESS_REPORT = "reports/business"
 
+LOAD_STATUS = """CASE WHEN source_rows IS NULL THEN 'MISSING'
+                      WHEN source_rows = staging_rows THEN 'OK'
+                      ELSE 'MISMATCH' END"""
+
 
 def load_staging(exports_dir: str, warehouse: Warehouse, file_names: Mapping[str, str] | None = None) -> Checks:
     """Replace the staging tables with the CSV exports, and check that no record was lost.
@@ -43,8 +52,10 @@ def load_staging(exports_dir: str, warehouse: Warehouse, file_names: Mapping[str
     missing one is reported with status MISSING, and its staging table is left as it was. Records
     with surplus fields go to ``quality/rejected_records`` and show up as a MISMATCH.
     """
-    spark = warehouse.spark
-    exports = {name: Location(spark, exports_dir) / (file_names or {}).get(name, f"{name}.csv") for name in TABLES}
+    spark, file_names = warehouse.spark, file_names or {}
+    if unknown := sorted(file_names.keys() - TABLES.keys()):
+        raise ValueError(f"unknown tables: {', '.join(unknown)}")
+    exports = {name: Location(spark, exports_dir) / file_names.get(name, f"{name}.csv") for name in TABLES}
     present = [name for name in TABLES if exports[name].exists()]
     if not present:
         raise FileNotFoundError(f"none of the exports is in {exports_dir}")
@@ -52,24 +63,27 @@ def load_staging(exports_dir: str, warehouse: Warehouse, file_names: Mapping[str
         log.error("%s is missing; staging table %s is not loaded", exports[name].path, name)
     warehouse.create_layers()
 
-    read = dict(zip(present, in_parallel(spark, lambda name: read_export(exports[name], TABLES[name]), present), strict=True))
-    staging = warehouse.replace(STAGING, {name: export.rows for name, export in read.items()})
+    def load(name: str) -> tuple[Export, DataFrame]:
+        export = read_export(exports[name], TABLES[name])
+        return export, warehouse.table(STAGING, name).replace(export.rows)
 
-    in_files = [(name, read[name].record_count if name in read else None) for name in TABLES]
-    status = "CASE WHEN source_rows IS NULL THEN 'MISSING' WHEN source_rows = staging_rows THEN 'OK' ELSE 'MISMATCH' END"
+    loaded = dict(zip(present, in_parallel(spark, load, present), strict=True))
+    in_files = [(name, loaded[name][0].record_count if name in loaded else None) for name in TABLES]
     counts = (
         literal_table(spark, in_files, "table_name STRING, source_rows BIGINT")
-        .join(staging_totals(staging), "table_name", "left")
-        .select("*", *named(status=status))
+        .join(staging_rows({name: stored for name, (_, stored) in loaded.items()}), "table_name", "left")
+        .selectExpr("*", f"{LOAD_STATUS} AS status")
     )
     checks = Checks(warehouse.table(QUALITY, "load_counts").replace(counts), "status <> 'OK'")
 
     # Only a table that lost records is read again to find them.
     lost = [
-        as_records(export.overlong.where(str(name in checks.failed)), TABLES[name], record="record")
-        for name, export in read.items()
+        export.overlong.selectExpr(f"'{name}' AS source_table", "record")
+        for name, (export, _) in loaded.items()
+        if name in checks.failed
     ]
-    store_quarantine(union_all(lost), warehouse, "rejected_records")
+    none = literal_table(spark, [], "source_table STRING, record STRING")
+    store_quarantine(union_all([none, *lost]), warehouse, "rejected_records")
     return checks
 
 
@@ -88,8 +102,11 @@ def store_quarantine(records: DataFrame, warehouse: Warehouse, name: str = QUARA
 
 def build_clean_layer(staging: Tables, warehouse: Warehouse) -> Checks:
     """Store the clean tables and the quarantine, then account for rows, blanked times and money."""
-    clean = warehouse.replace(CLEAN, clean_tables(staging))
-    quarantine = store_quarantine(invalid_records(staging), warehouse)
+    clean, quarantine = together(
+        warehouse.spark,
+        lambda: warehouse.replace(CLEAN, clean_tables(staging)),
+        lambda: store_quarantine(invalid_records(staging), warehouse),
+    )
     accounts = {
         "row_accounts": row_accounts(staging, clean, quarantine),
         "blanked_milestones": blanked_milestones(clean["orders"]),

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import math
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 
@@ -21,37 +22,54 @@ CATALOG_SCHEMA = """
     parent_table STRING, parent_column STRING, min_value DOUBLE, max_value DOUBLE
 """
 
+# The column names of each table.
+Columns = Mapping[str, Sequence[str]]
+
 
 class FaultyRule(ValueError):
     """A catalogue entry that cannot be evaluated."""
 
 
+@dataclass(frozen=True)
+class CatalogRules:
+    """The rules that a catalogue describes, and the ids of its entries that describe none."""
+
+    rules: list[Rule]
+    faulty_ids: list[str]
+
+
 def evaluate_catalog(catalog: DataFrame, tables: Tables) -> DataFrame:
     """The result of every catalogue entry. A faulty one gets status ERROR and stops no other."""
     spark = catalog.sparkSession
-    rules, faulty = [], []
-    # The entries are configuration, written by hand: they are read to build the plan.
+    found = read_rules(catalog, {name: rows.columns for name, rows in tables.items()})
+    results = evaluate(spark, tables, found.rules).select("rule_id", "total_records", "failed_records", "status")
+    errors = literal_table(spark, [(rule_id, "ERROR") for rule_id in found.faulty_ids], "rule_id STRING, status STRING")
+    return union_all([results, errors])
+
+
+def read_rules(catalog: DataFrame, known: Columns) -> CatalogRules:
+    """The entries are configuration, written by hand, so they are all read to build the job from."""
+    found = CatalogRules([], [])
     for entry in catalog.collect():
         try:
-            rules.append(rule_from_entry(entry, tables))
+            found.rules.append(rule_from_entry(entry, known))
         except FaultyRule as fault:
             log.warning("rule %s is not evaluated: %s", entry.rule_id, fault)
-            faulty.append((entry.rule_id, "ERROR"))
-    results = evaluate(spark, tables, rules).select("rule_id", "total_records", "failed_records", "status")
-    return union_all([results, literal_table(spark, faulty, "rule_id STRING, status STRING")])
+            found.faulty_ids.append(entry.rule_id)
+    return found
 
 
-def rule_from_entry(entry: Row, tables: Tables) -> Rule:
-    """The rule that an entry describes. Only names found in ``tables`` ever reach an expression."""
+def rule_from_entry(entry: Row, known: Columns) -> Rule:
+    """The rule that an entry describes. Only ``known`` names ever reach an expression."""
     table, columns = entry.table_name, entry.column_names or []
-    _check_names(tables, table, columns)
+    _check_names(known, table, columns)
     match entry.quality_dimension, columns:
         case Dimension.COMPLETENESS, [column]:
             rule = not_null(table, column)
         case Dimension.UNIQUENESS, [_, *_]:
             rule = unique(table, *columns)
         case Dimension.REFERENTIAL, [column]:
-            _check_names(tables, entry.parent_table, [entry.parent_column])
+            _check_names(known, entry.parent_table, [entry.parent_column])
             rule = foreign_key(table, column, entry.parent_table, entry.parent_column)
         case Dimension.VALIDITY, [column]:
             rule = valid(table, column, _outside(entry.min_value, entry.max_value), read_as=Kind.NUMBER)
@@ -63,11 +81,11 @@ def rule_from_entry(entry: Row, tables: Tables) -> Rule:
     return replace(rule, rule_id=entry.rule_id, severity=severity)
 
 
-def _check_names(tables: Tables, table: str | None, columns: list[str | None]) -> None:
-    if table not in tables:
+def _check_names(known: Columns, table: str | None, columns: list[str | None]) -> None:
+    if table not in known:
         raise FaultyRule(f"unknown table {table!r}")
     for column in columns:
-        if column not in tables[table].columns:
+        if column not in known[table]:
             raise FaultyRule(f"unknown column {column!r} in {table}")
 
 

@@ -1,42 +1,71 @@
 """Evaluating many rules in few passes.
 
-All row rules of a table share one scan, which shuffles only their counts. All rules about one key
-(that it is unique, and that other tables' rows point to it) share one aggregation over the key
-columns of every table concerned. That needs no join, and a hot or null key is counted down to one
-row per task before it is shuffled.
+All row rules of a table share one scan, which shuffles only their counts. All rules about keys
+(that they are unique, and that other tables' rows point to them) share one aggregation over the key
+columns. That needs no join, and a hot or null key is counted down to one row per task before it is
+shuffled. So more rules add columns to the job, but no stages.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named, percentage, tally
-from tallyhouse.operators.frames import literal_table, to_rows, union_all
+from tallyhouse.functions.expressions import aliased, named, percentage, quoted
+from tallyhouse.operators.frames import literal_table, union_all, where_computed
 from tallyhouse.operators.joins import lookup, with_membership
 from tallyhouse.quality.rules import AfterParentRule, ForeignKeyRule, RowRule, Rule, UniqueRule
 from tallyhouse.sources.datasets import Tables
 
-RULE_SCHEMA = "rule_no INT, rule_id STRING, table_name STRING, column_name STRING, quality_dimension STRING, severity STRING"
-COUNT_SCHEMA = "rule_no INT, total_records BIGINT, failed_records BIGINT"
+RULE_SCHEMA = "rule_id STRING, table_name STRING, column_name STRING, quality_dimension STRING, severity STRING"
 STATUS = "CASE WHEN failed_records = 0 THEN 'PASS' WHEN severity = 'HIGH' THEN 'FAIL' ELSE 'WARN' END"
 
+# Rules that are counted together form a group, in which each has a slot for its two counts.
+SLOT_SCHEMA = "group_no INT, slot INT"
+
+
+@dataclass
+class _Key:
+    """The rules about one key. Its uniqueness is counted in slot 0, its foreign keys from slot 1."""
+
+    table: str
+    columns: tuple[str, ...]
+    uniqueness: list[UniqueRule] = field(default_factory=list)
+    references: list[ForeignKeyRule] = field(default_factory=list)
+
 
 def evaluate(spark: SparkSession, tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with its counts and its status: PASS, or by severity FAIL or WARN."""
+    keys, scans = _grouped(rules)
+    slots = [[*((0, rule) for rule in key.uniqueness), *enumerate(key.references, start=1)] for key in keys]
+    slots += map(enumerate, scans)
     descriptions = [
-        (rule_no, rule.rule_id, rule.table, rule.subject, rule.dimension.value, rule.severity.value)
-        for rule_no, rule in enumerate(rules)
+        (group_no, slot, rule.rule_id, rule.table, rule.subject, rule.dimension.value, rule.severity.value)
+        for group_no, group in enumerate(slots)
+        for slot, rule in group
     ]
-    counts = union_all(_passes(tables, rules) or [literal_table(spark, [], COUNT_SCHEMA)])
-    verdict = named(
-        failure_percentage=f"coalesce({percentage('failed_records', 'total_records')}, 0)",
-        status=STATUS,
+
+    counts = [literal_table(spark, [], f"{SLOT_SCHEMA}, total BIGINT, failed BIGINT")]
+    if keys:
+        counts.append(_summed(_verdicts_per_key(tables, keys)))
+    if scans:
+        verdicts = (_verdicts_per_row(tables, scan, group_no) for group_no, scan in enumerate(scans, start=len(keys)))
+        counts.append(_summed(union_all(verdicts)))
+    figures = aliased(
+        total_records="coalesce(total, 0)",
+        failed_records="coalesce(failed, 0)",
+        failure_percentage=f"coalesce({percentage('failed', 'total')}, 0)",
+    )
+    return (
+        literal_table(spark, descriptions, f"{SLOT_SCHEMA}, {RULE_SCHEMA}")
+        .join(union_all(counts), ["group_no", "slot"], "left")
+        .selectExpr("* EXCEPT (group_no, slot, total, failed)", *figures)
+        .selectExpr("*", f"{STATUS} AS status")
     )
-    return literal_table(spark, descriptions, RULE_SCHEMA).join(counts, "rule_no").select("*", *verdict).drop("rule_no")
 
 
 def failing_rows(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFrame:
@@ -44,7 +73,7 @@ def failing_rows(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFrame
     source = tables[table]
     flags = {f"_passes_{rule_no}": rule for rule_no, rule in enumerate(rules) if rule.table == table}
     own_verdicts = {flag: f"NOT {breaks(rule)}" for flag, rule in flags.items() if isinstance(rule, RowRule)}
-    rows = source.select("*", *named(**own_verdicts))
+    rows = source.selectExpr("*", *aliased(**own_verdicts))
     for flag, rule in flags.items():
         if isinstance(rule, ForeignKeyRule):
             parents = tables[rule.parent].select(rule.parent_column)
@@ -53,9 +82,9 @@ def failing_rows(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFrame
             raise ValueError(f"{rule.rule_id} does not single out rows")
     failed = f"filter(_rule_ids, (rule_id, position) -> NOT array({', '.join(flags)})[position])"
     return (
-        rows.where(f"NOT ({' AND '.join(flags)})")
+        where_computed(rows, f"NOT ({' AND '.join(flags)})")
         .withColumn("_rule_ids", F.lit([rule.rule_id for rule in flags.values()]))
-        .selectExpr(*source.columns, f"{failed} AS failed_rules")
+        .selectExpr(*map(quoted, source.columns), f"{failed} AS failed_rules")
     )
 
 
@@ -64,55 +93,75 @@ def breaks(rule: RowRule) -> str:
     return f"coalesce(({rule.applies}) AND ({rule.fails}), false)"
 
 
-def _passes(tables: Tables, rules: Sequence[Rule]) -> list[DataFrame]:
-    """The counts of all rules, as one frame per pass over the data."""
-    by_table: dict[str, dict[int, RowRule]] = defaultdict(dict)
-    by_key: dict[tuple[str, tuple[str, ...]], dict[int, Rule]] = defaultdict(dict)
-    passes = []
-    for rule_no, rule in enumerate(rules):
+def _grouped(rules: Sequence[Rule]) -> tuple[list[_Key], list[list[Rule]]]:
+    """The rules by the key that they are about, and the others by the scan that judges them."""
+    keys: dict[tuple, _Key] = {}
+    scans: dict[object, list[Rule]] = defaultdict(list)
+
+    def key_of(table: str, *columns: str) -> _Key:
+        return keys.setdefault((table, columns), _Key(table, columns))
+
+    for rule in rules:
         match rule:
-            case RowRule():
-                by_table[rule.table][rule_no] = rule
             case UniqueRule():
-                by_key[rule.table, rule.key][rule_no] = rule
+                key_of(rule.table, *rule.key).uniqueness.append(rule)
             case ForeignKeyRule():
-                by_key[rule.parent, (rule.parent_column,)][rule_no] = rule
+                key_of(rule.parent, rule.parent_column).references.append(rule)
+            case RowRule():
+                scans[rule.table].append(rule)
             case AfterParentRule():
-                passes.append(_count_against_parent(tables, rule_no, rule))
+                scans[rule] = [rule]
             case _:
                 raise TypeError(f"cannot evaluate {rule!r}")
-    passes += [_count_rows(tables[table], group) for table, group in by_table.items()]
-    passes += [_count_keys(tables, table, key, group) for (table, key), group in by_key.items()]
-    return passes
-
-
-def _count_rows(rows: DataFrame, rules: Mapping[int, RowRule]) -> DataFrame:
-    return _counts(rows, {no: (f"count_if({rule.applies})", f"count_if({breaks(rule)})") for no, rule in rules.items()})
-
-
-def _count_keys(tables: Tables, owner: str, key: Sequence[str], rules: Mapping[int, Rule]) -> DataFrame:
-    """Count each key value in its own table and in every table that points to it."""
-    parts = [f"_key_{position}" for position in range(len(key))]
-    sources = {"own_rows": tables[owner].select(*key).toDF(*parts)}
-    counts = {}
-    for rule_no, rule in rules.items():
-        if isinstance(rule, ForeignKeyRule):
-            children = f"child_rows_{rule_no}"
-            sources[children] = tables[rule.table].select(rule.column).toDF(*parts)
-            counts[rule_no] = (tally(children), tally(f"if(own_rows = 0 OR _key_0 IS NULL, {children}, 0)"))
-        else:
-            counts[rule_no] = (tally("own_rows"), "count_if(own_rows > 1)")
-    stacked = union_all(rows.selectExpr("*", f"true AS {name}") for name, rows in sources.items())
-    return _counts(stacked.groupBy(parts).agg(*named(**{name: f"count({name})" for name in sources})), counts)
-
-
-def _count_against_parent(tables: Tables, rule_no: int, rule: AfterParentRule) -> DataFrame:
-    link = rule.link
-    parents = tables[link.parent].groupBy(*named(_key=link.parent_column)).agg(*named(_earlier=f"max({rule.earlier})"))
-    rows = lookup(tables[rule.table].select(*named(_key=link.column, _later=rule.later)), parents, "_key")
-    return _counts(rows, {rule_no: ("count(*)", "count_if(_earlier > _later)")})
+    return list(keys.values()), list(scans.values())
+
+
+def _verdicts_per_row(tables: Tables, rules: Sequence[Rule], group_no: int) -> DataFrame:
+    """What each row of one table adds to the counts of its rules."""
+    rows = tables[rules[0].table]
+    match rules:
+        case [AfterParentRule(link=link, earlier=earlier, later=later)]:
+            parents = tables[link.parent].groupBy(*named(_key=quoted(link.parent_column)))
+            children = rows.select(*named(_key=quoted(link.column), _later=quoted(later)))
+            rows = lookup(children, parents.agg(*named(_earlier=f"max({quoted(earlier)})")), "_key")
+            verdicts = [("1", "int(_earlier > _later)")]
+        case _:
+            verdicts = [(f"int({rule.applies})", f"int({breaks(rule)})") for rule in rules]
+    return rows.selectExpr(f"{group_no} AS group_no", *_in_slots(verdicts))
+
+
+def _verdicts_per_key(tables: Tables, keys: Sequence[_Key]) -> DataFrame:
+    """Count each key value in its own table and in every table that points to it, and judge it."""
+    parts: dict[tuple[int, str], str] = {}
+    mentions = []
+    for group_no, key in enumerate(keys):
+        values = tables[key.table].selectExpr("0", *map(quoted, key.columns))
+        for slot, rule in enumerate(key.references, start=1):
+            values = values.union(tables[rule.table].selectExpr(str(slot), quoted(rule.column)))
+        # Different keys share a column of the stacked frame only where their types agree.
+        types = [sql_type for _, sql_type in values.dtypes[1:]]
+        names = [parts.setdefault(part, f"part_{len(parts)}") for part in enumerate(types)]
+        mentions.append(values.toDF("slot", *names).selectExpr(f"{group_no} AS group_no", "*"))
+
+    child_slots = range(1, 1 + max(len(key.references) for key in keys))
+    rows_per_slot = {f"rows_{slot}": f"count_if(slot = {slot})" for slot in (0, *child_slots)}
+    is_null = " AND ".join(f"{name} IS NULL" for name in parts.values())
+    verdicts = [("rows_0", "int(rows_0 > 1)")]
+    verdicts += [(f"rows_{slot}", f"if(rows_0 = 0 OR {is_null}, rows_{slot}, 0)") for slot in child_slots]
+    per_key = union_all(mentions).groupBy("group_no", *parts.values()).agg(*named(**rows_per_slot))
+    return per_key.selectExpr("group_no", *_in_slots(verdicts))
+
+
+def _in_slots(verdicts: Sequence[tuple[str, str]]) -> list[str]:
+    return [
+        column
+        for slot, (total, failed) in enumerate(verdicts)
+        for column in (f"{total} AS total_{slot}", f"{failed} AS failed_{slot}")
+    ]
 
 
-def _counts(rows: DataFrame, aggregates: Mapping[int, tuple[str, str]]) -> DataFrame:
-    listed = [(str(rule_no), total, failed) for rule_no, (total, failed) in aggregates.items()]
-    return to_rows(rows, ["rule_no", "total_records", "failed_records"], listed)
+def _summed(verdicts: DataFrame) -> DataFrame:
+    """One row per group and slot, with its ``total`` and ``failed``."""
+    slots = range(len(verdicts.columns) // 2)
+    sums = ", ".join(f"struct({no} AS slot, sum(total_{no}) AS total, sum(failed_{no}) AS failed)" for no in slots)
+    return verdicts.groupBy("group_no").agg(*named(slots=f"array({sums})")).selectExpr("group_no", "inline(slots)")

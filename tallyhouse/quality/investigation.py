@@ -10,16 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning.tables import HAS_ANOMALY, HAS_BAD_WEIGHT, LACKS_A_MEASURE, validity_flag
+from tallyhouse.cleaning.tables import HAS_ANOMALY, HAS_BAD_WEIGHT, LACKS_A_MEASURE, clean_table, validity_flag
 from tallyhouse.functions.calendar import month_of
 from tallyhouse.functions.expressions import named, percentage
 from tallyhouse.functions.parsing import with_types
-from tallyhouse.model import APPROVED, DELIVERED, MEASURES, MILESTONES, ORDER_ITEMS, ORDERS, PRODUCTS, PURCHASED, SHIPPED
+from tallyhouse.model import APPROVED, DELIVERED, MEASURES, MILESTONES, ORDERS, PRODUCTS, PURCHASED, SHIPPED
 from tallyhouse.operators.frames import side_by_side, union_all, with_total
 from tallyhouse.operators.joins import with_membership
 from tallyhouse.operators.picking import first_rows, top_rows
 from tallyhouse.quality.engine import failing_rows
-from tallyhouse.quality.rules import Rule
+from tallyhouse.quality.rules import Rule, tables_of
 from tallyhouse.sources.datasets import Tables
 
 # Violation A: handed to the carrier before approval. Violation B: delivered before the handover.
@@ -38,12 +38,13 @@ def investigate(staging: Tables) -> dict[str, DataFrame]:
 
 def anomaly_overlap(staging: Tables) -> DataFrame:
     """One row counting the orders and products with each anomaly, and the business behind them."""
-    orders = _with_violations(staging["orders"]).selectExpr("order_id", "customer_id", "true AS is_order", "is_a", "is_b")
-    customers = staging["customers"].select("customer_id")
+    orders = _with_violations(staging["orders"]).select("order_id", "customer_id", "is_a", "is_b")
+    orders = with_membership(orders, "customer_id", staging["customers"].select("customer_id"), "has_customer")
+    items = clean_table(staging["order_items"], "order_items")
     evidence = union_all(
         [
-            with_membership(orders, "customer_id", customers, "has_customer").drop("customer_id"),
-            with_types(staging["order_items"], ORDER_ITEMS).selectExpr("order_id", "true AS has_item", "price > 0 AS has_price"),
+            orders.selectExpr("* EXCEPT (customer_id)", "true AS is_order"),
+            items.selectExpr("order_id", "true AS has_item", "price > 0 AS has_price"),
             staging["order_payments"].selectExpr("order_id", "true AS has_payment"),
         ]
     )
@@ -144,7 +145,7 @@ def rule_overlap(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """
     failures = union_all(
         failing_rows(tables, table, rules).selectExpr(f"'{table}' AS table_name", "failed_rules")
-        for table in dict.fromkeys(rule.table for rule in rules)
+        for table in tables_of(rules)
     )
     # A rule paired with itself carries its own total.
     own_total = "max(CASE WHEN rule_a = rule_b THEN rows_both END) OVER (PARTITION BY {})"

@@ -22,33 +22,33 @@ TRACKED_KEYS = 10_000
 
 def type_conformance(staging: Tables) -> DataFrame:
     """Per number or time column, how many values cleaning cannot read, and the commonest of them."""
-    cells = union_all(_readings(staging[name], spec) for name, spec in TABLES.items() if spec.typed_columns)
-    column = ["table_name", "column_name", "expected_type"]
+    readings = union_all(_readings(staging[name], spec) for name, spec in TABLES.items() if spec.typed_columns)
+    figures = named(
+        filled_values="sum(filled)",
+        unreadable_values="sum(filled) FILTER (WHERE text IS NOT NULL)",
+        commonest_unreadable="min_by(text, struct(-filled, text)) FILTER (WHERE text IS NOT NULL)",
+    )
+    column = ["table_name", "column_name"]
+    found = readings.groupBy(*column, "text").agg(*named(filled="sum(filled)")).groupBy(column).agg(*figures)
+    expected = [(spec.name, name, spec.kinds[name].value) for spec in TABLES.values() for name in spec.typed_columns]
     return (
-        cells.groupBy(*column, "unreadable")
-        .agg(*named(filled="count_if(is_filled)"))
-        .groupBy(column)
-        .agg(
-            *named(
-                filled_values="sum(filled)",
-                unreadable_values="sum(if(unreadable IS NULL, 0, filled))",
-                commonest_unreadable="min_by(unreadable, struct(-filled, unreadable)) FILTER (WHERE unreadable IS NOT NULL)",
-            )
-        )
+        literal_table(found.sparkSession, expected, "table_name STRING, column_name STRING, expected_type STRING")
+        .join(found, column, "left")
+        .fillna(0, ["filled_values", "unreadable_values"])
         .selectExpr("*", "if(unreadable_values > 0, 'FAIL', 'PASS') AS status")
     )
 
 
 def _readings(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per typed cell, plus an empty cell per column so that an empty table is reported."""
-    empty_row = literal_table(raw.sparkSession, [[None] * len(spec.columns)], spec.staging_schema.toDDL())
-    cells = [
-        (f"'{name}'", f"'{kind}'", f"{name} IS NOT NULL", f"CASE WHEN {typed(name, kind)} IS NULL THEN {name} END")
-        for name, kind in spec.kinds.items()
-        if name in spec.typed_columns
-    ]
-    readings = to_rows(raw.unionByName(empty_row), ["column_name", "expected_type", "is_filled", "unreadable"], cells)
-    return readings.selectExpr(f"'{spec.name}' AS table_name", "*")
+    """Counts of ``filled`` cells per column and unreadable ``text``, which is null for the readable ones.
+
+    Nearly all rows are readable throughout and fall into one group, so little is left to unpivot.
+    """
+    names = spec.typed_columns
+    unreadable = {f"bad_{name}": f"CASE WHEN {typed(name, spec.kinds[name])} IS NULL THEN {name} END" for name in names}
+    groups = raw.groupBy(*named(**unreadable)).agg(*named(**{f"filled_{name}": f"count({name})" for name in names}))
+    cells = [(f"'{spec.name}'", f"'{name}'", f"bad_{name}", f"filled_{name}") for name in names]
+    return to_rows(groups, ["table_name", "column_name", "text", "filled"], cells)
 
 
 def column_profile(tables: Tables) -> DataFrame:
@@ -90,9 +90,11 @@ def hot_keys(tables: Tables, columns: Mapping[str, Sequence[str]], min_share: fl
     shards = []
     for table, names in columns.items():
         sketches = ", ".join(
-            f"struct('{name}' AS column_name, approx_top_k_accumulate({name}, {TRACKED_KEYS}) AS sketch)" for name in names
+            f"struct('{name}' AS column_name, approx_top_k_accumulate({name}, {TRACKED_KEYS}) AS sketch)"
+            for name in names
         )
-        sketched = tables[table].groupBy(*named(shard=SHARD)).agg(*named(rows="count(*)", sketches=f"array({sketches})"))
+        summaries = named(rows="count(*)", sketches=f"array({sketches})")
+        sketched = tables[table].groupBy(*named(shard=SHARD)).agg(*summaries)
         shards.append(sketched.selectExpr(f"'{table}' AS table_name", "rows", "inline(sketches)"))
     # At most 1 / min_share values can qualify; the rest is room for the sketch's error and for null.
     contenders = min(int(2 / min_share) + 1, TRACKED_KEYS)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cleaning.tables import read_clean
-from tallyhouse.quality import builtin, investigation, profile, report
+from tallyhouse.quality import builtin, investigation, profile, report, spellings
 from tallyhouse.quality.catalog import evaluate_catalog
 from tallyhouse.quality.engine import evaluate
 from tallyhouse.quality.rules import Rule
@@ -19,6 +19,15 @@ from tallyhouse.sources.warehouse import QUALITY, Warehouse
 # The ids in which one seller, product, order or buyer could come to dominate.
 WATCHED_KEYS = {"order_items": ("seller_id", "product_id", "order_id"), "customers": ("customer_unique_id",)}
 
+# The columns that marts and analyses group by.
+LABEL_COLUMNS = {
+    "orders": ("order_status",),
+    "order_payments": ("payment_type",),
+    "products": ("product_category_name",),
+    "customers": ("customer_city", "customer_state"),
+    "sellers": ("seller_city", "seller_state"),
+}
+
 
 def dq_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in each of the 42 monitored columns."""
@@ -73,6 +82,11 @@ def dq_type_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.type_conformance(read_staging(spark, data_dir))
 
 
+def dq_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses, payment types, categories and places that are variants of a commoner spelling."""
+    return spellings.spelling_variants(read_staging(spark, data_dir), LABEL_COLUMNS)
+
+
 def dq_delivered_without_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders marked delivered that have no usable delivery time, and why."""
     return investigation.delivered_without_date(read_staging(spark, data_dir)["orders"])

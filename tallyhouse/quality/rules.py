@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import StrEnum
 
+from tallyhouse.functions.expressions import quoted
 from tallyhouse.functions.parsing import typed
 from tallyhouse.model import Kind
 
@@ -70,8 +72,14 @@ class AfterParentRule(Rule):
     later: str
 
 
+def tables_of(rules: Iterable[Rule]) -> list[str]:
+    """The tables that the rules check, each once."""
+    return list(dict.fromkeys(rule.table for rule in rules))
+
+
 def not_null(table: str, column: str, severity: Severity = Severity.HIGH) -> RowRule:
-    return RowRule(f"COMP-{table}-{column}", table, column, Dimension.COMPLETENESS, severity, f"{column} IS NULL")
+    fails = f"{quoted(column)} IS NULL"
+    return RowRule(f"COMP-{table}-{column}", table, column, Dimension.COMPLETENESS, severity, fails)
 
 
 def unique(table: str, *key: str, severity: Severity = Severity.HIGH) -> UniqueRule:
@@ -81,8 +89,8 @@ def unique(table: str, *key: str, severity: Severity = Severity.HIGH) -> UniqueR
 def foreign_key(
     table: str, column: str, parent: str, parent_column: str | None = None, severity: Severity = Severity.HIGH
 ) -> ForeignKeyRule:
-    rule_id = f"REF-{table}-{parent}"
-    return ForeignKeyRule(rule_id, table, column, Dimension.REFERENTIAL, severity, column, parent, parent_column or column)
+    rule_id, target = f"REF-{table}-{parent}", parent_column or column
+    return ForeignKeyRule(rule_id, table, column, Dimension.REFERENTIAL, severity, column, parent, target)
 
 
 def valid(table: str, column: str, bad: str, read_as: Kind = Kind.TEXT, severity: Severity = Severity.HIGH) -> RowRule:
@@ -90,8 +98,8 @@ def valid(table: str, column: str, bad: str, read_as: Kind = Kind.TEXT, severity
 
     ``read_as`` types a text column first; unreadable text is then checked but never fails.
     """
-    fails = bad.replace("{value}", typed(column, read_as))
-    return RowRule(f"DOM-{table}-{column}", table, column, Dimension.VALIDITY, severity, fails, f"{column} IS NOT NULL")
+    fails, applies = bad.replace("{value}", typed(quoted(column), read_as)), f"{quoted(column)} IS NOT NULL"
+    return RowRule(f"DOM-{table}-{column}", table, column, Dimension.VALIDITY, severity, fails, applies)
 
 
 def in_order(
@@ -104,12 +112,14 @@ def in_order(
 ) -> RowRule:
     """Rows fail where ``earlier`` comes after ``later``, provided all ``required`` times exist."""
     subject = f"{earlier} <= {later}"
-    conditions = [f"{typed(earlier, read_as)} > {typed(later, read_as)}"]
-    conditions += [f"{typed(time, read_as)} IS NOT NULL" for time in required if time not in (earlier, later)]
+    values = {column: typed(quoted(column), read_as) for column in (earlier, later, *required)}
+    conditions = [f"{values[earlier]} > {values[later]}"]
+    conditions += [f"{values[time]} IS NOT NULL" for time in required if time not in (earlier, later)]
     return RowRule(f"DATE-{subject}", table, subject, Dimension.CONSISTENCY, severity, " AND ".join(conditions))
 
 
 def after_parent(link: ForeignKeyRule, earlier: str, later: str, severity: Severity = Severity.HIGH) -> AfterParentRule:
     """Like ``in_order``, where ``earlier`` belongs to the parent row that ``link`` leads to."""
     subject = f"{earlier} <= {later}"
-    return AfterParentRule(f"DATE-{subject}", link.table, subject, Dimension.CONSISTENCY, severity, link, earlier, later)
+    rule_id = f"DATE-{subject}"
+    return AfterParentRule(rule_id, link.table, subject, Dimension.CONSISTENCY, severity, link, earlier, later)

@@ -1,5 +1,6 @@
 WITH affected AS (
-    SELECT order_id, list(DISTINCT violation) AS violations FROM violating_orders WHERE order_id IS NOT NULL GROUP BY ALL
+    SELECT order_id, list(DISTINCT violation) AS violations
+    FROM violating_orders WHERE order_id IS NOT NULL GROUP BY ALL
 )
 SELECT (SELECT count(*) FROM affected WHERE 'A' IN violations) AS orders_a,
        (SELECT count(*) FROM affected WHERE 'B' IN violations) AS orders_b,

@@ -1,6 +1,7 @@
 SELECT 'COMP-' || table_name || '-' || column_name AS rule_id, table_name, column_name,
        'COMPLETENESS' AS quality_dimension,
-       CASE WHEN regexp_matches(column_name, 'approved|delivered|comment|category') THEN 'LOW' ELSE 'HIGH' END AS severity
+       CASE WHEN regexp_matches(column_name, 'approved|delivered|comment|category') THEN 'LOW'
+            ELSE 'HIGH' END AS severity
 FROM staging_columns
 WHERE table_name NOT LIKE '%translation' AND NOT regexp_matches(column_name, '_(lenght|qty)$')
 UNION ALL

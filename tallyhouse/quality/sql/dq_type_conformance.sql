@@ -4,7 +4,8 @@ WITH filled AS (
     SELECT table_name, column_name, text, count(*) AS n
     FROM staging_cells
     WHERE text IS NOT NULL
-      AND CASE kind WHEN 'int' THEN as_int IS NULL WHEN 'number' THEN as_number IS NULL WHEN 'time' THEN as_time IS NULL END
+      AND CASE kind WHEN 'int' THEN as_int IS NULL WHEN 'number' THEN as_number IS NULL
+           WHEN 'time' THEN as_time IS NULL END
     GROUP BY ALL
 ), unreadable AS (
     SELECT table_name, column_name, sum(n)::BIGINT AS n, first(text ORDER BY n DESC, text) AS commonest

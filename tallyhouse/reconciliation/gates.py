@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import money, named
-from tallyhouse.operators.frames import literal_table, side_by_side, to_rows, union_all
+from tallyhouse.operators.frames import literal_table, metric_rows, side_by_side, to_rows, union_all
 from tallyhouse.reconciliation.layers import mart_sums
 from tallyhouse.sources.datasets import Tables
 
@@ -116,17 +116,15 @@ def cross_grain_checks(marts: Tables, payments: DataFrame) -> DataFrame:
 
 def headline_metrics(marts: Tables) -> DataFrame:
     """The headline metrics as rows of ``metric`` and ``value``."""
-    return union_all(
-        to_rows(marts[mart], ["metric", "value"], [(f"'{name}'", f"double({value})") for name, value in metrics.items()])
-        for mart, metrics in HEADLINE_METRICS.items()
-    )
+    return union_all(metric_rows(marts[mart], metrics) for mart, metrics in HEADLINE_METRICS.items())
 
 
 def baseline_table(spark: SparkSession, expected: Mapping[str, float]) -> DataFrame:
     """Approved values in the shape of ``headline_metrics``."""
     if unknown := sorted(set(expected) - set(METRIC_NAMES)):
         raise ValueError(f"not headline metrics: {', '.join(unknown)}")
-    return literal_table(spark, [(name, float(value)) for name, value in expected.items()], "metric STRING, value DOUBLE")
+    values = [(name, float(value)) for name, value in expected.items()]
+    return literal_table(spark, values, "metric STRING, value DOUBLE")
 
 
 def baseline_checks(metrics: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -137,4 +135,5 @@ def baseline_checks(metrics: DataFrame, baseline: DataFrame) -> DataFrame:
     expected = baseline.select("metric", *named(expected="coalesce(value, 0)"))
     actual = metrics.select("metric", *named(actual="coalesce(value, 0)"))
     difference = "abs(CAST(actual AS DECIMAL(37, 12)) - CAST(expected AS DECIMAL(37, 12)))"
-    return expected.join(actual, "metric").select("*", *named(status=f"if({difference} < {BASELINE_TOLERANCE}, 'PASS', 'FAIL')"))
+    status = f"if({difference} < {BASELINE_TOLERANCE}, 'PASS', 'FAIL')"
+    return expected.join(actual, "metric").select("*", *named(status=status))

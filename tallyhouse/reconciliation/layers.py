@@ -7,14 +7,24 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tallyhouse.cleaning.cascade import REASONS
-from tallyhouse.cleaning.tables import PAYMENT_ROUTE, PAYMENT_ROUTES, PREDECESSORS, validity_flag
-from tallyhouse.functions.expressions import money, named, tally, total_or_zero
+from tallyhouse.cleaning.tables import PAYMENT_ROUTES, PREDECESSORS, validity_flag
+from tallyhouse.functions.expressions import aliased, money, named, tally, total_or_zero
 from tallyhouse.functions.parsing import with_types
 from tallyhouse.functions.records import null_cells, text_chars
-from tallyhouse.model import ORDER_ITEMS, ORDER_PAYMENTS, TABLES
+from tallyhouse.model import ORDER_PAYMENTS, TABLES
 from tallyhouse.operators.frames import literal_table, side_by_side, to_rows, union_all
 from tallyhouse.sources.datasets import Tables
 
+MONEY_COLUMNS = {"order_items": ("price", "freight_value"), "order_payments": ("payment_value",)}
+
+# The totals that are reported for each amount: over all staging rows, and over those of each route.
+VOLUMES = {
+    "staging": "staging_total",
+    "clean": "clean_total",
+    "quarantine": "quarantined_total",
+    "unaccounted": "unaccounted_total",
+}
+
 # Each check of the marts: the figure from the clean tables, and the one that should equal it.
 MART_CHECKS = {
     "GMV": ("item_gmv", "gmv"),
@@ -28,10 +38,15 @@ MART_CHECKS = {
 }
 
 
-def staging_totals(staging: Tables) -> DataFrame:
-    """Per table, the stored rows, null values and characters: a fingerprint of a load."""
+def staging_rows(staging: Tables) -> DataFrame:
+    """Per table, the stored rows. Parquet knows them without reading a value."""
+    return _sums_by_table(staging, [_counted(rows, name, staging_rows="1") for name, rows in staging.items()])
+
+
+def staging_contents(staging: Tables) -> DataFrame:
+    """Per table, the stored null values and characters: a fingerprint that shows if a load changed any text."""
     parts = [
-        _counted(rows, name, staging_rows="1", null_cells=null_cells(rows.columns), text_chars=text_chars(rows.columns))
+        _counted(rows, name, null_cells=null_cells(rows.columns), text_chars=text_chars(rows.columns))
         for name, rows in staging.items()
     ]
     return _sums_by_table(staging, parts)
@@ -45,7 +60,7 @@ def row_accounts(staging: Tables, clean: Tables, quarantine: DataFrame) -> DataF
     parts = [quarantine.selectExpr("source_table AS table_name", "1 AS quarantined_rows")]
     for name in clean:
         gaps = null_cells(TABLES[name].typed_columns)
-        routes = PAYMENT_ROUTES if name == ORDER_PAYMENTS.name else {"clean": "true", "unaccounted": "false"}
+        routes = _routes(name)
         before = with_types(staging[name].selectExpr("*", f"{gaps} AS _gaps"), TABLES[name])
         parts += [
             _counted(
@@ -77,28 +92,25 @@ def blanked_milestones(orders: DataFrame) -> DataFrame:
     return to_rows(orders, ["milestone", "blanked_times"], counts)
 
 
-def volumes(staging: Tables, clean: Tables) -> DataFrame:
-    """Prices, freight and payments before and after cleaning, and where the difference went."""
-    item_measures = [("'price'", "price"), ("'freight_value'", "freight_value")]
-
-    def amounts(layer: str, items: DataFrame, payments: DataFrame) -> DataFrame:
-        paid = payments.select(*named(measure="'payment_value'", amount="payment_value", route=PAYMENT_ROUTE))
-        return union_all([to_rows(items, ["measure", "amount"], item_measures), paid]).selectExpr("*", f"'{layer}' AS layer")
+def volumes(staging: Tables, clean: Tables | None = None) -> DataFrame:
+    """Prices, freight and payments before and after cleaning, and where the difference went.
 
-    def where(condition: str) -> str:
-        return total_or_zero(f"CASE WHEN {condition} THEN amount END")
-
-    before = amounts("staging", *(with_types(staging[spec.name], spec) for spec in (ORDER_ITEMS, ORDER_PAYMENTS)))
-    after = amounts("clean", clean["order_items"], clean["order_payments"])
-    measures = literal_table(before.sparkSession, [["price"], ["freight_value"], ["payment_value"]], "measure STRING")
-    totals = named(
-        staging_total=where("layer = 'staging'"),
-        clean_total=where("layer = 'clean'"),
-        quarantined_total=where("layer = 'staging' AND route = 'quarantine'"),
-        unaccounted_total=where("layer = 'staging' AND route = 'unaccounted'"),
-    )
-    summed = union_all([measures, before, after]).groupBy("measure").agg(*totals)
-    return summed.selectExpr("*", "staging_total = clean_total AS is_match")
+    With ``clean``, the stored clean tables are added up as well. Without it the result tells, from
+    one scan of staging, what cleaning is going to do.
+    """
+    before, after = [], []
+    for name, measures in MONEY_COLUMNS.items():
+        conditions = {"staging": "true", **_routes(name)}
+        sums = [
+            (f"'{measure}'", *(total_or_zero(f"CASE WHEN {conditions[route]} THEN {measure} END") for route in VOLUMES))
+            for measure in measures
+        ]
+        before.append(to_rows(with_types(staging[name], TABLES[name]), ["measure", *VOLUMES.values()], sums))
+        if clean is not None:
+            stored = [(f"'{measure}'", total_or_zero(measure)) for measure in measures]
+            after.append(to_rows(clean[name], ["measure", "clean_total"], stored))
+    totals = union_all(before).drop("clean_total").join(union_all(after), "measure") if after else union_all(before)
+    return totals.selectExpr("measure", *VOLUMES.values(), "staging_total = clean_total AS is_match")
 
 
 def mart_checks(clean: Tables, marts: Tables) -> DataFrame:
@@ -125,8 +137,15 @@ def mart_sums(marts: Tables) -> list[DataFrame]:
     ]
 
 
+def _routes(table: str) -> dict[str, str]:
+    """The conditions under which cleaning keeps or removes a row. Only payments are ever removed."""
+    if table == ORDER_PAYMENTS.name:
+        return PAYMENT_ROUTES
+    return {route: str(route == "clean") for route in PAYMENT_ROUTES}
+
+
 def _counted(rows: DataFrame, table: str, **counts: str) -> DataFrame:
-    return rows.select(*named(table_name=f"'{table}'", **counts))
+    return rows.selectExpr(*aliased(table_name=f"'{table}'", **counts))
 
 
 def _sums_by_table(tables: Iterable[str], parts: list[DataFrame]) -> DataFrame:

@@ -4,18 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cleaning.tables import clean_tables, read_clean
+from tallyhouse.cleaning.tables import read_clean
 from tallyhouse.functions.parsing import with_types
+from tallyhouse.incremental.orders import later_export
 from tallyhouse.marts.core import read_marts
 from tallyhouse.model import ORDER_ITEMS, ORDER_PAYMENTS, ORDERS
-from tallyhouse.reconciliation import gates, layers, orders
-from tallyhouse.sources.datasets import read_staging
+from tallyhouse.reconciliation import causes, exports, gates, layers, orders
+from tallyhouse.sources.datasets import read_order_updates, read_staging
+from tallyhouse.sources.scratch import materialize
 
 
 def recon_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices, freight and payments before and after cleaning, and where the difference went."""
-    staging = read_staging(spark, data_dir)
-    return layers.volumes(staging, clean_tables(staging))
+    return layers.volumes(read_staging(spark, data_dir))
+
+
+def recon_nullified_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many approval, carrier and delivery times cleaning blanks."""
+    return layers.blanked_milestones(read_clean(spark, data_dir)["orders"])
+
+
+def recon_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders the updates add, remove or change, and in which columns."""
+    exported = read_staging(spark, data_dir)["orders"]
+    return exports.changes_between(exported, later_export(exported, read_order_updates(spark, data_dir)), ORDERS)
 
 
 def recon_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,15 +45,19 @@ def payment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a flat join of orders, items and payments would inflate GMV and payment value."""
     staging = read_staging(spark, data_dir)
-    return orders.flat_join_inflation(*(with_types(staging[spec.name], spec) for spec in (ORDERS, ORDER_ITEMS, ORDER_PAYMENTS)))
+    unfiltered = (with_types(staging[spec.name], spec) for spec in (ORDERS, ORDER_ITEMS, ORDER_PAYMENTS))
+    return orders.flat_join_inflation(*unfiltered)
 
 
 def gate_cross_grain(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
     """Whether marts of different grain add up to the headline figures."""
-    checks = gates.Checks(
-        gates.cross_grain_checks(read_marts(spark, data_dir), read_clean(spark, data_dir)["order_payments"]),
-        gates.BLOCKS_THE_REPORT,
-    )
+    verdict = gates.cross_grain_checks(read_marts(spark, data_dir), read_clean(spark, data_dir)["order_payments"])
     if enforce:
-        checks.enforce("cross-grain")
-    return checks.rows
+        verdict = materialize(verdict, "gate")
+        gates.Checks(verdict, gates.BLOCKS_THE_REPORT).enforce("cross-grain")
+    return verdict
+
+
+def gate_difference_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which repeated and unknown ids make the cross-grain gate fail, and by how much each kind does."""
+    return causes.cross_grain_causes(read_clean(spark, data_dir))

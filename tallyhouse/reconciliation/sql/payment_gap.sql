@@ -5,6 +5,7 @@ WITH parts(status, order_id, cost, paid) AS (
     UNION ALL SELECT 'no_order_id', NULL, 0, payment_value FROM clean_order_payments WHERE order_id IS NULL
 )
 SELECT coalesce(status, 'total') AS cause, count(DISTINCT order_id) AS order_count,
-       coalesce(sum(cost), 0) AS items_total, coalesce(sum(paid), 0) AS payment_total, payment_total - items_total AS gap
+       coalesce(sum(cost), 0) AS items_total, coalesce(sum(paid), 0) AS payment_total,
+       payment_total - items_total AS gap
 FROM parts
 GROUP BY ROLLUP (status)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_label, month_number
 from tallyhouse.functions.expressions import money, named, percentage, ratio, total, total_or_zero
 from tallyhouse.marts.persons import PERSON
-from tallyhouse.operators.frames import to_rows
+from tallyhouse.operators.frames import metric_rows
 from tallyhouse.operators.picking import top_rows
 
 # The executive page's cards, and the KPI that each one shows.
@@ -27,13 +25,12 @@ EXECUTIVE_CARDS = {
 
 
 def executive_cards(order_kpis: DataFrame) -> DataFrame:
-    return cards(order_kpis, EXECUTIVE_CARDS)
+    return metric_rows(order_kpis, EXECUTIVE_CARDS)
 
 
-def cards(one_row: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:
-    """A one-row mart as rows of ``metric`` and ``value``; by default every column under its name."""
-    labels = labels or {column: column for column in one_row.columns}
-    return to_rows(one_row, ["metric", "value"], [(f"'{label}'", f"double({column})") for label, column in labels.items()])
+def cards(one_row: DataFrame) -> DataFrame:
+    """A one-row mart as rows of ``metric`` and ``value``, every column under its own name."""
+    return metric_rows(one_row, {column: column for column in one_row.columns})
 
 
 def monthly_trend(monthly_sales: DataFrame) -> DataFrame:
@@ -61,7 +58,8 @@ def monthly_trend(monthly_sales: DataFrame) -> DataFrame:
 
 def top_categories(category_sales: DataFrame, count: int = 10) -> DataFrame:
     """The categories with the highest GMV. As everywhere in the report, a null sorts above all."""
-    return top_rows(category_sales.select("product_category", "gmv"), [F.desc_nulls_first("gmv"), F.asc("product_category")], count)
+    order = [F.desc_nulls_first("gmv"), F.asc("product_category")]
+    return top_rows(category_sales.select("product_category", "gmv"), order, count)
 
 
 def customer_types(customer_analysis: DataFrame) -> DataFrame:

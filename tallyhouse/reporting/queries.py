@@ -15,7 +15,13 @@ from tallyhouse.reporting.sections import report_sections
 def report_metric_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled metric cards of the executive and data-quality pages."""
     sections = report_sections(spark, read_marts(spark, data_dir))
-    return union_all(sections[title].selectExpr(f"'{title}' AS section", "*") for title in ("Executive Summary", "Data Quality"))
+    titles = ("Executive Summary", "Data Quality")
+    return union_all(sections[title].selectExpr(f"'{title}' AS section", "*") for title in titles)
+
+
+def kpi_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All nine headline KPIs as rows of name and value."""
+    return pages.cards(read_marts(spark, data_dir)["v_order_kpis"])
 
 
 def report_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,25 +44,68 @@ def _types_then_detail(customer_analysis: DataFrame) -> DataFrame:
 
 
 MART_SECTIONS = (
-    Section("Executive Summary", "v_order_kpis", "Grand Total", "Overall business KPIs", executive_cards),
-    Section("Monthly Sales", "v_monthly_sales", "Order Month", "Monthly performance", _by_month, "gmv"),
-    Section("Category Analysis", "v_category_sales", "Product Category", "Category performance", _largest_first("gmv"), "gmv"),
     Section(
-        "Payment Analysis",
-        "v_payment_analysis",
-        "Payment Type",
-        "Payment behavior",
-        _largest_first("total_payment_value"),
-        "total_payment_value",
+        title="Executive Summary",
+        mart="v_order_kpis",
+        grain="The whole business",
+        purpose="Headline figures at a glance",
+        lay_out=executive_cards,
     ),
-    Section("Customer Analysis", "v_customer_analysis", "Customer", "Customer behavior", _types_then_detail, "total_gmv"),
     Section(
-        "Review Analysis", "v_review_analysis", "Review Score", "Customer feedback", _largest_first("review_score"), "review_count"
+        title="Monthly Sales",
+        mart="v_monthly_sales",
+        grain="Month of purchase",
+        purpose="How sales develop",
+        lay_out=_by_month,
+        control="gmv",
     ),
     Section(
-        "Order Status", "v_order_status", "Order Status", "Fulfillment distribution", _largest_first("total_orders"), "total_orders"
+        title="Category Analysis",
+        mart="v_category_sales",
+        grain="Product category",
+        purpose="What sells",
+        lay_out=_largest_first("gmv"),
+        control="gmv",
+    ),
+    Section(
+        title="Payment Analysis",
+        mart="v_payment_analysis",
+        grain="Payment method",
+        purpose="How customers pay",
+        lay_out=_largest_first("total_payment_value"),
+        control="total_payment_value",
+    ),
+    Section(
+        title="Customer Analysis",
+        mart="v_customer_analysis",
+        grain="Person",
+        purpose="Who buys, and who comes back",
+        lay_out=_types_then_detail,
+        control="total_gmv",
+    ),
+    Section(
+        title="Review Analysis",
+        mart="v_review_analysis",
+        grain="Review score",
+        purpose="How satisfied customers are",
+        lay_out=_largest_first("review_score"),
+        control="review_count",
+    ),
+    Section(
+        title="Order Status",
+        mart="v_order_status",
+        grain="Order status",
+        purpose="How far orders have got",
+        lay_out=_largest_first("total_orders"),
+        control="total_orders",
+    ),
+    Section(
+        title="Data Quality",
+        mart="v_data_quality_summary",
+        grain="The whole load",
+        purpose="How far the figures can be trusted",
+        lay_out=cards,
     ),
-    Section("Data Quality", "v_data_quality_summary", "Grand Total", "Quality monitoring", cards),
 )
 
 # The last section tells the reader where each of the others comes from.
@@ -77,7 +120,7 @@ def report_sections(spark: SparkSession, marts: Tables) -> Tables:
     def lay_out(title: str) -> DataFrame:
         if title == LINEAGE_TITLE:
             lineage = [(section.title, section.mart, section.grain, section.purpose) for section in MART_SECTIONS]
-            return literal_table(spark, lineage, "section STRING, source_mart STRING, grain STRING, purpose STRING").coalesce(1)
+            return literal_table(spark, lineage, "section STRING, source_mart STRING, grain STRING, purpose STRING")
         return by_title[title].lay_out(marts[by_title[title].mart])
 
     return LazyTables(SECTION_TITLES, lay_out)
@@ -87,12 +130,11 @@ def section_totals(spark: SparkSession, sections: Tables) -> DataFrame:
     """Each section's number of rows and the sum of its control column."""
     controls = {section.title: section.control for section in MART_SECTIONS}
     numbered = list(enumerate(SECTION_TITLES, start=1))
-    rows = [
-        sections[title].select(
-            *named(section_no=str(number), section=f"'{title}'", is_row="true", control=money(controls.get(title) or "NULL"))
-        )
-        for number, title in numbered
-    ]
+    rows = []
+    for number, title in numbered:
+        control = money(controls.get(title) or "NULL")
+        columns = named(section_no=str(number), section=f"'{title}'", is_row="true", control=control)
+        rows.append(sections[title].select(*columns))
     return (
         union_all([literal_table(spark, numbered, "section_no INT, section STRING"), *rows])
         .groupBy("section_no", "section")

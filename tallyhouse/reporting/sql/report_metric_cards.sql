@@ -1,5 +1,6 @@
 SELECT 'Executive Summary' AS section,
-       unnest(['Total Orders', 'Customers', 'GMV', 'AOV', 'Repeat Customers', 'Items Sold', 'Freight', 'Avg Review']) AS metric,
+       unnest(['Total Orders', 'Customers', 'GMV', 'AOV', 'Repeat Customers', 'Items Sold', 'Freight',
+            'Avg Review']) AS metric,
        unnest([total_orders, total_customers, gmv, aov, repeat_customers, total_items, total_freight,
                average_review_score])::DOUBLE AS value
 FROM mart_order_kpis

@@ -29,6 +29,8 @@ ARCHIVE_NAME_FORMAT = "%Y-%m-%d_%H-%M-%S"
 
 @dataclass(frozen=True)
 class StoredReport:
+    """One published copy of a report. Its manifest holds the run number and the sections' schemas."""
+
     name: str
     folder: Location
 
@@ -38,8 +40,8 @@ class StoredReport:
 
     @property
     def sections(self) -> Tables:
-        schemas = self._manifest["sections"]
-        return LazyTables(schemas, lambda title: read_csv(_section_folder(self.folder, title), StructType.fromJson(schemas[title])))
+        schemas = {title: StructType.fromJson(schema) for title, schema in self._manifest["sections"].items()}
+        return LazyTables(schemas, lambda title: read_csv(_section_folder(self.folder, title), schemas[title]))
 
     @cached_property
     def _manifest(self) -> dict:
@@ -80,17 +82,18 @@ class ReportStore:
         }
         (draft / MANIFEST).write_text(json.dumps(manifest, indent=2))
 
-        with self._latest.new_version() as folder:
-            draft.copy_to(folder)
+        with self._latest.new_version() as version:
+            draft.copy_to(version.folder)
         self._archive.make_folder()
         draft.rename(self._archive / self._claim_name(created_at))
-        return StoredReport("latest", folder)
+        return StoredReport("latest", version.folder)
 
     def _claim_name(self, created_at: datetime) -> str:
         """The time, with the first free suffix. Creating a file settles who gets a name."""
         stamp = created_at.strftime(ARCHIVE_NAME_FORMAT)
         names = chain([stamp], (f"{stamp}_{number}" for number in count(1)))
-        return next(name for name in names if not (self._archive / name).exists() and (self._drafts / f"{name}.taken").touch())
+        unused = (name for name in names if not (self._archive / name).exists())
+        return next(name for name in unused if (self._drafts / f"{name}.taken").touch())
 
 
 def _section_folder(report: Location, title: str) -> Location:

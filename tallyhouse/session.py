@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Beyond 2,000 shuffle partitions, block sizes are averaged and skew goes unseen without this.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A batch of small delivered files would otherwise be listed by one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # A refresh compiles several hundred classes, and many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
@@ -36,6 +39,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark job per item at once, so that small tables do not wait behind large ones.
 
@@ -45,3 +64,8 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """``in_parallel`` for a few different jobs."""
+    return in_parallel(spark, lambda job: job(), jobs)

@@ -24,6 +24,9 @@ DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# Most lines start with a visible character, which settles it without trimming them.
+IS_NOT_BLANK = r"value >= '!' OR btrim(value, ' \t\r') <> ''"
+
 
 def write_csv(rows: DataFrame, folder: Location) -> None:
     """Write UTF-8 files with a header into a new folder. Nulls become empty fields."""
@@ -77,10 +80,11 @@ def read_export(export: Location, spec: TableSpec) -> Export:
 def _inspect_files(export: Location, spec: TableSpec) -> list[Row]:
     """One row per file with any content: no more than the listing that Spark holds anyway."""
     crlf_header = rf"""\A\uFEFF?"?{'"?,"?'.join(spec.columns)}"?\r\z"""
+    has_inner_return = r"contains(value, '\r') AND instr(value, '\r') < length(value)"
     layout = named(
         lines="count(*)",
-        has_inner_breaks=rf"bool_or({leaves_quote_open('value')} OR instr(value, '\r') BETWEEN 1 AND length(value) - 1)",
+        has_inner_breaks=f"bool_or({leaves_quote_open('value')} OR {has_inner_return})",
         line_end=rf"if(bool_or(endswith(value, '\r') AND value RLIKE r'(?i){crlf_header}'), '\r\n', '\n')",
     )
-    lines = export.spark.read.text(export.path, lineSep="\n").where(r"btrim(value, ' \t\r') <> ''")
+    lines = export.spark.read.text(export.path, lineSep="\n").where(IS_NOT_BLANK)
     return lines.groupBy("_metadata.file_path").agg(*layout).collect()

@@ -31,7 +31,7 @@ class LazyTables(Tables):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
-            raise KeyError(name)
+            raise KeyError(f"there is no table {name}")
         return self._open_table(name)
 
     def __contains__(self, name: object) -> bool:

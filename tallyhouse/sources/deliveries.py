@@ -36,13 +36,14 @@ class Deliveries:
 def parse_deliveries(files: DataFrame, spec: TableSpec) -> Deliveries:
     """A file must start with the declared header. A record may lack trailing fields, but have no extra."""
     header_fits = f"{fields_of('get(records, 0)')} <=> array{tuple(spec.columns)!r}"
+    judged_records = "if(header_fits, records, array(get(records, 0)))"
     problem = f"""CASE WHEN NOT header_fits THEN 'wrong_header'
                        WHEN size(fields) > {len(spec.columns)} THEN 'too_many_fields' END"""
     values = {column: null_if_missing(f"get(fields, {position})") for position, column in enumerate(spec.columns)}
     rows = (
         files.select("file_id", *named(records=records_of("content")))
         .select("*", *named(header_fits=header_fits))
-        .selectExpr("file_id", "header_fits", "posexplode(if(header_fits, records, array(get(records, 0)))) AS (record_no, record)")
+        .selectExpr("file_id", "header_fits", f"posexplode({judged_records}) AS (record_no, record)")
         .where("record_no > 0 OR NOT header_fits")
         # Exploding a single element keeps later filters from splitting the record a second time.
         .selectExpr("*", f"explode(array({fields_of('record')})) AS fields")

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import ORDER_REVIEWS
 from tallyhouse.sources.datasets import read_table
-from tallyhouse.sources.deliveries import parse_deliveries
+from tallyhouse.sources.deliveries import Deliveries, parse_deliveries
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import QUALITY, Warehouse
 
 
 def csv_review_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The review records in the table ``review_files``. What is rejected is stored, by file."""
-    deliveries = parse_deliveries(read_table(spark, data_dir, "review_files"), ORDER_REVIEWS)
+    parsed = parse_deliveries(read_table(spark, data_dir, "review_files"), ORDER_REVIEWS)
+    deliveries = Deliveries(materialize(parsed.rows, "deliveries"), ORDER_REVIEWS)
     Warehouse.at(spark, output_dir).table(QUALITY, "rejected_review_files").replace(deliveries.rejects)
     return deliveries.records

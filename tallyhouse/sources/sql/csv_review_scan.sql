@@ -5,7 +5,8 @@ WITH pieces AS (
                               '(?:"(?:[^"]|"")*(?:"|$))?[^,\n]*(?:,|\n|$)') AS pieces
     FROM review_files
 ), fields AS (
-    SELECT file_id, place, regexp_extract(piece, '(?s)^(?:"((?:[^"]|"")*)"?)?(.*?)(,|\r?\n|)$', ['quoted', 'plain', 'ending']) AS part,
+    SELECT file_id, place,
+           regexp_extract(piece, '(?s)^(?:"((?:[^"]|"")*)"?)?(.*?)(,|\r?\n|)$', ['quoted', 'plain', 'ending']) AS part,
            piece
     FROM (SELECT file_id, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place FROM pieces)
 ), numbered AS (
@@ -20,7 +21,8 @@ WITH pieces AS (
     HAVING bool_or(piece <> part.ending OR part.ending = ',')
 ), accepted AS (
     SELECT file_id, field_count,
-           [if(text IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>', '#N/A', '#NA',
+           [if(text IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>', '#N/A',
+                '#NA',
                         '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'), NULL, text) FOR text IN texts] AS v
     FROM records
     WINDOW file AS (PARTITION BY file_id ORDER BY line_no)

@@ -17,15 +17,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.frames import same_key, union_all
+from tallyhouse.functions.expressions import named
+from tallyhouse.operators.frames import literal_table, same_key, union_all
 from tallyhouse.operators.picking import last_rows
 from tallyhouse.sources.location import Location
 
 COMMIT_MARKER = "_COMMITTED"
 SCHEMA_FILE = "_SCHEMA"
+VERSION_COLUMN = "_version"
 VERSION_NAME = re.compile(r"(\d+)-(full|delta)(?:-(\w+))?")
 
 # A keyed table is rewritten in full once this many deltas have to be merged on every read.
@@ -57,11 +58,11 @@ class VersionedFolder:
         """Whether a write with this tag has been committed."""
         return any(version.tag == tag and version.is_committed for version in self._newest_first())
 
-    def current(self, as_of: int | None = None) -> list[Version]:
+    def current(self) -> list[Version]:
         """The newest full version and the deltas after it, oldest first."""
         versions = []
         for version in self._newest_first():
-            if (as_of is None or version.number <= as_of) and version.is_committed:
+            if version.is_committed:
                 versions.insert(0, version)
                 if version.is_full:
                     break
@@ -75,13 +76,13 @@ class VersionedFolder:
         return [version.folder for version in self._newest_first() if version.number < oldest_needed]
 
     @contextmanager
-    def new_version(self, is_full: bool = True, tag: str | None = None) -> Iterator[Location]:
+    def new_version(self, is_full: bool = True, tag: str | None = None) -> Iterator[Version]:
         """An unused folder to write into, committed when the block ends without an error."""
         number = max((version.number for version in self._newest_first()), default=0) + 1
         name = "-".join(filter(None, (f"{number:06d}", "full" if is_full else "delta", tag)))
         if not VERSION_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits and underscores: {tag!r}")
-        yield self.location / name
+        yield Version(number, is_full, tag, self.location / name)
         (self.location / name / COMMIT_MARKER).touch()
 
     def _newest_first(self) -> list[Version]:
@@ -93,27 +94,29 @@ class VersionedFolder:
 class Table(VersionedFolder):
     """A table that is replaced in full or appended to."""
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The stored rows, now or as they were at a version number."""
-        return self._scan(self.current(as_of))
+    def read(self) -> DataFrame:
+        return _scan(self.current())
+
+    def read_or_empty(self, schema: str) -> DataFrame:
+        """``read``, for a table that may still be waiting for its first batch."""
+        return self.read() if self.exists() else literal_table(self.location.spark, [], schema)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        self._write(rows, is_full=True, tag=tag)
+        with self.new_version(is_full=True, tag=tag) as version:
+            self._write(rows, version)
         return self.read()
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows``. A batch that is retried under the same tag is stored only once."""
         if tag is None or not self.has_applied(tag):
-            self._write(rows, is_full=False, tag=tag)
-
-    def _write(self, rows: DataFrame, is_full: bool, tag: str | None) -> None:
-        with self.new_version(is_full, tag) as folder:
-            write_parquet(rows, folder)
+            with self.new_version(is_full=False, tag=tag) as version:
+                self._write(rows, version)
 
-    @staticmethod
-    def _scan(versions: Sequence[Version]) -> DataFrame:
-        return read_parquet(*(version.folder for version in versions))
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        """The schema is noted beside the rows, so that readers need no job to infer it."""
+        rows.write.parquet(version.folder.path)
+        (version.folder / SCHEMA_FILE).write_text(rows.schema.json())
 
 
 class KeyedTable(Table):
@@ -127,15 +130,15 @@ class KeyedTable(Table):
         self.key = list(key)
         self.keep = keep
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        base, *deltas = self.current(as_of)
-        rows = self._scan([base])
+    def read(self) -> DataFrame:
+        base, *deltas = self.current()
+        rows = _scan([base])
         if deltas:
-            changes = union_all(self._scan([delta]).withColumn("_version", F.lit(delta.number)) for delta in deltas)
+            changes = _scan(deltas)
             changed_keys = changes.select(self.key)
             untouched = rows.join(changed_keys, same_key(rows, changed_keys, self.key), "left_anti")
-            rows = untouched.unionByName(last_rows(changes, self.key, ["_version"]).drop("_version"))
-        return rows.where(self.keep)
+            rows = untouched.unionByName(last_rows(changes, self.key, [VERSION_COLUMN]))
+        return rows.where(self.keep).drop(VERSION_COLUMN)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert ``rows`` or replace the stored ones of the same key. Each key may occur once."""
@@ -145,29 +148,29 @@ class KeyedTable(Table):
             self.replace(self.read(), versions[-1].tag)
 
     def accumulate(self, increments: DataFrame, tag: str) -> None:
-        """Add ``increments`` to the stored sums of the same keys, once per tag."""
-        combined = increments.withColumn("_is_touched", F.lit(True))
+        """Add ``increments``, one row per key, to the stored sums of those keys, once per tag."""
         if self.exists():
-            combined = union_all([combined, self.read()])
-        sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in increments.schema if field.name not in self.key]
-        totals = combined.groupBy(self.key).agg(*sums, F.bool_or("_is_touched").alias("_is_touched"))
-        self.upsert(totals.where("_is_touched").drop("_is_touched"), tag)
-
-    def keys_changed(self, after: int) -> DataFrame:
-        """The distinct keys that were upserted after a version number."""
-        later = (version for version in self._newest_first() if version.number > after)
-        deltas = [version for version in later if not version.is_full and version.is_committed]
-        rows = self._scan(deltas) if deltas else self.read().where("false")
-        return rows.select(self.key).distinct()
-
+            amounts = [(column, sql_type) for column, sql_type in increments.dtypes if column not in self.key]
+            sums = {column: f"CAST(sum({column}) AS {sql_type})" for column, sql_type in amounts}
+            both = union_all([increments.selectExpr("*", "true AS _is_touched"), self.read()])
+            totals = both.groupBy(self.key).agg(*named(**sums, _is_touched="bool_or(_is_touched)"))
+            increments = totals.where("_is_touched").drop("_is_touched")
+        self.upsert(increments, tag)
+
+    def changes(self, after: int) -> DataFrame | None:
+        """The rows upserted after a version number; None if the table has been rewritten in full since."""
+        versions = self.current()
+        later = [version for version in versions if version.number > after]
+        if later and later[0].is_full:
+            return None
+        return (_scan(later) if later else _scan(versions).where("false")).drop(VERSION_COLUMN)
 
-def write_parquet(rows: DataFrame, folder: Location) -> None:
-    """Write into a new folder, noting the schema so that readers need no job to infer it."""
-    rows.write.parquet(folder.path)
-    (folder / SCHEMA_FILE).write_text(rows.schema.json())
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        super()._write(rows.selectExpr("*", f"{version.number} AS {VERSION_COLUMN}"), version)
 
 
-def read_parquet(*folders: Location) -> DataFrame:
-    """Read folders made by ``write_parquet``, with the schema of the last."""
-    schema = StructType.fromJson(json.loads((folders[-1] / SCHEMA_FILE).read_text()))
-    return folders[-1].spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+def _scan(versions: Sequence[Version]) -> DataFrame:
+    """The rows of several versions in one scan, with the schema of the last."""
+    newest = versions[-1].folder
+    schema = StructType.fromJson(json.loads((newest / SCHEMA_FILE).read_text()))
+    return newest.spark.read.schema(schema).parquet(*(version.folder.path for version in versions))

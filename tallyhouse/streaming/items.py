@@ -10,17 +10,23 @@ from tallyhouse.functions.calendar import day_of
 from tallyhouse.functions.expressions import named, tally, total
 from tallyhouse.marts.facts import product_categories, with_category
 from tallyhouse.model import FOREIGN_KEYS, ORDER_ITEMS, ORDERS, PURCHASED, TableSpec
+from tallyhouse.operators.frames import literal_table
 from tallyhouse.operators.joins import lookup, restrict
 from tallyhouse.operators.picking import typed_lead_rows
 from tallyhouse.quality.builtin import BUILTIN_RULES
 from tallyhouse.quality.engine import STATUS, evaluate
 from tallyhouse.quality.rules import unique
-from tallyhouse.session import in_parallel
+from tallyhouse.session import together
 from tallyhouse.sources.datasets import Tables
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import ANALYTICS, QUALITY, Warehouse
 from tallyhouse.streaming.running import arrived_rows, cached, key_counts, start, with_key_counts
 
+COUNT_SCHEMA = "rule_id STRING, severity STRING, total_records BIGINT, failed_records BIGINT"
+SALES_SCHEMA = """
+    order_day DATE, product_category STRING, total_items BIGINT, gmv DECIMAL(38, 2), total_freight DECIMAL(38, 2)
+"""
+
 
 class QualityMonitor:
     """The cumulative results of one table's built-in rules, stored after every batch.
@@ -32,34 +38,44 @@ class QualityMonitor:
     def __init__(self, warehouse: Warehouse, spec: TableSpec = ORDER_ITEMS) -> None:
         self.warehouse = warehouse
         self.spec = spec
+        self.rules = [rule for rule in BUILTIN_RULES if rule.table == spec.name]
         self.results = warehouse.keyed_table(QUALITY, f"running_{spec.name}_results", ["rule_id", "severity"])
 
     def start(self, rows: DataFrame, parents: Tables, every: str | None = None) -> StreamingQuery:
-        """Follow the stream ``rows``, checking foreign keys against ``parents`` as they are now."""
-        spark, key = self.warehouse.spark, self.spec.key
-        links = [link for link in FOREIGN_KEYS if link.child == self.spec.name]
-        known = in_parallel(spark, lambda link: materialize(parents[link.parent].select(link.column).distinct(), "monitor"), links)
-        uniqueness = unique(self.spec.name, *key)
-        additive = [rule for rule in BUILTIN_RULES if rule.table == self.spec.name and rule != uniqueness]
+        """Follow the stream ``rows``, checking foreign keys against the static ``parents``."""
 
         def store(batch: DataFrame, tag: str) -> None:
-            arrived = arrived_rows(batch)
-            needed = {link.parent: restrict(ids, arrived, link.column) for link, ids in zip(links, known, strict=True)}
-            repeats = key_counts(batch, key).select(
-                *named(
-                    rule_id=f"'{uniqueness.rule_id}'",
-                    severity=f"'{uniqueness.severity}'",
-                    total_records=tally("rows_now"),
-                    failed_records="count_if(rows_before <= 1 AND rows_before + rows_now > 1)",
-                )
-            )
-            counts = evaluate(spark, {self.spec.name: arrived, **needed}, additive).select(repeats.columns)
-            self.results.accumulate(counts.unionByName(repeats), tag)
+            self.results.accumulate(self._counts(batch, parents), tag)
 
-        return start(with_key_counts(rows, key), f"{self.spec.name}_monitor", self.warehouse, cached(store), every)
+        counted = with_key_counts(rows, self.spec.key)
+        return start(counted, f"{self.spec.name}_monitor", self.warehouse, cached(store), every)
 
     def read(self) -> DataFrame:
-        return self.results.read().select("rule_id", "total_records", "failed_records", *named(status=STATUS))
+        """The results so far. Until the first batch, every rule passes."""
+        if self.results.exists():
+            counts = self.results.read()
+        else:
+            zeros = [(rule.rule_id, rule.severity.value, 0, 0) for rule in self.rules]
+            counts = literal_table(self.warehouse.spark, zeros, COUNT_SCHEMA)
+        return counts.select("rule_id", "total_records", "failed_records", *named(status=STATUS))
+
+    def _counts(self, batch: DataFrame, parents: Tables) -> DataFrame:
+        """What one batch adds to the counts of each rule."""
+        arrived, uniqueness = arrived_rows(batch), unique(self.spec.name, *self.spec.key)
+        repeats = key_counts(batch, self.spec.key).select(
+            *named(
+                rule_id=f"'{uniqueness.rule_id}'",
+                severity=f"'{uniqueness.severity}'",
+                total_records=tally("rows_now"),
+                failed_records="count_if(rows_before <= 1 AND rows_before + rows_now > 1)",
+            )
+        )
+        tables = {self.spec.name: arrived}
+        for link in FOREIGN_KEYS:
+            if link.child == self.spec.name:
+                tables[link.parent] = restrict(parents[link.parent].select(link.column), arrived, link.column)
+        additive = [rule for rule in self.rules if rule != uniqueness]
+        return evaluate(batch.sparkSession, tables, additive).select(repeats.columns).unionByName(repeats)
 
 
 class DailySales:
@@ -76,16 +92,20 @@ class DailySales:
     def start(self, items: DataFrame, staging: Tables, every: str | None = None) -> StreamingQuery:
         """Follow the stream of raw ``items``, with the orders and products now in ``staging``."""
         orders = typed_lead_rows(staging["orders"], ORDERS, PURCHASED)
-        days = materialize(orders.select("order_id", *named(order_day=day_of(PURCHASED))), "sales")
-        categories = materialize(product_categories(staging["products"]), "sales")
+        days, categories = together(
+            self.warehouse.spark,
+            lambda: materialize(orders.select("order_id", *named(order_day=day_of(PURCHASED))), "sales"),
+            lambda: materialize(product_categories(staging["products"]), "sales"),
+        )
 
         def store(batch: DataFrame, tag: str) -> None:
-            sold = with_category(clean_table(batch, ORDER_ITEMS.name), restrict(categories, batch, "product_id"))
+            sold = with_category(batch, restrict(categories, batch, "product_id"))
             dated = lookup(sold, restrict(days, batch, "order_id"), "order_id", skew_from=batch)
             sums = named(total_items="count(*)", gmv=total("price"), total_freight=total("freight_value"))
             self.sales.accumulate(dated.groupBy(self.sales.key).agg(*sums), tag)
 
-        return start(items, "daily_sales", self.warehouse, cached(store), every)
+        amounts = clean_table(items, ORDER_ITEMS.name).select("order_id", "product_id", "price", "freight_value")
+        return start(amounts, "daily_sales", self.warehouse, cached(store), every)
 
     def read(self) -> DataFrame:
-        return self.sales.read()
+        return self.sales.read_or_empty(SALES_SCHEMA)

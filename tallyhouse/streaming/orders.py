@@ -9,6 +9,11 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.sources.warehouse import ANALYTICS, Warehouse
 from tallyhouse.streaming.running import start, upserts_into
 
+STATUS_SCHEMA = """
+    order_id STRING, order_status STRING, is_deleted BOOLEAN, last_update_id BIGINT,
+    first_exported_at TIMESTAMP_NTZ, last_exported_at TIMESTAMP_NTZ, update_count BIGINT
+"""
+
 
 class OrderStatusTracker:
     """The newest update is a maximum, so one that arrives late cannot replace it."""
@@ -18,6 +23,7 @@ class OrderStatusTracker:
         self.statuses = warehouse.keyed_table(ANALYTICS, "latest_order_status", ["order_id"])
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow the stream of ``updates``. A redelivered one counts once, however late it comes."""
         history = named(
             newest="max(struct(exported_at, update_id, is_deleted, order_status))",
             first_exported_at="min(exported_at)",
@@ -42,4 +48,4 @@ class OrderStatusTracker:
         return start(statuses, "order_status", self.warehouse, upserts_into(self.statuses), every)
 
     def read(self) -> DataFrame:
-        return self.statuses.read()
+        return self.statuses.read_or_empty(STATUS_SCHEMA)

@@ -10,11 +10,14 @@ from tallyhouse.cleaning.tables import PAYMENT_ROUTES, clean_table
 from tallyhouse.functions.expressions import named, total
 from tallyhouse.functions.parsing import where_typed, with_types
 from tallyhouse.model import ORDER_PAYMENTS
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import literal_table, union_all
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.warehouse import CLEAN, QUALITY, Warehouse
 from tallyhouse.streaming.running import cached, key_counts, start, upserts_into, with_key_counts
 
+ROUTED_SCHEMA = "route STRING, payment_type STRING, payment_value DECIMAL(18, 2), copies BIGINT"
+UNMATCHED_SCHEMA = "order_id STRING, problem STRING, row_count BIGINT, payment_value DECIMAL(38, 2)"
+
 
 class PaymentRouter:
     """Sends every payment row down exactly one route: clean, quarantine, unaccounted or duplicate.
@@ -33,18 +36,20 @@ class PaymentRouter:
         }
 
     def start(self, payments: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start(with_key_counts(payments, ORDER_PAYMENTS.columns), "payment_routing", self.warehouse, cached(self._store), every)
+        """Follow the stream of raw ``payments``."""
+        counted = with_key_counts(payments, ORDER_PAYMENTS.columns)
+        return start(counted, "payment_routing", self.warehouse, cached(self._store), every)
 
     def read(self) -> DataFrame:
         """Rows and value per route and payment type, counted from what is stored."""
-        stored = {route: table.read() for route, table in self.routes.items()}
-        stored["quarantine"] = restored(stored["quarantine"], ORDER_PAYMENTS)
-        routed = union_all(
-            (rows if route == "clean" else with_types(rows, ORDER_PAYMENTS)).selectExpr(f"'{route}' AS route", "*")
-            for route, rows in stored.items()
-        )
+        routed = [literal_table(self.warehouse.spark, [], ROUTED_SCHEMA)]
+        for route, table in self.routes.items():
+            if table.exists():
+                rows = restored(table.read(), ORDER_PAYMENTS) if route == "quarantine" else table.read()
+                typed_rows = rows if route == "clean" else with_types(rows, ORDER_PAYMENTS)
+                routed.append(typed_rows.selectExpr(f"'{route}' AS route", "*"))
         sums = named(row_count="sum(copies)", payment_value=total("payment_value * copies"))
-        return routed.fillna(1, ["copies"]).groupBy("route", "payment_type").agg(*sums)
+        return union_all(routed).fillna(1, ["copies"]).groupBy("route", "payment_type").agg(*sums)
 
     def _store(self, batch: DataFrame, tag: str) -> None:
         counted = key_counts(batch, ORDER_PAYMENTS.columns)
@@ -71,6 +76,7 @@ class PaymentMatcher:
         self.unmatched = warehouse.keyed_table(QUALITY, "unmatched_orders", ["order_id"], keep="problem IS NOT NULL")
 
     def start(self, orders: DataFrame, payments: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow the two raw streams. An id leaves the list in the batch that brings its counterpart."""
         sides = [
             orders.selectExpr("order_id", "true AS is_order"),
             with_types(payments, ORDER_PAYMENTS).selectExpr("order_id", "false AS is_order", "payment_value"),
@@ -84,4 +90,4 @@ class PaymentMatcher:
         return start(per_order, "payment_match", self.warehouse, upserts_into(self.unmatched), every)
 
     def read(self) -> DataFrame:
-        return self.unmatched.read()
+        return self.unmatched.read_or_empty(UNMATCHED_SCHEMA)

@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.expressions import named
 from tallyhouse.functions.records import null_cells, text_chars
 from tallyhouse.model import ORDER_REVIEWS
-from tallyhouse.sources.deliveries import parse_deliveries
+from tallyhouse.sources.deliveries import Deliveries, parse_deliveries
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.warehouse import QUALITY, STAGING, Warehouse
 from tallyhouse.streaming.running import cached, start
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+RECORD_SCHEMA = ", ".join(["file_id BIGINT", *(f"{column} STRING" for column in ORDER_REVIEWS.columns)])
 
 
 def watch_deliveries(folder: Location, files_per_batch: int = 10_000) -> DataFrame:
@@ -36,7 +37,9 @@ class ReviewIngest:
         self.rejects = warehouse.table(QUALITY, "rejected_deliveries")
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start(files, "review_ingest", self.warehouse, cached(self._store), every)
+        """Follow a stream from ``watch_deliveries``."""
+        parsed = parse_deliveries(files, ORDER_REVIEWS).rows
+        return start(parsed, "review_ingest", self.warehouse, cached(self._store), every)
 
     def read(self) -> DataFrame:
         """What has been loaded from each file: records, null values and characters."""
@@ -45,9 +48,10 @@ class ReviewIngest:
             null_cells=f"sum({null_cells(ORDER_REVIEWS.columns)})",
             text_chars=f"sum({text_chars(ORDER_REVIEWS.columns)})",
         )
-        return self.records.read().groupBy("file_id").agg(*loaded)
+        return self.records.read_or_empty(RECORD_SCHEMA).groupBy("file_id").agg(*loaded)
 
-    def _store(self, files: DataFrame, tag: str) -> None:
-        deliveries = parse_deliveries(files, ORDER_REVIEWS)
-        self.records.append(deliveries.records, tag)
-        self.rejects.append(deliveries.rejects, tag)
+    def _store(self, parsed: DataFrame, tag: str) -> None:
+        """Many small deliveries are stored as few files of a sensible size."""
+        deliveries = Deliveries(parsed, ORDER_REVIEWS)
+        self.records.append(deliveries.records.hint("rebalance"), tag)
+        self.rejects.append(deliveries.rejects.hint("rebalance"), tag)

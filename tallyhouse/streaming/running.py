@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.operators.frames import literal_table, union_all
+from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.stored import KeyedTable
 from tallyhouse.sources.warehouse import Warehouse
@@ -31,9 +31,6 @@ def start(stream: DataFrame, name: str, warehouse: Warehouse, store: Store, ever
     caught up.
     """
     progress = warehouse.root / "streams" / name
-    if not progress.exists():
-        # An empty first batch makes the results readable before anything has arrived.
-        store(literal_table(warehouse.spark, [], stream.schema.toDDL()), f"{name}_start")
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress.path)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.foreachBatch(lambda batch, batch_id: store(batch, f"{name}_{batch_id}")).start()
@@ -53,6 +50,7 @@ def cached(store: Store) -> Store:
 
 
 def upserts_into(table: KeyedTable) -> Store:
+    """A ``store`` for the changed rows of a streaming aggregation."""
     return lambda batch, tag: _compute(batch) if table.has_applied(tag) else table.upsert(batch, tag)
 
 
@@ -77,5 +75,5 @@ def arrived_rows(batch: DataFrame) -> DataFrame:
 
 def key_counts(batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key in the batch, ``rows_now`` in it and ``rows_before`` it."""
-    counts = named(rows_now="count_if(_rows_ever IS NULL)", rows_before="max(_rows_ever) - count_if(_rows_ever IS NULL)")
-    return batch.groupBy(*key).agg(*counts)
+    rows_now = "count_if(_rows_ever IS NULL)"
+    return batch.groupBy(*key).agg(*named(rows_now=rows_now, rows_before=f"max(_rows_ever) - {rows_now}"))

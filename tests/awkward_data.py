@@ -28,7 +28,10 @@ ROW_COUNTS = {
 
 ODD_VALUES = {
     Kind.INT: ["0", "-1", "05", " 3 ", "3\n", "+2", "1.0", "", "1234567890", "999999999", "\u0663", "7"],
-    Kind.NUMBER: ["0", "-0.004", "-5", "0.005", "-0.015", " 58.9 ", "12,50", "1e3", ".5", "5.", "\t7", "", "n.d.", "0012"],
+    Kind.NUMBER: [
+        *("0", "-0.004", "-5", "0.005", "-0.015", " 58.9 "),
+        *("12,50", "1e3", ".5", "5.", "\t7", "", "n.d.", "0012"),
+    ],
     Kind.TIME: [
         "2023-02-30 10:15:00",
         "0000-01-01",
@@ -54,10 +57,23 @@ TEXT_POOLS = {
     "city": ["porto", "PORTO ", "s\u00e3o luz", "sa\u0303o luz"],
     "zip_code_prefix": ["01409", "1409", "88000"],
     "comment_title": ["NA", "null", " ", "", "fine"],
-    "comment_message": ['say "hi",\r\nthen go', "tab\tand\\slash\\", "line\nbreak", "lone\rreturn", "\U0001f600" * 5_000],
+    "comment_message": [
+        'say "hi",\r\nthen go',
+        "tab\tand\\slash\\",
+        "line\nbreak",
+        "lone\rreturn",
+        "\U0001f600" * 5_000,
+    ],
 }
 
-ID_POOL_SIZES = {"customer_id": 90, "customer_unique_id": 70, "order_id": 120, "product_id": 70, "seller_id": 14, "review_id": 90}
+ID_POOL_SIZES = {
+    "customer_id": 90,
+    "customer_unique_id": 70,
+    "order_id": 120,
+    "product_id": 70,
+    "seller_id": 14,
+    "review_id": 90,
+}
 
 HEADER = ",".join(ORDER_REVIEWS.columns)
 FILE_CONTENTS = [
@@ -72,13 +88,15 @@ FILE_CONTENTS = [
     f"{HEADER},extra\na,b,5,,,,\n",
 ]
 
+ITEM_IDS = ["order_id", "product_id", "seller_id"]
+REVIEW_TIMES = ["review_creation_date", "review_answer_timestamp"]
 RULES = [
     ("it's-quoted", "COMPLETENESS", "sellers", ["seller_city"], "MEDIUM", None, None, None, None),
     ("two-columns", "COMPLETENESS", "sellers", ["seller_city", "seller_id"], "HIGH", None, None, None, None),
     ("same-twice", "UNIQUENESS", "orders", ["customer_id", "customer_id"], "HIGH", None, None, None, None),
     ("no-columns", "UNIQUENESS", "orders", [], "HIGH", None, None, None, None),
     ("null-column", "UNIQUENESS", "orders", [None], "HIGH", None, None, None, None),
-    ("wide-key", "UNIQUENESS", "order_items", ["order_id", "product_id", "seller_id"], "LOW", "nowhere", None, None, None),
+    ("wide-key", "UNIQUENESS", "order_items", ITEM_IDS, "LOW", "nowhere", None, None, None),
     ("backwards", "REFERENTIAL", "orders", ["order_id"], "HIGH", "order_items", "order_id", None, None),
     ("to-itself", "REFERENTIAL", "orders", ["order_id"], "HIGH", "orders", "order_id", None, None),
     ("no-parent", "REFERENTIAL", "orders", ["order_id"], "HIGH", None, None, None, None),
@@ -86,7 +104,7 @@ RULES = [
     ("endless", "VALIDITY", "order_items", ["price"], "HIGH", None, None, 0.01, float("inf")),
     ("unbounded", "VALIDITY", "customers", ["customer_zip_code_prefix"], "HIGH", None, None, None, None),
     ("as-number", "VALIDITY", "order_items", ["order_item_id"], "LOW", None, None, 1.5, 1e9),
-    ("in-time", "CONSISTENCY", "order_reviews", ["review_creation_date", "review_answer_timestamp"], "HIGH", None, None, None, None),
+    ("in-time", "CONSISTENCY", "order_reviews", REVIEW_TIMES, "HIGH", None, None, None, None),
     ("wrong-case", "COMPLETENESS", "Orders", ["order_id"], "HIGH", None, None, None, None),
     ("not-a-column", "COMPLETENESS", "orders", ["true OR order_id"], "HIGH", None, None, None, None),
     ("no-such-kind", "TIMELINESS", "orders", ["order_id"], "HIGH", None, None, None, None),

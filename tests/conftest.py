@@ -13,11 +13,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.operators.joins import HOT_KEY_ROWS_SETTING
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, session_settings
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_data
-from tests.support import session_settings
 
 pytest.register_assert_rewrite("tests.compare")
 
