@@ -1,6 +1,6 @@
 WITH dated AS (
-    SELECT *, date_trunc('month',
-           min(order_purchase_timestamp) OVER (PARTITION BY customer_unique_id))::DATE AS cohort_month
+    SELECT *, min(date_trunc('month', order_purchase_timestamp)::DATE)
+              OVER (PARTITION BY customer_unique_id) AS cohort_month
     FROM order_facts
     WHERE customer_unique_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL
 ), sizes AS (

@@ -3,8 +3,8 @@ WITH kept AS (
     FROM lead_orders o LEFT JOIN delivered_orders d USING (order_id)
     WHERE o.order_purchase_timestamp IS NOT NULL AND coalesce(o.order_status, '') NOT IN ('canceled', 'unavailable')
 ), calendar AS (
-    SELECT unnest(generate_series(min(placed_on), max(coalesce(delivered_on, placed_on)),
-           INTERVAL 1 DAY))::DATE AS calendar_day
+    SELECT unnest(generate_series(min(placed_on), max(coalesce(delivered_on, placed_on)), INTERVAL 1 DAY))::DATE
+           AS calendar_day
     FROM kept
 )
 SELECT calendar_day,

@@ -63,7 +63,7 @@ def propose_rules(spark: SparkSession, tables: Tables, min_confidence: float = 0
     columns = profile.where("filled > 0").drop("sketch").collect()
     required = [column for column in columns if column.filled >= min_confidence * column.row_count]
     identifying = [column for column in columns if _could_identify(column)]
-    keys = [column for column in identifying if column.distinct_values >= PROMISING * column.row_count]
+    keys = [column for column in identifying if column.distinct_values >= min_confidence * column.row_count]
     keyless = [column for column in identifying if column.table_name not in {key.table_name for key in keys}]
 
     candidates = [

@@ -8,8 +8,8 @@ WITH charges AS (
       AND product_width_cm > 0
 ), beyond_weight AS (
     SELECT *,
-           y - avg(y) OVER () - if(var_pop(w) OVER () > 0, regr_slope(y, w) OVER (),
-                0) * (w - avg(w) OVER ()) AS y_left,
+           y - avg(y) OVER ()
+             - if(var_pop(w) OVER () > 0, regr_slope(y, w) OVER (), 0) * (w - avg(w) OVER ()) AS y_left,
            v - avg(v) OVER () - if(var_pop(w) OVER () > 0, regr_slope(v, w) OVER (), 0) * (w - avg(w) OVER ()) AS v_left
     FROM charges
 ), residuals AS (

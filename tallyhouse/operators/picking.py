@@ -16,7 +16,7 @@ from tallyhouse.functions.parsing import with_types
 from tallyhouse.model import TableSpec
 
 
-def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: str) -> DataFrame:
+def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **measures: str) -> DataFrame:
     """Per key, the ``order`` columns of the row that sorts first by them, nulls last.
 
     ``measures`` are further aggregates over all of the key's rows.

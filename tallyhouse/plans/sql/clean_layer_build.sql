@@ -9,8 +9,8 @@ WITH dropped AS (
        OR (c.as_time < other.as_time
            AND other.column_name || ' <= ' || c.column_name IN (SELECT column_name FROM builtin_rules))
 ), events AS (
-    SELECT table_name, CASE is_unaccounted WHEN true THEN 'unaccounted' WHEN false THEN 'left out'
-           ELSE 'clean' END AS event
+    SELECT table_name,
+           CASE is_unaccounted WHEN true THEN 'unaccounted' WHEN false THEN 'left out' ELSE 'clean' END AS event
     FROM staging_rows LEFT JOIN dropped USING (row_id)
     UNION ALL
     SELECT source_table, 'quarantined' FROM quarantine_records

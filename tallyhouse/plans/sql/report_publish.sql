@@ -1,5 +1,6 @@
-WITH customer_lines AS (SELECT total_gmv FROM report_customer_types UNION ALL SELECT total_gmv
-    FROM report_customer_detail)
+WITH customer_lines AS (
+    SELECT total_gmv FROM report_customer_types UNION ALL SELECT total_gmv FROM report_customer_detail
+)
 SELECT 1 AS section_no, 'Executive Summary' AS section, 8::BIGINT AS row_count, NULL::DECIMAL(38, 2) AS control_total
 UNION ALL SELECT 2, 'Monthly Sales', count(*), sum(gmv) FROM mart_monthly_sales
 UNION ALL SELECT 3, 'Category Analysis', count(*), sum(gmv) FROM mart_category_sales

@@ -72,7 +72,9 @@ def read_export(export: Location, spec: TableSpec) -> Export:
         parts.append(part)
 
     records = union_all(parts)
-    is_overlong = f"record IS NOT NULL AND size({fields_of('record')}) > {len(spec.columns)}"
+    # The parser notices surplus fields only while every column is read, so the test names them all.
+    fields_by_column = f"arrays_zip({fields_of('record')}, array({', '.join(spec.columns)}))"
+    is_overlong = f"record IS NOT NULL AND size({fields_by_column}) > {len(spec.columns)}"
     values = named(**{column: null_if_missing(column) for column in spec.columns})
     return Export(record_count, records.where(f"NOT ({is_overlong})").select(*values), records.where(is_overlong))
 

@@ -22,8 +22,8 @@ WITH pieces AS (
 ), accepted AS (
     SELECT file_id, field_count,
            [if(text IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>', '#N/A',
-                '#NA',
-                        '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'), NULL, text) FOR text IN texts] AS v
+                        '#NA', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'), NULL, text)
+            FOR text IN texts] AS v
     FROM records
     WINDOW file AS (PARTITION BY file_id ORDER BY line_no)
     QUALIFY row_number() OVER file > 1

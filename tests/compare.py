@@ -16,7 +16,7 @@ SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timesta
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each Parquet table in the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for table in Path(data_dir).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
         connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")

@@ -12,11 +12,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators.joins import HOT_KEY_ROWS_SETTING
 from tallyhouse.session import build_session, session_settings
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_data
+from tests.support import AS_IF_HUGE
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -27,6 +27,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+        # The data is tiny, so the default pages of many megabytes would be allocated for nothing.
+        "spark.buffer.pageSize": "1m",
         # A zone with daylight-saving gaps, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -37,13 +40,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Send small data down the paths for large data: nothing is broadcast, and a key is hot from four rows."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.files.maxPartitionBytes": "8k",
-        HOT_KEY_ROWS_SETTING: "3",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 
@@ -57,6 +54,11 @@ def sample_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_data(tmp_path_factory.mktemp("awkward"))

@@ -1,17 +1,29 @@
-"""Building small inputs and looking at plans."""
+"""Building small inputs, looking at plans, and running many queries in little time."""
 
 from __future__ import annotations
 
 import io
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import TABLES
 from tallyhouse.operators.frames import literal_table
+from tallyhouse.operators.joins import HOT_KEY_ROWS_SETTING
 from tallyhouse.sources.datasets import LazyTables, Tables
 
+# Sends small data down the paths for large data: nothing is broadcast, and a key is hot from four rows.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "8k",
+    HOT_KEY_ROWS_SETTING: "3",
+}
+
+CONCURRENT_CHECKS = 6
+
 
 def raw_table(spark: SparkSession, name: str, *rows: Mapping[str, str | None]) -> DataFrame:
     """A staging table from rows that name only the columns that matter; the others are null."""
@@ -29,3 +41,13 @@ def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
+
+
+def check_selected_names(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run ``check`` for the ``name`` of every selected test of a class, several at a time.
+
+    Small queries leave most cores idle. Each test then reports its own outcome by calling ``result``.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    with ThreadPoolExecutor(CONCURRENT_CHECKS) as pool:
+        return {name: pool.submit(check, name) for name in names}

@@ -5,23 +5,43 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse.registry import ready_made_queries
+from tallyhouse.session import session_settings
 from tallyhouse.specification import specification_files
 from tests.compare import assert_as_specified
+from tests.support import AS_IF_HUGE, check_selected_names
 
 QUERIES = ready_made_queries()
 SPECIFIED = sorted(QUERIES.keys() & specification_files().keys())
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_sample_exports(spark, sample_dir, name):
-    assert_as_specified(QUERIES[name](spark, sample_dir), name, sample_dir)
+class Specified:
+    data: str
+    settings: dict[str, str] = {}
 
+    @pytest.mark.parametrize("name", SPECIFIED)
+    def test_result(self, comparisons, name):
+        comparisons[name].result()
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_rows_with_hot_keys(spark, awkward_dir, as_if_huge, name):
-    assert_as_specified(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
+@pytest.fixture(scope="class")
+def comparisons(request, spark):
+    data_dir = request.getfixturevalue(request.cls.data)
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_as_specified(QUERIES[name](spark, empty_dir), name, empty_dir)
+    def compare(name):
+        assert_as_specified(QUERIES[name](spark, data_dir), name, data_dir)
+
+    with session_settings(spark, request.cls.settings):
+        return check_selected_names(request, compare)
+
+
+class TestOnSampleExports(Specified):
+    data = "sample_dir"
+
+
+class TestOnAwkwardRowsWithHotKeys(Specified):
+    data = "awkward_dir"
+    settings = AS_IF_HUGE
+
+
+class TestOnEmptyTables(Specified):
+    data = "empty_dir"
