@@ -131,6 +131,8 @@ def _print_outcomes(outcomes: Sequence[Outcome], warehouse: Warehouse) -> None:
         elapsed = f" after {outcome.seconds:.1f} s" if outcome.status in (Status.COMPLETED, Status.FAILED) else ""
         failed = f"; failed checks: {', '.join(outcome.failed_checks)}" if outcome.failed_checks else ""
         print(f"{outcome.stage_no}. {outcome.stage}: {outcome.status}{elapsed}{failed}")
+    if latest := stages.report_store(warehouse).latest():
+        print(f"latest report (run {latest.run_no}): {latest.folder.path}")
 
 
 def _show(title: str, rows: DataFrame) -> None:

@@ -6,7 +6,9 @@ Where the facts can be summed up per join key first, the jobs do that and use an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
@@ -16,6 +18,9 @@ from tallyhouse.operators.frames import literal_table
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 
+# In a join it must also fill this much of an average shuffle partition, so the bar rises with the data.
+HOT_SHARE_OF_PARTITION = 0.25
+
 # Hot keys are looked for among just enough rows to meet each of them this many times.
 SIGHTINGS = 20
 
@@ -101,15 +106,14 @@ def salts_for(row_count: str, rows_per_salt: int) -> str:
     return f"CAST(least(ceil({row_count} / {rows_per_salt}), {MAX_SALTS}) AS INT)"
 
 
-def _hot_keys(keys: DataFrame, key_hash: str) -> list[Row]:
+def _hot_keys(keys: DataFrame, key_hash: str) -> list[tuple[int, int]]:
     """The hashes of the hottest keys, and the salts that each needs."""
     limit = hot_key_rows(keys)
     sightings = min(SIGHTINGS, limit)
-    return (
-        keys.sample(fraction=sightings / limit, seed=0)
-        .groupBy(*named(_hash=key_hash))
-        .agg(*named(_salts=salts_for("count(*)", sightings)))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .take(MAX_HOT_KEYS)
-    )
+    seen = keys.sample(fraction=sightings / limit, seed=0).selectExpr(f"{key_hash} AS key_hash")
+    counts = seen.rollup("key_hash").count().where(f"count > {sightings}")
+    largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_salt = max(sightings, HOT_SHARE_OF_PARTITION * largest.pop(None, 0) / partitions)
+    return [(key, math.ceil(count / per_salt)) for key, count in largest.items() if count > per_salt]

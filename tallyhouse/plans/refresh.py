@@ -92,7 +92,7 @@ def refresh(
         "baseline": lambda: stages.check_baseline(read(ANALYTICS), baseline, warehouse, enforce_gates),
     }
     journal = VersionedFolder(warehouse.root / JOURNAL)
-    finished = _begin_run(journal, only, resume)
+    finished = _begin_run(journal, [stage for stage in STAGES if stage in only], resume)
 
     outcomes: list[Outcome] = []
     failure = None
@@ -102,8 +102,6 @@ def refresh(
         elif stage in finished:
             outcome = Outcome(stage_no, stage, Status.REUSED)
         else:
-            # Whatever follows was built on this stage's former output.
-            finished = set()
             outcome, failure = _run_stage(stage_no, stage, jobs[stage], journal)
         outcomes.append(outcome)
 
@@ -114,13 +112,14 @@ def refresh(
     return outcomes
 
 
-def _begin_run(journal: VersionedFolder, wanted: Collection[str], resume: bool) -> set[str]:
-    """Continue the unfinished run and return its finished stages, or else open a new run."""
-    finished = {mark.tag for mark in journal.current()} if resume and journal.exists() else set()
-    if finished and not finished.issuperset(wanted):
-        return finished
+def _begin_run(journal: VersionedFolder, wanted: list[str], resume: bool) -> list[str]:
+    """Continue a run that stopped on its way through these stages and return those it finished, or open a new run."""
+    if resume and journal.exists():
+        _, *finished = (mark.tag for mark in journal.current())
+        if finished != wanted and finished == wanted[: len(finished)]:
+            return finished
     with journal.new_version(is_full=True, tag="start"):
-        return set()
+        return []
 
 
 def _run_stage(

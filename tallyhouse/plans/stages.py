@@ -96,8 +96,12 @@ def validate(staging: Tables, warehouse: Warehouse, rules: Sequence[Rule] = BUIL
 
 
 def store_quarantine(records: DataFrame, warehouse: Warehouse, name: str = QUARANTINE) -> DataFrame:
-    """Replace a quarantine table, and return its records without their ids and detection times."""
-    return warehouse.table(QUALITY, name).replace(stamped(records, "invalid_record_id")).select(records.columns)
+    """Replace a quarantine table, and return its records without their ids and detection times.
+
+    Every task of a large scan finds a few records, so they are gathered into files of a sensible size.
+    """
+    gathered = stamped(records.hint("rebalance"), "invalid_record_id")
+    return warehouse.table(QUALITY, name).replace(gathered).select(records.columns)
 
 
 def build_clean_layer(staging: Tables, warehouse: Warehouse) -> Checks:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,8 @@ from tallyhouse.sources.location import Location
 DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
@@ -56,8 +58,9 @@ def read_export(export: Location, spec: TableSpec) -> Export:
     A file with line breaks inside its fields has to be parsed from its start by one task. A quick
     look at the lines finds those files, so that all others can be split among many tasks.
     """
-    by_layout = defaultdict(list)
+    by_layout, all_paths = defaultdict(list), set()
     for file in _inspect_files(export, spec):
+        all_paths.add(file.file_path)
         by_layout[file.line_end if file.has_inner_breaks else None].append(file)
 
     record_count, parts = 0, []
@@ -66,8 +69,7 @@ def read_export(export: Location, spec: TableSpec) -> Export:
         layout = {"multiLine": True, "lineSep": line_end} if line_end else {}
         reader = export.spark.read.options(**DIALECT, **layout, enforceSchema=False, columnNameOfCorruptRecord="record")
         part = reader.csv(export.path, schema=spec.staging_schema.add("record", "string"))
-        if len(by_layout) > 1:
-            part = part.where(F.col("_metadata.file_path").isin([file.file_path for file in files]))
+        part = part.where(_is_among({file.file_path for file in files}, all_paths))
         record_count += part.count() if line_end else sum(file.lines - 1 for file in files)
         parts.append(part)
 
@@ -79,6 +81,12 @@ def read_export(export: Location, spec: TableSpec) -> Export:
     return Export(record_count, records.where(f"NOT ({is_overlong})").select(*values), records.where(is_overlong))
 
 
+def _is_among(paths: set[str], all_paths: set[str]) -> Column:
+    """Selects files before they are opened, by naming either them or the others, whichever are fewer."""
+    path, others = F.col("_metadata.file_path"), all_paths - paths
+    return path.isin(paths) if len(paths) <= len(others) else ~path.isin(others)
+
+
 def _inspect_files(export: Location, spec: TableSpec) -> list[Row]:
     """One row per file with any content: no more than the listing that Spark holds anyway."""
     crlf_header = rf"""\A\uFEFF?"?{'"?,"?'.join(spec.columns)}"?\r\z"""

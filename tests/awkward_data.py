@@ -157,10 +157,6 @@ def write_awkward_data(folder: Path, seed: int = 1, empty: bool = False) -> str:
     return str(folder)
 
 
-def write_raw_table(folder: Path, name: str, rows: list) -> None:
-    _write(folder, f"raw_{name}", _text_schema(TABLES[name]), rows)
-
-
 def _write(folder: Path, name: str, schema: pa.Schema, rows: list) -> None:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet", row_group_size=100)

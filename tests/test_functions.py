@@ -23,7 +23,7 @@ READINGS = {
         "7": 7,
         " 007 ": 7,
         "-999999999": -999_999_999,
-        **dict.fromkeys(["", "+7", "7.0", "1000000000", "7\n", "\t7", "٣", None]),
+        **dict.fromkeys(["", "+7", "7.0", "1000000000", "7\n", "\t7", "\u0663", None]),
     },
     Kind.NUMBER: {
         "58.9": Decimal("58.90"),

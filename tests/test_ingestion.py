@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import random
 from collections import Counter
 
 import pytest
@@ -21,7 +23,7 @@ HEADER = ",".join(SELLERS.columns)
 
 FILES = {
     "plain": (f"{HEADER}\ns,01409, a\\b ,NA\n,,,\n", [("s", "01409", " a\\b ", None), (None, None, None, None)]),
-    "marked": (f'﻿{HEADER}\r\n\r\ns,"N/A","say ""hi""",na', [("s", None, 'say "hi"', "na")]),
+    "marked": (f'\ufeff{HEADER}\r\n\r\ns,"N/A","say ""hi""",na', [("s", None, 'say "hi"', "na")]),
     "short": (f"{HEADER}\ns,1\n#t\n", [("#t", None, None, None), ("s", "1", None, None)]),
     "breaks in LF": (f'{HEADER}\ns,"a\r\nb","c\nd","e\rf"\n', [("s", "a\r\nb", "c\nd", "e\rf")]),
     "breaks in CRLF": (f'{HEADER}\r\ns,"a\r\nb","c\n\nd",SP\r\n', [("s", "a\r\nb", "c\n\nd", "SP")]),
@@ -46,6 +48,18 @@ def test_a_folder_may_mix_all_layouts(folder):
     assert (export.record_count, Counter(rows_of(export.rows))) == (len(expected), Counter(expected))
 
 
+@pytest.mark.parametrize("line_breaks", [[], ["\n", "\r", "\r\n"]])
+def test_random_text_survives_our_writer_and_another(spark, folder, tmp_path, line_breaks):
+    rng, pieces = random.Random(1), [*'"",\\a \t#\x00\x1a\x85\u2028\ufeff\U0001f600', *line_breaks]
+    rows = [tuple("".join(rng.choices(pieces, k=rng.randrange(4))) or None for _ in range(4)) for _ in range(3_000)]
+    write_csv(literal_table(spark, rows, SELLERS.staging_schema.toDDL()), folder / "ours.csv")
+    with open(tmp_path / "theirs.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([SELLERS.columns, *rows])
+    for name in ("ours.csv", "theirs.csv"):
+        export = read_export(folder / name, SELLERS)
+        assert (export.record_count, Counter(rows_of(export.rows))) == (len(rows), Counter(rows))
+
+
 def test_a_large_file_without_inner_breaks_is_read_by_many_tasks(spark, folder):
     (folder / "sellers.csv").write_text(HEADER + '\ns,01409,"porto, sul",SP' * 2_000)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):

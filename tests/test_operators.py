@@ -6,7 +6,6 @@ import random
 from itertools import pairwise
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
@@ -19,7 +18,7 @@ from tests.compare import assert_same_rows, rows_of
 
 
 def test_first_and_last_rows_never_prefer_a_null(spark):
-    rows = [("k", None, "a"), ("k", "b", None), ("k", "b", "z"), ("k", "Ａ", "a"), ("k", "\U0001f381", "a")]
+    rows = [("k", None, "a"), ("k", "b", None), ("k", "b", "z"), ("k", "\uff21", "a"), ("k", "\U0001f381", "a")]
     table = literal_table(spark, [*rows, (None, None, None)], "key STRING, x STRING, y STRING")
     assert rows_of(first_rows(table, ["key"], ["x", "y"], rows="count(*)")) == [("k", "b", "z", 5), (*[None] * 3, 1)]
     assert rows_of(last_rows(table, ["key"], ["x"])) == [("k", "\U0001f381", "a"), (None, None, None)]

@@ -104,7 +104,7 @@ def test_validation_replaces_its_results_and_its_report(spark, warehouse):
 
 
 def test_variants_point_to_the_commonest_spelling(spark):
-    usual, decomposed = "são luz", "são luz"
-    tables = {"t": column_of(spark, usual, usual, usual, decomposed, " SÃO LUZ", "sao luz", None)}
+    usual, decomposed = "s\u00e3o luz", "sa\u0303o luz"
+    tables = {"t": column_of(spark, usual, usual, usual, decomposed, " S\u00c3O LUZ", "sao luz", None)}
     variants = spelling_variants(tables, {"t": ["value"]}).drop("table_name", "column_name")
-    assert rows_of(variants) == [(" SÃO LUZ", 1, usual, 3), (decomposed, 1, usual, 3)]
+    assert rows_of(variants) == [(" S\u00c3O LUZ", 1, usual, 3), (decomposed, 1, usual, 3)]
