@@ -37,10 +37,11 @@ def deliveries(raw_orders: DataFrame) -> DataFrame:
 
 def delivery_by_month(raw_orders: DataFrame) -> DataFrame:
     """Per purchase month: the mean, exact median and exact 90th percentile of delivery days."""
-    orders = deliveries(raw_orders).select("*", *named(order_month=month_of(PURCHASED)))
-    totals = named(delivered_orders="count(*)", average_days="avg(delivery_days)", late_orders="count_if(is_late)")
-    percentiles = exact_percentiles(orders, "order_month", "delivery_seconds", {"p50": 0.5, "p90": 0.9})
-    in_days = named(median_days=f"p50 / {SECONDS_PER_DAY}", p90_days=f"p90 / {SECONDS_PER_DAY}")
+    durations = deliveries(raw_orders).select(*named(order_month=month_of(PURCHASED)), "delivery_seconds", "is_late")
+    orders = materialize(durations, "deliveries")
+    totals = named(delivered_orders="count(*)", average="avg(delivery_seconds)", late_orders="count_if(is_late)")
+    percentiles = exact_percentiles(orders, "order_month", "delivery_seconds", {"median": 0.5, "p90": 0.9})
+    in_days = named(**{f"{figure}_days": f"{figure} / {SECONDS_PER_DAY}" for figure in ("average", "median", "p90")})
     joined = orders.groupBy("order_month").agg(*totals).join(percentiles, "order_month")
     return joined.select("order_month", "delivered_orders", "average_days", *in_days, "late_orders")
 

@@ -11,16 +11,15 @@ from tallyhouse.model import APPROVED, ORDERS, SELLERS, SHIPPED
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picking import lead_rows, top_rows, typed_lead_rows
+from tallyhouse.sources.scratch import materialize
 
 
 def top_sellers_by_state(items: DataFrame, raw_sellers: DataFrame, count: int = 5) -> DataFrame:
     """The sellers with the highest GMV in each state, and their share of that state's GMV."""
-    sellers = (
-        items.where("seller_id IS NOT NULL")
-        .groupBy("seller_id")
-        .agg(*named(total_items="count(*)", gmv=total_or_zero("price")))
-        .join(lead_rows(raw_sellers, SELLERS, "seller_city", "seller_state"), "seller_id", "left")
-    )
+    sales = named(total_items="count(*)", gmv=total_or_zero("price"))
+    per_seller = items.where("seller_id IS NOT NULL").groupBy("seller_id").agg(*sales)
+    places = lead_rows(raw_sellers, SELLERS, "seller_city", "seller_state")
+    sellers = materialize(per_seller.join(places, "seller_id", "left"), "sellers")
     states = sellers.groupBy(*named(state="seller_state")).agg(*named(state_gmv=total("gmv")))
     top = top_rows(sellers, [F.desc("gmv"), F.asc("seller_id")], count, per=["seller_state"])
     return top.join(states, F.expr("seller_state <=> state")).select(

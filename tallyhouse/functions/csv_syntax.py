@@ -59,3 +59,8 @@ def leaves_quote_open(line: str) -> str:
     """Whether a line that starts a record ends inside a quoted field."""
     closed_field = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,'
     return rf"""(contains({line}, '"') AND {line} RLIKE r'\A(?:{closed_field})*+"{QUOTED_TEXT}\z')"""
+
+
+def is_blank(line: str) -> str:
+    """Whether a line holds only white space. Most start with a visible character and need no trimming."""
+    return rf"({line} < '!' AND btrim({line}, ' \t\r') = '')"

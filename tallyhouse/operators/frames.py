@@ -14,8 +14,15 @@ from tallyhouse.functions.expressions import aliased
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    """All rows of all frames, matched by column name; a column that a frame lacks is null.
+
+    They are united half by half, because Spark analyses the whole result again at every step.
+    """
+    first, *others = frames
+    if not others:
+        return first
+    half = len(others) // 2
+    return union_all([first, *others[:half]]).unionByName(union_all(others[half:]), allowMissingColumns=True)
 
 
 def side_by_side(*totals: DataFrame) -> DataFrame:

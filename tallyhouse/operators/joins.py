@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named
+from tallyhouse.functions.expressions import quoted
 from tallyhouse.operators.frames import literal_table
 
 # A key with more rows than this is spread over several tasks.
@@ -64,12 +64,11 @@ def lookup(
     hot = F.broadcast(literal_table(facts.sparkSession, hot_keys, "_hash BIGINT, _salts INT"))
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
-        return rows.join(hot, F.expr(f"{key_hash} = _hash"), "left").select(*rows.columns, *named(_salt=salt))
+        return rows.join(hot, F.expr(f"{key_hash} = _hash"), "left").selectExpr("*", f"{salt} AS _salt")
 
-    # The input partition spreads even identical rows, and is the same when a task is retried.
-    spread_facts = salted(facts, "pmod(spark_partition_id(), coalesce(_salts, 1))")
+    spread_facts = salted(facts, f"pmod({_scatter(facts, key)}, coalesce(_salts, 1))")
     repeated_dimension = salted(dimension, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return spread_facts.join(repeated_dimension, [key, "_salt"], how).drop("_salt")
+    return spread_facts.join(repeated_dimension, [key, "_salt"], how).drop("_hash", "_salts", "_salt")
 
 
 def with_membership(
@@ -81,7 +80,7 @@ def with_membership(
     """
     marks = members.toDF(key).distinct().selectExpr(key, f"true AS {flag}")
     marked = lookup(rows, marks, key, skew_from=skew_from)
-    return marked.select(*rows.columns, *named(**{flag: f"{flag} IS NOT NULL"}))
+    return marked.selectExpr(*map(quoted, rows.columns), f"{flag} IS NOT NULL AS {flag}")
 
 
 def restrict(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -106,6 +105,15 @@ def salts_for(row_count: str, rows_per_salt: int) -> str:
     return f"CAST(least(ceil({row_count} / {rows_per_salt}), {MAX_SALTS}) AS INT)"
 
 
+def _scatter(facts: DataFrame, key: str) -> str:
+    """A number that varies among the rows of one key, yet is the same when a task is retried.
+
+    The input partition spreads even identical rows, and another id those within one partition.
+    """
+    other_ids = [quoted(name) for name, sql_type in facts.dtypes if name != key and sql_type in ("string", "bigint")]
+    return f"spark_partition_id() + bigint(hash({other_ids[0] if other_ids else key}))"
+
+
 def _hot_keys(keys: DataFrame, key_hash: str) -> list[tuple[int, int]]:
     """The hashes of the hottest keys, and the salts that each needs."""
     limit = hot_key_rows(keys)

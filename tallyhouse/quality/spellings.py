@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.expressions import named
 from tallyhouse.operators.frames import to_rows, union_all
 from tallyhouse.sources.datasets import Tables
+from tallyhouse.sources.scratch import materialize
 
 # Under this collation, texts are equal that differ only in case or in how their accents are encoded.
 LABEL = "collate(trim(spelling), 'UNICODE_CI')"
@@ -25,7 +26,8 @@ def spelling_variants(tables: Tables, columns: Mapping[str, Sequence[str]]) -> D
         to_rows(tables[table], [*column, "spelling"], [(f"'{table}'", f"'{name}'", name) for name in names])
         for table, names in columns.items()
     )
-    counts = cells.dropna().groupBy(cells.columns).agg(*named(row_count="count(*)")).select("*", *named(label=LABEL))
+    per_spelling = cells.dropna().groupBy(cells.columns).agg(*named(row_count="count(*)"))
+    counts = materialize(per_spelling, "spellings").select("*", *named(label=LABEL))
     usual = counts.groupBy(*column, "label").agg(
         *named(usual_spelling="min_by(spelling, struct(-row_count, spelling))", usual_row_count="max(row_count)")
     )

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.csv_syntax import fields_of, leaves_quote_open, null_if_missing
-from tallyhouse.functions.expressions import named
+from tallyhouse.functions.csv_syntax import fields_of, is_blank, leaves_quote_open, null_if_missing
+from tallyhouse.functions.expressions import aliased, named
 from tallyhouse.model import TableSpec
 from tallyhouse.operators.frames import union_all
+from tallyhouse.sources.csv_stitching import stitch_records
 from tallyhouse.sources.location import Location
 
 # Standard CSV, in which white space is part of a value.
@@ -26,8 +28,8 @@ DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-# Most lines start with a visible character, which settles it without trimming them.
-IS_NOT_BLANK = r"value >= '!' OR btrim(value, ' \t\r') <> ''"
+# From this size on, a file with line breaks inside its fields is too much for a single task.
+LARGE_FILE_BYTES = 1 << 30
 
 
 def write_csv(rows: DataFrame, folder: Location) -> None:
@@ -49,52 +51,95 @@ class Export:
     overlong: DataFrame
 
 
-def read_export(export: Location, spec: TableSpec) -> Export:
+class Layout(Enum):
+    """How a file has to be read."""
+
+    LINES = "one record per line, so it can be split anywhere"
+    WHOLE_LF = "line breaks inside fields, so one task reads it from its start"
+    WHOLE_CRLF = "the same, with records that end in CRLF"
+    STITCHED = "line breaks inside fields, and too large for one task"
+
+
+# Left to guess the line end, the parser would turn a quoted CRLF of a CRLF file into LF.
+READER_OPTIONS = {
+    Layout.LINES: {},
+    Layout.WHOLE_LF: {"multiLine": True, "lineSep": "\n"},
+    Layout.WHOLE_CRLF: {"multiLine": True, "lineSep": "\r\n"},
+}
+
+
+def read_export(export: Location, spec: TableSpec, large_file_bytes: int = LARGE_FILE_BYTES) -> Export:
     """Read a table's CSV file, or folder of files, with every column as text.
 
     Missing values become null and all other text is kept exactly. A header that does not name the
-    declared columns is an error.
-
-    A file with line breaks inside its fields has to be parsed from its start by one task. A quick
-    look at the lines finds those files, so that all others can be split among many tasks.
+    declared columns is an error. A first pass over the lines finds each file's ``Layout``, and for
+    most files also counts the records independently of the parser.
     """
+    lines = export.spark.read.text(export.path, lineSep="\n")
     by_layout, all_paths = defaultdict(list), set()
-    for file in _inspect_files(export, spec):
+    for file in _inspect_files(lines, spec):
+        by_layout[_layout(file, large_file_bytes)].append(file)
         all_paths.add(file.file_path)
-        by_layout[file.line_end if file.has_inner_breaks else None].append(file)
 
     record_count, parts = 0, []
-    for line_end, files in (by_layout or {None: []}).items():
-        # Left to guess the line end, the parser would turn a quoted CRLF of a CRLF file into LF.
-        layout = {"multiLine": True, "lineSep": line_end} if line_end else {}
-        reader = export.spark.read.options(**DIALECT, **layout, enforceSchema=False, columnNameOfCorruptRecord="record")
-        part = reader.csv(export.path, schema=spec.staging_schema.add("record", "string"))
-        part = part.where(_is_among({file.file_path for file in files}, all_paths))
-        record_count += part.count() if line_end else sum(file.lines - 1 for file in files)
+    for layout, files in (by_layout or {Layout.LINES: []}).items():
+        is_chosen = _is_among({file.file_path for file in files}, all_paths)
+        if layout is Layout.STITCHED:
+            with_headers, stitched = stitch_records(lines.where(is_chosen))
+            count, part = with_headers - len(files), _in_columns(stitched, spec)
+        else:
+            part = _parsed(export, spec, layout).where(is_chosen)
+            count = sum(file.lines - 1 for file in files) if layout is Layout.LINES else part.count()
+        record_count += count
         parts.append(part)
 
     records = union_all(parts)
     # The parser notices surplus fields only while every column is read, so the test names them all.
     fields_by_column = f"arrays_zip({fields_of('record')}, array({', '.join(spec.columns)}))"
     is_overlong = f"record IS NOT NULL AND size({fields_by_column}) > {len(spec.columns)}"
-    values = named(**{column: null_if_missing(column) for column in spec.columns})
-    return Export(record_count, records.where(f"NOT ({is_overlong})").select(*values), records.where(is_overlong))
-
-
-def _is_among(paths: set[str], all_paths: set[str]) -> Column:
-    """Selects files before they are opened, by naming either them or the others, whichever are fewer."""
-    path, others = F.col("_metadata.file_path"), all_paths - paths
-    return path.isin(paths) if len(paths) <= len(others) else ~path.isin(others)
+    values = aliased(**{column: null_if_missing(column) for column in spec.columns})
+    return Export(record_count, records.where(f"NOT ({is_overlong})").selectExpr(*values), records.where(is_overlong))
 
 
-def _inspect_files(export: Location, spec: TableSpec) -> list[Row]:
+def _inspect_files(lines: DataFrame, spec: TableSpec) -> list[Row]:
     """One row per file with any content: no more than the listing that Spark holds anyway."""
     crlf_header = rf"""\A\uFEFF?"?{'"?,"?'.join(spec.columns)}"?\r\z"""
     has_inner_return = r"contains(value, '\r') AND instr(value, '\r') < length(value)"
-    layout = named(
+    findings = named(
         lines="count(*)",
         has_inner_breaks=f"bool_or({leaves_quote_open('value')} OR {has_inner_return})",
-        line_end=rf"if(bool_or(endswith(value, '\r') AND value RLIKE r'(?i){crlf_header}'), '\r\n', '\n')",
+        has_crlf=rf"bool_or(endswith(value, '\r') AND value RLIKE r'(?i){crlf_header}')",
+        last_block_start="max(_metadata.file_block_start)",
     )
-    lines = export.spark.read.text(export.path, lineSep="\n").where(IS_NOT_BLANK)
-    return lines.groupBy("_metadata.file_path").agg(*layout).collect()
+    return lines.where(f"NOT {is_blank('value')}").groupBy("_metadata.file_path").agg(*findings).collect()
+
+
+def _layout(file: Row, large_file_bytes: int) -> Layout:
+    if not file.has_inner_breaks:
+        return Layout.LINES
+    if file.last_block_start >= large_file_bytes:
+        return Layout.STITCHED
+    return Layout.WHOLE_CRLF if file.has_crlf else Layout.WHOLE_LF
+
+
+def _is_among(paths: set[str], all_paths: set[str]) -> Column:
+    """Selects files before they are opened, by naming either them or the others, whichever are fewer."""
+    path, others = F.col("_metadata.file_path"), all_paths - paths
+    return path.isin(paths) if len(paths) <= len(others) else ~path.isin(others)
+
+
+def _parsed(export: Location, spec: TableSpec, layout: Layout) -> DataFrame:
+    """The table's columns, and in ``record`` the text of each record that has another number of fields."""
+    reader = export.spark.read.options(**DIALECT, **READER_OPTIONS[layout])
+    schema = spec.staging_schema.add("record", "string")
+    return reader.csv(export.path, schema, enforceSchema=False, columnNameOfCorruptRecord="record")
+
+
+def _in_columns(stitched: DataFrame, spec: TableSpec) -> DataFrame:
+    """Stitched records in the shape of ``_parsed``."""
+    header_fits = f"{fields_of('lower(record)')} = array{tuple(spec.columns)!r}"
+    is_data = f"""CASE WHEN record_no > 0 THEN true
+                       WHEN NOT {header_fits} THEN raise_error('wrong header in ' || file) END"""
+    values = {column: f"get(fields, {position})" for position, column in enumerate(spec.columns)}
+    split = stitched.where(is_data).selectExpr("record", f"explode(array({fields_of('record')})) AS fields")
+    return split.selectExpr(*aliased(**values, record=f"if(size(fields) = {len(values)}, NULL, record)"))

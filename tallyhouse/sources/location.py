@@ -61,7 +61,7 @@ class Location:
     def copy_to(self, target: Location) -> None:
         """Copy a small folder, such as a finished report, to a path that is still free."""
         remove_source = overwrite = False
-        self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        self._hadoop_class("FileUtil").copy(
             self._file_system,
             self._hadoop_path,
             target._file_system,
@@ -71,9 +71,12 @@ class Location:
             self._file_system.getConf(),
         )
 
+    def _hadoop_class(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
     @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return self._hadoop_class("Path")(self.path)
 
     @cached_property
     def _file_system(self):

@@ -14,6 +14,10 @@ STATUS_SCHEMA = """
     first_exported_at TIMESTAMP_NTZ, last_exported_at TIMESTAMP_NTZ, update_count BIGINT
 """
 
+# A stream's dropDuplicates sends all copies of a row to one task. Dropping them within lanes first
+# leaves at most this many, however often an update is redelivered.
+LANES = 256
+
 
 class OrderStatusTracker:
     """The newest update is a maximum, so one that arrives late cannot replace it."""
@@ -32,6 +36,8 @@ class OrderStatusTracker:
         statuses = (
             updates.where("order_id IS NOT NULL")
             .select("update_id", "exported_at", "is_deleted", "order_id", "order_status")
+            .selectExpr("*", f"spark_partition_id() % {LANES} AS lane")
+            .dropDuplicates(["update_id", "lane"])
             .dropDuplicates(["update_id"])
             .groupBy("order_id")
             .agg(*history)

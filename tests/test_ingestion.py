@@ -13,7 +13,7 @@ from tallyhouse.model import SELLERS, TABLES
 from tallyhouse.operators.frames import literal_table
 from tallyhouse.plans.stages import load_staging
 from tallyhouse.session import session_settings
-from tallyhouse.sources.csv_files import read_export, write_csv
+from tallyhouse.sources.csv_files import LARGE_FILE_BYTES, read_export, write_csv
 from tallyhouse.sources.datasets import read_staging
 from tallyhouse.sources.deliveries import parse_deliveries
 from tallyhouse.sources.warehouse import LAYERS, QUALITY, STAGING
@@ -32,11 +32,16 @@ FILES = {
 }
 
 
+@pytest.fixture(params=[LARGE_FILE_BYTES, 0], ids=["small", "as if large"])
+def large_file_bytes(request):
+    return request.param
+
+
 @pytest.mark.parametrize("case", FILES)
-def test_text_survives_exactly(folder, case):
+def test_text_survives_exactly(folder, case, large_file_bytes):
     content, expected = FILES[case]
     (folder / "sellers.csv").write_text(content)
-    export = read_export(folder / "sellers.csv", SELLERS)
+    export = read_export(folder / "sellers.csv", SELLERS, large_file_bytes)
     assert (export.record_count, rows_of(export.rows)) == (len(expected), expected)
 
 
@@ -49,17 +54,36 @@ def test_a_folder_may_mix_all_layouts(folder):
 
 
 @pytest.mark.parametrize("line_breaks", [[], ["\n", "\r", "\r\n"]])
-def test_random_text_survives_our_writer_and_another(spark, folder, tmp_path, line_breaks):
+def test_random_text_survives_our_writer_and_another(spark, folder, tmp_path, line_breaks, large_file_bytes):
     rng, pieces = random.Random(1), [*'"",\\a \t#\x00\x1a\x85\u2028\ufeff\U0001f600', *line_breaks]
     rows = [tuple("".join(rng.choices(pieces, k=rng.randrange(4))) or None for _ in range(4)) for _ in range(3_000)]
     write_csv(literal_table(spark, rows, SELLERS.staging_schema.toDDL()), folder / "ours.csv")
     with open(tmp_path / "theirs.csv", "w", encoding="utf-8", newline="") as file:
         csv.writer(file).writerows([SELLERS.columns, *rows])
     for name in ("ours.csv", "theirs.csv"):
-        export = read_export(folder / name, SELLERS)
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+            export = read_export(folder / name, SELLERS, large_file_bytes)
         assert (export.record_count, Counter(rows_of(export.rows))) == (len(rows), Counter(rows))
 
 
+def test_blocks_of_any_size_are_stitched_into_the_same_records(spark, folder):
+    rng, pieces = random.Random(2), ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "a", "\\"]
+    content = f'{HEADER}\n"a field over many blocks{"\n," * 300}"\n{"".join(rng.choices(pieces, k=3_000))}a'
+    (folder / "sellers.csv").write_text(content)
+    whole = parse_deliveries(literal_table(spark, [(1, content)], "file_id BIGINT, content STRING"), SELLERS)
+    for block_size in ("97b", "1m"):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_size}):
+            export = read_export(folder / "sellers.csv", SELLERS, large_file_bytes=0)
+        assert rows_of(export.rows) == rows_of(whole.records.drop("file_id"))
+        assert rows_of(export.overlong.select("record")) == rows_of(whole.rejects.select("rejected_text"))
+
+
+def test_a_wrong_header_is_noticed_among_line_breaks(folder, large_file_bytes):
+    (folder / "sellers.csv").write_text('id,zip,city,state\ns,1,"a\nb",SP\n')
+    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
+        read_export(folder / "sellers.csv", SELLERS, large_file_bytes).rows.collect()
+
+
 def test_a_large_file_without_inner_breaks_is_read_by_many_tasks(spark, folder):
     (folder / "sellers.csv").write_text(HEADER + '\ns,01409,"porto, sul",SP' * 2_000)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):

@@ -45,8 +45,10 @@ def test_a_misleading_skew_hint_changes_no_row(spark, as_if_huge, facts, dimensi
 
 
 @pytest.mark.parametrize("hot_key", ["-1", "NULL"])
-def test_a_hot_key_is_spread_over_tasks(spark, hot_key):
-    many = spark.range(600_000, numPartitions=16).selectExpr(f"if(id % 3 = 0, {hot_key}, id % 5000) AS key")
+@pytest.mark.parametrize(("partitions", "other_id"), [(16, "'same'"), (1, "id")], ids=["copies", "one partition"])
+def test_a_hot_key_is_spread_over_tasks(spark, hot_key, partitions, other_id):
+    key = f"if(id % 3 = 0, {hot_key}, id % 5000) AS key"
+    many = spark.range(600_000, numPartitions=partitions).selectExpr(key, f"{other_id} AS other_id")
     with session_settings(spark, SHUFFLED_AS_PLANNED):
         joined = lookup(many, spark.range(-1, 5000).selectExpr("id AS key", "id AS label"), "key")
         tasks = joined.selectExpr("spark_partition_id() AS task", "label").groupBy("task").count().collect()
