@@ -14,7 +14,7 @@ import tallyhouse
 from tallyhouse.model import TABLES
 from tallyhouse.plans import stages
 from tallyhouse.plans.refresh import STAGES, Outcome, RefreshError, Status, refresh
-from tallyhouse.plans.strict import refresh_strictly
+from tallyhouse.plans.strict import STRICT, refresh_strictly
 from tallyhouse.quality.builtin import BUILTIN_RULES
 from tallyhouse.quality.catalog import read_rules
 from tallyhouse.quality.investigation import investigate
@@ -106,9 +106,10 @@ def publish_views(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def list_superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """List the folders of old table versions, which a retention job may remove."""
-    warehouse = Warehouse(spark, arguments.warehouse)
-    for folder in (*warehouse.superseded(), *stages.report_store(warehouse).superseded()):
-        print(folder.path)
+    standard = Warehouse(spark, arguments.warehouse)
+    for warehouse in (standard, standard.annex(STRICT)):
+        for folder in (*warehouse.superseded(), *stages.report_store(warehouse).superseded()):
+            print(folder.path)
 
 
 def run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -28,7 +28,7 @@ def deduplicate(staging: Tables, warehouse: Warehouse) -> DataFrame:
     Each kept row notes in ``source_rows`` how many rows its key had.
     """
     own = warehouse.annex(DEDUPLICATED)
-    leads = own.replace(STAGING, {name: counted_leads(rows, TABLES[name]) for name, rows in staging.items()})
+    leads = own.replace(STAGING, {name: counted_leads(staging[name], spec) for name, spec in TABLES.items()})
     return stages.store_quarantine(surplus_rows(staging, leads), own, REMOVED)
 
 

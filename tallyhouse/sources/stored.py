@@ -26,6 +26,7 @@ from tallyhouse.sources.location import Location
 
 COMMIT_MARKER = "_COMMITTED"
 SCHEMA_FILE = "_SCHEMA"
+KEY_FILE = "_KEY"
 VERSION_COLUMN = "_version"
 VERSION_NAME = re.compile(r"(\d+)-(full|delta)(?:-(\w+))?")
 
@@ -167,6 +168,13 @@ class KeyedTable(Table):
 
     def _write(self, rows: DataFrame, version: Version) -> None:
         super()._write(rows.selectExpr("*", f"{version.number} AS {VERSION_COLUMN}"), version)
+        (version.folder / KEY_FILE).write_text(json.dumps({"key": self.key, "keep": self.keep}))
+
+
+def open_table(location: Location) -> Table:
+    """An existing table, as the kind that it was written as."""
+    key_file = VersionedFolder(location).current()[-1].folder / KEY_FILE
+    return KeyedTable(location, **json.loads(key_file.read_text())) if key_file.exists() else Table(location)
 
 
 def _scan(versions: Sequence[Version]) -> DataFrame:

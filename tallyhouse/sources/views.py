@@ -7,7 +7,7 @@ stays, such as ``analytics.v_monthly_sales``, and moves to a new version in one
 from __future__ import annotations
 
 from tallyhouse.functions.expressions import quoted
-from tallyhouse.sources.stored import VERSION_COLUMN
+from tallyhouse.sources.stored import KeyedTable, open_table
 from tallyhouse.sources.warehouse import LAYERS, Warehouse
 
 
@@ -21,9 +21,10 @@ def register_views(warehouse: Warehouse, prefix: str = "") -> list[str]:
     for layer in LAYERS:
         database = f"{prefix}{layer}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-        for name, rows in warehouse.read(layer).items():
-            newest = warehouse.table(layer, name).current()[-1]
-            if newest.is_full and VERSION_COLUMN not in rows.columns:
+        for name in warehouse.read(layer):
+            table = open_table(warehouse.root / layer / name)
+            newest = table.current()[-1]
+            if newest.is_full and not isinstance(table, KeyedTable):
                 source = f"SELECT * FROM parquet.{quoted(newest.folder.uri)}"
                 spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {source}")
                 views.append(f"{database}.{name}")

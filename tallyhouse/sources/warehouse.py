@@ -21,7 +21,7 @@ from tallyhouse.session import in_parallel
 from tallyhouse.sources.datasets import LazyTables, Tables
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.stored import KeyedTable, Table
+from tallyhouse.sources.stored import KeyedTable, Table, open_table
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,7 @@ class Warehouse:
     def read(self, layer: str) -> Tables:
         """The finished tables of a layer."""
         names = [name for name in (self.root / layer).names() if self.table(layer, name).exists()]
-        return LazyTables(names, lambda name: self.table(layer, name).read())
+        return LazyTables(names, lambda name: open_table(self.root / layer / name).read())
 
     def replace(self, layer: str, tables: Tables) -> Tables:
         """Replace several tables of a layer side by side and return them as stored."""
@@ -74,5 +74,5 @@ class Warehouse:
 
     def superseded(self) -> list[Location]:
         """The table versions that no reader needs any more."""
-        tables = [self.table(layer, name) for layer in LAYERS for name in (self.root / layer).names()]
+        tables = [self.table(layer, name) for layer in (*LAYERS, MODELS) for name in (self.root / layer).names()]
         return [folder for table in tables for folder in table.superseded()]

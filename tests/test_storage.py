@@ -67,6 +67,13 @@ def test_upserts_insert_replace_and_delete(folder, pairs):
     assert table.changes(after=0) is None
 
 
+def test_a_layer_shows_a_keyed_table_without_its_former_rows(warehouse, pairs):
+    table = warehouse.keyed_table(CLEAN, "balances", ["key"], keep="amount > 0")
+    table.upsert(pairs(("a", 1), ("b", 1)))
+    table.upsert(pairs(("a", 2), ("b", 0)))
+    assert rows_of(warehouse.read(CLEAN)["balances"]) == [("a", 2)]
+
+
 def test_sums_survive_retries_and_compaction(folder, pairs, monkeypatch):
     monkeypatch.setattr(stored, "MAX_DELTAS", 2)
     table = KeyedTable(folder, ["key"])
