@@ -44,7 +44,7 @@ def delivery_by_month(raw_orders: DataFrame) -> DataFrame:
     percentiles = exact_percentiles(orders, "order_month", "delivery_seconds", {"median": 0.5, "p90": 0.9})
     in_days = named(**{f"{figure}_days": f"{figure} / {SECONDS_PER_DAY}" for figure in ("average", "median", "p90")})
     joined = orders.groupBy("order_month").agg(*totals).join(percentiles, "order_month")
-    return joined.select("order_month", "delivered_orders", "average_days", *in_days, "late_orders")
+    return joined.select("order_month", "delivered_orders", *in_days, "late_orders")
 
 
 def delivery_quantiles_by_state(staging: Tables) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.cleaning.tables import HAS_ANOMALY, clean_table
@@ -11,6 +13,7 @@ from tallyhouse.operators.joins import restrict
 from tallyhouse.operators.picking import last_rows, lead_rows
 from tallyhouse.operators.windows import SortedGroups, following, previous, sum_before
 from tallyhouse.session import together
+from tallyhouse.sources.datasets import Tables
 from tallyhouse.sources.warehouse import CLEAN, QUALITY, Warehouse
 
 VERSION = ["exported_at", "update_id"]
@@ -35,6 +38,11 @@ def later_export(raw_orders: DataFrame, updates: DataFrame) -> DataFrame:
     return winners.where("NOT is_deleted").select(ORDERS.columns)
 
 
+def with_later_export(staging: Tables, updates: DataFrame) -> Tables:
+    """Staging with the orders replaced by their ``later_export``."""
+    return ChainMap({ORDERS.name: later_export(staging[ORDERS.name], updates)}, staging)
+
+
 class CurrentOrders:
     """The stored clean orders. A deleted order stays as a tombstone, to fend off older updates.
 

@@ -6,14 +6,13 @@ working space, and returns what it stored.
 
 from __future__ import annotations
 
-from collections import ChainMap
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cleaning.quarantine import invalid_records, rule_failures
 from tallyhouse.cleaning.tables import clean_tables
-from tallyhouse.incremental.orders import later_export
+from tallyhouse.incremental.orders import with_later_export
 from tallyhouse.marts.core import marts_of, read_marts
 from tallyhouse.plans import stages, strict
 from tallyhouse.quality.builtin import SEVERE_ROW_RULES
@@ -64,7 +63,7 @@ def baseline_drift(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Record the headline metrics as the baseline, and show which of them the order updates move."""
     staging, warehouse = read_staging(spark, data_dir), Warehouse.at(spark, output_dir)
     baseline = stages.record_baseline(marts_of(staging), warehouse)
-    updated = ChainMap({"orders": later_export(staging["orders"], read_order_updates(spark, data_dir))}, staging)
+    updated = with_later_export(staging, read_order_updates(spark, data_dir))
     checks = stages.check_baseline(marts_of(updated), baseline, warehouse, enforce=False)
     return checks.rows.withColumnsRenamed({"expected": "baseline_value", "actual": "current_value"})
 

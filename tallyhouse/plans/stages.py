@@ -15,6 +15,7 @@ from tallyhouse.model import TABLES
 from tallyhouse.operators.frames import literal_table, union_all
 from tallyhouse.quality.builtin import BUILTIN_RULES
 from tallyhouse.quality.engine import evaluate
+from tallyhouse.quality.monitoring import rule_drift
 from tallyhouse.quality.report import REPORT_FILE, write_report
 from tallyhouse.quality.rules import Rule
 from tallyhouse.reconciliation.gates import (
@@ -37,6 +38,7 @@ from tallyhouse.sources.warehouse import ANALYTICS, CLEAN, QUALITY, STAGING, War
 log = logging.getLogger(__name__)
 
 RULE_RESULTS = "data_quality_results"
+RULE_DRIFT = "rule_drift"
 BASELINE = "baseline"
 BUSINESS_REPORT = "reports/business"
 
@@ -88,10 +90,16 @@ def load_staging(exports_dir: str, warehouse: Warehouse, file_names: Mapping[str
 
 
 def validate(staging: Tables, warehouse: Warehouse, rules: Sequence[Rule] = BUILTIN_RULES) -> Checks:
-    """Store the results of the quality rules and write the Markdown report. Failures stop nothing."""
-    results = evaluate(warehouse.spark, staging, rules)
-    stored = warehouse.table(QUALITY, RULE_RESULTS).replace(stamped(results, "result_id")).select(results.columns)
+    """Store the results of the quality rules and write the Markdown report. Failures stop nothing.
+
+    If earlier results are replaced, ``quality/rule_drift`` shows how each rule went since then.
+    """
+    table, results = warehouse.table(QUALITY, RULE_RESULTS), evaluate(warehouse.spark, staging, rules)
+    earlier = table.read() if table.exists() else None
+    stored = table.replace(stamped(results, "result_id")).select(results.columns)
     write_report(stored, rules, warehouse.root / REPORT_FILE)
+    if earlier is not None:
+        warehouse.table(QUALITY, RULE_DRIFT).replace(rule_drift(earlier, stored))
     return Checks(stored, "status = 'FAIL'")
 
 

@@ -35,13 +35,13 @@ class _Key:
     table: str
     columns: tuple[str, ...]
     uniqueness: list[UniqueRule] = field(default_factory=list)
-    references: list[ForeignKeyRule] = field(default_factory=list)
+    foreign_keys: list[ForeignKeyRule] = field(default_factory=list)
 
 
 def evaluate(spark: SparkSession, tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with its counts and its status: PASS, or by severity FAIL or WARN."""
     keys, scans = _grouped(rules)
-    slots = [[*((0, rule) for rule in key.uniqueness), *enumerate(key.references, start=1)] for key in keys]
+    slots = [[*((0, rule) for rule in key.uniqueness), *enumerate(key.foreign_keys, start=1)] for key in keys]
     slots += map(enumerate, scans)
     descriptions = [
         (group_no, slot, rule.rule_id, rule.table, rule.subject, rule.dimension.value, rule.severity.value)
@@ -106,7 +106,7 @@ def _grouped(rules: Sequence[Rule]) -> tuple[list[_Key], list[list[Rule]]]:
             case UniqueRule():
                 key_of(rule.table, *rule.key).uniqueness.append(rule)
             case ForeignKeyRule():
-                key_of(rule.parent, rule.parent_column).references.append(rule)
+                key_of(rule.parent, rule.parent_column).foreign_keys.append(rule)
             case RowRule():
                 scans[rule.table].append(rule)
             case AfterParentRule():
@@ -136,14 +136,14 @@ def _verdicts_per_key(tables: Tables, keys: Sequence[_Key]) -> DataFrame:
     mentions = []
     for group_no, key in enumerate(keys):
         values = tables[key.table].selectExpr("0", *map(quoted, key.columns))
-        for slot, rule in enumerate(key.references, start=1):
+        for slot, rule in enumerate(key.foreign_keys, start=1):
             values = values.union(tables[rule.table].selectExpr(str(slot), quoted(rule.column)))
         # Different keys share a column of the stacked frame only where their types agree.
         types = [sql_type for _, sql_type in values.dtypes[1:]]
         names = [parts.setdefault(part, f"part_{len(parts)}") for part in enumerate(types)]
         mentions.append(values.toDF("slot", *names).selectExpr(f"{group_no} AS group_no", "*"))
 
-    child_slots = range(1, 1 + max(len(key.references) for key in keys))
+    child_slots = range(1, 1 + max(len(key.foreign_keys) for key in keys))
     rows_per_slot = {f"rows_{slot}": f"count_if(slot = {slot})" for slot in (0, *child_slots)}
     is_null = " AND ".join(f"{name} IS NULL" for name in parts.values())
     verdicts = [("rows_0", "int(rows_0 > 1)")]

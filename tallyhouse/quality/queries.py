@@ -7,18 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cleaning.tables import read_clean
-from tallyhouse.quality import builtin, investigation, profile, report, spellings
+from tallyhouse.incremental.orders import with_later_export
+from tallyhouse.model import PURCHASED
+from tallyhouse.quality import builtin, investigation, monitoring, profile, report, spellings
 from tallyhouse.quality.catalog import evaluate_catalog
 from tallyhouse.quality.engine import evaluate
 from tallyhouse.quality.rules import Rule
 from tallyhouse.quality.wholesale import WHOLESALE_RULES, WHOLESALE_TABLES
-from tallyhouse.sources.datasets import LazyTables, read_staging, read_table
+from tallyhouse.sources.datasets import LazyTables, read_order_updates, read_staging, read_table
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import QUALITY, Warehouse
 
 # The ids in which one seller, product, order or buyer could come to dominate.
 WATCHED_KEYS = {"order_items": ("seller_id", "product_id", "order_id"), "customers": ("customer_unique_id",)}
 
+# The time at which a row comes into being, by table.
+EVENT_TIMES = {"orders": PURCHASED, "order_reviews": "review_creation_date"}
+
 # The columns that marts and analyses group by.
 LABEL_COLUMNS = {
     "orders": ("order_status",),
@@ -97,6 +102,20 @@ def dq_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.blanked_by_month(read_clean(spark, data_dir)["orders"])
 
 
+def dq_rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules about orders get worse or better once the order updates are applied."""
+    staging = read_staging(spark, data_dir)
+    updated = with_later_export(staging, read_order_updates(spark, data_dir))
+    rules = [rule for rule in builtin.BUILTIN_RULES if rule.table == "orders"]
+    rules += [rule for rule in builtin.REFERENTIAL_RULES if rule.parent == "orders"]
+    return monitoring.rule_drift(evaluate(spark, staging, rules), evaluate(spark, updated, rules))
+
+
+def dq_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with far fewer or far more orders or reviews than the same weekday usually has."""
+    return monitoring.volume_anomalies(read_clean(spark, data_dir), EVENT_TIMES)
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, lengths and estimated distinct values of every staging column."""
     return profile.column_profile(read_staging(spark, data_dir))

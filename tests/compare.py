@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Mapping
 from pathlib import Path
 
 import duckdb
@@ -23,8 +24,19 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def specified_rows(name: str, data_dir: str | Path) -> list[tuple]:
-    return connect(data_dir).execute(specification_sql(name)).fetchall()
+def specified_rows(name: str, data_dir: str | Path, replaced: Mapping[str, str] | None = None) -> list[tuple]:
+    """The rows of a specification. ``replaced`` gives SQL whose results stand in for some raw tables."""
+    connection, replaced = connect(data_dir), replaced or {}
+    for table, sql in replaced.items():
+        connection.execute(f"CREATE TABLE new_{table} AS {sql}")
+    for table in replaced:
+        connection.execute(f"CREATE OR REPLACE VIEW raw_{table} AS SELECT * FROM new_{table}")
+    return connection.execute(specification_sql(name)).fetchall()
+
+
+def updated_orders() -> dict[str, str]:
+    """For ``specified_rows``: the orders as they are after all updates."""
+    return {"orders": f"SELECT * EXCLUDE (update_id) FROM ({specification_sql('updated_export')})"}
 
 
 def assert_as_specified(result: DataFrame, name: str, data_dir: str | Path) -> None:

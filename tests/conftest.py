@@ -28,8 +28,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
-        # The data is tiny, so the default pages of many megabytes would be allocated for nothing.
+        # The data is tiny, so neither large memory pages nor the optimizing compiler would pay off.
         "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # A zone with daylight-saving gaps, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -128,8 +128,8 @@ def test_learned_rules_rediscover_the_data_model(spark, large_dir):
     proposals = queries.learn_quality_rules(spark, large_dir)
     found = {rule.rule_id: rule for rule in proposals.collect()}
     keys = {f"UNIQUENESS-{name}-{'-'.join(TABLES[name].key)}" for name in TABLES.keys() - {"order_reviews"}}
-    references = {f"REFERENTIAL-{key.child}-{key.column}-{key.parent}-{key.column}" for key in FOREIGN_KEYS}
-    assert found.keys() >= keys | references | {f"CONSISTENCY-orders-{PURCHASED}-{APPROVED}"}
+    foreign_keys = {f"REFERENTIAL-{key.child}-{key.column}-{key.parent}-{key.column}" for key in FOREIGN_KEYS}
+    assert found.keys() >= keys | foreign_keys | {f"CONSISTENCY-orders-{PURCHASED}-{APPROVED}"}
     assert f"CONSISTENCY-orders-{PURCHASED}-{SHIPPED}" not in found
     assert "COMPLETENESS-order_reviews-review_comment_title" not in found
     score = found["VALIDITY-order_reviews-review_score"]

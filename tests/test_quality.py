@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import replace
+from datetime import date, timedelta
 
 import pytest
 
@@ -12,11 +13,13 @@ from tallyhouse.operators.frames import literal_table
 from tallyhouse.plans import stages
 from tallyhouse.quality.builtin import BUILTIN_RULES, CONSISTENCY_RULES, SEVERE_ROW_RULES
 from tallyhouse.quality.engine import evaluate, failing_rows
+from tallyhouse.quality.monitoring import rule_drift, volume_anomalies
+from tallyhouse.quality.queries import dq_rule_drift
 from tallyhouse.quality.report import REPORT_FILE, report_lines
 from tallyhouse.quality.rules import Dimension, Severity, foreign_key, not_null, unique, valid
 from tallyhouse.quality.spellings import spelling_variants
 from tallyhouse.sources.warehouse import QUALITY
-from tests.compare import rows_of
+from tests.compare import rows_of, specified_rows, updated_orders
 from tests.support import staging_of
 
 
@@ -47,7 +50,7 @@ def test_uniqueness_counts_keys_and_null_equals_null(spark):
     assert verdicts(spark, tables, unique("t", "value")) == [(7, 2, "FAIL")]
 
 
-def test_a_null_reference_is_an_orphan_even_beside_a_null_parent(spark):
+def test_a_null_foreign_key_is_an_orphan_even_beside_a_null_parent(spark):
     tables = {"child": column_of(spark, "a", "a", "b", None), "parent": column_of(spark, "a", "a", None)}
     assert verdicts(spark, tables, foreign_key("child", "value", "parent")) == [(4, 2, "FAIL")]
 
@@ -98,6 +101,8 @@ def test_validation_replaces_its_results_and_its_report(spark, warehouse):
     stored = warehouse.table(QUALITY, stages.RULE_RESULTS).read().collect()
     assert len(stored) == len({row.result_id for row in stored}) == 69
     assert all(row.detected_at for row in stored)
+    drift = warehouse.table(QUALITY, stages.RULE_DRIFT).read()
+    assert rows_of(drift.select("rule_id", "trend")) == [("COMP-sellers-seller_id", "fixed")]
     report = (warehouse.root / REPORT_FILE).read_text().splitlines()
     assert report[0] == "# Data Quality Report" and "- PASS: 69" in report
     assert list(dict.fromkeys(line.split(" | ")[3] for line in report[-69:])) == list(Dimension)
@@ -108,3 +113,35 @@ def test_variants_point_to_the_commonest_spelling(spark):
     tables = {"t": column_of(spark, usual, usual, usual, decomposed, " S\u00c3O LUZ", "sao luz", None)}
     variants = spelling_variants(tables, {"t": ["value"]}).drop("table_name", "column_name")
     assert rows_of(variants) == [(" S\u00c3O LUZ", 1, usual, 3), (decomposed, 1, usual, 3)]
+
+
+def test_drift_tells_real_changes_from_chance(spark):
+    missing = {"stable": (90, 99), "worse": (90, 200), "better": (200, 90), "newly_failing": (0, 1), "fixed": (1, 0)}
+    rules = [not_null("t", column) for column in missing]
+
+    def results(load):
+        columns = [f"if(id < {counts[load]}, NULL, id) AS {column}" for column, counts in missing.items()]
+        return evaluate(spark, {"t": spark.range(1_000).selectExpr(*columns)}, rules)
+
+    trends = dict(rule_drift(results(0), results(1)).select("rule_id", "trend").collect())
+    assert trends == {f"COMP-t-{trend}": trend for trend in missing}
+
+
+def test_drift_compares_the_export_with_its_updated_version(spark, sample_dir):
+    before, after = (
+        {row[0]: row[6] for row in specified_rows("quality_validation", sample_dir, replaced)}
+        for replaced in ({}, updated_orders())
+    )
+    drift = {row.rule_id: (row.failed_before, row.failed_after) for row in dq_rule_drift(spark, sample_dir).collect()}
+    assert drift == {rule_id: (before[rule_id], after[rule_id]) for rule_id in drift}
+    assert drift.keys() >= {rule_id for rule_id in before if before[rule_id] != after[rule_id]}
+
+
+def test_a_lost_and_a_doubled_day_stand_out_but_quiet_weekends_do_not(spark):
+    days = [date(2024, 1, 1) + timedelta(days=number) for number in range(100)]
+    counts = {day: 20 if day.weekday() >= 5 else 100 for day in days} | {days[56]: 0, days[64]: 200}
+    rows = column_of(spark, None, *(day for day, count in counts.items() for _ in range(count)), schema="day DATE")
+    assert rows_of(volume_anomalies({"t": rows}, {"t": "day"})) == [
+        ("t", days[56], 0, 100, "gap"),
+        ("t", days[64], 200, 100, "surge"),
+    ]

@@ -18,7 +18,7 @@ from tallyhouse.reconciliation.gates import headline_metrics
 from tallyhouse.reporting.sections import SECTION_TITLES
 from tallyhouse.sources.warehouse import ANALYTICS, QUALITY, Warehouse
 from tallyhouse.specification import specification_sql
-from tests.compare import assert_same_rows, connect, specified_rows
+from tests.compare import assert_same_rows, specified_rows, updated_orders
 
 EXPORTS = {
     "customers": """customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state
@@ -175,18 +175,11 @@ def test_a_ready_made_query_saves_its_result(spark, sample_dir, tmp_path):
 
 
 def metrics_with(data_dir: str, replaced: dict[str, str]) -> dict[str, float | None]:
-    """The headline metrics by their SQL, after replacing raw tables with the results of other SQL."""
-    connection = connect(data_dir)
-    for table, sql in replaced.items():
-        connection.execute(f"CREATE TABLE new_{table} AS {sql}")
-    for table in replaced:
-        connection.execute(f"CREATE OR REPLACE VIEW raw_{table} AS SELECT * FROM new_{table}")
-    return dict(connection.execute(specification_sql("headline_metrics")).fetchall())
+    return dict(specified_rows("headline_metrics", data_dir, replaced))
 
 
 def test_drift_shows_what_the_updates_move(spark, sample_dir):
-    updated = f"SELECT * EXCLUDE (update_id) FROM ({specification_sql('updated_export')})"
-    before, after = metrics_with(sample_dir, {}), metrics_with(sample_dir, {"orders": updated})
+    before, after = metrics_with(sample_dir, {}), metrics_with(sample_dir, updated_orders())
     verdicts = {name: "PASS" if abs(before[name] - after[name]) < 0.01 else "FAIL" for name in before}
     assert (verdicts["GMV"], verdicts["Orders"]) == ("PASS", "FAIL")
     expected = [(name, before[name], after[name], verdict) for name, verdict in verdicts.items()]
