@@ -47,10 +47,12 @@ def invalid_records(staging: Tables) -> DataFrame:
 
 
 def invalid_products(raw: DataFrame) -> DataFrame:
+    """Products whose weight is not positive or that lack a measure. They also stay in the clean table."""
     return _first_finding(raw, PRODUCTS, {HAS_BAD_WEIGHT: BAD_WEIGHT, LACKS_A_MEASURE: MISSING_MEASURE})
 
 
 def invalid_payments(raw: DataFrame) -> DataFrame:
+    """Payments with fewer than one installment."""
     return _first_finding(raw, ORDER_PAYMENTS, {PAYMENT_ROUTES["quarantine"]: NO_INSTALLMENTS})
 
 

@@ -17,6 +17,7 @@ from tallyhouse.sources.datasets import LazyTables, Tables, read_staging
 
 
 def validity_flag(milestone: str) -> str:
+    """The name of the clean orders' column that says whether a milestone was in sequence."""
     return f"is_{milestone}_valid"
 
 
@@ -61,6 +62,7 @@ def blank_weightless_measures(products: DataFrame) -> DataFrame:
 
 
 def keep_payable(payments: DataFrame) -> DataFrame:
+    """The payments with at least one installment."""
     return payments.where(PAYMENT_ROUTES["clean"])
 
 
@@ -74,6 +76,7 @@ def clean_table(raw: DataFrame, name: str) -> DataFrame:
 
 
 def clean_tables(staging: Tables) -> Tables:
+    """The clean version of each staging table, by name."""
     return LazyTables((name for name in TABLES if name in staging), lambda name: clean_table(staging[name], name))
 
 

@@ -10,6 +10,7 @@ SECONDS_PER_DAY = 86_400
 
 
 def day_of(time: str) -> str:
+    """The calendar day."""
     return f"CAST({time} AS DATE)"
 
 
@@ -29,6 +30,7 @@ def month_label(time: str) -> str:
 
 
 def seconds_between(start: str, end: str) -> str:
+    """Elapsed whole seconds."""
     return f"CAST({end} - {start} AS BIGINT)"
 
 

@@ -21,6 +21,7 @@ def set_sketch(column: str) -> str:
 
 
 def merged_set_sketch(sketches: str) -> str:
+    """The union of a column of theta sketches."""
     return f"theta_union_agg({sketches}, {SKETCH_BITS})"
 
 

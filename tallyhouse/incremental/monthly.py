@@ -29,6 +29,7 @@ class MonthlySales:
         self.table = warehouse.keyed_table(ANALYTICS, "current_monthly_sales", ["order_month"], keep="total_orders > 0")
 
     def read(self) -> DataFrame:
+        """The stored months that have an order."""
         amounts = named(
             gmv="CASE WHEN orders_with_gmv > 0 THEN gmv END",
             total_freight="CASE WHEN orders_with_freight > 0 THEN total_freight END",

@@ -29,6 +29,7 @@ def exported_versions(raw_orders: DataFrame, *columns: str) -> DataFrame:
 
 
 def winning_versions(versions: DataFrame) -> DataFrame:
+    """Each order's newest version, which may be its deletion."""
     return last_rows(versions.where("order_id IS NOT NULL"), ["order_id"], VERSION)
 
 
@@ -56,9 +57,11 @@ class CurrentOrders:
 
     @property
     def version(self) -> int:
+        """A number that grows with every load and merge."""
         return self.table.current()[-1].number
 
     def read(self) -> DataFrame:
+        """One row per order that is not deleted."""
         remaining = self.table.read().where("NOT is_deleted")
         return remaining.selectExpr(*ORDERS.columns, "has_timestamp_anomaly", "update_id AS last_update_id")
 

@@ -38,6 +38,8 @@ HIGH_CONFIDENCE = 0.99
 
 @dataclass(frozen=True)
 class Candidate:
+    """A rule that the profile suggests, before its failures have been counted."""
+
     quality_dimension: str
     table_name: str
     column_names: tuple[str, ...]

@@ -52,7 +52,8 @@ def where_computed(rows: DataFrame, condition: str) -> DataFrame:
     """``where`` for a condition on columns that are costly to compute, such as parsed times.
 
     The optimizer would push a filter below their projection, and so compute them again for every
-    mention. A generator that yields one row or none stays where it is.
+    mention. A generator that yields one row or none stays where it is. This pays off only if most
+    rows meet the condition.
     """
     return rows.selectExpr("*", f"explode(CASE WHEN {condition} THEN array(true) END) AS _holds").drop("_holds")
 

@@ -100,6 +100,11 @@ def hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salts_for(row_count: str, rows_per_salt: int) -> str:
     """The number of tasks over which a key with ``row_count`` rows is spread."""
     return f"CAST(least(ceil({row_count} / {rows_per_salt}), {MAX_SALTS}) AS INT)"
@@ -122,6 +127,7 @@ def _hot_keys(keys: DataFrame, key_hash: str) -> list[tuple[int, int]]:
     counts = seen.rollup("key_hash").count().where(f"count > {sightings}")
     largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
 
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_salt = max(sightings, HOT_SHARE_OF_PARTITION * largest.pop(None, 0) / partitions)
+    # A hash is never null, so the null one is the rollup's grand total.
+    average_partition = largest.pop(None, 0) / shuffle_partitions(keys)
+    per_salt = max(sightings, HOT_SHARE_OF_PARTITION * average_partition)
     return [(key, math.ceil(count / per_salt)) for key, count in largest.items() if count > per_salt]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.operators.joins import hot_key_rows
+from tallyhouse.operators.joins import hot_key_rows, shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 
@@ -58,19 +58,23 @@ class SortedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str], largest_group: int) -> SortedGroups:
+        """Prepare ``rows``, whose largest group has about ``largest_group`` rows."""
         if largest_group <= hot_key_rows(rows):
             return cls(rows.selectExpr("*", "CAST(NULL AS INT) AS _slice"), key, order)
-        # The origin breaks ties, so that a run of identical rows is cut as well. The range bounds
-        # are sampled, so the slices are written down to be the same for every reader.
+        # The origin breaks ties, so that a run of identical rows is cut as well. Such rows compress so well
+        # that adaptive execution would join their slices again, unless the number of slices is given.
         traced = rows.selectExpr("*", "spark_partition_id() AS _origin")
-        ranged = traced.repartitionByRange(key, *map(F.expr, order), "_origin")
+        ranged = traced.repartitionByRange(shuffle_partitions(rows), key, *map(F.expr, order), "_origin")
+        # The range bounds are sampled, so the slices are written down to be the same for every reader.
         sliced = ranged.selectExpr(*rows.columns, "spark_partition_id() AS _slice")
         return cls(materialize(sliced, "slices"), key, order)
 
     def where(self, condition: str) -> SortedGroups:
+        """The rows that meet a SQL condition, in the same slices."""
         return replace(self, rows=self.rows.where(condition))
 
     def with_columns(self, **functions: WindowFunction) -> SortedGroups:
+        """Add one column per function, computed as if over each whole group."""
         order = ", ".join(self.order)
         within_slice = f"PARTITION BY _slice, {self.key} ORDER BY {order}"
         across_slices = f"PARTITION BY {self.key} ORDER BY _slice"

@@ -33,6 +33,8 @@ JOURNAL = "journal"
 
 
 class Status(StrEnum):
+    """What became of a stage. A reused one was finished by the run that this one resumes."""
+
     COMPLETED = "completed"
     REUSED = "reused"
     FAILED = "failed"

@@ -167,4 +167,5 @@ def check_baseline(marts: Tables, baseline: DataFrame, warehouse: Warehouse, enf
 
 
 def report_store(warehouse: Warehouse) -> ReportStore:
+    """Where the warehouse keeps its business reports."""
     return ReportStore(warehouse.root / BUSINESS_REPORT)

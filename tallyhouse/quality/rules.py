@@ -78,17 +78,20 @@ def tables_of(rules: Iterable[Rule]) -> list[str]:
 
 
 def not_null(table: str, column: str, severity: Severity = Severity.HIGH) -> RowRule:
+    """Rows fail where the column is null. Empty text is not null."""
     fails = f"{quoted(column)} IS NULL"
     return RowRule(f"COMP-{table}-{column}", table, column, Dimension.COMPLETENESS, severity, fails)
 
 
 def unique(table: str, *key: str, severity: Severity = Severity.HIGH) -> UniqueRule:
+    """Each combination of the ``key`` columns that occurs more than once is one failure."""
     return UniqueRule(f"UNIQ-{table}", table, ", ".join(key), Dimension.UNIQUENESS, severity, key)
 
 
 def foreign_key(
     table: str, column: str, parent: str, parent_column: str | None = None, severity: Severity = Severity.HIGH
 ) -> ForeignKeyRule:
+    """Rows fail whose value is not in the parent's column, by default the one of the same name."""
     rule_id, target = f"REF-{table}-{parent}", parent_column or column
     return ForeignKeyRule(rule_id, table, column, Dimension.REFERENTIAL, severity, column, parent, target)
 

@@ -89,6 +89,7 @@ class Checks:
         return tuple(sorted(check[0] for check in self.rows.where(self.failed_when).collect()))
 
     def enforce(self, gate: str) -> None:
+        """Raise a ``GateError`` that names every failed check, if there is any."""
         if self.failed:
             raise GateError(gate, self.failed)
 

@@ -24,6 +24,7 @@ QUERY_PACKAGES = (
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The queries by name, package by package."""
     modules = [import_module(f"tallyhouse.{package}.queries") for package in QUERY_PACKAGES]
     return {
         name: function

@@ -25,6 +25,7 @@ EXECUTIVE_CARDS = {
 
 
 def executive_cards(order_kpis: DataFrame) -> DataFrame:
+    """The executive page's eight figures, under their labels."""
     return metric_rows(order_kpis, EXECUTIVE_CARDS)
 
 

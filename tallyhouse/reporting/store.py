@@ -57,9 +57,11 @@ class ReportStore:
         self._drafts = root / "drafts"
 
     def latest(self) -> StoredReport | None:
+        """The report of the last successful run, if there has been one."""
         return StoredReport("latest", self._latest.current()[-1].folder) if self._latest.exists() else None
 
     def archived(self) -> list[StoredReport]:
+        """The reports of all successful runs, by name."""
         return [StoredReport(name, self._archive / name) for name in self._archive.names()]
 
     def superseded(self) -> list[Location]:

@@ -28,8 +28,9 @@ DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-# From this size on, a file with line breaks inside its fields is too much for a single task.
-LARGE_FILE_BYTES = 1 << 30
+# From this size on, a file with line breaks inside its fields is too much for a single task. Stitching
+# takes about ten times the work, so it pays off only for a file of dozens of blocks.
+LARGE_FILE_BYTES = 4 << 30
 
 
 def write_csv(rows: DataFrame, folder: Location) -> None:

@@ -36,6 +36,8 @@ MAX_DELTAS = 16
 
 @dataclass(frozen=True)
 class Version:
+    """One write: a whole table if ``is_full``, else a delta on top of the versions before it."""
+
     number: int
     is_full: bool
     tag: str | None

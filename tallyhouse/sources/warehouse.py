@@ -57,9 +57,11 @@ class Warehouse:
             (self.root / layer).make_folder()
 
     def table(self, layer: str, name: str) -> Table:
+        """A table that is replaced or appended to. It need not exist yet."""
         return Table(self.root / layer / name)
 
     def keyed_table(self, layer: str, name: str, key: Sequence[str], keep: str = "true") -> KeyedTable:
+        """A table that takes upserts by ``key``. It need not exist yet."""
         return KeyedTable(self.root / layer / name, key, keep)
 
     def read(self, layer: str) -> Tables:

@@ -108,4 +108,5 @@ class DailySales:
         return start(amounts, "daily_sales", self.warehouse, cached(store), every)
 
     def read(self) -> DataFrame:
+        """The sales so far, per day and category."""
         return self.sales.read_or_empty(SALES_SCHEMA)

@@ -54,4 +54,5 @@ class OrderStatusTracker:
         return start(statuses, "order_status", self.warehouse, upserts_into(self.statuses), every)
 
     def read(self) -> DataFrame:
+        """One row per order seen so far, deleted ones included."""
         return self.statuses.read_or_empty(STATUS_SCHEMA)

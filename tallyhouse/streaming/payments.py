@@ -90,4 +90,5 @@ class PaymentMatcher:
         return start(per_order, "payment_match", self.warehouse, upserts_into(self.unmatched), every)
 
     def read(self) -> DataFrame:
+        """The ids that still lack their order or their payment."""
         return self.unmatched.read_or_empty(UNMATCHED_SCHEMA)

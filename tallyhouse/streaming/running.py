@@ -70,6 +70,7 @@ def with_key_counts(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def arrived_rows(batch: DataFrame) -> DataFrame:
+    """The stream's own rows in a batch from ``with_key_counts``."""
     return batch.where("_rows_ever IS NULL").drop("_rows_ever")
 
 
