@@ -46,15 +46,16 @@ DETECTORS = {
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda value: 8 <= len(_digits(value)) <= 15),
 }
 
-# Groups of digits, or a word of ASCII letters and digits with at least one digit.
+# A name with an at sign, groups of digits, or a word of ASCII letters and digits with at least one digit.
 CANDIDATE = regex.compile(
-    r"(?<!\w)(?:\+?\(?[0-9]++(?:(?:\) ?|[ .-])\(?[0-9]++)+(?!\w)"
+    r"(?<!\w)(?:[\w.-]{0,64}+@\w++"
+    r"|\+?\(?[0-9]++(?:(?:\) ?|[ .-])\(?[0-9]++)+(?!\w)"
     r"|(?=[A-Za-z_./-]{0,40}+[0-9])[A-Za-z0-9]++(?:[_./-][A-Za-z0-9]++)*+)"
 )
-# Dates, ranges of years, decimal amounts, and the card and address forms that have failed their check.
+# Dates, ranges of years, decimal amounts, and version numbers.
 COUNTER_EXAMPLE = regex.compile(
-    r"(?:19|20)\d\d[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-](?:19|20)\d\d|(?:19|20)\d\d-(?:19|20)\d\d|\d+\.\d\d?"
-    r"|\d(?:[ -]?\d){15,18}|\d+(?:\.\d+){3}"
+    r"(?:19|20)\d\d[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-](?:19|20)\d\d|(?:19|20)\d\d-(?:19|20)\d\d"
+    r"|\d+\.\d\d?|v?\d\d?(?:\.\d+){2,3}"
 )
 # Field names that state the kind of the value after them, as in ``password: ...``.
 FIELD_NAME = regex.compile(
@@ -122,7 +123,7 @@ def masked(text: str, spans: list[Span]) -> str:
 
 
 def _mention(text: str, start: int, end: int, label: str | None, is_base: bool) -> dict:
-    """One word of context goes with the exact shape of the value, and two words with its rough class."""
+    """One word of context goes with the exact shape of the value, and two with its rough class or any."""
     value = text[start:end]
     left = TOKEN.findall(text[max(0, start - CONTEXT_CHARACTERS) : start].lower())[-2:]
     right = TOKEN.findall(text[end : end + CONTEXT_CHARACTERS].lower())[:1]
@@ -130,5 +131,5 @@ def _mention(text: str, start: int, end: int, label: str | None, is_base: bool)
     rough = "address" if "@" in value else "number" if value.lower() == value.upper() else "code"
     patterns = [f"{word} <{shape}>" for word in left[-1:]] + [f"<{shape}> {word}" for word in right]
     if len(left) == 2:
-        patterns.append(f"{' '.join(left)} <{rough}>")
+        patterns += [f"{' '.join(left)} <{slot}>" for slot in (rough, "any")]
     return {"value": value, "start": start, "end": end, "label": label, "is_base": is_base, "patterns": patterns}

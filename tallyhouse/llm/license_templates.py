@@ -1,5 +1,17 @@
 """Wordings by which common licences are recognised: their usual notices and their opening terms."""
 
+
+def _gnu(name: str, version: str, published: str) -> tuple[str, ...]:
+    """The GNU licences share their wording and differ only in name and version."""
+    return (
+        f"This work is licensed under the GNU {name} Public License, version {version}.",
+        f"GNU {name} Public License Version {version}, {published}",
+        f"""This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+        {name} Public License as published by the Free Software Foundation; either version {version} of the
+        License, or (at your option) any later version.""",
+    )
+
+
 # Keyed by SPDX identifier.
 TEMPLATES = {
     "MIT": (
@@ -36,28 +48,11 @@ TEMPLATES = {
         "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
-    "GPL-2.0": (
-        "This work is licensed under the GNU General Public License, version 2.",
-        "GNU General Public License Version 2, June 1991",
-        """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
-        option) any later version.""",
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "GNU General Public License Version 3, 29 June 2007",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-        option) any later version.""",
-    ),
-    "LGPL-3.0": (
-        "This work is licensed under the GNU Lesser General Public License, version 3.",
-        "GNU Lesser General Public License Version 3, 29 June 2007",
-    ),
-    "AGPL-3.0": (
-        "This work is licensed under the GNU Affero General Public License, version 3.",
-        "GNU Affero General Public License Version 3, 19 November 2007",
-    ),
+    "GPL-2.0": _gnu("General", "2", "June 1991"),
+    "GPL-3.0": _gnu("General", "3", "29 June 2007"),
+    "LGPL-2.1": _gnu("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": _gnu("Affero General", "3", "19 November 2007"),
     "CC-BY-4.0": (
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
