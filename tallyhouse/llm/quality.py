@@ -57,8 +57,8 @@ RULES = (
     Rule("length", "n_words < 10"),
     Rule("word_length", "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
     Rule("symbols", "n_symbols > 0.1 * n_words"),
-    Rule("letters", "n_letters < 0.75 * word_chars", "n_letters > 0.92 * word_chars"),
-    Rule("plain_words", "n_odd_words > 0.3 * n_words", "n_odd_words < 0.1 * n_words"),
+    Rule("letters", "n_letters <= 0.75 * word_chars", "n_letters > 0.92 * word_chars"),
+    Rule("plain_words", "n_odd_words >= 0.3 * n_words", "n_odd_words < 0.1 * n_words"),
     Rule("function_words", "n_words >= 20 AND n_function_words < 0.06 * n_words", "n_function_words > 0.15 * n_words"),
     Rule("capitals", "n_capitals > 0.5 * n_letters"),
     Rule("exclamations", "n_exclamations > 0.25 * n_words"),
@@ -167,8 +167,8 @@ class LabelModel:
 def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per input row, repeated or with a null id alike: ``doc_id``, the signals and ``quality``.
 
-    The texts are read once and never shuffled. To filter whole rows without a join, apply
-    ``LabelModel.score`` to ``with_signals(docs)``.
+    A null or empty text draws only votes against it. The texts are read once and never shuffled. To filter
+    whole rows without a join, apply ``LabelModel.score`` to ``with_signals(docs)``.
     """
     signals = materialize(with_signals(docs.select("doc_id", "text")).drop("text"), "signals")
     return LabelModel.fit(signals, rules).score(signals)
