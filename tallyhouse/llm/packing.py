@@ -22,7 +22,7 @@ from tallyhouse.llm.bm25 import Bm25Index
 from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.tokens import Encoder
 
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 8 << 20
 # Each document counts as this much more than its text, which bounds the rows of a shard too.
 DOCUMENT_BYTES = 512
 # The bound on the broadcast routing table.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,13 +24,14 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.columns import whole_text
 
-BATCH_BYTES = 6 << 20
-PIECES_PER_CALL = 512
+BATCH_BYTES = 8 << 20
+PIECES_PER_CALL = 1024
 CACHE_BYTES = 16 << 20
 
 # In UTF-8, all white space beyond ASCII starts with one of these bytes.
 TWO_BYTE_SPACE_LEAD = 0xC2
 THREE_BYTE_SPACE_LEADS = range(0xE1, 0xE4)
+SPACED_WORD = r"\A[ \n][^\pZ\pC]+\z"
 
 # A tokenizer gets the first set of characters before which cutting leaves its tokens for the probe alone.
 CUT_CHOICES = (b" \n", b" ")
@@ -112,45 +113,76 @@ class Encoder:
         return b""
 
     @cached_property
-    def _encode_batch(self) -> Callable[[list[str]], list[list[int]]]:
+    def _tokenizer(self) -> Tokenizer | SentencePieceProcessor:
         if self._is_sentencepiece:
-            return SentencePieceProcessor(model_proto=self._vocabulary, num_threads=1).encode
+            return SentencePieceProcessor(model_proto=self._vocabulary, num_threads=1)
         # Spark already runs one worker per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self._vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda pieces: [found.ids for found in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return tokenizer
+
+    def _encode_batch(self, texts: list[str]) -> list[list[int]]:
+        if self._is_sentencepiece:
+            return self._tokenizer.encode(texts)
+        return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     @cached_property
     def _length_cache(self) -> _PieceCache:
-        return _PieceCache(lambda pieces: list(map(len, self._encode_batch(pieces))), pa.int32())
+        return _PieceCache(lambda pieces: pa.array(map(len, self._encode_batch(pieces.to_pylist())), pa.int32()))
 
     @cached_property
     def _id_cache(self) -> _PieceCache:
-        return _PieceCache(self._encode_batch, pa.list_(pa.uint32()))
+        return _PieceCache(self._ids_one_by_one if self._token_bytes is None else self._ids_in_one_run)
+
+    def _ids_one_by_one(self, pieces: pa.Array) -> pa.ListArray:
+        return pa.array(self._encode_batch(pieces.to_pylist()), pa.list_(pa.uint32()))
+
+    def _ids_in_one_run(self, pieces: pa.Array) -> pa.ListArray:
+        """Words are encoded twice as fast as one text, whose ids are then told apart by their bytes."""
+        is_word = pc.match_substring_regex(pieces, SPACED_WORD).to_numpy(False)
+        words = pieces.filter(is_word)
+        ids = np.array(self._encode_batch(["".join(words.to_numpy(False))])[0], np.uint32)
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(pc.binary_length(words).to_numpy()))
+        both = pa.concat_arrays([self._ids_one_by_one(pieces.filter(~is_word)), pa.ListArray.from_arrays(bounds, ids)])
+        return both.take(np.argsort(np.argsort(is_word, kind="stable")))
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray | None:
+        """The bytes of text that each id stands for; None unless the tokenizer keeps every byte as it is."""
+        if self._is_sentencepiece or self._tokenizer.normalizer is not None or self._cut_before != CUT_CHOICES[0]:
+            return None
+        names = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        sizes = np.array([len(name or "") for name in names])
+        for token, added in self._tokenizer.get_added_tokens_decoder().items():
+            if added.lstrip or added.rstrip:
+                return None
+            sizes[token] = len(added.content.encode())
+        return sizes if sizes[self._encode_batch([PROBE])[0]].sum() == len(PROBE.encode()) else None
 
 
 class _PieceCache:
     """The results for the pieces that one worker has met, in bounded memory."""
 
-    def __init__(self, compute: Callable[[list[str]], list], result_type: pa.DataType) -> None:
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]) -> None:
         self._compute = compute
         self._pieces = pa.array([], pa.large_string())
-        self._results = pa.array([], result_type)
+        self._results = compute(self._pieces)
 
     def get(self, pieces: pa.Array) -> pa.Array:
         known = len(self._pieces)
         coded = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        calls = batched(coded.dictionary[known:].to_numpy(zero_copy_only=False), PIECES_PER_CALL)
-        computed = [pa.array(self._compute(list(call)), self._results.type) for call in calls]
+        calls = range(known, len(coded.dictionary), PIECES_PER_CALL)
+        computed = [self._compute(coded.dictionary[start : start + PIECES_PER_CALL]) for start in calls]
         self._pieces, self._results = coded.dictionary, pa.concat_arrays([self._results, *computed])
         found = self._results.take(coded.indices[known:])
 
-        # Common words are met early, so the later half is the one to forget.
+        # Common words are met early, so the latest are the ones to forget.
         while self._pieces.nbytes > CACHE_BYTES:
-            half = len(self._pieces) // 2
-            self._pieces, self._results = self._pieces[:half], self._results[:half]
+            kept = len(self._pieces) * 9 // 10
+            self._pieces, self._results = self._pieces[:kept], self._results[:kept]
+        pa.default_memory_pool().release_unused()
         return found
 
 
