@@ -42,7 +42,7 @@ class MonthlySales:
         self._compute_all()
 
     def catch_up(self) -> None:
-        """Apply what has been merged since the last call. If the orders were rewritten in full, start afresh."""
+        """Apply what has been merged since the last call. After the load of a new export, start afresh."""
         reflected, version = int(self.table.current()[-1].tag.removeprefix(TAG_PREFIX)), self.orders.version
         if reflected == version:
             return

@@ -14,6 +14,8 @@ from tallyhouse.operators.picking import last_rows, lead_rows
 from tallyhouse.operators.windows import SortedGroups, following, previous, sum_before
 from tallyhouse.session import together
 from tallyhouse.sources.datasets import Tables
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.stored import KeyedTable
 from tallyhouse.sources.warehouse import CLEAN, QUALITY, Warehouse
 
 VERSION = ["exported_at", "update_id"]
@@ -57,7 +59,7 @@ class CurrentOrders:
 
     @property
     def version(self) -> int:
-        """A number that grows with every load and merge."""
+        """A number that grows with every load, and with every merge that changes an order."""
         return self.table.current()[-1].number
 
     def read(self) -> DataFrame:
@@ -70,23 +72,26 @@ class CurrentOrders:
         self.table.replace(_as_stored(exported_versions(raw_orders), replaced=f"if(false, {FOLLOWED}, NULL)"))
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply a batch of updates, writing only the orders for which it brings a newer version."""
+        """Apply a batch of updates, writing only the orders for which it brings a newer version, if any."""
         version = f"struct({', '.join(VERSION)})"
         stored = self.table.read().select(
             "order_id", *named(stored_version=version, stored=f"if(is_deleted, NULL, {FOLLOWED})")
         )
         compared = winning_versions(updates).join(restrict(stored, updates, "order_id"), "order_id", "left")
         newer = compared.where(f"stored_version IS NULL OR {version} > stored_version")
+        unusable = updates.where("order_id IS NULL").distinct()
+        if self.rejected.exists():
+            unusable = unusable.join(self.rejected.read(), "update_id", "left_anti")
         together(
             updates.sparkSession,
-            lambda: self.table.upsert(_as_stored(newer, replaced="stored")),
-            lambda: self.rejected.upsert(updates.where("order_id IS NULL").distinct()),
+            lambda: _upsert_if_any(self.table, _as_stored(newer, replaced="stored")),
+            lambda: _upsert_if_any(self.rejected, unusable),
         )
 
     def moves(self, after: int) -> DataFrame | None:
         """The changes after a version: with ``sign`` -1 an order as it was, with +1 as it became.
 
-        None if the table has been rewritten in full since.
+        None if they are not known, as after the load of a new export.
         """
         changes = self.table.changes(after)
         if changes is None:
@@ -95,6 +100,13 @@ class CurrentOrders:
         return changes.selectExpr("order_id", states).where("state IS NOT NULL").select("order_id", "sign", "state.*")
 
 
+def _upsert_if_any(table: KeyedTable, rows: DataFrame) -> None:
+    """A batch that changes nothing, such as a replay, adds no version to an existing table."""
+    rows = materialize(rows, "merge")
+    if not table.exists() or not rows.isEmpty():
+        table.upsert(rows)
+
+
 def _as_stored(versions: DataFrame, replaced: str) -> DataFrame:
     notes = aliased(has_timestamp_anomaly=HAS_ANOMALY, replaced=replaced)
     return clean_table(versions, ORDERS.name).selectExpr(*ORDERS.columns, *VERSION, "is_deleted", *notes)

@@ -1,9 +1,9 @@
 """Parquet tables that a failed or repeated write cannot damage.
 
-Every write is a plain Spark write into a new numbered folder, such as ``000007-full``, and counts
-only once a marker file has been added to it. Readers take the newest full version and the deltas
-after it. So a table is replaced in one step, can be read while it is being rewritten, and nothing
-is ever deleted: ``superseded`` lists what a retention policy may remove.
+Every write is a plain Spark write into a new numbered folder, such as ``000007-full``, and counts only
+once a note in the table's ``_log`` lists it among the folders to read. So a table is replaced in one
+step, can be read while it is being rewritten, and nothing is ever deleted: ``superseded`` lists what a
+retention policy may remove. A batch writes only its own rows; ``compact`` is a step of maintenance.
 
 A table has one writer at a time.
 """
@@ -12,9 +12,12 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -24,14 +27,8 @@ from tallyhouse.operators.frames import literal_table, same_key, union_all
 from tallyhouse.operators.picking import last_rows
 from tallyhouse.sources.location import Location
 
-COMMIT_MARKER = "_COMMITTED"
-SCHEMA_FILE = "_SCHEMA"
-KEY_FILE = "_KEY"
 VERSION_COLUMN = "_version"
-VERSION_NAME = re.compile(r"(\d+)-(full|delta)(?:-(\w+))?")
-
-# A keyed table is rewritten in full once this many deltas have to be merged on every read.
-MAX_DELTAS = 16
+VERSION_NAME = re.compile(r"(\d+)-(full|delta|compact\d+)(?:-(\w+))?")
 
 
 @dataclass(frozen=True)
@@ -39,13 +36,21 @@ class Version:
     """One write: a whole table if ``is_full``, else a delta on top of the versions before it."""
 
     number: int
-    is_full: bool
+    kind: str
     tag: str | None
-    folder: Location
+    table: Location
+
+    @property
+    def is_full(self) -> bool:
+        return self.kind != "delta"
 
     @property
-    def is_committed(self) -> bool:
-        return (self.folder / COMMIT_MARKER).exists()
+    def name(self) -> str:
+        return "-".join(filter(None, (f"{self.number:06d}", self.kind, self.tag)))
+
+    @property
+    def folder(self) -> Location:
+        return self.table / self.name
 
 
 class VersionedFolder:
@@ -53,52 +58,73 @@ class VersionedFolder:
 
     def __init__(self, location: Location) -> None:
         self.location = location
+        self._log = location / "_log"
 
     def exists(self) -> bool:
-        return any(version.is_committed for version in self._newest_first())
+        return (self._log / "0").exists()
 
     def has_applied(self, tag: str) -> bool:
         """Whether a write with this tag has been committed."""
-        return any(version.tag == tag and version.is_committed for version in self._newest_first())
+        return self.exists() and (self.current()[-1].tag == tag or (self._log / f"tag_{tag}").exists())
 
     def current(self) -> list[Version]:
         """The newest full version and the deltas after it, oldest first."""
-        versions = []
-        for version in self._newest_first():
-            if version.is_committed:
-                versions.insert(0, version)
-                if version.is_full:
-                    break
-        if not versions:
-            raise FileNotFoundError(f"nothing has been stored in {self.location.path}")
-        return versions
+        return self._versions(self.newest_note()["folders"])
+
+    def newest_note(self) -> dict:
+        """What the last commit recorded."""
+        for note in self._notes():
+            return note
+        raise FileNotFoundError(f"nothing has been stored in {self.location.path}")
 
     def superseded(self) -> list[Location]:
         """Folders, finished or not, that are older than everything a reader needs."""
-        oldest_needed = self.current()[0].number if self.exists() else 0
-        return [version.folder for version in self._newest_first() if version.number < oldest_needed]
+        if not self.exists():
+            return []
+        oldest, stored = self.current()[0], self._versions(self.location.names())
+        return [version.folder for version in stored if version.number <= oldest.number and version != oldest]
 
     @contextmanager
-    def new_version(self, is_full: bool = True, tag: str | None = None) -> Iterator[Version]:
-        """An unused folder to write into, committed when the block ends without an error."""
-        number = max((version.number for version in self._newest_first()), default=0) + 1
-        name = "-".join(filter(None, (f"{number:06d}", "full" if is_full else "delta", tag)))
-        if not VERSION_NAME.fullmatch(name):
+    def new_version(self, is_full: bool = True, tag: str | None = None, **details: object) -> Iterator[Version]:
+        """An unused folder to write into, committed with ``details`` when the block ends without an error."""
+        if tag is not None and not re.fullmatch(r"\w+", tag):
             raise ValueError(f"a tag may hold only letters, digits and underscores: {tag!r}")
-        yield Version(number, is_full, tag, self.location / name)
-        (self.location / name / COMMIT_MARKER).touch()
-
-    def _newest_first(self) -> list[Version]:
-        matches = filter(None, map(VERSION_NAME.fullmatch, self.location.names()))
-        versions = [Version(int(match[1]), match[2] == "full", match[3], self.location / match[0]) for match in matches]
-        return sorted(versions, key=lambda version: version.number, reverse=True)
+        position = self._log_length()
+        earlier = self.current() if position else []
+        numbers = count(earlier[-1].number + 1 if earlier else 1)
+        version = _unused(Version(number, "full" if is_full else "delta", tag, self.location) for number in numbers)
+        yield version
+        # The newest tag is known from the log. Each one before it gets a mark, so that none is searched for.
+        if earlier and earlier[-1].tag:
+            (self._log / f"tag_{earlier[-1].tag}").touch()
+        self._commit(position, [version] if is_full else [*earlier, version], details)
+
+    def _commit(self, position: int, versions: Sequence[Version], details: dict) -> None:
+        """Add a note to the log in one step. This fails if another writer has taken its position."""
+        draft = self._log / f"draft_{uuid.uuid4().hex}"
+        draft.write_text(json.dumps(details | {"folders": [version.name for version in versions]}))
+        draft.rename(self._log / str(position))
+
+    def _log_length(self) -> int:
+        """The notes are numbered without gaps, so a few probes find the last however many there are."""
+        beyond = next(2**power for power in count() if not (self._log / str(2**power)).exists())
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda note: not (self._log / str(note)).exists())
+
+    def _notes(self) -> Iterator[dict]:
+        """The log, newest first, read only as far as it is needed."""
+        return (json.loads((self._log / str(note)).read_text()) for note in reversed(range(self._log_length())))
+
+    def _versions(self, names: Sequence[str]) -> list[Version]:
+        matches = filter(None, map(VERSION_NAME.fullmatch, names))
+        return [Version(int(match[1]), match[2], match[3], self.location) for match in matches]
 
 
 class Table(VersionedFolder):
     """A table that is replaced in full or appended to."""
 
     def read(self) -> DataFrame:
-        return _scan(self.current())
+        note = self.newest_note()
+        return _scan(self._versions(note["folders"]), note)
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """``read``, for a table that may still be waiting for its first batch."""
@@ -106,20 +132,30 @@ class Table(VersionedFolder):
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        with self.new_version(is_full=True, tag=tag) as version:
-            self._write(rows, version)
+        self._store(rows, True, tag)
         return self.read()
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows``. A batch that is retried under the same tag is stored only once."""
         if tag is None or not self.has_applied(tag):
-            with self.new_version(is_full=False, tag=tag) as version:
-                self._write(rows, version)
+            self._store(rows, False, tag)
 
-    def _write(self, rows: DataFrame, version: Version) -> None:
-        """The schema is noted beside the rows, so that readers need no job to infer it."""
-        rows.write.parquet(version.folder.path)
-        (version.folder / SCHEMA_FILE).write_text(rows.schema.json())
+    def compact(self) -> None:
+        """Gather the table into one folder. Its rows, version number, tags and changes stay what they were."""
+        position, note = self._log_length(), self.newest_note()
+        *earlier, newest = self._versions(note["folders"])
+        if earlier:
+            version = _unused(Version(newest.number, f"compact{n}", newest.tag, self.location) for n in count(1))
+            self._as_stored(self.read(), version.number).hint("rebalance").write.parquet(version.folder.path)
+            self._commit(position, [version], note)
+
+    def _store(self, rows: DataFrame, is_full: bool, tag: str | None, **details: object) -> None:
+        """The schema is noted in the log, so that readers need no job to infer it."""
+        with self.new_version(is_full, tag, schema=self._as_stored(rows, 0).schema.jsonValue(), **details) as version:
+            self._as_stored(rows, version.number).write.parquet(version.folder.path)
+
+    def _as_stored(self, rows: DataFrame, number: int) -> DataFrame:
+        return rows
 
 
 class KeyedTable(Table):
@@ -134,10 +170,11 @@ class KeyedTable(Table):
         self.keep = keep
 
     def read(self) -> DataFrame:
-        base, *deltas = self.current()
-        rows = _scan([base])
+        note = self.newest_note()
+        base, *deltas = self._versions(note["folders"])
+        rows = _scan([base], note)
         if deltas:
-            changes = _scan(deltas)
+            changes = _scan(deltas, note)
             changed_keys = changes.select(self.key)
             untouched = rows.join(changed_keys, same_key(rows, changed_keys, self.key), "left_anti")
             rows = untouched.unionByName(last_rows(changes, self.key, [VERSION_COLUMN]))
@@ -146,9 +183,6 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert ``rows`` or replace the stored ones of the same key. Each key may occur once."""
         self.append(rows, tag)
-        versions = self.current()
-        if len(versions) > MAX_DELTAS:
-            self.replace(self.read(), versions[-1].tag)
 
     def accumulate(self, increments: DataFrame, tag: str) -> None:
         """Add ``increments``, one row per key, to the stored sums of those keys, once per tag."""
@@ -161,26 +195,40 @@ class KeyedTable(Table):
         self.upsert(increments, tag)
 
     def changes(self, after: int) -> DataFrame | None:
-        """The rows upserted after a version number; None if the table has been rewritten in full since."""
-        versions = self.current()
-        later = [version for version in versions if version.number > after]
-        if later and later[0].is_full:
-            return None
-        return (_scan(later) if later else _scan(versions).where("false")).drop(VERSION_COLUMN)
+        """The rows upserted after a version number, whether or not the table was compacted since.
+
+        None if it has been replaced since, or if those deltas were superseded and removed.
+        """
+        deltas = []
+        for note in self._notes():
+            (written,) = self._versions(note["folders"][-1:])
+            if written.number <= after:
+                break
+            if written.kind == "full" or (written.kind == "delta" and not written.folder.exists()):
+                return None
+            if written.kind == "delta":
+                deltas.append(written)
+        return _scan(deltas, self.newest_note()).drop(VERSION_COLUMN) if deltas else self.read().where("false")
 
-    def _write(self, rows: DataFrame, version: Version) -> None:
-        super()._write(rows.selectExpr("*", f"{version.number} AS {VERSION_COLUMN}"), version)
-        (version.folder / KEY_FILE).write_text(json.dumps({"key": self.key, "keep": self.keep}))
+    def _store(self, rows: DataFrame, is_full: bool, tag: str | None, **details: object) -> None:
+        super()._store(rows, is_full, tag, key=self.key, keep=self.keep, **details)
+
+    def _as_stored(self, rows: DataFrame, number: int) -> DataFrame:
+        return rows.selectExpr("*", f"{number} AS {VERSION_COLUMN}")
 
 
 def open_table(location: Location) -> Table:
     """An existing table, as the kind that it was written as."""
-    key_file = VersionedFolder(location).current()[-1].folder / KEY_FILE
-    return KeyedTable(location, **json.loads(key_file.read_text())) if key_file.exists() else Table(location)
+    note = VersionedFolder(location).newest_note()
+    return KeyedTable(location, note["key"], note["keep"]) if "key" in note else Table(location)
+
+
+def _unused(versions: Iterator[Version]) -> Version:
+    """The first whose folder no failed write has taken."""
+    return next(version for version in versions if not version.folder.exists())
 
 
-def _scan(versions: Sequence[Version]) -> DataFrame:
-    """The rows of several versions in one scan, with the schema of the last."""
-    newest = versions[-1].folder
-    schema = StructType.fromJson(json.loads((newest / SCHEMA_FILE).read_text()))
-    return newest.spark.read.schema(schema).parquet(*(version.folder.path for version in versions))
+def _scan(versions: Sequence[Version], note: dict) -> DataFrame:
+    """The rows of several versions in one scan, with the schema that a note records."""
+    reader = versions[0].table.spark.read.schema(StructType.fromJson(note["schema"]))
+    return reader.parquet(*(version.folder.path for version in versions))

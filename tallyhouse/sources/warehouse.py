@@ -74,7 +74,15 @@ class Warehouse:
         stored = in_parallel(self.spark, lambda name: self.table(layer, name).replace(tables[name]), tables)
         return dict(zip(tables, stored, strict=True))
 
+    def compact(self) -> None:
+        """Gather each table that has grown batch by batch, while nothing else writes to it."""
+        for table in self._tables():
+            if table.exists():
+                open_table(table.location).compact()
+
     def superseded(self) -> list[Location]:
         """The table versions that no reader needs any more."""
-        tables = [self.table(layer, name) for layer in (*LAYERS, MODELS) for name in (self.root / layer).names()]
-        return [folder for table in tables for folder in table.superseded()]
+        return [folder for table in self._tables() for folder in table.superseded()]
+
+    def _tables(self) -> list[Table]:
+        return [self.table(layer, name) for layer in (*LAYERS, MODELS) for name in (self.root / layer).names()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,6 @@ from tallyhouse.incremental.monthly import MonthlySales
 from tallyhouse.incremental.orders import CurrentOrders
 from tallyhouse.model import PURCHASED
 from tallyhouse.operators.frames import literal_table
-from tallyhouse.sources import stored
 from tallyhouse.sources.datasets import ORDER_UPDATE_SCHEMA, read_order_updates, read_staging
 from tests.compare import assert_as_specified, rows_of
 from tests.support import raw_table
@@ -64,10 +64,27 @@ def test_a_moved_order_rewrites_only_its_two_months_and_a_replay_none(spark, mon
         assert rows_of(monthly.table.changes(after=version).select("order_month")) == touched
 
 
-def test_a_deletion_outlasts_compaction_and_an_older_update(spark, monthly, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_DELTAS", 1)
+def test_however_many_merges_there_are_each_writes_only_its_own(spark, monthly, warehouse):
+    base = monthly.orders.table.current()[0]
+    for update_id in range(1, 21):
+        version = monthly.table.current()[-1].number
+        monthly.orders.merge(update(spark, update_id, "c", f"2024-03-{update_id:02d}"))
+        if update_id == 20:
+            assert monthly.orders.table.current()[0] == base
+            warehouse.compact()
+        monthly.catch_up()
+        assert rows_of(monthly.table.changes(after=version).select("order_month")) == [(MARCH,)]
+
+    stored = set(Path(warehouse.root.path).rglob("*"))
+    monthly.orders.merge(update(spark, 7, "c", "2024-03-07"))
+    assert gmv_by_month(monthly) == {JANUARY: 10, FEBRUARY: 20, MARCH: 40}
+    assert set(Path(warehouse.root.path).rglob("*")) == stored
+
+
+def test_a_deletion_outlasts_compaction_and_an_older_update(spark, monthly, warehouse):
     monthly.orders.merge(update(spark, 1, "a", day=9))
     monthly.orders.merge(update(spark, 2, "c", "2024-02-07"))
+    warehouse.compact()
     monthly.orders.merge(update(spark, 3, "a", "2024-01-05", day=8))
     assert gmv_by_month(monthly) == {FEBRUARY: 60}
 

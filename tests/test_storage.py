@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from tallyhouse.operators.frames import literal_table
 from tallyhouse.session import in_parallel
-from tallyhouse.sources import stored
+from tallyhouse.sources.location import Location
 from tallyhouse.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from tallyhouse.sources.stored import KeyedTable, Table
 from tallyhouse.sources.views import register_views
@@ -74,15 +74,43 @@ def test_a_layer_shows_a_keyed_table_without_its_former_rows(warehouse, pairs):
     assert rows_of(warehouse.read(CLEAN)["balances"]) == [("a", 2)]
 
 
-def test_sums_survive_retries_and_compaction(folder, pairs, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_DELTAS", 2)
+def test_sums_survive_retries_and_compaction(folder, pairs):
     table = KeyedTable(folder, ["key"])
-    for batch in (1, 2, 2, 3, 3, 4):
+    for batch in (1, 2, 2, 3, 3, 1, 4):
         table.accumulate(pairs((None, batch), ("unpriced", None), (f"only_{batch}", 1)), f"batch_{batch}")
-    assert len(table.current()) <= 2
+        if batch == 3:
+            table.compact()
+    assert len(table.current()) == 2
     assert rows_of(table.read()) == [*((f"only_{batch}", 1) for batch in (1, 2, 3, 4)), ("unpriced", None), (None, 10)]
 
 
+def test_readers_cannot_notice_a_compaction(warehouse, pairs):
+    keyed, growing = warehouse.keyed_table(CLEAN, "keyed", ["key"]), warehouse.table(CLEAN, "growing")
+    for amount in (1, 2, 3):
+        keyed.upsert(pairs(("a", amount)))
+        growing.append(pairs(("a", amount)))
+    warehouse.compact()
+    assert [(version.number, version.is_full) for version in keyed.current() + growing.current()] == [(3, True)] * 2
+    assert (rows_of(keyed.read()), rows_of(keyed.changes(after=1))) == ([("a", 3)], [("a", 2), ("a", 3)])
+    assert rows_of(growing.read()) == [("a", 1), ("a", 2), ("a", 3)]
+    assert len(warehouse.superseded()) == 6
+
+
+def test_a_batch_never_lists_the_past_versions(folder, pairs, monkeypatch):
+    monkeypatch.delattr(Location, "names")
+    table = Table(folder)
+    for batch in (*range(9), 2):
+        table.append(pairs(("a", batch)), f"batch_{batch}")
+    assert rows_of(table.read()) == [("a", batch) for batch in range(9)]
+
+
+def test_a_second_writer_fails_instead_of_hiding_the_first(folder, pairs):
+    table = Table(folder)
+    with pytest.raises(OSError, match="cannot rename"), table.new_version():
+        table.append(pairs(("a", 1)))
+    assert rows_of(table.read()) == [("a", 1)]
+
+
 def test_a_view_moves_to_a_new_version_when_registered_again(spark, warehouse, pairs):
     warehouse.table(ANALYTICS, "growing").append(pairs(("a", 1)))
     for amount in (1, 2):
