@@ -11,21 +11,20 @@ from tallyhouse.model import ORDER_REVIEWS
 from tallyhouse.sources.deliveries import Deliveries, parse_deliveries
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.warehouse import QUALITY, STAGING, Warehouse
-from tallyhouse.streaming.running import cached, start
+from tallyhouse.streaming.running import ANY_FILE_AGE, cached, files_of_batch, start
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 RECORD_SCHEMA = ", ".join(["file_id BIGINT", *(f"{column} STRING" for column in ORDER_REVIEWS.columns)])
 
+# A file's id is the number that ends its name, as in follow_up_000017.csv; null if there is none.
+FILE_ID = r"try_cast(regexp_extract(path, r'[/_](-?[0-9]+)[.]csv\z') AS BIGINT)"
 
-def watch_deliveries(folder: Location, files_per_batch: int = 10_000) -> DataFrame:
-    """The CSV files that land in a folder, as a stream of ``file_id`` and ``content``.
 
-    The id is the number that ends the name, as in ``follow_up_000017.csv``; null if there is none.
-    """
+def watch_deliveries(folder: Location, files_per_batch: int = 10_000) -> DataFrame:
+    """The small CSV files that land in a folder, however old, as a stream of ``path`` and ``content``."""
     reader = folder.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    files = reader.options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch).load(folder.path)
-    file_id = r"try_cast(regexp_extract(path, r'[/_](-?[0-9]+)[.]csv\z') AS BIGINT)"
-    return files.select(*named(file_id=file_id, content="CAST(content AS STRING)"))
+    files = reader.options(**ANY_FILE_AGE, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch).load(folder.path)
+    return files.select(*named(path="_metadata.file_path", content="CAST(content AS STRING)"))
 
 
 class ReviewIngest:
@@ -38,8 +37,11 @@ class ReviewIngest:
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream from ``watch_deliveries``."""
-        parsed = parse_deliveries(files, ORDER_REVIEWS).rows
-        return start(parsed, "review_ingest", self.warehouse, cached(self._store), every)
+
+        def store(batch: DataFrame, tag: str) -> None:
+            cached(self._store)(parse_deliveries(self._with_empty_files(batch, tag), ORDER_REVIEWS).rows, tag)
+
+        return start(files, "review_ingest", self.warehouse, cached(store), every)
 
     def read(self) -> DataFrame:
         """What has been loaded from each file: records, null values and characters."""
@@ -50,6 +52,12 @@ class ReviewIngest:
         )
         return self.records.read_or_empty(RECORD_SCHEMA).groupBy("file_id").agg(*loaded)
 
+    def _with_empty_files(self, batch: DataFrame, tag: str) -> DataFrame:
+        """Spark lists a file of zero bytes but yields no row for it, and such a file has to be rejected too."""
+        same_spelling = named(path="regexp_replace(path, ':/+', ':/')")
+        unopened = files_of_batch(self.warehouse, tag).select(same_spelling).subtract(batch.select(same_spelling))
+        return batch.union(unopened.selectExpr("path", "''")).select("content", *named(file_id=FILE_ID))
+
     def _store(self, parsed: DataFrame, tag: str) -> None:
         """Many small deliveries are stored as few files of a sensible size."""
         deliveries = Deliveries(parsed, ORDER_REVIEWS)

@@ -16,10 +16,14 @@ from tallyhouse.sources.warehouse import Warehouse
 
 Store = Callable[[DataFrame, str], None]
 
+# By default Spark skips files that are a week older than the newest it has seen, such as a backfill.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 
 def watch_parquet(folder: Location, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream of bounded batches."""
-    return folder.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder.path)
+    """The Parquet files that land in a folder, however old, as a stream of bounded batches."""
+    reader = folder.spark.readStream.schema(schema).options(**ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+    return reader.parquet(folder.path)
 
 
 def start(stream: DataFrame, name: str, warehouse: Warehouse, store: Store, every: str | None) -> StreamingQuery:
@@ -30,12 +34,23 @@ def start(stream: DataFrame, name: str, warehouse: Warehouse, store: Store, ever
     With ``every``, such as "1 minute", the stream keeps running; without, it stops when it has
     caught up.
     """
-    progress = warehouse.root / "streams" / name
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress.path)
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", _progress(warehouse, name).path)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.foreachBatch(lambda batch, batch_id: store(batch, f"{name}_{batch_id}")).start()
 
 
+def files_of_batch(warehouse: Warehouse, tag: str) -> DataFrame:
+    """The ``path`` of every file in a batch of a stream with one source, as its saved progress lists them."""
+    name, _, batch_id = tag.rpartition("_")
+    listing = _progress(warehouse, name) / f"sources/0/{{{batch_id},{batch_id}.compact}}"
+    entries = warehouse.spark.read.json(listing.path, "path STRING, batchId BIGINT")
+    return entries.where(f"batchId = {batch_id}").select("path")
+
+
+def _progress(warehouse: Warehouse, name: str) -> Location:
+    return warehouse.root / "streams" / name
+
+
 def cached(store: Store) -> Store:
     """For a ``store`` that reads its batch several times: compute the batch only once."""
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import os
+import time
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -48,14 +51,21 @@ def crash_after_storing():
         yield
 
 
+def backdate(files: Iterable[Path]) -> None:
+    """Make files look like a backfill that was copied with its times kept."""
+    a_month_ago = time.time() - 30 * 24 * 3600
+    for file in files:
+        os.utime(file, (a_month_ago, a_month_ago))
+
+
 @pytest.fixture
 def staging(spark, awkward_dir):
     return read_staging(spark, awkward_dir)
 
 
 @pytest.fixture
-def stream_in(spark, folder):
-    """Delivers tables in two halves. The stream crashes on the second and then has to repeat it."""
+def stream_in(spark, folder, tmp_path):
+    """Delivers tables in two halves. The second looks a month older; the stream crashes on it and repeats it."""
 
     def run(start: Callable, *tables: DataFrame) -> None:
         inboxes = {folder / f"inbox_{number}": table for number, table in enumerate(tables)}
@@ -69,7 +79,9 @@ def stream_in(spark, folder):
 
         deliver(0)
         catch_up()
+        first_half = set(tmp_path.glob("inbox_*/*.parquet"))
         deliver(1)
+        backdate(set(tmp_path.glob("inbox_*/*.parquet")) - first_half)
         with crash_after_storing():
             catch_up()
         catch_up()
@@ -116,6 +128,18 @@ def test_review_files(spark, awkward_dir, folder, warehouse):
     ingest.start(watch_deliveries(inbox, files_per_batch=40)).awaitTermination()
 
     assert_as_specified(ingest.read(), SPECIFICATIONS[ReviewIngest], awkward_dir)
-    # Spark does not open a file of zero bytes, so that one is neither loaded nor rejected.
-    with_content = parse_deliveries(files.where("content <> ''"), ORDER_REVIEWS)
-    assert rows_of(ingest.rejects.read()) == rows_of(with_content.rejects)
+    assert rows_of(ingest.rejects.read()) == rows_of(parse_deliveries(files, ORDER_REVIEWS).rejects)
+
+
+def test_old_and_empty_files_that_land_after_a_restart(folder, tmp_path, warehouse):
+    inbox, ingest = folder / "in box", ReviewIngest(warehouse)
+    content = f"{','.join(ORDER_REVIEWS.columns)}\nr,o,5\n"
+    (inbox / "new_1.csv").write_text(content)
+    with session_settings(warehouse.spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        ingest.start(watch_deliveries(inbox)).awaitTermination()
+        for name, text in {"old_2.csv": "", "old_3.csv": content, "old_4.csv": ""}.items():
+            (inbox / name).write_text(text)
+        backdate(tmp_path.glob("in box/old_*.csv"))
+        ingest.start(watch_deliveries(inbox, files_per_batch=1)).awaitTermination()
+    assert rows_of(ingest.read().select("file_id", "loaded_records")) == [(1, 1), (3, 1)]
+    assert rows_of(ingest.rejects.read().select("file_id", "problem")) == [(2, "wrong_header"), (4, "wrong_header")]
