@@ -7,6 +7,7 @@ regression aggregate, which makes a million categories as easy as ten.
 
 from __future__ import annotations
 
+from datetime import date
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
@@ -26,20 +27,29 @@ from tallyhouse.sources.warehouse import MODELS, Warehouse
 SCORES = "sales_forecast_scores"
 MEASURES = ("orders", "gmv")
 SERIES = ["product_category", "measure"]
-HISTORY_MONTHS = 36
 
-# A month with less than this share of the busiest month's orders has barely begun, or holds only
-# mistyped dates. The forecast does not start from such a month.
-MIN_MONTH_SHARE = 0.2
+# A few orders that lie this many months apart from all others have mistyped dates.
+STRAY_GAP_MONTHS = 3
+STRAY_SHARE = 0.01
 
+# A last month with less than this share of the orders of each of the three before it is still going on.
+UNFINISHED_SHARE = 0.5
 
-def forecast_sales(staging: Tables, warehouse: Warehouse, months: int = 3, coverage: float = 0.8) -> DataFrame:
-    """The next ``months`` per category, with ranges meant to hold ``coverage`` of the outcomes.
 
-    The same method is first tried on the last known months, and its scores are stored.
+def forecast_sales(
+    staging: Tables, warehouse: Warehouse, months: int = 3, coverage: float = 0.8, last_month: date | None = None
+) -> DataFrame:
+    """The next ``months`` of every category with a dated sale, with ranges meant to hold ``coverage`` of the outcomes.
+
+    The fit uses the whole history up to ``last_month``, by default the last finished one. The same method
+    is first tried on the last known months, and its scores are stored.
     """
     history = materialize(monthly_history(staging), "forecast")
-    origin = _last_full_month(history)
+    first, origin = _trading_period(history)
+    if last_month is not None:
+        origin = 12 * last_month.year + last_month.month - 1
+    # A sale that is dated before the marketplace opened shows only that its category exists.
+    history = history.withColumn("value", F.expr(f"if(month_no < {first}, NULL, value)"))
     warehouse.table(MODELS, SCORES).replace(backtest(history, origin - months, months, coverage))
     wide = {
         f"{measure}_{part}": f"max(CASE WHEN measure = '{measure}' THEN {part} END)"
@@ -70,7 +80,8 @@ def monthly_history(staging: Tables) -> DataFrame:
 
 def forecast(history: DataFrame, origin: int, months: int, coverage: float) -> DataFrame:
     """``forecast``, ``low`` and ``high`` per series for the months after ``origin``, from those up to it."""
-    known = history.where(f"month_no BETWEEN {origin - HISTORY_MONTHS + 1} AND {origin}")
+    is_known = f"month_no <= {origin} AND value IS NOT NULL"
+    known = history.where(is_known)
     # At most twelve rows per measure.
     seasons = F.broadcast(_seasonal_factors(known))
 
@@ -79,7 +90,7 @@ def forecast(history: DataFrame, origin: int, months: int, coverage: float) -> D
         return seasoned.join(seasons, ["measure", "season"], "left").fillna(1.0, ["factor"])
 
     # Since its first sale, a month without sales is a month with zero sales.
-    zeros = known.groupBy(SERIES).agg(*named(since="min(month_no)"))
+    zeros = history.groupBy(SERIES).agg(*named(since=f"min(if({is_known}, month_no, {origin}))"))
     zeros = zeros.selectExpr(*SERIES, f"explode(sequence(since, {origin})) AS month_no", "0D AS value")
     filled = union_all([known, zeros]).groupBy(*SERIES, "month_no").agg(*named(value="sum(value)"))
     moments = named(
@@ -128,10 +139,21 @@ def backtest(history: DataFrame, origin: int, months: int, coverage: float) -> D
     )
 
 
-def _last_full_month(history: DataFrame) -> int:
-    totals = history.where("measure = 'orders'").groupBy("month_no").agg(*named(orders="sum(value)"))
-    full = totals.where(F.col("orders") >= MIN_MONTH_SHARE * totals.selectExpr("max(orders)").scalar())
-    return full.selectExpr("coalesce(max(month_no), 0)").first()[0]
+def _trading_period(history: DataFrame) -> tuple[int, int]:
+    """The marketplace's first month and its last finished one, from one total per calendar month."""
+    orders = dict(history.where("measure = 'orders'").groupBy("month_no").sum("value").collect())
+    stretches: list[list[int]] = []
+    for month in sorted(orders):
+        if not stretches or month - stretches[-1][-1] >= STRAY_GAP_MONTHS:
+            stretches.append([])
+        stretches[-1].append(month)
+    sizes = [sum(map(orders.get, stretch)) for stretch in stretches]
+    real = [stretch for stretch, size in zip(stretches, sizes, strict=True) if size >= STRAY_SHARE * max(sizes)]
+    if not real:
+        return 0, 0
+    *before, last = real[-1][-4:]
+    is_unfinished = before and orders[last] < UNFINISHED_SHARE * min(map(orders.get, before))
+    return real[0][0], before[-1] if is_unfinished else last
 
 
 def _seasonal_factors(known: DataFrame) -> DataFrame:

@@ -29,6 +29,12 @@ PROPOSAL_SCHEMA = f"{CATALOG_SCHEMA}, total_records BIGINT, failed_records BIGIN
 # What an estimate has to reach to be worth an exact count.
 PROMISING = 0.9
 
+# Keys and references are what dirty data breaks most, so they are proposed from this confidence on.
+STRUCTURE_CONFIDENCE = 0.8
+
+# Two candidate keys differ in earnest only if this share of the rows repeats under one but not the other.
+KEY_GAIN = 0.05
+
 # The share of a column's values, at each end, that a proposed range may leave out.
 RANGE_TAIL = 0.005
 
@@ -65,21 +71,24 @@ def propose_rules(spark: SparkSession, tables: Tables, min_confidence: float = 0
     columns = profile.where("filled > 0").drop("sketch").collect()
     required = [column for column in columns if column.filled >= min_confidence * column.row_count]
     identifying = [column for column in columns if _could_identify(column)]
-    keys = [column for column in identifying if column.distinct_values >= min_confidence * column.row_count]
-    keyless = [column for column in identifying if column.table_name not in {key.table_name for key in keys}]
+    parents = [column for column in identifying if _variety(column) > _best_variety(column, identifying) - KEY_GAIN]
+    improvable = [column for column in identifying if _best_variety(column, identifying) <= 1 - KEY_GAIN]
+    pairs = {pair.table_name: pair for pair in _two_column_keys(tables, improvable)}
+    keys = [column for column in parents if column.table_name not in pairs and _variety(column) >= STRUCTURE_CONFIDENCE]
 
     candidates = [
         *(_about(column, Dimension.COMPLETENESS) for column in required),
         *(_about(column, Dimension.UNIQUENESS) for column in keys),
-        *_two_column_keys(tables, keyless),
-        *_foreign_keys(profile, identifying, keys),
+        *pairs.values(),
+        *_foreign_keys(profile, identifying, [column for column in parents if column.table_name not in pairs]),
         *_ranges(tables, [column for column in columns if _is_quantity(column)]),
         *_time_orders([column for column in columns if column.times >= PROMISING * column.filled]),
     ]
     catalog = literal_table(spark, [candidate.entry(Severity.LOW) for candidate in candidates], CATALOG_SCHEMA)
     results = {result.rule_id: result for result in evaluate_catalog(catalog, tables).take(len(candidates))}
     confidences = {candidate: _confidence(candidate, results) for candidate in candidates}
-    accepted = [candidate for candidate in candidates if confidences[candidate] >= min_confidence]
+    bars = dict.fromkeys((Dimension.UNIQUENESS, Dimension.REFERENTIAL), min(STRUCTURE_CONFIDENCE, min_confidence))
+    accepted = [rule for rule in candidates if confidences[rule] >= bars.get(rule.quality_dimension, min_confidence)]
 
     proposals = []
     for candidate in accepted:
@@ -120,6 +129,16 @@ def _could_identify(column: Row) -> bool:
     return column.filled >= PROMISING * column.row_count and column.times + column.fractions < column.filled / 2
 
 
+def _variety(column: Row) -> float:
+    """The share of a column's values that are no repeats. Nulls are a matter for completeness."""
+    return column.distinct_values / column.filled
+
+
+def _best_variety(column: Row, columns: Sequence[Row]) -> float:
+    """How close any one column of the same table comes to being a key."""
+    return max(_variety(other) for other in columns if other.table_name == column.table_name)
+
+
 def _is_quantity(column: Row) -> bool:
     """Digits that are often padded with zeros are codes, for which a range means nothing."""
     return column.numbers >= PROMISING * column.filled and column.zero_padded < 0.01 * column.filled
@@ -133,22 +152,23 @@ def _by_table(columns: Iterable[Row]) -> dict[str, list[str]]:
 
 
 def _two_column_keys(tables: Tables, columns: Sequence[Row]) -> Iterator[Candidate]:
-    """For each table, the pair of columns that comes closest to being unique, if close enough."""
+    """For each table, the pair of columns that comes closest to being unique, if far closer than any one."""
     for table, names in _by_table(columns).items():
         pairs = list(combinations([name for name in tables[table].columns if name in names], 2))
         if not pairs:
             continue
-        hashes = [(str(number), f"xxhash64({', '.join(pair)})") for number, pair in enumerate(pairs)]
+        hashes = [(str(number), f"nvl2({a} || {b}, xxhash64({a}, {b}), NULL)") for number, (a, b) in enumerate(pairs)]
         share, number = (
             to_rows(tables[table], ["pair_no", "value"], hashes)
             .groupBy("pair_no", *named(shard=SHARD))
-            .agg(*named(rows="count(*)", sketch=distinct_sketch("value")))
+            .agg(*named(rows="count(value)", sketch=distinct_sketch("value")))
             .groupBy("pair_no")
             .agg(*named(share="hll_sketch_estimate(hll_union_agg(sketch)) / sum(rows)"))
             .selectExpr("max(struct(share, pair_no))")
             .first()[0]
         )
-        if share >= PROMISING:
+        alone = max(_variety(column) for column in columns if column.table_name == table)
+        if share >= STRUCTURE_CONFIDENCE and share - alone >= max(KEY_GAIN, (1 - alone) / 2):
             yield Candidate(Dimension.UNIQUENESS, table, pairs[number])
 
 

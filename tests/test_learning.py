@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.learning import categories, forecast, freight, orders, queries, segments
+from tallyhouse.learning.rules import propose_rules
 from tallyhouse.learning.training import load_model
 from tallyhouse.model import APPROVED, DELIVERED, FOREIGN_KEYS, PURCHASED, SHIPPED, TABLES
 from tallyhouse.operators.frames import literal_table
@@ -124,6 +125,48 @@ def test_the_forecast_continues_a_straight_line(spark):
     assert [row[-3:] for row in rows_of(ahead)] == [pytest.approx([value] * 3) for value in (340, 350)]
 
 
+def test_a_long_series_is_fitted_on_all_its_months(spark):
+    books = [50.0 + 30 * (month < 12) + month for month in range(60)]
+    # Together the two categories are flat, so there are no seasons.
+    series = {"books": books, "toys": [500 - value for value in books]}
+    history = [(name, "gmv", month, value) for name, values in series.items() for month, value in enumerate(values)]
+    schema = "product_category STRING, measure STRING, month_no INT, value DOUBLE"
+    ahead = forecast.forecast(literal_table(spark, history, schema), origin=59, months=1, coverage=0.8)
+    assert rows_of(ahead)[0][3] == pytest.approx(np.polyval(np.polyfit(range(60), books, 1), 60))
+
+
+def test_neither_a_peak_nor_stray_dates_move_the_forecast(spark, warehouse):
+    counts = {f"2024-{month:02d}-10": 20 for month in range(1, 13)} | {"2024-03-11": 1_500, "2025-01-01": 2}
+    sales = [(day, "books") for day, count in counts.items() for _ in range(count)]
+    sales += [("1970-01-01", "antiques"), ("2099-05-05", "rockets")]
+    staging = staging_of(
+        spark,
+        orders=[{"order_id": str(number), PURCHASED: day} for number, (day, _) in enumerate(sales)],
+        order_items=[{"order_id": str(number), "product_id": name} for number, (_, name) in enumerate(sales)],
+        products=[{"product_id": name, "product_category_name": name} for name in ("antiques", "books", "rockets")],
+    )
+    for last_month, first in ((None, date(2025, 1, 1)), (date(2024, 6, 30), date(2024, 7, 1))):
+        ahead = forecast.forecast_sales(staging, warehouse, last_month=last_month)
+        assert rows_of(ahead.groupBy("product_category").agg(F.min("forecast_month"), F.count("*"))) == [
+            (name, first, 3) for name in ("antiques", "books", "rockets")
+        ]
+
+
+def test_keys_and_references_are_learned_from_dirty_tables(spark, sample_dir):
+    def dirtied(rows):
+        """Deliberately corrupted for the test: 2% of the values are lost and 5% of the rows repeated."""
+        draw = "pmod(xxhash64(_metadata.row_index, '{}'), 100)"
+        cells = [f"if({draw.format(column)} < 2, NULL, {column}) AS {column}" for column in rows.columns]
+        return rows.selectExpr(*cells).union(rows.where(f"{draw.format('row')} < 5").selectExpr(*cells))
+
+    tables = {name: dirtied(rows) for name, rows in read_staging(spark, sample_dir).items()}
+    found = {rule.rule_id: rule for rule in propose_rules(spark, tables).collect()}
+    assert found.keys() >= {f"REFERENTIAL-{key.child}-{key.column}-{key.parent}-{key.column}" for key in FOREIGN_KEYS}
+    keys = {(rule.table_name, *rule.column_names) for rule in found.values() if rule.quality_dimension == "UNIQUENESS"}
+    assert keys >= {(key.parent, key.column) for key in FOREIGN_KEYS}
+    assert {key for key in keys if len(key) > 2} <= {(name, *spec.key) for name, spec in TABLES.items()}
+
+
 def test_learned_rules_rediscover_the_data_model(spark, large_dir):
     proposals = queries.learn_quality_rules(spark, large_dir)
     found = {rule.rule_id: rule for rule in proposals.collect()}
