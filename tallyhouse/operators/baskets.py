@@ -28,9 +28,11 @@ PAIR_QUESTIONS = """if(size(a.aside) = 0 OR size(b.aside) = 0, array(), concat(
     transform(a.aside, basket -> struct(basket AS basket_no, b.product_id AS product_id)),
     transform(array_except(b.aside, a.aside), basket -> struct(basket AS basket_no, a.product_id AS product_id))))"""
 
-# What a product has to ask about a neighbour: whether the basket that it set aside holds it anyway.
-NEIGHBOUR_QUESTION = """CASE WHEN size(a.aside) > 0 AND size(b.aside) > 0
-                        THEN struct(a.aside[0] AS basket_no, b.product_id AS product_id) END"""
+# What a product has to ask about a neighbour: whether its largest basket holds it anyway.
+NEIGHBOUR_QUESTION = "struct(a.largest.basket_no AS basket_no, b.product_id AS product_id)"
+
+# 128 bits that stand for the set of a product's bulk baskets, however many it has.
+PROFILE = "struct(bit_xor(xxhash64(basket_no)) AS high, bit_xor(xxhash64(basket_no, 1)) AS low)"
 
 
 class Baskets:
@@ -75,21 +77,40 @@ class Baskets:
         )
 
     def neighbour_counts(self) -> DataFrame:
-        """For each product that has any, the number of other products it shares a basket with."""
-        members = self._members_among(self.members.select("product_id").distinct(), set_aside=1)
-        found_elsewhere = (
-            self._partners(members.where("NOT is_aside"), members)
+        """For each product that has any, the number of other products it shares a basket with.
+
+        Products with the same bulk baskets have one *profile*, and the union of those baskets is
+        measured once per profile. Products themselves are paired only within small baskets.
+        """
+        description = named(profile=PROFILE, largest="max(struct(size, basket_no))")
+        products = materialize(self._bulk_members().groupBy("product_id").agg(*description), "baskets")
+        summary = named(product_id="min(product_id)", products="count(*)")
+        profiles = materialize(products.groupBy("profile", "largest").agg(*summary), "baskets")
+        beyond = self._beyond_the_largest(profiles)
+        parts = [profiles.selectExpr("profile", "largest.size - 1 AS products"), beyond.select("profile", "products")]
+        in_bulk = union_all(parts).groupBy("profile").agg(*named(neighbours="sum(products)"))
+
+        small = materialize(lookup(self.members.where(f"size <= {self._bulk_size}"), products, "product_id"), "baskets")
+        if_both_bulk = "CASE WHEN a.profile IS NOT NULL AND b.profile IS NOT NULL THEN {} END".format
+        questions = named(question=if_both_bulk(NEIGHBOUR_QUESTION), link=if_both_bulk("array(a.profile, b.profile)"))
+        paired = (
+            self._partners(small, small)
             .where("a.product_id <> b.product_id")
-            .selectExpr("a.product_id", "b.product_no", f"{NEIGHBOUR_QUESTION} AS question")
-            .groupBy("product_id", "question")
-            .agg(*named(neighbours="count(DISTINCT product_no)"))
+            .groupBy("a.product_id", *questions)
+            .agg(*named(neighbours="count(DISTINCT b.product_id)"))
         )
-        parts = [
-            members.where("is_aside").selectExpr("product_id", "size - 1 AS neighbours"),
-            self._with_answers(found_elsewhere).where("NOT is_held").select("product_id", "neighbours"),
-        ]
+        answered = with_membership(self._with_answers(paired), "link", beyond.select("link"), "is_beyond")
+        parts = [lookup(products, in_bulk, "profile"), answered.where("NOT is_held AND NOT is_beyond")]
         return union_all(parts).groupBy("product_id").agg(*named(neighbour_count="sum(neighbours)"))
 
+    def _beyond_the_largest(self, profiles: DataFrame) -> DataFrame:
+        """Each profile's ``link`` to the others that it meets only outside its largest basket, and their products."""
+        examples = lookup(self._bulk_members(), profiles, "product_id", "inner")
+        met = self._partners(examples.where("basket_no <> largest.basket_no"), examples).select(
+            "a.profile", "b.products", *named(link="array(a.profile, b.profile)", question=NEIGHBOUR_QUESTION)
+        )
+        return materialize(self._with_answers(met.distinct()).where("NOT is_held"), "baskets")
+
     def _members_among(self, products: DataFrame, set_aside: int) -> DataFrame:
         """The members among ``products``, with its columns and ``aside``: their largest bulk baskets."""
         largest = top_rows(self._bulk_members(), [F.desc("size"), F.desc("basket_no")], set_aside, per=["product_id"])

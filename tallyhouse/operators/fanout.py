@@ -17,6 +17,8 @@ from tallyhouse.sources.scratch import materialize
 # While no key is listed more often than this, joining the facts to the listings stays linear.
 MAX_LISTINGS_PER_KEY = 16
 
+VALUES_PER_BLOCK = 64
+
 
 def has_crowded_key(listings: DataFrame, key: str) -> bool:
     """Whether a key is listed so often that a join would multiply its facts beyond bounds.
@@ -38,18 +40,24 @@ def overcounts(listings: DataFrame, facts: DataFrame, key: str, group: str, valu
     under_several = occurrences.groupBy(value).agg(*named(is_shared=f"min({key}) <> max({key})"))
     shared = lookup(occurrences, under_several.where("is_shared").select(value), value, "inner")
     shared = materialize(shared.distinct(), "fanout")
+    sizes = materialize(shared.groupBy(key).agg(*named(_shared="count(*)")), "fanout")
 
     # Wrapped in a struct, the null group joins like any other.
-    at_risk = lookup(listings, shared.groupBy(key).agg(*named(_shared="count(*)")), key, "inner")
+    at_risk = lookup(listings, sizes, key, "inner")
     at_risk = materialize(at_risk.selectExpr(f"struct({group}) AS _group", key, "_shared"), "fanout")
     anchors = at_risk.groupBy("_group").agg(*named(_anchor=f"max(struct(_shared, {key})).{key}"))
-    elsewhere = (
-        lookup(at_risk, anchors, "_group", "inner")
-        .where(f"{key} <> _anchor")
-        .join(shared, key)
-        .groupBy("_group", *named(_question=f"array(_anchor, {value})"))
-        .count()
-    )
+    others = lookup(at_risk, anchors, "_group", "inner").where(f"{key} <> _anchor")
+    questions = named(_question=f"array(_anchor, {value})")
+    elsewhere = _joined_in_blocks(others, lookup(shared, sizes, key), key).groupBy("_group", *questions).count()
     answers = shared.selectExpr(f"array({key}, {value})")
     probed = with_membership(materialize(elsewhere, "fanout"), "_question", answers, "_is_under_anchor")
     return probed.selectExpr(f"_group.{group}", "count - if(_is_under_anchor, 0, 1) AS overcount")
+
+
+def _joined_in_blocks(groups: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Join on a key that may be hot on both sides: its values are cut into blocks, and its groups salted."""
+    blocks = f"ceil(_shared / {VALUES_PER_BLOCK})"
+    repeated = groups.selectExpr("*", f"explode(sequence(0, {blocks} - 1)) AS _block")
+    dealt = values.selectExpr("*", f"pmod(xxhash64(*), {blocks}) AS _block")
+    left, right = (side.select("*", *named(_tile=f"struct({key}, _block)")) for side in (repeated, dealt))
+    return lookup(materialize(left, "fanout"), right.drop(key, "_shared", "_block"), "_tile", "inner")

@@ -9,7 +9,7 @@ from itertools import chain, combinations
 import pytest
 
 from tallyhouse.operators.baskets import Baskets
-from tallyhouse.operators.frames import literal_table
+from tallyhouse.operators.frames import literal_table, union_all
 from tallyhouse.operators.pagerank import page_rank
 from tests.compare import assert_same_rows, rows_of
 
@@ -73,3 +73,10 @@ def test_a_huge_basket_is_never_paired_off(spark):
     assert rows_of(baskets.frequent_pairs(2)) == [("0", "1", 2, 2, 2)]
     histogram = baskets.neighbour_counts().groupBy("neighbour_count").count()
     assert rows_of(histogram) == [(2, 1), (99_999, 99_998), (100_000, 2)]
+
+
+def test_a_huge_basket_that_is_ordered_again_is_not_paired_off_either(spark):
+    orders = {"first": (0, 100_000), "again": (0, 100_000), "shifted": (60_000, 110_000), "small": (-1, 2)}
+    items = union_all(spark.range(*ids).selectExpr(f"'{name}' AS name", "string(id)") for name, ids in orders.items())
+    histogram = Baskets(items.toDF("order_id", "product_id")).neighbour_counts().groupBy("neighbour_count").count()
+    assert rows_of(histogram) == [(2, 1), (49_999, 10_000), (99_999, 59_998), (100_000, 2), (109_999, 40_000)]

@@ -94,3 +94,10 @@ def test_overcounts_turn_sums_per_key_into_distinct_counts(spark, as_if_huge):
     for team, overcount in overcounts(*frames, "k", "team", "v").collect():
         excess[team] += overcount
     assert excess == Counter({team: len(values) - len(set(values)) for team, values in counted.items()})
+
+
+def test_crowded_keys_that_share_their_values_are_joined_in_blocks(spark, as_if_huge):
+    listings = spark.range(200).selectExpr("string(id % 2) AS k", "id DIV 2 AS team")
+    facts = spark.range(2_000).selectExpr("string(id % 2) AS k", "string(id DIV 2) AS v")
+    excess = overcounts(listings, facts, "k", "team", "v").groupBy("team").sum("overcount")
+    assert dict(excess.collect()) == dict.fromkeys(range(100), 1_000)
