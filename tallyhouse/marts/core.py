@@ -7,6 +7,8 @@ to show where that makes two marts disagree. Rows come in no particular order; t
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,7 @@ from tallyhouse.marts.persons import person_counts, person_totals
 from tallyhouse.model import APPROVED, PURCHASED
 from tallyhouse.operators.frames import side_by_side, with_total
 from tallyhouse.sources.datasets import LazyTables, Tables, read_staging
+from tallyhouse.sources.scratch import materialize
 
 
 def order_totals(items: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def order_kpis(customers: DataFrame, orders: DataFrame, items: DataFrame, review
     )
 
 
-def monthly_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
+def monthly_sales(orders: DataFrame, totals: DataFrame) -> DataFrame:
     """Orders and sales per purchase month. A repeated order row carries its items again."""
     month = named(order_month=f"CAST({month_of(PURCHASED)} AS TIMESTAMP_NTZ)")
     sales = named(
@@ -59,7 +62,7 @@ def monthly_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     return (
         orders.groupBy("order_id", *month)
         .agg(*named(copies="count(*)"))
-        .join(order_totals(items), "order_id", "left")
+        .join(totals, "order_id", "left")
         .groupBy("order_month")
         .agg(*sales)
         .select("*", *named(aov=ratio("gmv", "total_orders")))
@@ -90,9 +93,9 @@ def order_status(orders: DataFrame) -> DataFrame:
     return with_total(counts, "total_orders", "all_orders").select(*counts.columns, *share)
 
 
-def customer_analysis(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+def customer_analysis(customers: DataFrame, orders: DataFrame, totals: DataFrame) -> DataFrame:
     """Each person's orders, lifetime GMV, first and last purchase, and whether they came back."""
-    persons = person_totals(customers, orders, order_totals(items).select("order_id", "gmv"))
+    persons = person_totals(customers, orders, totals.select("order_id", "gmv"))
     return persons.select("*", *named(customer_type="if(total_orders > 1, 'Repeat', 'One-Time')"))
 
 
@@ -121,33 +124,50 @@ def data_quality_summary(orders: DataFrame, products: DataFrame, quarantine: Dat
 
 
 QUARANTINE = "invalid_records"
+ORDER_TOTALS = "order_totals"
 
 # Each mart's published name, its definition, and the tables that it takes.
 MARTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "v_order_kpis": (order_kpis, ("customers", "orders", "order_items", "order_reviews")),
-    "v_monthly_sales": (monthly_sales, ("orders", "order_items")),
+    "v_monthly_sales": (monthly_sales, ("orders", ORDER_TOTALS)),
     "v_category_sales": (category_sales, ("order_items", "products")),
     "v_payment_analysis": (payment_analysis, ("order_payments",)),
     "v_review_analysis": (review_analysis, ("order_reviews",)),
     "v_order_status": (order_status, ("orders",)),
-    "v_customer_analysis": (customer_analysis, ("customers", "orders", "order_items")),
+    "v_customer_analysis": (customer_analysis, ("customers", "orders", ORDER_TOTALS)),
     "v_data_quality_summary": (data_quality_summary, ("orders", "products", QUARANTINE)),
 }
 
 
-def build_marts(clean: Tables, quarantine: Callable[[], DataFrame]) -> Tables:
-    """The marts by published name. Only those that are asked for open their inputs."""
+def build_marts(clean: Tables, quarantine: Callable[[], DataFrame], share_totals: bool = False) -> Tables:
+    """The marts by published name. Only those that are asked for open their inputs.
+
+    A publication of all marts sets ``share_totals``: the items are then summed per order once, by the
+    first mart that needs it, and kept in shared storage for the next.
+    """
+    summing = Lock()
+
+    @cache
+    def totals() -> DataFrame:
+        summed = order_totals(clean["order_items"])
+        return materialize(summed, "order-totals") if share_totals else summed
+
+    def open_input(table: str) -> DataFrame:
+        if table == ORDER_TOTALS:
+            with summing:
+                return totals()
+        return quarantine() if table == QUARANTINE else clean[table]
 
     def build(name: str) -> DataFrame:
         definition, inputs = MARTS[name]
-        return definition(*(quarantine() if table == QUARANTINE else clean[table] for table in inputs))
+        return definition(*map(open_input, inputs))
 
     return LazyTables(MARTS, build)
 
 
-def marts_of(staging: Tables) -> Tables:
+def marts_of(staging: Tables, share_totals: bool = False) -> Tables:
     """The marts straight from staging, without storing a clean layer in between."""
-    return build_marts(clean_tables(staging), lambda: invalid_records(staging))
+    return build_marts(clean_tables(staging), lambda: invalid_records(staging), share_totals)
 
 
 def read_marts(spark: SparkSession, data_dir: str) -> Tables:

@@ -84,7 +84,7 @@ def with_membership(
 
 
 def restrict(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """A large table, unique by key, cut down for a join with a batch where that saves work.
+    """A large table cut down for a join with a batch where that saves work.
 
     The keys of a small batch are broadcast, so that the table is filtered where it lies and only
     the rows that the batch needs are shuffled. For a large batch the table stays whole.

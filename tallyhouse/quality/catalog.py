@@ -43,8 +43,13 @@ def evaluate_catalog(catalog: DataFrame, tables: Tables) -> DataFrame:
     spark = catalog.sparkSession
     found = read_rules(catalog, {name: rows.columns for name, rows in tables.items()})
     results = evaluate(spark, tables, found.rules).select("rule_id", "total_records", "failed_records", "status")
-    errors = literal_table(spark, [(rule_id, "ERROR") for rule_id in found.faulty_ids], "rule_id STRING, status STRING")
-    return union_all([results, errors])
+    return with_errors(results, found.faulty_ids)
+
+
+def with_errors(results: DataFrame, faulty_ids: Sequence[str]) -> DataFrame:
+    """Rule results, and for each faulty entry a row with its id and status ERROR."""
+    errors = [(rule_id, "ERROR") for rule_id in faulty_ids]
+    return union_all([results, literal_table(results.sparkSession, errors, "rule_id STRING, status STRING")])
 
 
 def read_rules(catalog: DataFrame, known: Columns) -> CatalogRules:

@@ -16,11 +16,13 @@ from tallyhouse.functions.expressions import named, percentage
 from tallyhouse.functions.parsing import with_types
 from tallyhouse.model import APPROVED, DELIVERED, MEASURES, MILESTONES, ORDERS, PRODUCTS, PURCHASED, SHIPPED
 from tallyhouse.operators.frames import side_by_side, union_all, with_total
-from tallyhouse.operators.joins import with_membership
+from tallyhouse.operators.joins import lookup, restrict, with_membership
 from tallyhouse.operators.picking import first_rows, top_rows
 from tallyhouse.quality.engine import failing_rows
 from tallyhouse.quality.rules import Rule, tables_of
+from tallyhouse.session import together
 from tallyhouse.sources.datasets import Tables
+from tallyhouse.sources.scratch import materialize
 
 # Violation A: handed to the carrier before approval. Violation B: delivered before the handover.
 VIOLATIONS = {"A": f"{APPROVED} > {SHIPPED}", "B": f"{SHIPPED} > {DELIVERED}"}
@@ -28,38 +30,63 @@ VIOLATIONS = {"A": f"{APPROVED} > {SHIPPED}", "B": f"{SHIPPED} > {DELIVERED}"}
 
 def investigate(staging: Tables) -> dict[str, DataFrame]:
     """All findings about reversed milestones and faulty product measures, by name."""
+    violating, products = together(
+        staging["orders"].sparkSession,
+        lambda: materialize(violating_rows(staging["orders"]), "anomalies"),
+        lambda: materialize(affected_products(staging["products"]), "anomalies"),
+    )
     return {
-        "anomaly_overlap": anomaly_overlap(staging),
-        "anomaly_statuses": violation_statuses(staging["orders"]),
-        "anomaly_examples": violation_examples(staging["orders"]),
-        "anomaly_products": affected_products(staging["products"]),
+        "anomaly_overlap": anomaly_overlap(staging, violating, products),
+        "anomaly_statuses": violation_statuses(violating),
+        "anomaly_examples": violation_examples(violating),
+        "anomaly_products": products,
     }
 
 
-def anomaly_overlap(staging: Tables) -> DataFrame:
-    """One row counting the orders and products with each anomaly, and the business behind them."""
-    orders = _with_violations(staging["orders"]).select("order_id", "customer_id", "is_a", "is_b")
-    orders = with_membership(orders, "customer_id", staging["customers"].select("customer_id"), "has_customer")
-    items = clean_table(staging["order_items"], "order_items")
+def violating_rows(raw_orders: DataFrame) -> DataFrame:
+    """The typed order rows with a purchase time and a violation, marked ``is_a`` and ``is_b``."""
+    flags = {f"is_{name.lower()}": f"({test} AND {PURCHASED} IS NOT NULL) IS TRUE" for name, test in VIOLATIONS.items()}
+    rows = with_types(raw_orders.select("order_id", "customer_id", "order_status", *MILESTONES), ORDERS)
+    return rows.select("*", *named(**flags)).where("is_a OR is_b")
+
+
+def anomaly_overlap(staging: Tables, violating: DataFrame, products: DataFrame) -> DataFrame:
+    """One row counting the orders and products with each anomaly, and the business behind them.
+
+    Few orders are affected, so the other tables are cut down to them before anything is grouped.
+    """
+    violating = violating.where("order_id IS NOT NULL")
+    affected = violating.select("order_id").distinct()
+
+    def of_affected(rows: DataFrame, *columns: str) -> DataFrame:
+        return lookup(rows.select("order_id", *columns), affected, "order_id", "inner")
+
+    orders, items, payments = together(
+        violating.sparkSession,
+        lambda: materialize(of_affected(staging["orders"], "customer_id"), "anomalies"),
+        lambda: clean_table(of_affected(staging["order_items"], "price"), "order_items"),
+        lambda: of_affected(staging["order_payments"]),
+    )
+    customers = restrict(staging["customers"].select("customer_id"), orders, "customer_id")
     evidence = union_all(
         [
-            orders.selectExpr("* EXCEPT (customer_id)", "true AS is_order"),
+            violating.select("order_id", "is_a", "is_b"),
+            with_membership(orders, "customer_id", customers, "has_customer").drop("customer_id"),
             items.selectExpr("order_id", "true AS has_item", "price > 0 AS has_price"),
-            staging["order_payments"].selectExpr("order_id", "true AS has_payment"),
+            payments.selectExpr("order_id", "true AS has_payment"),
         ]
     )
-    marks = {mark: f"bool_or({mark}) IS TRUE" for mark in evidence.columns if mark != "order_id"}
-    per_order = evidence.where("order_id IS NOT NULL").groupBy("order_id").agg(*named(**marks))
+    marks = {mark: f"bool_or({mark})" for mark in evidence.columns if mark != "order_id"}
     order_counts = named(
         orders_a="count_if(is_a)",
         orders_b="count_if(is_b)",
         orders_both="count_if(is_a AND is_b)",
-        orders_affected="count_if(is_affected)",
-        orders_unaffected="count_if(is_order AND NOT is_affected)",
-        with_items="count_if(is_affected AND has_item)",
-        with_positive_price="count_if(is_affected AND has_price)",
-        with_payments="count_if(is_affected AND has_payment)",
-        with_customer="count_if(is_affected AND has_customer)",
+        orders_affected="count(*)",
+        orders_unaffected="NULL",
+        with_items="count_if(has_item)",
+        with_positive_price="count_if(has_price)",
+        with_payments="count_if(has_payment)",
+        with_customer="count_if(has_customer)",
     )
     product_counts = named(
         products_missing_dims="count_if(has_missing_dims)",
@@ -67,18 +94,19 @@ def anomaly_overlap(staging: Tables) -> DataFrame:
         products_both="count_if(has_missing_dims AND has_bad_weight)",
         products_affected="count(*)",
     )
-    return side_by_side(
-        per_order.selectExpr("*", "is_a OR is_b AS is_affected").select(*order_counts),
-        affected_products(staging["products"]).select(*product_counts),
+    figures = side_by_side(
+        evidence.groupBy("order_id").agg(*named(**marks)).select(*order_counts),
+        products.select(*product_counts),
+        staging["orders"].select(*named(all_orders="count(DISTINCT order_id)")),
     )
+    return figures.withColumn("orders_unaffected", F.expr("all_orders - orders_affected")).drop("all_orders")
 
 
-def violation_statuses(raw_orders: DataFrame) -> DataFrame:
-    """The statuses of the orders with a violation. An order's A rows speak before its B rows."""
+def violation_statuses(violating: DataFrame) -> DataFrame:
+    """The statuses of the orders among ``violating_rows``. An order's A rows speak before its B rows."""
     status = "if(bool_or(is_a), min(order_status) FILTER (WHERE is_a), min(order_status))"
     counts = (
-        _with_violations(raw_orders)
-        .where("order_id IS NOT NULL AND (is_a OR is_b)")
+        violating.where("order_id IS NOT NULL")
         .groupBy("order_id")
         .agg(*named(order_status=status))
         .where("order_status IS NOT NULL")
@@ -90,10 +118,10 @@ def violation_statuses(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def violation_examples(raw_orders: DataFrame, count: int = 3) -> DataFrame:
-    """The first few order rows of each violation, chosen the same way on every run."""
+def violation_examples(violating: DataFrame, count: int = 3) -> DataFrame:
+    """The first few ``violating_rows`` of each violation, chosen the same way on every run."""
     shown = ["order_id", "order_status", *MILESTONES]
-    rows = _with_violations(raw_orders).selectExpr("explode(map('A', is_a, 'B', is_b)) AS (violation, holds)", *shown)
+    rows = violating.selectExpr("explode(map('A', is_a, 'B', is_b)) AS (violation, holds)", *shown)
     examples = top_rows(rows.where("holds"), [F.asc_nulls_last(column) for column in shown], count, per=["violation"])
     return examples.selectExpr("violation", "row_no AS example_no", *shown)
 
@@ -166,8 +194,3 @@ def rule_overlap(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
         .where("rule_a < rule_b")
         .selectExpr("*", "rows_a + rows_b - rows_both AS rows_either")
     )
-
-
-def _with_violations(raw_orders: DataFrame) -> DataFrame:
-    flags = {f"is_{name.lower()}": f"({test} AND {PURCHASED} IS NOT NULL) IS TRUE" for name, test in VIOLATIONS.items()}
-    return with_types(raw_orders, ORDERS).select("*", *named(**flags))

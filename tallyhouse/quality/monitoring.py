@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import day_of
 from tallyhouse.functions.expressions import named, ratio
@@ -14,11 +16,13 @@ from tallyhouse.sources.datasets import Tables
 # How many standard deviations a difference must span before it is more than chance.
 SIGNIFICANT = 4
 
-# A day is judged against the median of the same weekday in this many earlier weeks.
-WEEKS_OF_HISTORY = 7
+# A day is judged against the median of the same weekday in up to this many weeks before and after it.
+WEEKS_AROUND = 4
+MIN_WEEKS = 3
 
-# In a large table any drift is significant, so a day must also be off by at least this factor.
-VOLUME_FACTOR = 2
+# In a large table any drift is significant, so a day must also be off by at least this factor. It lies
+# well below 2, or noise would hide every other doubled day.
+VOLUME_FACTOR = 1.5
 
 
 def rule_drift(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -43,31 +47,37 @@ def rule_drift(before: DataFrame, after: DataFrame) -> DataFrame:
     return before.alias("b").join(after.alias("a"), "rule_id").select("rule_id", *compared)
 
 
-def volume_anomalies(tables: Tables, times: Mapping[str, str]) -> DataFrame:
+def volume_anomalies(tables: Tables, times: Mapping[str, str], as_of: date | None = None) -> DataFrame:
     """The days on which a table has a 'gap' or a 'surge', as after a lost or a doubled delivery.
 
     ``times`` names the typed column that dates each table's rows. Each day's count is handed on to the
-    same weekday of the following weeks, which also brings up the days that have no row at all.
+    same weekday of the weeks around it, which also brings up the days that have no row at all. Days are
+    judged up to ``as_of``, or else up to the last day of any table, so a lost last delivery shows too.
     """
     dated = union_all(
         tables[table].select(*named(table_name=f"'{table}'", day=day_of(time))) for table, time in times.items()
     )
-    history = "sort_array(collect_list(count) FILTER (WHERE weeks_later > 0), false)"
-    figures = named(
-        row_count="sum(if(weeks_later = 0, count, 0))", expected_rows=f"get({history}, {WEEKS_OF_HISTORY // 2})"
-    )
+    # These windows see one row per table and day.
+    period = {
+        "first_day": F.expr("min(day) OVER (PARTITION BY table_name)"),
+        "last_day": F.expr("max(day) OVER ()") if as_of is None else F.lit(as_of),
+    }
+    weeks = f"""least(date_diff(calendar_day, first_day) DIV 7, {WEEKS_AROUND})
+                + least(date_diff(last_day, calendar_day) DIV 7, {WEEKS_AROUND})"""
+    others = "sort_array(collect_list(count) FILTER (WHERE shift <> 0), false)"
+    figures = named(row_count="sum(if(shift = 0, count, 0))", expected_rows=f"get({others}, int(weeks DIV 2))")
     # The square root of a count varies by about a half, whatever the count's size.
     is_significant = f"2 * abs(sqrt(row_count) - sqrt(expected_rows)) > {SIGNIFICANT}"
     is_large = f"greatest(row_count, expected_rows) >= {VOLUME_FACTOR} * least(row_count, expected_rows)"
     return (
         dated.groupBy("table_name", "day")
         .count()
-        .selectExpr("*", "max(day) OVER (PARTITION BY table_name) AS last_day")
-        .selectExpr("*", f"explode(sequence(0, {WEEKS_OF_HISTORY})) AS weeks_later")
-        .selectExpr("*", "date_add(day, 7 * weeks_later) AS calendar_day")
-        .where("calendar_day <= last_day")
-        .groupBy("table_name", "calendar_day")
+        .withColumns(period)
+        .selectExpr("*", f"explode(sequence(-{WEEKS_AROUND}, {WEEKS_AROUND})) AS shift")
+        .selectExpr("*", "date_add(day, 7 * shift) AS calendar_day")
+        .where("calendar_day BETWEEN first_day AND last_day")
+        .groupBy("table_name", "calendar_day", *named(weeks=weeks))
         .agg(*figures)
-        .where(f"{is_significant} AND {is_large}")
-        .selectExpr("*", "if(row_count < expected_rows, 'gap', 'surge') AS finding")
+        .where(f"weeks >= {MIN_WEEKS} AND {is_significant} AND {is_large}")
+        .selectExpr("* EXCEPT (weeks)", "if(row_count < expected_rows, 'gap', 'surge') AS finding")
     )

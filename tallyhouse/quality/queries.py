@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cleaning.tables import read_clean
-from tallyhouse.incremental.orders import with_later_export
+from tallyhouse.cleaning.tables import clean_tables, read_clean
 from tallyhouse.model import PURCHASED
+from tallyhouse.operators.frames import union_all
 from tallyhouse.quality import builtin, investigation, monitoring, profile, report, spellings
 from tallyhouse.quality.catalog import evaluate_catalog
 from tallyhouse.quality.engine import evaluate
 from tallyhouse.quality.rules import Rule
 from tallyhouse.quality.wholesale import WHOLESALE_RULES, WHOLESALE_TABLES
-from tallyhouse.sources.datasets import LazyTables, read_order_updates, read_staging, read_table
+from tallyhouse.sources.datasets import LazyTables, read_later_export, read_staging, read_table
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import QUALITY, Warehouse
 
@@ -103,17 +104,21 @@ def dq_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which rules about orders get worse or better once the order updates are applied."""
-    staging = read_staging(spark, data_dir)
-    updated = with_later_export(staging, read_order_updates(spark, data_dir))
-    rules = [rule for rule in builtin.BUILTIN_RULES if rule.table == "orders"]
-    rules += [rule for rule in builtin.REFERENTIAL_RULES if rule.parent == "orders"]
-    return monitoring.rule_drift(evaluate(spark, staging, rules), evaluate(spark, updated, rules))
+    """Whether each of the 69 rules got worse or better from the raw export to the later one."""
+    exports = read_staging(spark, data_dir), read_later_export(spark, data_dir)
+    return monitoring.rule_drift(*(evaluate(spark, export, builtin.BUILTIN_RULES) for export in exports))
 
 
-def dq_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days with far fewer or far more orders or reviews than the same weekday usually has."""
-    return monitoring.volume_anomalies(read_clean(spark, data_dir), EVENT_TIMES)
+def dq_volume_anomalies(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Days of either export with far fewer or far more orders or reviews than that weekday usually has.
+
+    ``as_of`` is the last day that the later export should cover.
+    """
+    exports = {"raw": (read_staging(spark, data_dir), None), "later": (read_later_export(spark, data_dir), as_of)}
+    return union_all(
+        monitoring.volume_anomalies(clean_tables(tables), EVENT_TIMES, last_day).selectExpr(f"'{name}' AS export", "*")
+        for name, (tables, last_day) in exports.items()
+    )
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +139,12 @@ def anomaly_investigation(spark: SparkSession, data_dir: str, output_dir: str |
 
 def inv_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses of the orders with reversed milestones."""
-    return investigation.violation_statuses(read_staging(spark, data_dir)["orders"])
+    return investigation.violation_statuses(investigation.violating_rows(read_staging(spark, data_dir)["orders"]))
 
 
 def inv_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three example orders for each kind of reversed milestone."""
-    return investigation.violation_examples(read_staging(spark, data_dir)["orders"])
+    return investigation.violation_examples(investigation.violating_rows(read_staging(spark, data_dir)["orders"]))
 
 
 def inv_affected_products(spark: SparkSession, data_dir: str) -> DataFrame:

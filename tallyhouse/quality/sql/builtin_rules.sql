@@ -1,9 +1,11 @@
 SELECT 'COMP-' || table_name || '-' || column_name AS rule_id, table_name, column_name,
        'COMPLETENESS' AS quality_dimension,
-       CASE WHEN regexp_matches(column_name, 'approved|delivered|comment|category') THEN 'LOW'
-            ELSE 'HIGH' END AS severity
+       CASE WHEN column_name IN ('order_approved_at', 'order_delivered_carrier_date', 'order_delivered_customer_date',
+                                 'review_comment_title', 'review_comment_message', 'product_category_name')
+            THEN 'LOW' ELSE 'HIGH' END AS severity
 FROM staging_columns
-WHERE table_name NOT LIKE '%translation' AND NOT regexp_matches(column_name, '_(lenght|qty)$')
+WHERE table_name <> 'product_category_name_translation'
+  AND column_name NOT IN ('product_name_lenght', 'product_description_lenght', 'product_photos_qty')
 UNION ALL
 SELECT 'UNIQ-' || table_name, table_name, key_columns, 'UNIQUENESS', 'HIGH'
 FROM (VALUES ('customers', 'customer_id'),
@@ -19,7 +21,8 @@ SELECT rule_id, child, column_name, 'REFERENTIAL', 'HIGH' FROM foreign_keys
 UNION ALL
 SELECT 'DOM-' || table_name || '-' || column_name, table_name, column_name, 'VALIDITY', 'HIGH'
 FROM staging_columns
-WHERE kind IN ('int', 'number') AND NOT regexp_matches(column_name, '_(id|lenght|qty)$')
+WHERE column_name IN ('price', 'freight_value', 'payment_sequential', 'payment_installments', 'payment_value',
+                      'review_score', 'product_weight_g', 'product_length_cm', 'product_height_cm', 'product_width_cm')
 UNION ALL
 SELECT 'DATE-' || relation, 'orders', relation, 'CONSISTENCY', 'HIGH'
 FROM (VALUES ('order_purchase_timestamp <= order_approved_at'),

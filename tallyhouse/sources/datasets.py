@@ -21,6 +21,9 @@ ORDER_UPDATE_SCHEMA = StructType(
     ]
 )
 
+# The tables of the later export that are stored apart. The others share the table ``later_bundle``.
+UNBUNDLED = ("orders", "order_items", "order_reviews")
+
 
 class LazyTables(Tables):
     """Tables by name, each opened on first use, so that a job needs only the tables it reads."""
@@ -55,6 +58,19 @@ def read_staging(spark: SparkSession, data_dir: str) -> Tables:
     return LazyTables(TABLES, lambda name: read_table(spark, data_dir, f"raw_{name}", TABLES[name].staging_schema))
 
 
+def read_later_export(spark: SparkSession, data_dir: str) -> Tables:
+    """The eight all-text tables of the export that follows the raw one."""
+
+    def open_table(name: str) -> DataFrame:
+        schema = TABLES[name].staging_schema
+        if name in UNBUNDLED:
+            return read_table(spark, data_dir, f"later_{name}", schema)
+        bundle = read_table(spark, data_dir, "later_bundle", schema.add("table_name", "string"))
+        return bundle.where(f"table_name = '{name}'").drop("table_name")
+
+    return LazyTables(TABLES, open_table)
+
+
 def read_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later versions of orders: an id, an export time, a deletion mark and the whole new row."""
     return read_table(spark, data_dir, "order_updates", ORDER_UPDATE_SCHEMA)

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tallyhouse.model import ORDER_REVIEWS, ORDERS, TABLES, Kind, TableSpec
+from tallyhouse.sources.datasets import UNBUNDLED
 
 ROW_COUNTS = {
     "customers": 150,
@@ -128,6 +129,10 @@ UPDATE_SCHEMA = pa.schema(
     {"update_id": pa.int64(), "exported_at": pa.timestamp("us"), "is_deleted": pa.bool_()}
     | dict.fromkeys(ORDERS.columns, pa.string())
 )
+CORRECTION_SCHEMA = pa.schema(
+    {"correction_id": pa.int64()}
+    | dict.fromkeys(["source_table", "record_identifier", "column_name", "corrected_value"], pa.string())
+)
 
 WHOLESALE_TYPES = {
     "customer": {"c_custkey": pa.int64(), "c_acctbal": pa.float64()},
@@ -152,6 +157,8 @@ def write_awkward_data(folder: Path, seed: int = 1, empty: bool = False) -> str:
     tables["review_files"] = (FILE_SCHEMA, _files(rng))
     tables["quality_rules"] = (RULE_SCHEMA, RULES)
     tables |= {name: (pa.schema(types), _wholesale_rows(rng, name)) for name, types in WHOLESALE_TYPES.items()}
+    tables |= _later_export(rng)
+    tables["record_corrections"] = (CORRECTION_SCHEMA, _corrections(rng, tables))
     for name, (schema, rows) in tables.items():
         _write(folder, name, schema, [] if empty else rows)
     return str(folder)
@@ -206,6 +213,31 @@ def _updates(rng: random.Random) -> list[tuple]:
     return updates
 
 
+def _later_export(rng: random.Random) -> dict[str, tuple]:
+    rows = {name: _rows(rng, spec, ROW_COUNTS[name] // 2) for name, spec in TABLES.items()}
+    bundled = [spec for name, spec in TABLES.items() if name not in UNBUNDLED]
+    columns = dict.fromkeys(column for spec in bundled for column in spec.columns)
+    bundle = [
+        (spec.name, *map(dict(zip(spec.columns, row, strict=True)).get, columns))
+        for spec in bundled
+        for row in rows[spec.name]
+    ]
+    apart = {f"later_{name}": (_text_schema(TABLES[name]), rows[name]) for name in UNBUNDLED}
+    return apart | {"later_bundle": (pa.schema(dict.fromkeys(["table_name", *columns], pa.string())), bundle)}
+
+
+def _corrections(rng: random.Random, tables: dict[str, tuple]) -> list[tuple]:
+    corrections = []
+    for correction_id in range(-20, 1_500):
+        spec = TABLES[rng.choice(["products", "order_payments", "order_payments", "sellers"])]
+        key = rng.choice(tables[f"raw_{spec.name}"][1])[: len(spec.key)]
+        column, value = rng.choice([*spec.columns, "Price"]), rng.choice([None, "", "0", "n.d.", " 2 ", *"3456789"])
+        corrections.append((correction_id, spec.name, None if None in key else "-".join(key), column, value))
+    corrections += rng.choices(corrections, k=100)
+    rng.shuffle(corrections)
+    return corrections
+
+
 def _files(rng: random.Random) -> list[tuple]:
     pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "NA", " ", "\\"]
     scrambled = [f"{HEADER}\n{''.join(rng.choices(pieces, k=rng.randrange(60)))}" for _ in range(60)]

@@ -10,6 +10,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tallyhouse.model import TABLES
+from tallyhouse.sources.datasets import UNBUNDLED
 from tallyhouse.specification import specification_sql
 
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -39,6 +41,15 @@ def updated_orders() -> dict[str, str]:
     return {"orders": f"SELECT * EXCLUDE (update_id) FROM ({specification_sql('updated_export')})"}
 
 
+def later_export() -> dict[str, str]:
+    """For ``specified_rows``: the tables of the later export."""
+    bundled = "SELECT {} FROM later_bundle WHERE table_name = '{}'"
+    return {
+        name: f"FROM later_{name}" if name in UNBUNDLED else bundled.format(", ".join(spec.columns), name)
+        for name, spec in TABLES.items()
+    }
+
+
 def assert_as_specified(result: DataFrame, name: str, data_dir: str | Path) -> None:
     assert_matches_sql(result, specification_sql(name), data_dir)
 

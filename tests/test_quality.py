@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
@@ -19,7 +20,7 @@ from tallyhouse.quality.report import REPORT_FILE, report_lines
 from tallyhouse.quality.rules import Dimension, Severity, foreign_key, not_null, unique, valid
 from tallyhouse.quality.spellings import spelling_variants
 from tallyhouse.sources.warehouse import QUALITY
-from tests.compare import rows_of, specified_rows, updated_orders
+from tests.compare import later_export, rows_of, specified_rows
 from tests.support import staging_of
 
 
@@ -127,14 +128,22 @@ def test_drift_tells_real_changes_from_chance(spark):
     assert trends == {f"COMP-t-{trend}": trend for trend in missing}
 
 
-def test_drift_compares_the_export_with_its_updated_version(spark, sample_dir):
+def test_drift_compares_every_rule_between_the_two_exports(spark, sample_dir):
     before, after = (
         {row[0]: row[6] for row in specified_rows("quality_validation", sample_dir, replaced)}
-        for replaced in ({}, updated_orders())
+        for replaced in ({}, later_export())
     )
     drift = {row.rule_id: (row.failed_before, row.failed_after) for row in dq_rule_drift(spark, sample_dir).collect()}
-    assert drift == {rule_id: (before[rule_id], after[rule_id]) for rule_id in drift}
-    assert drift.keys() >= {rule_id for rule_id in before if before[rule_id] != after[rule_id]}
+    assert drift == {rule.rule_id: (before[rule.rule_id], after[rule.rule_id]) for rule in BUILTIN_RULES}
+
+
+def test_doubled_days_and_a_lost_last_day_are_found_in_a_noisy_series(spark):
+    rng, days = random.Random(0), [date(2023, 1, 1) + timedelta(days=number) for number in range(700)]
+    doubled = set(rng.sample(days[:-1], 40))
+    counts = [(day, round(rng.gauss(2_000, 100)) * (1 + (day in doubled))) for day in days[:-1]]
+    rows = literal_table(spark, counts, "day DATE, n INT").selectExpr("day", "explode(sequence(1, n))")
+    found = volume_anomalies({"t": rows}, {"t": "day"}, as_of=days[-1]).select("calendar_day", "finding")
+    assert dict(found.collect()) == dict.fromkeys(doubled, "surge") | {days[-1]: "gap"}
 
 
 def test_a_lost_and_a_doubled_day_stand_out_but_quiet_weekends_do_not(spark):

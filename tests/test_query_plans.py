@@ -12,6 +12,7 @@ from tallyhouse.cleaning.tables import clean_tables
 from tallyhouse.marts.core import MARTS, marts_of
 from tallyhouse.quality.builtin import BUILTIN_RULES
 from tallyhouse.quality.engine import evaluate
+from tallyhouse.quality.investigation import investigate
 from tallyhouse.registry import ready_made_queries
 from tallyhouse.session import session_settings
 from tallyhouse.sources.datasets import read_staging
@@ -57,6 +58,21 @@ def test_a_mart_reads_only_the_columns_it_needs(staging):
     ]
 
 
+def test_a_publication_sums_the_items_per_order_once(staging):
+    marts = marts_of(staging, share_totals=True)
+    monthly, persons = (set(marts[name].inputFiles()) for name in ("v_monthly_sales", "v_customer_analysis"))
+    assert monthly < persons and not persons & set(staging["order_items"].inputFiles())
+
+
+def test_the_investigation_shuffles_only_the_children_of_affected_orders(spark, large_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        plan = investigate(read_staging(spark, large_dir))["anomaly_overlap"]._jdf.queryExecution().executedPlan()
+    lines = plan.toString().splitlines()
+    for table in ("raw_order_items", "raw_order_payments", "raw_customers"):
+        (scan,) = (number for number, line in enumerate(lines) if table in line)
+        assert "BroadcastHashJoin" in next(line for line in lines[scan::-1] if re.search("Join|Exchange", line))
+
+
 def test_a_filter_on_plain_text_reaches_the_scan(spark, sample_dir):
     plan = plan_of(ready_made_queries()["dq_delivered_without_date"](spark, sample_dir))
     assert "EqualTo(order_status,delivered)" in plan
