@@ -14,6 +14,7 @@ from tallyhouse.marts.core import QUARANTINE, build_marts
 from tallyhouse.model import TABLES
 from tallyhouse.operators.frames import literal_table, union_all
 from tallyhouse.quality.builtin import BUILTIN_RULES
+from tallyhouse.quality.catalog import with_errors
 from tallyhouse.quality.engine import evaluate
 from tallyhouse.quality.monitoring import rule_drift
 from tallyhouse.quality.report import REPORT_FILE, write_report
@@ -52,7 +53,7 @@ def load_staging(exports_dir: str, warehouse: Warehouse, file_names: Mapping[str
 
     A table's export is the file or folder ``<table>.csv`` unless ``file_names`` says otherwise. A
     missing one is reported with status MISSING, and its staging table is left as it was. Records
-    with surplus fields go to ``quality/rejected_records`` and show up as a MISMATCH.
+    with surplus fields or an unclosed quote go to ``quality/rejected_records`` and show up as a MISMATCH.
     """
     spark, file_names = warehouse.spark, file_names or {}
     if unknown := sorted(file_names.keys() - TABLES.keys()):
@@ -80,23 +81,28 @@ def load_staging(exports_dir: str, warehouse: Warehouse, file_names: Mapping[str
 
     # Only a table that lost records is read again to find them.
     lost = [
-        export.overlong.selectExpr(f"'{name}' AS source_table", "record")
+        export.rejects.selectExpr(f"'{name}' AS source_table", "*")
         for name, (export, _) in loaded.items()
         if name in checks.failed
     ]
-    none = literal_table(spark, [], "source_table STRING, record STRING")
+    none = literal_table(spark, [], "source_table STRING, problem STRING, record STRING")
     store_quarantine(union_all([none, *lost]), warehouse, "rejected_records")
     return checks
 
 
-def validate(staging: Tables, warehouse: Warehouse, rules: Sequence[Rule] = BUILTIN_RULES) -> Checks:
+def validate(
+    staging: Tables, warehouse: Warehouse, rules: Sequence[Rule] = BUILTIN_RULES, faulty_rule_ids: Sequence[str] = ()
+) -> Checks:
     """Store the results of the quality rules and write the Markdown report. Failures stop nothing.
 
-    If earlier results are replaced, ``quality/rule_drift`` shows how each rule went since then.
+    Catalogue entries that could not be made into rules are stored beside them with status ERROR. If
+    earlier results are replaced, ``quality/rule_drift`` shows how each rule went since then.
     """
     table, results = warehouse.table(QUALITY, RULE_RESULTS), evaluate(warehouse.spark, staging, rules)
-    earlier = table.read() if table.exists() else None
-    stored = table.replace(stamped(results, "result_id")).select(results.columns)
+    was_evaluated = "status <> 'ERROR'"
+    earlier = table.read().where(was_evaluated) if table.exists() else None
+    stored = table.replace(stamped(with_errors(results, faulty_rule_ids), "result_id"))
+    stored = stored.where(was_evaluated).select(results.columns)
     write_report(stored, rules, warehouse.root / REPORT_FILE)
     if earlier is not None:
         warehouse.table(QUALITY, RULE_DRIFT).replace(rule_drift(earlier, stored))
@@ -137,7 +143,8 @@ def publish_marts(marts: Tables, clean: Tables, warehouse: Warehouse) -> Checks:
 def publish_stored_marts(warehouse: Warehouse) -> Checks:
     """``publish_marts`` on the warehouse's own clean tables and quarantine."""
     clean = warehouse.read(CLEAN)
-    return publish_marts(build_marts(clean, warehouse.table(QUALITY, QUARANTINE).read), clean, warehouse)
+    marts = build_marts(clean, warehouse.table(QUALITY, QUARANTINE).read, share_totals=True)
+    return publish_marts(marts, clean, warehouse)
 
 
 def publish_report(

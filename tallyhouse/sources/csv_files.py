@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
-from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.csv_syntax import fields_of, is_blank, leaves_quote_open, null_if_missing
-from tallyhouse.functions.expressions import aliased, named
+from tallyhouse.functions.expressions import aliased, named, tally
 from tallyhouse.model import TableSpec
-from tallyhouse.operators.frames import union_all
-from tallyhouse.sources.csv_stitching import stitch_records
+from tallyhouse.operators.joins import shuffle_partitions
+from tallyhouse.sources.csv_stitching import MAX_RECORD_BYTES, stitch_records
 from tallyhouse.sources.location import Location
 
 # Standard CSV, in which white space is part of a value.
@@ -28,9 +25,8 @@ DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-# From this size on, a file with line breaks inside its fields is too much for a single task. Stitching
-# takes about ten times the work, so it pays off only for a file of dozens of blocks.
-LARGE_FILE_BYTES = 4 << 30
+# Files with these endings can only be unpacked from their start, by one task.
+UNSPLITTABLE = r"[.](gz|gzip|deflate|lz4|snappy|zst|zstd)$"
 
 
 def write_csv(rows: DataFrame, folder: Location) -> None:
@@ -45,102 +41,69 @@ def read_csv(folder: Location, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Export:
-    """A table's export: how many records its files hold, those that fit, and those with extra fields."""
+    """A table's export: how many records its files hold, those that fit, and the others with their ``problem``."""
 
     record_count: int
     rows: DataFrame
-    overlong: DataFrame
+    rejects: DataFrame
 
 
-class Layout(Enum):
-    """How a file has to be read."""
-
-    LINES = "one record per line, so it can be split anywhere"
-    WHOLE_LF = "line breaks inside fields, so one task reads it from its start"
-    WHOLE_CRLF = "the same, with records that end in CRLF"
-    STITCHED = "line breaks inside fields, and too large for one task"
-
-
-# Left to guess the line end, the parser would turn a quoted CRLF of a CRLF file into LF.
-READER_OPTIONS = {
-    Layout.LINES: {},
-    Layout.WHOLE_LF: {"multiLine": True, "lineSep": "\n"},
-    Layout.WHOLE_CRLF: {"multiLine": True, "lineSep": "\r\n"},
-}
-
-
-def read_export(export: Location, spec: TableSpec, large_file_bytes: int = LARGE_FILE_BYTES) -> Export:
+def read_export(export: Location, spec: TableSpec) -> Export:
     """Read a table's CSV file, or folder of files, with every column as text.
 
-    Missing values become null and all other text is kept exactly. A header that does not name the
-    declared columns is an error. A first pass over the lines finds each file's ``Layout``, and for
-    most files also counts the records independently of the parser.
+    The grammar is that of ``csv_syntax`` at every size. Missing values become null and all other text
+    is kept exactly. A header that does not name the declared columns is an error. A record with surplus
+    fields, with a quote that is never closed, or of more than ``MAX_RECORD_BYTES`` is rejected. The
+    records are counted by a pass of their own, which follows the quotes and splits no field.
     """
     lines = export.spark.read.text(export.path, lineSep="\n")
-    by_layout, all_paths = defaultdict(list), set()
-    for file in _inspect_files(lines, spec):
-        by_layout[_layout(file, large_file_bytes)].append(file)
-        all_paths.add(file.file_path)
-
-    record_count, parts = 0, []
-    for layout, files in (by_layout or {Layout.LINES: []}).items():
-        is_chosen = _is_among({file.file_path for file in files}, all_paths)
-        if layout is Layout.STITCHED:
-            with_headers, stitched = stitch_records(lines.where(is_chosen))
-            count, part = with_headers - len(files), _in_columns(stitched, spec)
-        else:
-            part = _parsed(export, spec, layout).where(is_chosen)
-            count = sum(file.lines - 1 for file in files) if layout is Layout.LINES else part.count()
-        record_count += count
-        parts.append(part)
-
-    records = union_all(parts)
-    # The parser notices surplus fields only while every column is read, so the test names them all.
-    fields_by_column = f"arrays_zip({fields_of('record')}, array({', '.join(spec.columns)}))"
-    is_overlong = f"record IS NOT NULL AND size({fields_by_column}) > {len(spec.columns)}"
-    values = aliased(**{column: null_if_missing(column) for column in spec.columns})
-    return Export(record_count, records.where(f"NOT ({is_overlong})").selectExpr(*values), records.where(is_overlong))
-
-
-def _inspect_files(lines: DataFrame, spec: TableSpec) -> list[Row]:
-    """One row per file with any content: no more than the listing that Spark holds anyway."""
-    crlf_header = rf"""\A\uFEFF?"?{'"?,"?'.join(spec.columns)}"?\r\z"""
-    has_inner_return = r"contains(value, '\r') AND instr(value, '\r') < length(value)"
-    findings = named(
-        lines="count(*)",
-        has_inner_breaks=f"bool_or({leaves_quote_open('value')} OR {has_inner_return})",
-        has_crlf=rf"bool_or(endswith(value, '\r') AND value RLIKE r'(?i){crlf_header}')",
-        last_block_start="max(_metadata.file_block_start)",
+    layout = _inspect(lines, spec)
+    if layout.is_line_per_record:
+        records = lines.where(f"NOT ({is_blank('value')} OR {_is_header('value', spec)})")
+        count, records = layout.records, records.selectExpr("value AS record", "true AS is_closed")
+    else:
+        count, records = stitch_records(lines)
+        is_data = f"""CASE WHEN NOT is_first THEN true WHEN {_is_header("record", spec)} THEN false
+                           ELSE raise_error('wrong header in ' || file) END"""
+        records = records.where(is_data).select("record", "is_closed")
+    if layout.is_compressed:
+        records = records.repartition(shuffle_partitions(lines), "record")
+
+    text = r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"
+    problem = f"""CASE WHEN NOT is_closed THEN 'unclosed_quote'
+                       WHEN record IS NULL OR octet_length(record) > {MAX_RECORD_BYTES} THEN 'too_long'
+                       WHEN size(fields) > {len(spec.columns)} THEN 'too_many_fields' END"""
+    # Exploding a single element keeps later filters from splitting the record a second time.
+    split = records.selectExpr(f"{text} AS record", "is_closed")
+    split = split.selectExpr("*", f"explode(array({fields_of('record')})) AS fields")
+    values = aliased(**{name: null_if_missing(f"get(fields, {place})") for place, name in enumerate(spec.columns)})
+    rejects = split.selectExpr(f"{problem} AS problem", "record").where("problem IS NOT NULL")
+    return Export(count, split.where(f"{problem} IS NULL").selectExpr(*values), rejects)
+
+
+def _is_header(record: str, spec: TableSpec) -> str:
+    """Whether a record names the table's columns, in any case and with or without quotes."""
+    names = ",".join(f'(?:{column}|"{column}")' for column in spec.columns)
+    return rf"({record} RLIKE r'\A(?i)\uFEFF?{names}\r?\z')"
+
+
+def _inspect(lines: DataFrame, spec: TableSpec) -> Row:
+    """Whether each file is a header and then one record per line, as most are, and how many records that makes."""
+    marks = aliased(
+        line_no="monotonically_increasing_id()",
+        is_filled=f"NOT {is_blank('value')}",
+        is_header=_is_header("value", spec),
     )
-    return lines.where(f"NOT {is_blank('value')}").groupBy("_metadata.file_path").agg(*findings).collect()
-
-
-def _layout(file: Row, large_file_bytes: int) -> Layout:
-    if not file.has_inner_breaks:
-        return Layout.LINES
-    if file.last_block_start >= large_file_bytes:
-        return Layout.STITCHED
-    return Layout.WHOLE_CRLF if file.has_crlf else Layout.WHOLE_LF
-
-
-def _is_among(paths: set[str], all_paths: set[str]) -> Column:
-    """Selects files before they are opened, by naming either them or the others, whichever are fewer."""
-    path, others = F.col("_metadata.file_path"), all_paths - paths
-    return path.isin(paths) if len(paths) <= len(others) else ~path.isin(others)
-
-
-def _parsed(export: Location, spec: TableSpec, layout: Layout) -> DataFrame:
-    """The table's columns, and in ``record`` the text of each record that has another number of fields."""
-    reader = export.spark.read.options(**DIALECT, **READER_OPTIONS[layout])
-    schema = spec.staging_schema.add("record", "string")
-    return reader.csv(export.path, schema, enforceSchema=False, columnNameOfCorruptRecord="record")
-
-
-def _in_columns(stitched: DataFrame, spec: TableSpec) -> DataFrame:
-    """Stitched records in the shape of ``_parsed``."""
-    header_fits = f"{fields_of('lower(record)')} = array{tuple(spec.columns)!r}"
-    is_data = f"""CASE WHEN record_no > 0 THEN true
-                       WHEN NOT {header_fits} THEN raise_error('wrong header in ' || file) END"""
-    values = {column: f"get(fields, {position})" for position, column in enumerate(spec.columns)}
-    split = stitched.where(is_data).selectExpr("record", f"explode(array({fields_of('record')})) AS fields")
-    return split.selectExpr(*aliased(**values, record=f"if(size(fields) = {len(values)}, NULL, record)"))
+    header_leads = "count_if(is_header) = 1 AND min(if(is_header, line_no, NULL)) = min(if(is_filled, line_no, NULL))"
+    per_block = named(
+        records="count_if(is_filled AND NOT is_header)",
+        has_open_quote=f"bool_or({leaves_quote_open('value')})",
+        is_header_in_place=f"if(file_block_start = 0, {header_leads}, count_if(is_header) = 0)",
+    )
+    overall = aliased(
+        records=tally("records"),
+        is_line_per_record="count_if(has_open_quote OR NOT is_header_in_place) = 0",
+        is_compressed=f"bool_or(file_path RLIKE '{UNSPLITTABLE}')",
+    )
+    marked = lines.selectExpr("value", "_metadata.file_path", "_metadata.file_block_start", *marks)
+    return marked.groupBy("file_path", "file_block_start").agg(*per_block).selectExpr(*overall).first()

@@ -1,90 +1,171 @@
-"""Finding the records of a huge CSV file whose fields hold line breaks, with many tasks.
+"""Finding the records of CSV files whose fields hold line breaks, with one task per block.
 
 Whether a line break ends a record depends on every quote before it, which a task that reads the
-middle of the file cannot know. But there are only two cases: its block starts inside a quoted field,
-or outside. So each task follows both, one summary row per block settles which is true, and the lines
-are then stitched together by record.
+middle of a file cannot know. But there are only two cases: its block starts inside a quoted field, or
+outside. A first pass follows both and leaves one row per block, from which the true case and the number
+of records follow. The second pass joins the lines where they lie. Only the ends of blocks are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.functions.csv_syntax import is_blank, leaves_quote_open
 from tallyhouse.functions.expressions import aliased, named, tally
+from tallyhouse.operators.frames import to_rows
 from tallyhouse.sources.scratch import materialize
 
+# A longer record comes from a stray quote that has swallowed the lines after it, and is rejected.
+MAX_RECORD_BYTES = 16 << 20
+
 BLOCK = ["file", "block_start"]
-WITHIN_BLOCK = "OVER (PARTITION BY file, block_start ORDER BY line_no)"
 WITHIN_FILE = "OVER (PARTITION BY file ORDER BY block_start)"
+OUTCOME = pa.struct({"records": pa.int64(), "is_open": pa.bool_(), "head": pa.string(), "tail": pa.string()})
+SUMMARY = pa.schema({"file": pa.string(), "block_start": pa.int64(), "outside": OUTCOME, "inside": OUTCOME})
 
 
 def stitch_records(lines: DataFrame) -> tuple[int, DataFrame]:
-    """The number of finished records, and rows of ``file``, ``record_no`` from 0 and ``record``.
+    """The number of records besides headers, and rows of ``file``, ``record``, ``is_first`` and ``is_closed``.
 
-    ``lines`` is a scan of text files, split at line feeds only. Blank lines are not records.
+    ``lines`` is a scan of text files, split at line feeds only. Blank lines are not records. A file
+    that ends inside a quote ends with a record that is not closed. One too long to hold may be null.
     """
-    followed = materialize(_follow_both_cases(lines), "csv")
-    blocks = materialize(_settle_blocks(followed), "csv")
-    placed = followed.join(blocks, BLOCK).select(
-        "file",
-        *named(
-            record_no="records_before + if(starts_inside, closed_from_inside, closed_from_outside)",
-            line="struct(block_start, line_no, value)",
-            is_open="if(starts_inside, from_inside, from_outside)",
+    marked = lines.selectExpr(
+        "value",
+        *aliased(
+            file="_metadata.file_path",
+            block_start="_metadata.file_block_start",
+            is_blank=is_blank("value"),
+            from_outside=leaves_quote_open("value"),
+            from_inside=leaves_quote_open("""('"' || value)"""),
         ),
     )
-    text = r"array_join(sort_array(collect_list(line)).value, '\n')"
-    records = (
-        placed.where(f"is_open OR NOT {is_blank('line.value')}")
-        .groupBy("file", "record_no")
-        .agg(*named(record=rf"regexp_replace({text}, r'\r\z', '')"))
-    )
-    return blocks.selectExpr(tally("records")).first()[0], records
+    blocks = materialize(_settled(marked.mapInArrow(_summaries, from_arrow_schema(SUMMARY))), "csv")
+    count = blocks.selectExpr(tally("records + int(is_unclosed) - int(ends_first)")).first()[0]
+
+    # One row per block at most: no more than the list of blocks that Spark holds anyway.
+    starts = blocks.where("starts_inside OR ends_first").select(*BLOCK, "starts_inside", "ends_first")
+    started = marked.join(F.broadcast(starts), BLOCK, "left").fillna(False)
+    within = started.mapInArrow(_records_within, "file STRING, record STRING, is_first BOOLEAN")
+    return count, within.selectExpr("*", "true AS is_closed").unionByName(_records_across(blocks))
+
+
+class _Reading:
+    """Follows the lines of one block from an assumed start.
+
+    ``head`` is the end of a record that began before the block, and the tail the part of one that goes on.
+    """
+
+    def __init__(self, starts_inside: bool) -> None:
+        self._is_open = self._is_in_head = starts_inside
+        self._records, self._head, self._tail = 0, None, pa.array([], pa.string())
+
+    def feed(self, batch: pa.RecordBatch) -> pa.Array:
+        """The records that began in this block and end among these lines."""
+        open_after = _quote_states(batch, self._is_open)
+        ends = np.flatnonzero(~open_after)
+        lines = pa.concat_arrays([self._tail, batch["value"].cast(pa.string())])
+        offsets = np.r_[0, ends + 1 + len(self._tail), len(lines)]
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, lines), "\n")
+        records = joined[:-1].filter(pc.invert(batch["is_blank"].take(ends)))
+
+        self._is_open, self._records = bool(open_after[-1]), self._records + len(records)
+        self._tail = joined[len(joined) - self._is_open :]
+        if (pc.sum(pc.binary_length(self._tail)).as_py() or 0) > MAX_RECORD_BYTES:
+            self._tail = pa.nulls(1, pa.string())
+        if self._is_in_head and len(records):
+            self._is_in_head, self._head, records = False, records[0].as_py(), records[1:]
+        return records
+
+    def outcome(self) -> dict:
+        tail = self._tail[0].as_py() if self._is_open else None
+        return {"records": self._records, "is_open": self._is_open, "head": self._head, "tail": tail}
+
 
+def _quote_states(batch: pa.RecordBatch, is_open: bool) -> np.ndarray:
+    """Whether a quote is open after each line.
 
-def _follow_both_cases(lines: DataFrame) -> DataFrame:
-    """For either start of its block: whether a quote is open after each line, and the records closed before it."""
-    alone = aliased(
-        file="_metadata.file_path",
-        block_start="_metadata.file_block_start",
-        line_no="monotonically_increasing_id()",
-        from_outside=leaves_quote_open("value"),
-        from_inside=leaves_quote_open("""('"' || value)"""),
+    A line keeps the state, flips it, or forces one outcome. So the state is the last forced one,
+    flipped once per flip since.
+    """
+    outside, inside = (np.r_[is_open, batch[name].to_numpy(False)] for name in ("from_outside", "from_inside"))
+    flips = np.cumsum(outside & ~inside)
+    forced = np.maximum.accumulate(np.where(outside == inside, np.arange(len(flips)), 0))
+    return ((outside[forced] + flips - flips[forced]) % 2 == 1)[1:]
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """A task reads one block after the other, and the lines of each in order."""
+
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ends = np.union1d(*(pc.run_end_encode(batch[name]).run_ends for name in BLOCK))
+        return (batch[low:high] for low, high in pairwise([0, *ends.tolist()]))
+
+    parts = (part for batch in batches for part in cut(batch))
+    return groupby(parts, lambda part: tuple(part[name][0].as_py() for name in BLOCK))
+
+
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (file, block_start), parts in _by_block(batches):
+        cases = {"outside": _Reading(False)} | ({"inside": _Reading(True)} if block_start else {})
+        for part in parts:
+            for reading in cases.values():
+                reading.feed(part)
+        outcomes = {case: reading.outcome() for case, reading in cases.items()}
+        yield pa.RecordBatch.from_pylist([{"file": file, "block_start": block_start, **outcomes}], SUMMARY)
+
+
+def _settled(summaries: DataFrame) -> DataFrame:
+    """Chain the blocks of each file as ``_quote_states`` chains lines, and keep each block's true outcome."""
+    forced = "CASE WHEN outside.is_open = inside.is_open THEN int(outside.is_open) + flips END"
+    places = named(
+        records_before=f"sum(records) {WITHIN_FILE} - records",
+        is_unclosed=f"is_open AND lead(block_start) {WITHIN_FILE} IS NULL",
     )
-    chained = _chained(lines.selectExpr("value", *alone), WITHIN_BLOCK)
-    for case in ("from_outside", "from_inside"):
-        closes = f"int(NOT {case} AND NOT {is_blank('value')})"
-        so_far = f"sum({closes}) {WITHIN_BLOCK}"
-        chained = chained.selectExpr("*", f"{so_far} AS records_{case}", f"{so_far} - {closes} AS closed_{case}")
-    return chained
-
-
-def _settle_blocks(followed: DataFrame) -> DataFrame:
-    """Per block: whether it starts inside a quoted field, the records that it closes, and those before it."""
-    summary = "struct(from_outside, from_inside, records_from_outside, records_from_inside)"
-    last_lines = followed.groupBy(BLOCK).agg(*named(last=f"max_by({summary}, line_no)")).select(*BLOCK, "last.*")
     return (
-        _chained(last_lines, WITHIN_FILE)
-        .selectExpr("*", f"lag(from_outside, 1, false) {WITHIN_FILE} AS starts_inside")
-        .selectExpr(*BLOCK, "starts_inside", "if(starts_inside, records_from_inside, records_from_outside) AS records")
-        .selectExpr("*", f"sum(records) {WITHIN_FILE} - records AS records_before")
+        summaries.selectExpr("*", f"sum(int(outside.is_open AND inside.is_open IS NOT TRUE)) {WITHIN_FILE} AS flips")
+        .selectExpr("*", f"(coalesce(last({forced}, true) {WITHIN_FILE}, 0) + flips) % 2 = 1 AS ends_inside")
+        .selectExpr("*", f"lag(ends_inside, 1, false) {WITHIN_FILE} AS starts_inside")
+        .selectExpr(*BLOCK, "starts_inside", "if(starts_inside, inside, outside) AS outcome")
+        .select(*BLOCK, "starts_inside", "outcome.*")
+        .select("*", *places)
+        .selectExpr("*", "records_before = 0 AND (records > 0 OR is_unclosed) AS ends_first")
     )
 
 
-def _chained(pieces: DataFrame, window: str) -> DataFrame:
-    """Turn what each piece of text does to the quote state into what all pieces up to it do.
+def _records_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records that lie inside one block. Only a file's first needs the file's name."""
+    for (file, _), parts in _by_block(batches):
+        for number, part in enumerate(parts):
+            if number == 0:
+                starts_inside, ends_first = (part[name][0].as_py() for name in ("starts_inside", "ends_first"))
+                reading, awaits_first = _Reading(starts_inside), ends_first and not starts_inside
+            records = reading.feed(part)
+            is_first = np.arange(len(records)) < awaits_first
+            awaits_first = awaits_first and not len(records)
+            names = pc.if_else(is_first, file, pa.scalar(None, pa.string()))
+            yield pa.record_batch({"file": names, "record": records, "is_first": is_first})
 
-    ``from_outside`` and ``from_inside`` say whether a quote is open afterwards. A piece keeps the state,
-    flips it, or forces one outcome. So the state is the last forced one, flipped once per flip since.
-    """
-    own = [column for column in pieces.columns if column not in ("from_outside", "from_inside")]
-    forced = "CASE WHEN from_outside = from_inside THEN int(from_outside) + flips END"
-    outcomes = aliased(
-        from_outside="(coalesce(forced, 0) + flips) % 2 = 1", from_inside="(coalesce(forced, 1) + flips) % 2 = 1"
-    )
+
+def _records_across(blocks: DataFrame) -> DataFrame:
+    """The records that are still open at the end of a block, from the tails and the head that make them up."""
+    head = (*BLOCK, "starts_inside AND records > 0", "records_before", "head", "true")
+    tail = (*BLOCK, "is_open", "records_before + records", "tail", "false")
+    size = f"sum(coalesce(octet_length(text), {MAX_RECORD_BYTES + 1})) OVER (PARTITION BY file, record_no)"
+    text = r"array_join(sort_array(collect_list(struct(block_start, text)) FILTER (WHERE fits)).text, '\n')"
     return (
-        pieces.selectExpr("*", f"sum(int(from_outside AND NOT from_inside)) {window} AS flips")
-        .selectExpr("*", f"last({forced}, true) {window} AS forced")
-        .selectExpr(*own, *outcomes)
+        to_rows(blocks, [*BLOCK, "is_there", "record_no", "text", "closes"], [head, tail])
+        .where("is_there")
+        .selectExpr("*", f"{size} <= {MAX_RECORD_BYTES} AS fits")
+        .groupBy("file", "record_no", "fits")
+        .agg(*named(record=f"if(fits, {text}, NULL)", is_first="record_no = 0", is_closed="bool_or(closes)"))
+        .drop("record_no", "fits")
     )

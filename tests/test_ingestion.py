@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import random
 from collections import Counter
 
@@ -13,7 +14,8 @@ from tallyhouse.model import SELLERS, TABLES
 from tallyhouse.operators.frames import literal_table
 from tallyhouse.plans.stages import load_staging
 from tallyhouse.session import session_settings
-from tallyhouse.sources.csv_files import LARGE_FILE_BYTES, read_export, write_csv
+from tallyhouse.sources.csv_files import read_export, write_csv
+from tallyhouse.sources.csv_stitching import MAX_RECORD_BYTES
 from tallyhouse.sources.datasets import read_staging
 from tallyhouse.sources.deliveries import parse_deliveries
 from tallyhouse.sources.warehouse import LAYERS, QUALITY, STAGING
@@ -27,21 +29,28 @@ FILES = {
     "short": (f"{HEADER}\ns,1\n#t\n", [("#t", None, None, None), ("s", "1", None, None)]),
     "breaks in LF": (f'{HEADER}\ns,"a\r\nb","c\nd","e\rf"\n', [("s", "a\r\nb", "c\nd", "e\rf")]),
     "breaks in CRLF": (f'{HEADER}\r\ns,"a\r\nb","c\n\nd",SP\r\n', [("s", "a\r\nb", "c\n\nd", "SP")]),
+    "CRLF header": (f'{HEADER}\r\na,,"x\ny",SP\nb,,,NA\n', [("a", None, "x\ny", "SP"), ("b", None, None, None)]),
+    "LF header": (f'{HEADER}\na,,"x\ny",SP\r\nb,,,NA\r\n', [("a", None, "x\ny", "SP"), ("b", None, None, None)]),
+    "text after a quote": (f'{HEADER}\ns,,"big" town,a\rb\n', [("s", None, "big town", "a\rb")]),
+    "the same among breaks": (f'{HEADER}\ns,"\n","big" town,a\rb\n', [("s", "\n", "big town", "a\rb")]),
+    "late header": (f"{'\n' * 200}{HEADER}\ns,1\n", [("s", "1", None, None)]),
+    "header as data": (f"{HEADER}\n{HEADER}\n", [tuple(SELLERS.columns)]),
     "only a header": (HEADER, []),
     "empty": ("", []),
 }
 
 
-@pytest.fixture(params=[LARGE_FILE_BYTES, 0], ids=["small", "as if large"])
-def large_file_bytes(request):
-    return request.param
+@pytest.fixture(params=["128m", "31b"], ids=["one block", "many blocks"])
+def any_block_size(request, spark):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
 
 
 @pytest.mark.parametrize("case", FILES)
-def test_text_survives_exactly(folder, case, large_file_bytes):
+def test_text_survives_exactly(folder, case, any_block_size):
     content, expected = FILES[case]
     (folder / "sellers.csv").write_text(content)
-    export = read_export(folder / "sellers.csv", SELLERS, large_file_bytes)
+    export = read_export(folder / "sellers.csv", SELLERS)
     assert (export.record_count, rows_of(export.rows)) == (len(expected), expected)
 
 
@@ -54,7 +63,7 @@ def test_a_folder_may_mix_all_layouts(folder):
 
 
 @pytest.mark.parametrize("line_breaks", [[], ["\n", "\r", "\r\n"]])
-def test_random_text_survives_our_writer_and_another(spark, folder, tmp_path, line_breaks, large_file_bytes):
+def test_random_text_survives_our_writer_and_another(spark, folder, tmp_path, line_breaks):
     rng, pieces = random.Random(1), [*'"",\\a \t#\x00\x1a\x85\u2028\ufeff\U0001f600', *line_breaks]
     rows = [tuple("".join(rng.choices(pieces, k=rng.randrange(4))) or None for _ in range(4)) for _ in range(3_000)]
     write_csv(literal_table(spark, rows, SELLERS.staging_schema.toDDL()), folder / "ours.csv")
@@ -62,34 +71,56 @@ def test_random_text_survives_our_writer_and_another(spark, folder, tmp_path, li
         csv.writer(file).writerows([SELLERS.columns, *rows])
     for name in ("ours.csv", "theirs.csv"):
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-            export = read_export(folder / name, SELLERS, large_file_bytes)
-        assert (export.record_count, Counter(rows_of(export.rows))) == (len(rows), Counter(rows))
+            export = read_export(folder / name, SELLERS)
+            assert (export.record_count, Counter(rows_of(export.rows))) == (len(rows), Counter(rows))
 
 
 def test_blocks_of_any_size_are_stitched_into_the_same_records(spark, folder):
     rng, pieces = random.Random(2), ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "a", "\\"]
-    content = f'{HEADER}\n"a field over many blocks{"\n," * 300}"\n{"".join(rng.choices(pieces, k=3_000))}a'
+    content = f'{HEADER}\n"a field over many blocks{"\n," * 300}"\n{"".join(rng.choices(pieces, k=3_000))}a"'
     (folder / "sellers.csv").write_text(content)
     whole = parse_deliveries(literal_table(spark, [(1, content)], "file_id BIGINT, content STRING"), SELLERS)
     for block_size in ("97b", "1m"):
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_size}):
-            export = read_export(folder / "sellers.csv", SELLERS, large_file_bytes=0)
-        assert rows_of(export.rows) == rows_of(whole.records.drop("file_id"))
-        assert rows_of(export.overlong.select("record")) == rows_of(whole.rejects.select("rejected_text"))
+            export = read_export(folder / "sellers.csv", SELLERS)
+            assert rows_of(export.rows) == rows_of(whole.records.drop("file_id"))
+            assert rows_of(export.rejects.select("record")) == rows_of(whole.rejects.select("rejected_text"))
 
 
-def test_a_wrong_header_is_noticed_among_line_breaks(folder, large_file_bytes):
+def test_a_wrong_header_is_noticed_among_line_breaks(folder, any_block_size):
     (folder / "sellers.csv").write_text('id,zip,city,state\ns,1,"a\nb",SP\n')
     with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
-        read_export(folder / "sellers.csv", SELLERS, large_file_bytes).rows.collect()
-
-
-def test_a_large_file_without_inner_breaks_is_read_by_many_tasks(spark, folder):
-    (folder / "sellers.csv").write_text(HEADER + '\ns,01409,"porto, sul",SP' * 2_000)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        rows = read_export(folder / "sellers.csv", SELLERS).rows
-        tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    assert len(tasks) > 4 and sum(count for _, count in tasks) == 2_000
+        read_export(folder / "sellers.csv", SELLERS).rows.collect()
+
+
+@pytest.mark.parametrize("city", ["porto, sul", "porto\nsul"])
+@pytest.mark.parametrize(("name", "pack"), [("sellers.csv", bytes), ("sellers.csv.gz", gzip.compress)])
+def test_a_large_file_is_parsed_by_many_tasks(spark, folder, tmp_path, city, name, pack):
+    records = "".join(f'\n{number},01409,"{city}",SP' for number in range(12_000))
+    (tmp_path / name).write_bytes(pack((HEADER + records).encode()))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40k"}):
+        rows = read_export(folder / name, SELLERS).rows.selectExpr("seller_city", "spark_partition_id() AS task")
+        tasks = rows.groupBy("seller_city", "task").count().collect()
+    assert {task.seller_city for task in tasks} == {city}
+    assert sum(task["count"] for task in tasks) == 12_000 and max(task["count"] for task in tasks) < 3_000
+
+
+def test_a_file_that_ends_inside_a_quote_is_a_mismatch(folder, warehouse, any_block_size):
+    (folder / "sellers.csv").write_text(f'{HEADER}\ngood,1,porto,SP\nbad,1,"porto,SP\n' + "lost,1,porto,SP\n" * 9)
+    assert ("sellers", 2, 1, "MISMATCH") in rows_of(load_staging(folder.path, warehouse).rows)
+    (reject,) = warehouse.read(QUALITY)["rejected_records"].collect()
+    assert (reject.problem, reject.record.count("lost")) == ("unclosed_quote", 9)
+
+
+@pytest.mark.parametrize("block_size", ["3m", "128m"])
+def test_what_two_stray_quotes_enclose_is_not_gathered_without_bound(spark, folder, block_size):
+    swallowed = ("x" * 1023 + "\n") * (MAX_RECORD_BYTES // 700)
+    (folder / "sellers.csv").write_text(f'{HEADER}\na,"{swallowed}"\nb,1\n')
+    settings = {"spark.sql.files.maxPartitionBytes": block_size, "spark.sql.files.minPartitionNum": "1"}
+    with session_settings(spark, settings):
+        export = read_export(folder / "sellers.csv", SELLERS)
+        assert (export.record_count, rows_of(export.rows)) == (2, [("b", "1", None, None)])
+        assert rows_of(export.rejects) == [("too_long", None)]
 
 
 def test_exported_tables_come_back_unchanged_but_for_missing_values(spark, awkward_dir, folder, warehouse):
