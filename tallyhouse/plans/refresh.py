@@ -20,6 +20,7 @@ from tallyhouse.quality.builtin import BUILTIN_RULES
 from tallyhouse.quality.rules import Rule
 from tallyhouse.reconciliation.gates import Checks, GateError, baseline_table
 from tallyhouse.sources.stored import VersionedFolder
+from tallyhouse.sources.views import register_views, update_views
 from tallyhouse.sources.warehouse import ANALYTICS, CLEAN, QUALITY, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
@@ -68,10 +69,12 @@ def refresh(
     *,
     file_names: Mapping[str, str] | None = None,
     rules: Sequence[Rule] = BUILTIN_RULES,
+    faulty_rule_ids: Sequence[str] = (),
     expected: Mapping[str, float] | None = None,
     enforce_gates: bool = True,
     only: Collection[str] = STAGES,
     resume: bool = False,
+    view_prefix: str = "",
 ) -> list[Outcome]:
     """Run the stages in order, store their outcomes in ``quality/refresh_log``, and return them.
 
@@ -81,15 +84,24 @@ def refresh(
 
     ``resume`` says that the exports are still those of the previous run. If that run did not get to
     its end, the stages that it finished are not repeated.
+
+    The marts are published as the catalog views ``<view_prefix>analytics.v_*``. If the other layers have
+    views under that prefix, they are moved on as well.
     """
     if unknown := sorted(set(only) - set(STAGES)):
         raise ValueError(f"unknown stages: {', '.join(unknown)}")
     baseline, read = _baseline(warehouse, expected), warehouse.read
+
+    def publish_marts() -> Checks:
+        checks = stages.publish_stored_marts(warehouse)
+        register_views(warehouse, view_prefix, [ANALYTICS])
+        return checks
+
     jobs = {
         "ingestion": lambda: stages.load_staging(exports_dir, warehouse, file_names),
-        "validation": lambda: stages.validate(read(STAGING), warehouse, rules),
+        "validation": lambda: stages.validate(read(STAGING), warehouse, rules, faulty_rule_ids),
         "cleaning": lambda: stages.build_clean_layer(read(STAGING), warehouse),
-        "analytics": lambda: stages.publish_stored_marts(warehouse),
+        "analytics": publish_marts,
         "reporting": lambda: stages.publish_report(read(ANALYTICS), read(CLEAN), warehouse, enforce_gates),
         "baseline": lambda: stages.check_baseline(read(ANALYTICS), baseline, warehouse, enforce_gates),
     }
@@ -109,6 +121,7 @@ def refresh(
 
     entries = literal_table(warehouse.spark, map(astuple, outcomes), LOG_SCHEMA)
     warehouse.table(QUALITY, REFRESH_LOG).replace(entries)
+    update_views(warehouse, view_prefix, [STAGING, QUALITY, CLEAN])
     if failure:
         raise RefreshError(outcomes) from failure
     return outcomes

@@ -2,7 +2,7 @@
 
 A report is a folder with one CSV dataset per section, which a workbook or dashboard loads as it
 is. It is written as a draft and published only when complete, so a failed run leaves no trace in
-either the latest report or the archive.
+either the latest report or the archive. The latest report is always the folder ``latest`` itself.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from tallyhouse.session import in_parallel
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.datasets import LazyTables, Tables
 from tallyhouse.sources.location import Location
-from tallyhouse.sources.stored import VersionedFolder
 
 MANIFEST = "manifest.json"
 ARCHIVE_NAME_FORMAT = "%Y-%m-%d_%H-%M-%S"
@@ -49,16 +48,17 @@ class StoredReport:
 
 
 class ReportStore:
-    """The folders ``latest``, ``archive`` and ``drafts`` under one root."""
+    """The folders ``latest``, ``archive``, ``drafts`` and ``former`` under one root."""
 
     def __init__(self, root: Location) -> None:
-        self._latest = VersionedFolder(root / "latest")
+        self._latest = root / "latest"
         self._archive = root / "archive"
         self._drafts = root / "drafts"
+        self._former = root / "former"
 
     def latest(self) -> StoredReport | None:
         """The report of the last successful run, if there has been one."""
-        return StoredReport("latest", self._latest.current()[-1].folder) if self._latest.exists() else None
+        return StoredReport("latest", self._latest) if self._latest.exists() else None
 
     def archived(self) -> list[StoredReport]:
         """The reports of all successful runs, by name."""
@@ -66,7 +66,7 @@ class ReportStore:
 
     def superseded(self) -> list[Location]:
         """Former latest reports, all of which the archive holds as well."""
-        return self._latest.superseded()
+        return [self._former / name for name in self._former.names()]
 
     def publish(self, sections: Tables, created_at: datetime, run_no: int | None = None) -> StoredReport:
         """Store a report as the latest and in the archive. Runs are numbered consecutively by default."""
@@ -84,11 +84,18 @@ class ReportStore:
         }
         (draft / MANIFEST).write_text(json.dumps(manifest, indent=2))
 
-        with self._latest.new_version() as version:
-            draft.copy_to(version.folder)
+        successor = self._drafts / uuid.uuid4().hex
+        draft.copy_to(successor)
         self._archive.make_folder()
-        draft.rename(self._archive / self._claim_name(created_at))
-        return StoredReport("latest", version.folder)
+        name = self._claim_name(created_at)
+        draft.rename(self._archive / name)
+
+        # Only an archived report becomes the latest. Whole folders change places, so sections never mix.
+        if self._latest.exists():
+            self._former.make_folder()
+            self._latest.rename(self._former / f"before_{name}")
+        successor.rename(self._latest)
+        return StoredReport("latest", self._latest)
 
     def _claim_name(self, created_at: datetime) -> str:
         """The time, with the first free suffix. Creating a file settles who gets a name."""

@@ -6,26 +6,39 @@ stays, such as ``analytics.v_monthly_sales``, and moves to a new version in one
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from tallyhouse.functions.expressions import quoted
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.stored import KeyedTable, open_table
 from tallyhouse.sources.warehouse import LAYERS, Warehouse
 
 
-def register_views(warehouse: Warehouse, prefix: str = "") -> list[str]:
+def register_views(warehouse: Warehouse, prefix: str = "", layers: Sequence[str] = LAYERS) -> list[str]:
     """Create a database ``<prefix><layer>`` per layer with a view per table, and return the views' names.
 
-    A view shows the version that is current now, so call this again after a refresh. Tables that
-    grow batch by batch would fall behind at once and are left out.
+    A view shows the version that is current now, and every refresh moves it on. The tables of streams
+    and merges would fall behind at once and are left out.
     """
-    spark, views = warehouse.spark, []
-    for layer in LAYERS:
-        database = f"{prefix}{layer}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-        for name in warehouse.read(layer):
-            table = open_table(warehouse.root / layer / name)
-            newest = table.current()[-1]
-            if newest.is_full and not isinstance(table, KeyedTable):
-                source = f"SELECT * FROM parquet.{quoted(newest.folder.uri)}"
-                spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {source}")
-                views.append(f"{database}.{name}")
-    return views
+    spark = warehouse.spark
+
+    def register(place: tuple[str, str]) -> str | None:
+        layer, name = place
+        table = open_table(warehouse.root / layer / name)
+        versions = table.current()
+        if isinstance(table, KeyedTable) or not versions[0].is_full:
+            return None
+        source = " UNION ALL ".join(f"SELECT * FROM parquet.{quoted(version.folder.uri)}" for version in versions)
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted(prefix + layer)}.{quoted(name)} AS {source}")
+        return f"{prefix}{layer}.{name}"
+
+    for layer in layers:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(prefix + layer)}")
+    places = [(layer, name) for layer in layers for name in warehouse.read(layer)]
+    return list(filter(None, in_parallel(spark, register, places)))
+
+
+def update_views(warehouse: Warehouse, prefix: str = "", layers: Sequence[str] = LAYERS) -> list[str]:
+    """``register_views`` for just those layers that have been registered before."""
+    registered = [layer for layer in layers if warehouse.spark.catalog.databaseExists(quoted(prefix + layer))]
+    return register_views(warehouse, prefix, registered)

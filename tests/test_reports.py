@@ -11,6 +11,7 @@ from tallyhouse.marts.core import marts_of
 from tallyhouse.model import PURCHASED
 from tallyhouse.reporting.sections import report_sections
 from tallyhouse.reporting.store import ReportStore
+from tallyhouse.sources.location import Location
 from tests.compare import rows_of
 from tests.support import staging_of
 
@@ -44,6 +45,18 @@ def test_a_failed_run_touches_neither_the_latest_report_nor_the_archive(spark, f
     assert rows_of(store.latest().sections["Last Page"]) == [(10,)]
 
 
+def test_a_run_that_dies_before_archiving_leaves_the_old_latest_report(spark, folder, monkeypatch):
+    store = ReportStore(folder)
+    store.publish(report(spark, 10), MORNING)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Location, "rename", lambda source, target: 1 / 0)
+        store.publish(report(spark, 20), datetime(2025, 1, 4))
+    assert (len(store.archived()), rows_of(store.latest().sections["Last Page"])) == (1, [(10,)])
+
+    assert store.publish(report(spark, 30), datetime(2025, 1, 5)).folder == folder / "latest"
+    assert (store.latest().run_no, rows_of(store.latest().sections["Last Page"])) == (2, [(30,)])
+
+
 def test_sections_come_in_reading_order(spark):
     staging = staging_of(
         spark,
