@@ -30,9 +30,9 @@ def as_records(raw: DataFrame, spec: TableSpec, **details: str) -> DataFrame:
     return raw.selectExpr(*aliased(**columns, **{CONTEXT: record_json(spec)}))
 
 
-def restored(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """The staging rows behind one table's quarantine records, for repair and loading again."""
-    row = f"from_json({CONTEXT}, '{spec.staging_schema.simpleString()}') AS row"
+def restored(records: DataFrame, spec: TableSpec, values: str = CONTEXT) -> DataFrame:
+    """The staging rows behind one table's quarantine records, from the JSON in the column ``values``."""
+    row = f"from_json({values}, '{spec.staging_schema.simpleString()}') AS row"
     return records.where(f"source_table = '{spec.name}'").selectExpr(row).select("row.*")
 
 

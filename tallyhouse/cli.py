@@ -14,16 +14,17 @@ import tallyhouse
 from tallyhouse.model import TABLES
 from tallyhouse.plans import stages
 from tallyhouse.plans.refresh import STAGES, Outcome, RefreshError, Status, refresh
+from tallyhouse.plans.release import release
 from tallyhouse.plans.strict import STRICT, refresh_strictly
 from tallyhouse.quality.builtin import BUILTIN_RULES
-from tallyhouse.quality.catalog import read_rules
+from tallyhouse.quality.catalog import CatalogRules, read_rules
 from tallyhouse.quality.investigation import investigate
 from tallyhouse.reconciliation.causes import cross_grain_causes
 from tallyhouse.reconciliation.gates import GateError, headline_metrics
 from tallyhouse.registry import ready_made_queries
 from tallyhouse.session import build_session
 from tallyhouse.sources.location import Location
-from tallyhouse.sources.views import register_views
+from tallyhouse.sources.views import register_views, update_views
 from tallyhouse.sources.warehouse import ANALYTICS, CLEAN, QUALITY, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,20 +57,22 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def run_refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load the CSV exports, check and clean them, and publish the marts and the report."""
-    warehouse, rules = Warehouse(spark, arguments.warehouse), list(BUILTIN_RULES)
+    warehouse, own = Warehouse(spark, arguments.warehouse), CatalogRules([], [])
     if arguments.rules:
         columns = {name: spec.columns for name, spec in TABLES.items()}
-        rules += read_rules(spark.read.parquet(arguments.rules), columns).rules
+        own = read_rules(spark.read.parquet(arguments.rules), columns)
     try:
         outcomes = refresh(
             arguments.exports,
             warehouse,
             file_names=dict(arguments.file),
-            rules=rules,
+            rules=[*BUILTIN_RULES, *own.rules],
+            faulty_rule_ids=own.faulty_ids,
             expected=json.loads(Location(spark, arguments.baseline).read_text()) if arguments.baseline else None,
             enforce_gates=not arguments.record_only,
             only=arguments.only,
             resume=arguments.resume,
+            view_prefix=arguments.prefix,
         )
     except RefreshError as error:
         _print_outcomes(error.outcomes, warehouse)
@@ -83,6 +86,14 @@ def run_strict(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _show("strict metrics", headline_metrics(refresh_strictly(warehouse.read(STAGING), warehouse)))
 
 
+def release_records(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Apply corrections to the quarantined records, and return those that pass to the clean layer."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    decisions = release(spark.read.parquet(arguments.corrections), warehouse)
+    update_views(warehouse, arguments.prefix, [QUALITY, CLEAN])
+    _show("records", decisions.groupBy("source_table", "status").count())
+
+
 def approve_baseline(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Record the published headline metrics as what later refreshes must show."""
     warehouse = Warehouse(spark, arguments.warehouse)
@@ -104,6 +115,11 @@ def publish_views(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(*register_views(Warehouse(spark, arguments.warehouse), arguments.prefix), sep="\n")
 
 
+def compact_tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Gather the many small folders of streamed and merged tables, between two runs of their writers."""
+    Warehouse(spark, arguments.warehouse).compact()
+
+
 def list_superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """List the folders of old table versions, which a retention job may remove."""
     standard = Warehouse(spark, arguments.warehouse)
@@ -149,14 +165,18 @@ def _parser() -> argparse.ArgumentParser:
     def on_warehouse(name: str, run: Command) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.add_argument("--warehouse", required=True, help="the folder that holds all results")
+        command.add_argument("--prefix", default="", help="put before the database names of the warehouse's views")
         command.set_defaults(run=run)
         return command
 
     _add_refresh_options(on_warehouse("refresh", run_refresh))
     on_warehouse("strict", run_strict)
+    releasing = on_warehouse("release", release_records)
+    releasing.add_argument("--corrections", required=True, help="a Parquet table of corrected fields")
     on_warehouse("approve", approve_baseline)
     on_warehouse("investigate", run_investigation)
-    on_warehouse("views", publish_views).add_argument("--prefix", default="", help="put before each database's name")
+    on_warehouse("views", publish_views)
+    on_warehouse("compact", compact_tables)
     on_warehouse("superseded", list_superseded)
 
     queries = ready_made_queries()

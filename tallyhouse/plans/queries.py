@@ -10,16 +10,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.cleaning.corrections import RELEASE_CONDITIONS
 from tallyhouse.cleaning.quarantine import invalid_records, rule_failures
 from tallyhouse.cleaning.tables import clean_tables
 from tallyhouse.incremental.orders import with_later_export
 from tallyhouse.marts.core import marts_of, read_marts
 from tallyhouse.plans import stages, strict
+from tallyhouse.plans.release import release, release_report
 from tallyhouse.quality.builtin import SEVERE_ROW_RULES
 from tallyhouse.reconciliation.gates import ORIGINAL_BASELINE, baseline_table, headline_metrics
 from tallyhouse.reporting.sections import section_totals
-from tallyhouse.sources.datasets import read_order_updates, read_staging
-from tallyhouse.sources.warehouse import ANALYTICS, Warehouse
+from tallyhouse.session import together
+from tallyhouse.sources.datasets import read_order_updates, read_staging, read_table
+from tallyhouse.sources.warehouse import ANALYTICS, CLEAN, Warehouse
 
 
 def quality_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,8 +37,8 @@ def clean_layer_build(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def analytics_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the eight marts and reconcile their totals with the tables beneath."""
-    staging = read_staging(spark, data_dir)
-    return stages.publish_marts(marts_of(staging), clean_tables(staging), Warehouse.at(spark, output_dir)).rows
+    staging, warehouse = read_staging(spark, data_dir), Warehouse.at(spark, output_dir)
+    return stages.publish_marts(marts_of(staging, share_totals=True), clean_tables(staging), warehouse).rows
 
 
 def report_publish(
@@ -43,7 +46,8 @@ def report_publish(
 ) -> DataFrame:
     """Publish the business report, and return each stored section's rows and control total."""
     staging, warehouse = read_staging(spark, data_dir), Warehouse.at(spark, output_dir)
-    stages.publish_report(warehouse.replace(ANALYTICS, marts_of(staging)), clean_tables(staging), warehouse, enforce)
+    marts = warehouse.replace(ANALYTICS, marts_of(staging, share_totals=True))
+    stages.publish_report(marts, clean_tables(staging), warehouse, enforce)
     return section_totals(spark, stages.report_store(warehouse).latest().sections)
 
 
@@ -73,6 +77,17 @@ def quarantine_records(spark: SparkSession, data_dir: str, output_dir: str | Non
     return stages.store_quarantine(invalid_records(read_staging(spark, data_dir)), Warehouse.at(spark, output_dir))
 
 
+def quarantine_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the products and payments, then release the quarantined records that their corrections repair."""
+    staging, warehouse = read_staging(spark, data_dir), Warehouse.at(spark, output_dir)
+    together(
+        spark,
+        lambda: warehouse.replace(CLEAN, clean_tables({name: staging[name] for name in RELEASE_CONDITIONS})),
+        lambda: stages.store_quarantine(invalid_records(staging), warehouse),
+    )
+    return release_report(release(read_table(spark, data_dir, "record_corrections"), warehouse))
+
+
 def quarantine_rule_failures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every row that breaks a severe rule, once for each rule that it breaks."""
     failures = rule_failures(read_staging(spark, data_dir), SEVERE_ROW_RULES)

@@ -155,7 +155,26 @@ def test_a_teams_rules_join_the_built_in_ones(spark, exports, refreshed, tmp_pat
     literal_table(spark, entries, CATALOG_SCHEMA).write.parquet(str(tmp_path / "rules"))
     assert run("refresh", refreshed, "--exports", exports, "--only", "validation", "--rules", tmp_path / "rules") == 0
     results = {row.rule_id: row.status for row in refreshed.read(QUALITY)[stages.RULE_RESULTS].collect()}
-    assert (len(results), results["price-cap"]) == (70, "WARN")
+    assert (len(results), results["price-cap"], results["misspelt"]) == (71, "WARN", "ERROR")
+
+
+def test_a_second_refresh_shows_under_the_same_names_and_path(spark, refreshed, tmp_path):
+    def published() -> tuple:
+        cards = spark.read.csv(f"{refreshed.root.path}/reports/business/latest/executive_summary", header=True)
+        kpis, items = spark.table("own_analytics.v_order_kpis"), spark.table("own_clean.order_items")
+        return kpis.first().gmv, float(cards.where("metric = 'GMV'").first().value), items.count()
+
+    assert run("views", refreshed, "--prefix", "own_") == 0
+    assert published() == (100, 100, 3)
+    exports = write_exports(tmp_path, order_items="o2,2,p1,s1,2024-02-08,5,1\n")
+    assert run("refresh", refreshed, "--exports", exports, "--prefix", "own_") == 0
+    assert published() == (105, 105, 4)
+
+
+def test_a_refresh_names_its_marts_without_any_other_command(spark, exports, refreshed):
+    refresh(exports, refreshed, only=["analytics"], view_prefix="new_")
+    assert spark.table("new_analytics.v_order_kpis").first().gmv == 100
+    assert not spark.catalog.databaseExists("new_staging")
 
 
 def test_views_and_superseded_versions_are_listed(spark, exports, refreshed, capsys):
