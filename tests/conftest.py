@@ -47,6 +47,8 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
