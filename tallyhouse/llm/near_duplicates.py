@@ -72,7 +72,8 @@ def _classes_of_texts(docs: DataFrame, threshold: float, words: int, block_texts
     texts = materialize(texts.select("key", "first_id", "copies", "signature.*"), "distinct-texts")
 
     members = _neighbourhoods(texts.select("key", "places", F.explode("buckets").alias("bucket")))
-    candidates = lookup(keyed, members.select("key").distinct(), "key", "inner", signed).dropDuplicates(["key"])
+    # Copies of a text are combined before the shuffle, so that no number of them burdens one task.
+    candidates = keyed.select("key", "text").dropDuplicates(["key"]).join(members.select("key").distinct(), "key")
     shingles = materialize(candidates.select("key", _shingle_set(F.col("text"), words).alias("shingles")), "shingles")
     components = _verified_components(members, shingles, threshold, block_texts)
 
@@ -118,13 +119,13 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
 def _verified_components(members: DataFrame, shingles: DataFrame, threshold: float, block_texts: int) -> DataFrame:
     """The components of all similar pairs that share a neighbourhood."""
 
-    def verify(dealt: DataFrame) -> DataFrame:
-        tiles = lookup(dealt, shingles, "key", "inner").groupBy("anchor", "tile")
+    def verify(dealt: DataFrame, sets: DataFrame) -> DataFrame:
+        tiles = lookup(dealt, sets, "key", "inner").groupBy("anchor", "tile")
         return tiles.applyInArrow(lambda tile: spanning_links(tile, threshold), LINKS)
 
     sizes = members.groupBy("anchor").agg(*named(blocks=f"ceil(sum(places) / {block_texts})"))
     members = materialize(lookup(members, sizes, "anchor"), "neighbourhoods")
-    components = materialize(connected_components(verify(_overlapping_blocks(members))), "components")
+    components = materialize(connected_components(verify(_overlapping_blocks(members), shingles)), "components")
 
     crowds = _with_components(members.where("blocks > 1"), components)
     divided = crowds.groupBy("anchor").agg(*named(is_divided="min(component) <> max(component)")).where("is_divided")
@@ -132,8 +133,9 @@ def _verified_components(members: DataFrame, shingles: DataFrame, threshold: flo
     if divided.isEmpty():
         return components
     unsettled = lookup(members, divided, "anchor", "inner").select("key", "places").distinct()
-    regrouped = _neighbourhoods(_rarest_shingles(unsettled.join(shingles, "key"), threshold))
-    links = verify(_remaining_tiles(_with_components(regrouped, components), block_texts))
+    unsettled = materialize(unsettled.join(shingles, "key"), "shingles")
+    regrouped = _neighbourhoods(_rarest_shingles(unsettled, threshold))
+    links = verify(_remaining_tiles(_with_components(regrouped, components), block_texts), unsettled.drop("places"))
     return connected_components(components.union(links))
 
 
