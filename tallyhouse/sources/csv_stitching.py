@@ -22,6 +22,7 @@ from tallyhouse.functions.csv_syntax import is_blank, leaves_quote_open
 from tallyhouse.functions.expressions import aliased, named, tally
 from tallyhouse.operators.frames import to_rows
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.shipping import ship_library
 
 # A longer record comes from a stray quote that has swallowed the lines after it, and is rejected.
 MAX_RECORD_BYTES = 16 << 20
@@ -38,6 +39,7 @@ def stitch_records(lines: DataFrame) -> tuple[int, DataFrame]:
     ``lines`` is a scan of text files, split at line feeds only. Blank lines are not records. A file
     that ends inside a quote ends with a record that is not closed. One too long to hold may be null.
     """
+    ship_library(lines.sparkSession)
     marked = lines.selectExpr(
         "value",
         *aliased(
