@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,16 +11,16 @@ from tallyhouse.cleaning.tables import clean_table
 from tallyhouse.functions.calendar import day_of
 from tallyhouse.functions.expressions import named, tally, total
 from tallyhouse.marts.facts import product_categories, with_category
-from tallyhouse.model import FOREIGN_KEYS, ORDER_ITEMS, ORDERS, PURCHASED, TableSpec
+from tallyhouse.model import FOREIGN_KEYS, ORDER_ITEMS, ORDERS, PURCHASED, ForeignKey, TableSpec
 from tallyhouse.operators.frames import literal_table
-from tallyhouse.operators.joins import lookup, restrict
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picking import typed_lead_rows
 from tallyhouse.quality.builtin import BUILTIN_RULES
 from tallyhouse.quality.engine import STATUS, evaluate
 from tallyhouse.quality.rules import unique
-from tallyhouse.session import together
+from tallyhouse.session import in_parallel, together
 from tallyhouse.sources.datasets import Tables
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_by
 from tallyhouse.sources.warehouse import ANALYTICS, QUALITY, Warehouse
 from tallyhouse.streaming.running import arrived_rows, cached, key_counts, start, with_key_counts
 
@@ -44,8 +46,14 @@ class QualityMonitor:
     def start(self, rows: DataFrame, parents: Tables, every: str | None = None) -> StreamingQuery:
         """Follow the stream ``rows``, checking foreign keys against the static ``parents``."""
 
+        def keys_of(link: ForeignKey) -> DataFrame:
+            return materialize_by(parents[link.parent].select(link.column).distinct(), link.column, "parents")
+
+        links = [link for link in FOREIGN_KEYS if link.child == self.spec.name]
+        parent_keys = dict(zip(links, in_parallel(self.warehouse.spark, keys_of, links), strict=True))
+
         def store(batch: DataFrame, tag: str) -> None:
-            self.results.accumulate(self._counts(batch, parents), tag)
+            self.results.accumulate(self._counts(batch, parent_keys), tag)
 
         counted = with_key_counts(rows, self.spec.key)
         return start(counted, f"{self.spec.name}_monitor", self.warehouse, cached(store), every)
@@ -59,7 +67,7 @@ class QualityMonitor:
             counts = literal_table(self.warehouse.spark, zeros, COUNT_SCHEMA)
         return counts.select("rule_id", "total_records", "failed_records", *named(status=STATUS))
 
-    def _counts(self, batch: DataFrame, parents: Tables) -> DataFrame:
+    def _counts(self, batch: DataFrame, parent_keys: Mapping[ForeignKey, DataFrame]) -> DataFrame:
         """What one batch adds to the counts of each rule."""
         arrived, uniqueness = arrived_rows(batch), unique(self.spec.name, *self.spec.key)
         repeats = key_counts(batch, self.spec.key).select(
@@ -71,9 +79,8 @@ class QualityMonitor:
             )
         )
         tables = {self.spec.name: arrived}
-        for link in FOREIGN_KEYS:
-            if link.child == self.spec.name:
-                tables[link.parent] = restrict(parents[link.parent].select(link.column), arrived, link.column)
+        for link, keys in parent_keys.items():
+            tables[link.parent] = needed_by(arrived, keys, link.column)
         additive = [rule for rule in self.rules if rule != uniqueness]
         return evaluate(batch.sparkSession, tables, additive).select(repeats.columns).unionByName(repeats)
 
@@ -92,15 +99,16 @@ class DailySales:
     def start(self, items: DataFrame, staging: Tables, every: str | None = None) -> StreamingQuery:
         """Follow the stream of raw ``items``, with the orders and products now in ``staging``."""
         orders = typed_lead_rows(staging["orders"], ORDERS, PURCHASED)
+        dated_orders = orders.select("order_id", *named(order_day=day_of(PURCHASED)))
         days, categories = together(
             self.warehouse.spark,
-            lambda: materialize(orders.select("order_id", *named(order_day=day_of(PURCHASED))), "sales"),
-            lambda: materialize(product_categories(staging["products"]), "sales"),
+            lambda: materialize_by(dated_orders, "order_id", "sales"),
+            lambda: materialize_by(product_categories(staging["products"]), "product_id", "sales"),
         )
 
         def store(batch: DataFrame, tag: str) -> None:
-            sold = with_category(batch, restrict(categories, batch, "product_id"))
-            dated = lookup(sold, restrict(days, batch, "order_id"), "order_id", skew_from=batch)
+            sold = with_category(batch, needed_by(batch, categories, "product_id"))
+            dated = lookup(sold, needed_by(batch, days, "order_id"), "order_id", skew_from=batch)
             sums = named(total_items="count(*)", gmv=total("price"), total_freight=total("freight_value"))
             self.sales.accumulate(dated.groupBy(self.sales.key).agg(*sums), tag)
 
@@ -110,3 +118,8 @@ class DailySales:
     def read(self) -> DataFrame:
         """The sales so far, per day and category."""
         return self.sales.read_or_empty(SALES_SCHEMA)
+
+
+def needed_by(batch: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The rows of a parent from ``materialize_by`` that a batch points to. Only the batch's keys are moved."""
+    return parent.join(batch.select(key).distinct(), key, "left_semi")

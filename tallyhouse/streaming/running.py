@@ -42,7 +42,8 @@ def start(stream: DataFrame, name: str, warehouse: Warehouse, store: Store, ever
 def files_of_batch(warehouse: Warehouse, tag: str) -> DataFrame:
     """The ``path`` of every file in a batch of a stream with one source, as its saved progress lists them."""
     name, _, batch_id = tag.rpartition("_")
-    listing = _progress(warehouse, name) / f"sources/0/{{{batch_id},{batch_id}.compact}}"
+    log = _progress(warehouse, name) / "sources" / "0"
+    listing = log / batch_id if (log / batch_id).exists() else log / f"{batch_id}.compact"
     entries = warehouse.spark.read.json(listing.path, "path STRING, batchId BIGINT")
     return entries.where(f"batchId = {batch_id}").select("path")
 

@@ -16,6 +16,8 @@ from tallyhouse.quality.investigation import investigate
 from tallyhouse.registry import ready_made_queries
 from tallyhouse.session import session_settings
 from tallyhouse.sources.datasets import read_staging
+from tallyhouse.sources.scratch import materialize_by
+from tallyhouse.streaming.items import needed_by
 from tests.support import plan_of
 
 
@@ -73,6 +75,13 @@ def test_the_investigation_shuffles_only_the_children_of_affected_orders(spark,
         assert "BroadcastHashJoin" in next(line for line in lines[scan::-1] if re.search("Join|Exchange", line))
 
 
+def test_a_batch_of_a_stream_moves_only_its_own_keys(staging):
+    orders = materialize_by(staging["orders"].select("order_id").distinct(), "order_id", "test")
+    needed = needed_by(staging["order_items"], orders, "order_id")
+    assert steps(needed).count("Exchange") == 1
+    assert needed.count() == orders.intersect(staging["order_items"].select("order_id")).dropna().count()
+
+
 def test_a_filter_on_plain_text_reaches_the_scan(spark, sample_dir):
     plan = plan_of(ready_made_queries()["dq_delivered_without_date"](spark, sample_dir))
     assert "EqualTo(order_status,delivered)" in plan
