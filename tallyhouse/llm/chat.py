@@ -73,7 +73,7 @@ def format_conversations(
     ``best_paths`` describes ``messages`` and what becomes of nulls, repeats, ties and cycles. The spans
     cover the assistant's texts, by ``start`` and excluded ``end`` in code points. A conversation is one
     row, with ``part`` 0; beyond ``turns_per_row`` turns it goes on in further rows, so that no task has
-    to hold all of a huge one.
+    to hold all of a huge one. No text is cut, other columns are ignored, and an empty table stays empty.
     """
     turns = best_paths(messages, branches).withColumns(
         {

@@ -21,6 +21,7 @@ from tallyhouse.llm.ftrl import Ftrl, best_temperature, softmax
 from tallyhouse.llm.ngrams import FEATURES, ngram_counts
 from tallyhouse.operators.frames import literal_table
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.shipping import ship_library
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -51,6 +52,7 @@ class LanguageModel:
         The classifier sees about ``sample_per_language`` distinct texts of each language at most, chosen
         by their hash, so that reruns agree.
         """
+        ship_library(docs.sparkSession)
         labelled = docs.select(whole_text().alias("text"), "lang").where(F.col("lang").isNotNull() & _has_letter())
         counts = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
         if len(counts) > MAX_LANGUAGES:
@@ -69,7 +71,8 @@ class LanguageModel:
         """Add ``lang_pred`` and its probability ``score``, from each row's whole text alone, without a shuffle.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if no language
-        was learned. A tie goes to the language that sorts first.
+        was learned. A tie goes to the language that sorts first. Repeated rows get the same result, an empty
+        table stays empty, and input columns are passed on unless they have one of the two names.
         """
         verdict = self._verdict(docs)
         return docs.withColumns({"lang_pred": verdict["language"], "score": verdict["score"]})
@@ -86,6 +89,7 @@ class LanguageModel:
         unknown = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
         if not self.languages:
             return unknown
+        ship_library(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("language STRING, score DOUBLE")

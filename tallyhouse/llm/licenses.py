@@ -38,7 +38,9 @@ def scan_licenses(
     that down instead of a licence from further up. Where nothing applies, the last three columns are null.
 
     There is one row per input row, whatever ids or paths repeat or are null. A null text states nothing,
-    and a null path inherits nothing. Texts are never shuffled.
+    and a null path inherits nothing. Other columns are ignored, and an empty table stays empty. Texts are
+    searched whole, but only their passages are shuffled. A licence without a template can be taken for a
+    close relative, such as another version, so give templates for all that matter.
     """
     text = whole_text()
     passages = F.when(text.rlike(LEGAL_WORD), _passages(text))

@@ -27,6 +27,7 @@ from tallyhouse.llm.overlaps import LINKS, spanning_links
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.shipping import ship_library
 
 BAND_ROWS = 4
 # There are enough bands for a pair exactly at the threshold to share none with at most this probability.
@@ -46,7 +47,8 @@ def near_duplicate_classes(
     Two documents share a class if a chain of pairs with a similarity of ``threshold`` or more connects
     them. Words are compared exactly. A text of fewer words than a shingle matches only the same words,
     and all texts without a word, null included, form one class. Classes follow from the texts alone, so
-    ids may repeat or be null; a class of null ids alone has a null id.
+    ids may repeat or be null; a class of null ids alone has a null id. Texts of any length are compared
+    whole. An empty table stays empty, and input columns are passed on unless they have one of the two names.
     """
     classes, signed = _classes_of_texts(docs, threshold, shingle_words, block_texts)
     return attach(docs, digest(whole_text()), classes.select("key", "class_id", "class_size"), skew_from=signed)
@@ -65,6 +67,7 @@ def _classes_of_texts(docs: DataFrame, threshold: float, words: int, block_texts
     """The class of each distinct text by its digest ``key``, and a narrow table with every row's key."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    ship_library(docs.sparkSession)
     keyed = docs.select("doc_id", digest(whole_text()).alias("key"), whole_text().alias("text"))
     signed = keyed.select("doc_id", "key", _signature(F.col("text"), words, threshold).alias("signature"))
     signed = materialize(signed, "signatures")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
+from tallyhouse.sources.shipping import ship_library
 
 BLOCK_ROWS = 8192
 # These two bound the working memory of a tile.
@@ -42,8 +43,9 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, block_
     Both inputs have ``vec_id`` and ``embedding``. Ties go to the smaller id, and a query never finds
     its own id. A row takes no part if its id is null, or its vector is null, zero, or holds a null or
     non-finite component. A repeated id counts once, with the vector that sorts first. Vectors are
-    compared only with those of the same length.
+    compared only with those of the same length. Other columns are ignored, and an empty side gives no rows.
     """
+    ship_library(queries.sparkSession)
     queries, candidates = _usable(queries), _usable(candidates)
     rows, columns = (max(1, math.ceil(side.count() / block_rows)) for side in (queries, candidates))
 

@@ -21,6 +21,7 @@ from tallyhouse.llm.columns import attach, digest, whole_text
 from tallyhouse.llm.identifiers import HARMLESS, Span, masked, mentions
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.shipping import ship_library
 
 # A pattern starts with this many imagined errors, and each value of unknown kind counts as this much of one.
 PRIOR_ERRORS = 2
@@ -49,8 +50,11 @@ def find_pii(
     known values as ``kind`` and ``value``. Discovery ends when a round finds nothing or after ``rounds``,
     because every further step from the seeds is less trustworthy.
 
-    A null or empty text has no spans. Ids play no part, and repeated texts add no evidence.
+    A null or empty text has no spans. Ids play no part, and repeated texts add no evidence. A tie
+    between kinds goes by their names. An empty table stays empty, an input column ``pii`` is replaced,
+    and all others are passed on.
     """
+    ship_library(docs.sparkSession)
     suspects = docs.where(_is_suspect())
     found = _spans_by_text(suspects, seeds, min_confidence, rounds)
     marked = attach(suspects, digest(whole_text()), found)

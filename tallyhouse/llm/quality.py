@@ -167,8 +167,9 @@ class LabelModel:
 def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per input row, repeated or with a null id alike: ``doc_id``, the signals and ``quality``.
 
-    A null or empty text draws only votes against it. The texts are read once and never shuffled. To filter
-    whole rows without a join, apply ``LabelModel.score`` to ``with_signals(docs)``.
+    A null or empty text draws only votes against it, other columns are ignored, and an empty table stays
+    empty. The texts are read once, whole, and never shuffled. To filter whole rows without a join, apply
+    ``LabelModel.score`` to ``with_signals(docs)``.
     """
     signals = materialize(with_signals(docs.select("doc_id", "text")).drop("text"), "signals")
     return LabelModel.fit(signals, rules).score(signals)

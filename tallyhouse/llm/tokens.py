@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.columns import whole_text
+from tallyhouse.sources.shipping import ship_library
 
 BATCH_BYTES = 8 << 20
 PIECES_PER_CALL = 1024
@@ -47,8 +48,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, batch_bytes: int = BATCH_
     """Add ``n_tokens``, the length of each whole text without begin, end or padding tokens.
 
     Nothing is shuffled, and only lengths leave the Python workers. A null or empty text has 0 tokens.
-    Every row is counted on its own, so repeated rows and null ids need no care.
+    Every row is counted on its own, so repeated rows and null ids need no care. An empty table stays empty,
+    an input column ``n_tokens`` is replaced, and all others are passed on.
     """
+    ship_library(docs.sparkSession)
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path, batch_bytes))
 
     @F.arrow_udf("bigint")
