@@ -108,9 +108,11 @@ class Encoder:
 
     @cached_property
     def _cut_before(self) -> bytes:
-        (whole,) = self._encode_batch([PROBE])
+        added = {} if self._is_sentencepiece else self._tokenizer.get_added_tokens_decoder()
+        probe = PROBE + "".join(f"a {token.content} b " for token in added.values())
+        (whole,) = self._encode_batch([probe])
         for choice in CUT_CHOICES:
-            pieces = [piece for batch, _ in self._batches(pa.array([PROBE]), choice) for piece in batch.to_pylist()]
+            pieces = [piece for batch, _ in self._batches(pa.array([probe]), choice) for piece in batch.to_pylist()]
             if [token for ids in self._encode_batch(pieces) for token in ids] == whole:
                 return choice
         return b""
