@@ -9,7 +9,7 @@ probability that it is good.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,11 +46,11 @@ class Rule:
 
     name: str
     against: str
-    in_favour: str = "false"
+    in_favour: str | None = None
 
     @property
     def vote(self) -> Column:
-        return F.when(F.expr(self.against), AGAINST).when(F.expr(self.in_favour), FOR).otherwise(ABSTAIN)
+        return F.when(F.expr(self.against), AGAINST).when(F.expr(self.in_favour or "false"), FOR).otherwise(ABSTAIN)
 
 
 RULES = (
@@ -114,7 +114,8 @@ class LabelModel:
     @classmethod
     def fit(cls, signals: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
         """Learn from the votes on all rows of ``with_signals``. Without rows, the prior belief stays."""
-        patterns = materialize(signals.groupBy(_votes(rules).alias("votes")).count(), "vote-patterns")
+        votes = F.array(*(rule.vote for rule in rules)).alias("votes")
+        patterns = materialize(signals.groupBy(votes).count(), "vote-patterns")
         model = cls(rules, PRIOR_GOOD_SHARE, [PRIOR_GOOD] * len(rules), [PRIOR_BAD] * len(rules))
         for _ in range(MAX_ROUNDS):
             before, model = model, model._improved(patterns)
@@ -126,8 +127,9 @@ class LabelModel:
         """For each rule, the estimated chance that it is right when it does not abstain."""
         found = {}
         for rule, good, bad in zip(self.rules, self.on_good, self.on_bad, strict=True):
-            right = self.good_share * good[FOR] + (1 - self.good_share) * bad[AGAINST]
-            wrong = self.good_share * good[AGAINST] + (1 - self.good_share) * bad[FOR]
+            right, wrong = (1 - self.good_share) * bad[AGAINST], self.good_share * good[AGAINST]
+            if rule.in_favour:
+                right, wrong = right + self.good_share * good[FOR], wrong + (1 - self.good_share) * bad[FOR]
             found[rule.name] = right / (right + wrong)
         return found
 
@@ -138,7 +140,7 @@ class LabelModel:
     def _posterior(self, votes: Sequence[Column]) -> Column:
         log_odds = F.lit(math.log(self.good_share / (1 - self.good_share)))
         for vote, good, bad in zip(votes, self.on_good, self.on_bad, strict=True):
-            log_odds += F.expr(f"array({', '.join(f'{math.log(good[cast] / bad[cast])}D' for cast in VOTES)})")[vote]
+            log_odds += F.lit([math.log(good[cast] / bad[cast]) for cast in VOTES])[vote]
         return 1 / (1 + F.exp(-log_odds))
 
     def _improved(self, patterns: DataFrame) -> LabelModel:
@@ -175,10 +177,6 @@ def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return LabelModel.fit(signals, rules).score(signals)
 
 
-def _votes(rules: Sequence[Rule]) -> Column:
-    return F.array(*(rule.vote for rule in rules))
-
-
 def _shares(counts: Sequence[float], prior: Sequence[float], belief: float) -> list[float]:
     return [(counts[vote] + belief * prior[vote]) / (sum(counts) + belief) for vote in VOTES]
 
@@ -196,7 +194,7 @@ def _derived_from(words: Column) -> Column:
 def _words_in_repeats(windows: Column) -> Column:
     """Sort the windows to find those with an equal neighbour, then measure the union of their ranges."""
 
-    def with_next(values: Column, combine) -> Column:
+    def with_next(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
         pairs = F.size(values) - 1
         return F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), combine)
 
