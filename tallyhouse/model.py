@@ -24,6 +24,7 @@ class TableSpec:
     name: str
     key: tuple[str, ...]
     kinds: dict[str, Kind]
+    has_free_text: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -124,6 +125,7 @@ ORDER_REVIEWS = TableSpec(
         "review_creation_date": Kind.TIME,
         "review_answer_timestamp": Kind.TIME,
     },
+    has_free_text=True,
 )
 PRODUCTS = TableSpec(
     "products",

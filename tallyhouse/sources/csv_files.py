@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.csv_syntax import fields_of, is_blank, leaves_quote_open, null_if_missing
@@ -26,7 +26,7 @@ DIALECT = {
 }
 
 # Files with these endings can only be unpacked from their start, by one task.
-UNSPLITTABLE = r"[.](gz|gzip|deflate|lz4|snappy|zst|zstd)$"
+UNSPLITTABLE = (".gz", ".gzip", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 
 
 def write_csv(rows: DataFrame, folder: Location) -> None:
@@ -57,16 +57,17 @@ def read_export(export: Location, spec: TableSpec) -> Export:
     records are counted by a pass of their own, which follows the quotes and splits no field.
     """
     lines = export.spark.read.text(export.path, lineSep="\n")
-    layout = _inspect(lines, spec)
-    if layout.is_line_per_record:
+    # Free text nearly always holds line breaks, so a pass to find that out would be wasted.
+    count = None if spec.has_free_text else _count_if_line_per_record(lines, spec)
+    if count is not None:
         records = lines.where(f"NOT ({is_blank('value')} OR {_is_header('value', spec)})")
-        count, records = layout.records, records.selectExpr("value AS record", "true AS is_closed")
+        records = records.selectExpr("value AS record", "true AS is_closed")
     else:
         count, records = stitch_records(lines)
         is_data = f"""CASE WHEN NOT is_first THEN true WHEN {_is_header("record", spec)} THEN false
                            ELSE raise_error('wrong header in ' || file) END"""
         records = records.where(is_data).select("record", "is_closed")
-    if layout.is_compressed:
+    if any(name.endswith(UNSPLITTABLE) for name in lines.inputFiles()):
         records = records.repartition(shuffle_partitions(lines), "record")
 
     text = r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"
@@ -87,8 +88,8 @@ def _is_header(record: str, spec: TableSpec) -> str:
     return rf"({record} RLIKE r'\A(?i)\uFEFF?{names}\r?\z')"
 
 
-def _inspect(lines: DataFrame, spec: TableSpec) -> Row:
-    """Whether each file is a header and then one record per line, as most are, and how many records that makes."""
+def _count_if_line_per_record(lines: DataFrame, spec: TableSpec) -> int | None:
+    """The number of records if each file is a header and then one record per line, as most are."""
     marks = aliased(
         line_no="monotonically_increasing_id()",
         is_filled=f"NOT {is_blank('value')}",
@@ -100,10 +101,6 @@ def _inspect(lines: DataFrame, spec: TableSpec) -> Row:
         has_open_quote=f"bool_or({leaves_quote_open('value')})",
         is_header_in_place=f"if(file_block_start = 0, {header_leads}, count_if(is_header) = 0)",
     )
-    overall = aliased(
-        records=tally("records"),
-        is_line_per_record="count_if(has_open_quote OR NOT is_header_in_place) = 0",
-        is_compressed=f"bool_or(file_path RLIKE '{UNSPLITTABLE}')",
-    )
+    overall = f"if(count_if(has_open_quote OR NOT is_header_in_place) = 0, {tally('records')}, NULL)"
     marked = lines.selectExpr("value", "_metadata.file_path", "_metadata.file_block_start", *marks)
-    return marked.groupBy("file_path", "file_block_start").agg(*per_block).selectExpr(*overall).first()
+    return marked.groupBy("file_path", "file_block_start").agg(*per_block).selectExpr(overall).first()[0]

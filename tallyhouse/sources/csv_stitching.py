@@ -14,7 +14,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -50,8 +50,9 @@ def stitch_records(lines: DataFrame) -> tuple[int, DataFrame]:
             from_inside=leaves_quote_open("""('"' || value)"""),
         ),
     )
-    blocks = materialize(_settled(marked.mapInArrow(_summaries, from_arrow_schema(SUMMARY))), "csv")
-    count = blocks.selectExpr(tally("records + int(is_unclosed) - int(ends_first)")).first()[0]
+    settled, totals = _settled(marked.mapInArrow(_summaries, from_arrow_schema(SUMMARY))), Observation()
+    counted = settled.observe(totals, *named(records=tally("records + int(is_unclosed) - int(ends_first)")))
+    blocks, count = materialize(counted, "csv"), totals.get["records"]
 
     # One row per block at most: no more than the list of blocks that Spark holds anyway.
     starts = blocks.where("starts_inside OR ends_first").select(*BLOCK, "starts_inside", "ends_first")

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from tallyhouse.functions.csv_syntax import MISSING_VALUE_WORDS
-from tallyhouse.model import SELLERS, TABLES
+from tallyhouse.model import ORDER_REVIEWS, SELLERS, TABLES
 from tallyhouse.operators.frames import literal_table
 from tallyhouse.plans.stages import load_staging
 from tallyhouse.session import session_settings
@@ -54,6 +54,13 @@ def test_text_survives_exactly(folder, case, any_block_size):
     assert (export.record_count, rows_of(export.rows)) == (len(expected), expected)
 
 
+@pytest.mark.parametrize("content", ["", "\n", ",".join(ORDER_REVIEWS.columns)])
+def test_a_table_with_free_text_may_be_empty(folder, content):
+    (folder / "reviews.csv").write_text(content)
+    export = read_export(folder / "reviews.csv", ORDER_REVIEWS)
+    assert (export.record_count, export.rows.collect()) == (0, [])
+
+
 def test_a_folder_may_mix_all_layouts(folder):
     for case, (content, _) in FILES.items():
         (folder / f"{case}.csv").write_text(content)
