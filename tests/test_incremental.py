@@ -66,17 +66,17 @@ def test_a_moved_order_rewrites_only_its_two_months_and_a_replay_none(spark, mon
 
 def test_however_many_merges_there_are_each_writes_only_its_own(spark, monthly, warehouse):
     base = monthly.orders.table.current()[0]
-    for update_id in range(1, 21):
+    for update_id in range(1, 41):
         version = monthly.table.current()[-1].number
-        monthly.orders.merge(update(spark, update_id, "c", f"2024-03-{update_id:02d}"))
-        if update_id == 20:
+        monthly.orders.merge(update(spark, update_id, "c", f"2024-03-05 10:{update_id:02d}:00"))
+        if update_id == 40:
             assert monthly.orders.table.current()[0] == base
             warehouse.compact()
         monthly.catch_up()
         assert rows_of(monthly.table.changes(after=version).select("order_month")) == [(MARCH,)]
 
     stored = set(Path(warehouse.root.path).rglob("*"))
-    monthly.orders.merge(update(spark, 7, "c", "2024-03-07"))
+    monthly.orders.merge(update(spark, 7, "c", "2024-03-05 10:07:00"))
     assert gmv_by_month(monthly) == {JANUARY: 10, FEBRUARY: 20, MARCH: 40}
     assert set(Path(warehouse.root.path).rglob("*")) == stored
 
