@@ -15,6 +15,7 @@ def _gnu(name: str, version: str, published: str) -> tuple[str, ...]:
 # Keyed by SPDX identifier.
 TEMPLATES = {
     "MIT": (
+        "MIT License",
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and

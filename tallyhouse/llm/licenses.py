@@ -20,7 +20,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 UNRECOGNISED = "NOASSERTION"
-LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
+LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][a-z0-9-]+(\.[0-9])?)?(\.(txt|md|rst|lesser))?$"
 LEGAL_WORD = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain"
 # A sentence may be wrapped over lines. It ends at its full stop, or at a line without letters or digits.
 SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)\s|\n[^\p{L}\p{N}\n]*+\n"

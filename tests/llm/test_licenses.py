@@ -75,7 +75,7 @@ def test_the_nearest_licence_file_decides(spark, as_if_huge):
         ("repo/vendor/LICENSE-MIT", mit, "MIT", "repo/vendor/LICENSE-MIT"),
         ("repo/vendor/lib/Copying.txt", apache, "Apache-2.0", "repo/vendor/lib/Copying.txt"),
         ("./repo//vendor/lib/x/y.py", "", "Apache-2.0", "repo/vendor/lib/Copying.txt"),
-        ("repo/vendor/library/license.py", "pass", "MIT", "repo/vendor/LICENSE-MIT"),
+        ("repo/vendor/library/license_check.py", "pass", "MIT", "repo/vendor/LICENSE-MIT"),
         ("repo/secret/LICENSE", "Ask first.", "NOASSERTION", "repo/secret/LICENSE"),
         ("repo/secret/z.py", "pass", "NOASSERTION", "repo/secret/LICENSE"),
         ("other/z.py", "pass", None, None),
