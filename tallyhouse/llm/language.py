@@ -19,9 +19,9 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.ftrl import Ftrl, best_temperature, softmax
 from tallyhouse.llm.ngrams import FEATURES, ngram_counts
+from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.operators.frames import literal_table
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.shipping import ship_library
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -52,7 +52,7 @@ class LanguageModel:
         The classifier sees about ``sample_per_language`` distinct texts of each language at most, chosen
         by their hash, so that reruns agree.
         """
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         labelled = docs.select(whole_text().alias("text"), "lang").where(F.col("lang").isNotNull() & _has_letter())
         counts = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
         if len(counts) > MAX_LANGUAGES:
@@ -89,7 +89,7 @@ class LanguageModel:
         unknown = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
         if not self.languages:
             return unknown
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("language STRING, score DOUBLE")

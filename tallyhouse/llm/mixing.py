@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.llm.columns import WORD, attach, whole_text
+from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.operators.frames import literal_table, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.windows import SortedGroups, sum_before
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.shipping import ship_library
 
 # Weights by source, or a cycle of weights that is dealt to the sources in code point order, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -43,7 +43,7 @@ def plan_mix(
     depends only on the rows and the seed, not on their order or partitioning. A document is taken whole
     however long it is. Other columns are ignored, and an empty table gives an empty plan.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     sized = docs.select("doc_id", "source", F.regexp_count(whole_text(), F.lit(WORD)).alias("size"))
     units = sized.groupBy("doc_id", "source").agg(*named(size="sum(size)"))
     # Inside a struct, a null source equals itself in joins.

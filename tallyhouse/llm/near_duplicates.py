@@ -24,10 +24,10 @@ from tallyhouse.llm.arrays import slices_by_bytes
 from tallyhouse.llm.bagminhash import band_buckets, shingle_bags
 from tallyhouse.llm.columns import attach, digest, whole_text
 from tallyhouse.llm.overlaps import LINKS, spanning_links
+from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.shipping import ship_library
 
 BAND_ROWS = 4
 # There are enough bands for a pair exactly at the threshold to share none with at most this probability.
@@ -67,7 +67,7 @@ def _classes_of_texts(docs: DataFrame, threshold: float, words: int, block_texts
     """The class of each distinct text by its digest ``key``, and a narrow table with every row's key."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     keyed = docs.select("doc_id", digest(whole_text()).alias("key"), whole_text().alias("text"))
     signed = keyed.select("doc_id", "key", _signature(F.col("text"), words, threshold).alias("signature"))
     signed = materialize(signed, "signatures")

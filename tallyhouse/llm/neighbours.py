@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.sources.shipping import ship_library
+from tallyhouse.llm.workers import prepare_workers
 
 BLOCK_ROWS = 8192
 # These two bound the working memory of a tile.
@@ -45,7 +45,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, block_
     non-finite component. A repeated id counts once, with the vector that sorts first. Vectors are
     compared only with those of the same length. Other columns are ignored, and an empty side gives no rows.
     """
-    ship_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     queries, candidates = _usable(queries), _usable(candidates)
     rows, columns = (max(1, math.ceil(side.count() / block_rows)) for side in (queries, candidates))
 

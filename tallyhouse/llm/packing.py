@@ -21,7 +21,7 @@ from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.bm25 import Bm25Index
 from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.tokens import Encoder
-from tallyhouse.sources.shipping import ship_library
+from tallyhouse.llm.workers import prepare_workers
 
 SHARD_BYTES = 8 << 20
 # Each document counts as this much more than its text, which bounds the rows of a shard too.
@@ -48,7 +48,7 @@ def pack_sequences(
     other as neighbours. A null ``doc_id`` is passed on. Equally good neighbours go by id, so reruns give
     the same sequences. Other columns are ignored, and an empty table gives no sequence.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
 
     def pack(key: tuple, shard: pa.Table) -> pa.Table:

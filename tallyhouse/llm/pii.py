@@ -19,9 +19,9 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.llm.arrays import slices_by_bytes
 from tallyhouse.llm.columns import attach, digest, whole_text
 from tallyhouse.llm.identifiers import HARMLESS, Span, masked, mentions
+from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.shipping import ship_library
 
 # A pattern starts with this many imagined errors, and each value of unknown kind counts as this much of one.
 PRIOR_ERRORS = 2
@@ -54,7 +54,7 @@ def find_pii(
     between kinds goes by their names. An empty table stays empty, an input column ``pii`` is replaced,
     and all others are passed on.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     suspects = docs.where(_is_suspect())
     found = _spans_by_text(suspects, seeds, min_confidence, rounds)
     marked = attach(suspects, digest(whole_text()), found)

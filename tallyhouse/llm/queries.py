@@ -25,8 +25,8 @@ from tallyhouse.llm.pii import find_pii
 from tallyhouse.llm.quality import score_quality
 from tallyhouse.llm.reply_trees import as_reply_chains
 from tallyhouse.llm.tokens import count_tokens, tokenizer_file
+from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.sources.datasets import read_table
-from tallyhouse.sources.shipping import ship_library
 
 COUNTING_VOCABULARY = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
@@ -127,7 +127,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the learned text that can be read back from the result."""
-    ship_library(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     template = ChatTemplate()
     formatted = format_conversations(as_reply_chains(turns), template)
     lines = F.transform(

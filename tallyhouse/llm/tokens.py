@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.columns import whole_text
-from tallyhouse.sources.shipping import ship_library
+from tallyhouse.llm.workers import prepare_workers
 
 BATCH_BYTES = 8 << 20
 PIECES_PER_CALL = 1024
@@ -51,7 +51,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, batch_bytes: int = BATCH_
     Every row is counted on its own, so repeated rows and null ids need no care. An empty table stays empty,
     an input column ``n_tokens`` is replaced, and all others are passed on.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path, batch_bytes))
 
     @F.arrow_udf("bigint")
