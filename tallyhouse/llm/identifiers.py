@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -37,6 +38,9 @@ def _is_card(value: str) -> bool:
     return 16 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
+# Every identifier holds a digit or an at sign, and runs over a space only from one group of digits to the next.
+CLUE = re.compile(r"[0-9@][^ ]*+(?:[ ().-]++[0-9][^ ]*+)*+")
+
 # The form and the check of each kind that needs no context. The look-behinds change no match: they keep
 # a long run of letters or digits from being tried again from each of its characters.
 DETECTORS = {
@@ -68,20 +72,16 @@ RUN = regex.compile(r"(?P<x>(?=\d*+[A-Za-z])[A-Za-z0-9]{16,})|(?P<d>\d+)|(?P<a>[
 
 def base_spans(text: str) -> list[Span]:
     """The leftmost non-overlapping matches of each kind that pass its check. Kinds may overlap."""
-    return [
-        Span(kind, *match.span())
-        for kind, (form, is_valid) in DETECTORS.items()
-        for match in form.finditer(text)
-        if is_valid(match[0])
-    ]
+    return _base_spans(text, _stretches(text))
 
 
 def mentions(text: str) -> list[dict]:
     """The base spans and all other candidates. ``label`` is what the text alone tells of one, if anything."""
-    certain = base_spans(text)
+    stretches = _stretches(text)
+    certain = _base_spans(text, stretches)
     found = [_mention(text, start, end, kind, True) for kind, start, end in certain]
     taken = list(merged(certain))
-    for match in CANDIDATE.finditer(text):
+    for match in _matches(CANDIDATE, text, stretches):
         start, end = match.span()
         before = bisect_left(taken, end, key=lambda span: span.start)
         if end - start < MIN_LENGTH or (before and taken[before - 1].end > start):
@@ -122,6 +122,25 @@ def masked(text: str, spans: list[Span]) -> str:
     return text
 
 
+def _stretches(text: str) -> list[tuple[int, int]]:
+    """The runs of words that could hold an identifier. Searching only these is many times faster on prose."""
+    found = ((text.rfind(" ", 0, clue.start()) + 1, clue.end()) for clue in CLUE.finditer(text))
+    return [(start, end) for start, end in found if end - start >= len("a@b.c")]
+
+
+def _matches(form: regex.Pattern, text: str, stretches: list[tuple[int, int]]) -> Iterator[regex.Match]:
+    return (match for start, end in stretches for match in form.finditer(text, start, end))
+
+
+def _base_spans(text: str, stretches: list[tuple[int, int]]) -> list[Span]:
+    return [
+        Span(kind, *match.span())
+        for kind, (form, is_valid) in DETECTORS.items()
+        for match in _matches(form, text, stretches)
+        if is_valid(match[0])
+    ]
+
+
 def _mention(text: str, start: int, end: int, label: str | None, is_base: bool) -> dict:
     """One word of context goes with the exact shape of the value, and two with its rough class or any."""
     value = text[start:end]
