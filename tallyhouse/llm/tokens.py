@@ -176,12 +176,18 @@ class _PieceCache:
         self._results = compute(self._pieces)
 
     def get(self, pieces: pa.Array) -> pa.Array:
-        known = len(self._pieces)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        calls = range(known, len(coded.dictionary), PIECES_PER_CALL)
-        computed = [self._compute(coded.dictionary[start : start + PIECES_PER_CALL]) for start in calls]
-        self._pieces, self._results = coded.dictionary, pa.concat_arrays([self._results, *computed])
-        found = self._results.take(coded.indices[known:])
+        coded = pc.dictionary_encode(pieces)
+        # The known pieces are looked up among the batch's, since the smaller side makes the faster hash table.
+        in_batch = pc.index_in(self._pieces, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+
+        calls = (new[start : start + PIECES_PER_CALL] for start in range(0, len(new), PIECES_PER_CALL))
+        results = pa.concat_arrays([self._results, *map(self._compute, calls)])
+        self._pieces, self._results = pa.concat_arrays([self._pieces, new]), results
+        found = results.take(places).take(coded.indices)
 
         # Common words are met early, so the latest are the ones to forget.
         while self._pieces.nbytes > CACHE_BYTES:
