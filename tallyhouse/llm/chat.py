@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.llm.reply_trees import best_paths
+from tallyhouse.llm.reply_trees import TREE, ReplyTrees, tree_sizes
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import materialize
 
 ESCAPE = "\\"
 TURNS_PER_ROW = 1024
@@ -66,18 +69,44 @@ class ChatTemplate:
 
 
 def format_conversations(
-    messages: DataFrame, template: ChatTemplate = ChatTemplate(), branches: int = 1, turns_per_row: int = TURNS_PER_ROW
+    messages: DataFrame | ReplyTrees,
+    template: ChatTemplate = ChatTemplate(),
+    branches: int = 1,
+    turns_per_row: int = TURNS_PER_ROW,
 ) -> DataFrame:
-    """``conv_id``, ``branch``, ``part``, ``score``, ``formatted`` and ``loss_spans`` for each chosen path.
+    """``conv_id``, ``branch``, ``part``, ``score``, ``formatted``, ``loss_spans`` and ``parts`` of each chosen path.
 
-    ``best_paths`` describes ``messages`` and what becomes of nulls, repeats, ties and cycles. The spans
+    ``ReplyTrees`` describes ``messages`` and what becomes of nulls, repeats, ties and cycles. The spans
     cover the assistant's texts, by ``start`` and excluded ``end`` in code points. A conversation is one
-    row, with ``part`` 0; beyond ``turns_per_row`` turns it goes on in further rows, so that no task has
+    row, with ``part`` 0; beyond ``turns_per_row`` turns it has several ``parts``, so that no task has
     to hold all of a huge one. No text is cut, other columns are ignored, and an empty table stays empty.
+
+    The texts of a tree that fits one row are shuffled once. Those of a larger tree are shuffled twice,
+    by message and then by part, which spreads them over tasks.
+    """
+    trees = messages if isinstance(messages, ReplyTrees) else ReplyTrees.of(messages)
+    place = named(part=f"turn DIV {turns_per_row}", parts=f"ceil(length / {turns_per_row})")
+    step = F.struct("branch", "score", "turn", *place).alias("step")
+    rows = union_all([trees.texts, trees.best_paths(branches).select("conv_id", "message_id", step)])
+
+    def by_tree(small: DataFrame) -> DataFrame:
+        return _formatted(small.repartition("conv_id"), template).withColumn("parts", F.expr("1L"))
+
+    large = materialize(tree_sizes(trees.texts).where(f"size > {turns_per_row}"), "trees")
+    if large.isEmpty():
+        return by_tree(rows)
+    sized = lookup(rows.select("*", *named(tree=TREE)), large, "tree")
+    return by_tree(sized.where("size IS NULL")).unionByName(_formatted(sized.where("size IS NOT NULL"), template))
+
+
+def _formatted(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Bring each message's ``content`` to its ``step`` on every path, and join up the turns of each part.
+
+    This groups instead of joining, because only groups can all share one partitioning by ``conv_id``.
     """
-    turns = best_paths(messages, branches).withColumns(
+    messages = rows.groupBy("conv_id", "message_id").agg(*named(content="max(content)", steps="collect_list(step)"))
+    turns = messages.select("conv_id", "content.role", "content.text", F.inline("steps")).withColumns(
         {
-            "part": F.expr(f"turn DIV {turns_per_row}"),
             "head": F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end)),
             "body": template.escape(F.col("text")),
         }
@@ -90,6 +119,6 @@ def format_conversations(
     placed = turns.withColumns({"rendered": rendered, "span": F.when(F.col("role") == template.learned_role, span)})
 
     in_order = "sort_array(collect_list(struct(turn, rendered, span)))"
-    gathered = placed.groupBy(*conversation).agg(*named(score="max(score)", turns=in_order))
+    gathered = placed.groupBy(*conversation).agg(*named(score="max(score)", parts="max(parts)", turns=in_order))
     output = named(formatted="array_join(turns.rendered, '')", loss_spans="array_compact(turns.span)")
-    return gathered.select(*conversation, "score", *output)
+    return gathered.select(*conversation, "score", *output, "parts")

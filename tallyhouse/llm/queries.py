@@ -23,9 +23,10 @@ from tallyhouse.llm.neighbours import nearest_neighbours
 from tallyhouse.llm.packing import ID_BYTES, pack_sequences
 from tallyhouse.llm.pii import find_pii
 from tallyhouse.llm.quality import score_quality
-from tallyhouse.llm.reply_trees import as_reply_chains
+from tallyhouse.llm.reply_trees import ReplyTrees
 from tallyhouse.llm.tokens import count_tokens, tokenizer_file
 from tallyhouse.llm.workers import prepare_workers
+from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.datasets import read_table
 
 COUNTING_VOCABULARY = "word_bpe_49k.json"
@@ -129,18 +130,21 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the learned text that can be read back from the result."""
     prepare_workers(turns.sparkSession)
     template = ChatTemplate()
-    formatted = format_conversations(as_reply_chains(turns), template)
+    formatted = format_conversations(ReplyTrees.chained(turns), template)
     lines = F.transform(
         template.read_turns(F.col("formatted")), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
     )
-    parts = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    read_back = parts.select(
+    continued = formatted.where("parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    read_back = [
         "conv_id",
         lines.alias("turns"),
         template.read_learned(F.col("formatted"), F.col("loss_spans")).alias("learned"),
         F.length("formatted").alias("characters"),
+    ]
+    return union_all(
+        parts.select(read_back).mapInArrow(_chat_digests, from_arrow_schema(CHAT_DIGESTS))
+        for parts in (formatted.where("parts = 1"), continued)
     )
-    return read_back.mapInArrow(_chat_digests, from_arrow_schema(CHAT_DIGESTS))
 
 
 def _chat_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

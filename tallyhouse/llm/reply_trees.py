@@ -2,91 +2,138 @@
 
 In each round a self-join makes every message point twice as far up its path, so a path of n messages
 takes log n rounds. That gives each leaf the length and the score of its path. The leaves are ranked, and
-the pointers of the rounds then spell out only the chosen paths. No tree is ever gathered in one task.
+the pointers of the rounds then spell out only the chosen paths. No tree is ever gathered in one task,
+and no text takes part in these joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.llm.columns import whole_text
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.windows import SortedGroups, sum_before
+from tallyhouse.operators.windows import SortedGroups, previous, sum_before
 from tallyhouse.sources.scratch import materialize
 
+# Inside a struct, a null id equals itself in joins.
+TREE = "struct(conv_id)"
+
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Messages for ``best_paths`` from ``conv_id``, ``turn``, ``role`` and ``text``: each row answers the last.
+@dataclass(frozen=True)
+class ReplyTrees:
+    """The shape of the trees apart from their texts. Both tables have ``conv_id`` and ``message_id``.
 
-    Every row is kept, repeated ones too. A null turn comes last, and ties are ordered by role and text.
+    ``links`` adds ``parent_id`` and ``score``. ``texts`` adds ``content``, a struct with ``role`` and
+    ``text``; of several for one message, the greatest counts.
     """
-    rows = turns.select("turn", "role", "text", *named(tree="struct(conv_id)"))
-    longest = turns.groupBy("conv_id").count().selectExpr("coalesce(max(count), 0)").first()[0]
-    order = ["turn IS NULL", "turn", "role IS NULL", "role", "coalesce(text, '')"]
-    numbered = SortedGroups.of(rows, "tree", order, longest).with_columns(message_id=sum_before("1")).rows
-    return numbered.select(
-        "tree.conv_id", "message_id", "role", "text", *named(parent_id="nullif(message_id - 1, -1)", score="0D")
-    )
 
+    links: DataFrame
+    texts: DataFrame
 
-def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The messages on each tree's best paths: ``conv_id``, ``branch``, ``score``, ``turn``, ``role``, ``text``.
+    @classmethod
+    def of(cls, messages: DataFrame) -> ReplyTrees:
+        """Trees from ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
 
-    ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Paths
-    rank by their mean score from ``branch`` 1, then the longer first, then by the id of their leaf.
+        A null role or text is empty, and a null score is 0. Of rows with the same ids the best-scored
+        counts. Null is an id like any other, but nothing can reply to it.
+        """
+        score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
+        parent_id = F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("parent_id")
+        return cls(messages.select("conv_id", "message_id", parent_id, score), _texts(messages, score, parent_id))
 
-    A message whose parent is null or missing is a root, and one on or below a cycle is on no path. A
-    null role or text is empty, and a null score is 0. Of rows with the same ids the best-scored counts.
-    Null is an id like any other, but nothing can reply to it.
-    """
-    nodes = _nodes(messages)
-    pointers, finished = _climb(nodes)
-    parents = pointers[0].select(F.col("above").alias("node")).distinct()
-    leaves = finished.join(parents, "node", "left_anti").withColumn("score", F.expr("total / length"))
-    # Spark keeps only the best few of each tree in every task before it shuffles them.
-    branch = "row_number() OVER (PARTITION BY node.conv_id ORDER BY score DESC, length DESC, node.message_id)"
-    chosen = leaves.select("node", "score", *named(branch=branch, turn="length - 1")).where(f"branch <= {branches}")
-
-    steps = [materialize(chosen, "paths")]
-    for level, pointer in enumerate(pointers):
-        reached = union_all(steps).where(f"turn >= {2**level}")
-        jump = named(node="above", turn=f"turn - {2**level}")
-        steps.append(materialize(lookup(reached, pointer, "node", "inner").select("score", "branch", *jump), "paths"))
-    spelled = lookup(union_all(steps), nodes.select("node", "role", "text"), "node")
-    return spelled.select("node.conv_id", "branch", "score", "turn", "role", "text")
-
-
-def _nodes(messages: DataFrame) -> DataFrame:
-    """One row per message. Its id and its parent's are structs with the tree's id, null or not."""
-    parent_id = F.col("parent_id").cast(messages.schema["message_id"].dataType)
-    content = F.struct(
-        F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
-        F.when(parent_id.isNotNull(), F.struct("conv_id", parent_id.alias("message_id"))).alias("above"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        whole_text().alias("text"),
+    @classmethod
+    def chained(cls, turns: DataFrame) -> ReplyTrees:
+        """Trees of one path from ``conv_id``, ``turn``, ``role`` and ``text``: each row answers the last.
+
+        Every row is kept, repeated ones too. A null turn comes last, and ties are ordered by role and text.
+        """
+        messages = _with_ties_numbered(turns).select(
+            "conv_id", "role", "text", *named(message_id="struct(turn IS NULL AS is_last, turn, tie)")
+        )
+        ids = messages.select("message_id", *named(tree=TREE))
+        in_order = SortedGroups.of(ids, "tree", ["message_id"], _largest(tree_sizes(turns)))
+        linked = in_order.with_columns(parent_id=previous("message_id")).rows
+        return cls(linked.select("tree.conv_id", "message_id", "parent_id", *named(score="0D")), _texts(messages))
+
+    def best_paths(self, branches: int = 1) -> DataFrame:
+        """The messages on each tree's best paths, with their ``turn`` and the ``branch``, ``score`` and ``length``.
+
+        Paths rank by their mean score from ``branch`` 1, then the longer first, then by the id of their
+        leaf. A message whose parent is null or missing is a root, and one on or below a cycle is on no path.
+        """
+        pointers, finished = _climb(_nodes(self.links))
+        parents = pointers[0].select(F.col("above").alias("node")).distinct()
+        leaves = finished.join(parents, "node", "left_anti").withColumn("score", F.expr("total / length"))
+        # Spark keeps only the best few of each tree in every task before it shuffles them.
+        branch = "row_number() OVER (PARTITION BY node.conv_id ORDER BY score DESC, length DESC, node.message_id)"
+        ranked = leaves.select("node", "score", "length", *named(branch=branch, turn="length - 1"))
+
+        path, steps = ["branch", "score", "length"], [materialize(ranked.where(f"branch <= {branches}"), "paths")]
+        for level, pointer in enumerate(pointers):
+            reached = lookup(union_all(steps).where(f"turn >= {2**level}"), pointer, "node", "inner")
+            steps.append(materialize(reached.select(*path, *named(node="above", turn=f"turn - {2**level}")), "paths"))
+        return union_all(steps).select("node.*", "turn", *path)
+
+
+def tree_sizes(rows: DataFrame) -> DataFrame:
+    """The ``size`` in rows of each ``tree``."""
+    return rows.groupBy(*named(tree=TREE)).agg(*named(size="count(*)"))
+
+
+def _largest(sized: DataFrame) -> int:
+    return sized.selectExpr("coalesce(max(size), 1)").first()[0]
+
+
+def _texts(messages: DataFrame, *precedence: Column) -> DataFrame:
+    content = F.struct(*precedence, F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
+    return messages.select("conv_id", "message_id", content.alias("content"))
+
+
+def _with_ties_numbered(turns: DataFrame) -> DataFrame:
+    """Add ``tie``, which tells apart the rows that share a turn. Only their texts are sorted."""
+    rows = turns.select("conv_id", "turn", "role", "text", *named(place="struct(conv_id, turn)"))
+    ties = materialize(rows.groupBy("place").agg(*named(size="count(*)")).where("size > 1"), "ties")
+    if (largest := _largest(ties)) == 1:
+        return rows.select("*", *named(tie="0L"))
+    marked = lookup(rows, ties, "place")
+    tied = SortedGroups.of(marked.where("size > 1"), "place", ["role IS NULL", "role", "coalesce(text, '')"], largest)
+    numbered = materialize(tied.with_columns(tie=sum_before("1")).rows, "ties")
+    return union_all([marked.where("size IS NULL").select("*", *named(tie="0L")), numbered])
+
+
+def _nodes(links: DataFrame) -> DataFrame:
+    """One row per message, with the ``size`` of its tree. Its id and its parent's are structs with the tree's id."""
+    distinct = links.groupBy(*named(tree=TREE), "message_id").agg(*named(link="max(struct(score, parent_id))"))
+    distinct = materialize(distinct, "links")
+    ids = named(
+        node="struct(tree.conv_id, message_id)",
+        above="CASE WHEN link.parent_id IS NOT NULL THEN struct(tree.conv_id, link.parent_id AS message_id) END",
     )
-    distinct = messages.groupBy("conv_id", "message_id").agg(F.max(content).alias("content"))
-    return materialize(distinct.select("content.*", *named(node="struct(conv_id, message_id)")), "messages")
+    sizes = materialize(tree_sizes(distinct.select("tree.conv_id")), "trees")
+    return materialize(lookup(distinct, sizes, "tree").select(*ids, "link.score", "size"), "messages")
 
 
 def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """The ancestors 1, 2, 4, ... steps ``above`` each node, and the ``length`` and ``total`` of its path."""
-    largest = nodes.groupBy("node.conv_id").count().selectExpr("coalesce(max(count), 1)").first()[0]
-    state = nodes.select("node", "above", *named(length="1L", total="score"))
+    state = nodes.select("node", "size", "above", *named(length="1L", total="score"))
     pointers, finished = [], [state.where("above IS NULL")]
     # Whatever still climbs after more steps than its tree has messages goes round a cycle.
-    for _ in range(largest.bit_length()):
-        climbing = state.where("above IS NOT NULL")
+    for level in range(_largest(nodes).bit_length()):
+        is_tall_enough = f"size >= {2**level}"
+        climbing = state.where(f"above IS NOT NULL AND {is_tall_enough}")
         if pointers and climbing.isEmpty():
             break
         pointers.append(climbing.select("node", "above"))
-        ancestors = union_all([climbing, *finished]).select(*named(above="node", rest="struct(above, length, total)"))
+        ancestors = union_all([climbing, *finished]).where(is_tall_enough)
+        ancestors = ancestors.select(*named(above="node", rest="struct(above, length, total)"))
         longer = named(
             above="rest.above", length="length + coalesce(rest.length, 0)", total="total + coalesce(rest.total, 0)"
         )
-        state = materialize(lookup(climbing, ancestors, "above").select("node", *longer), "ancestors")
+        state = materialize(lookup(climbing, ancestors, "above").select("node", "size", *longer), "ancestors")
         finished.append(state.where("above IS NULL"))
-    return pointers, union_all(finished).drop("above")
+    return pointers, union_all(finished).drop("above", "size")

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.chat import ChatTemplate, format_conversations
 from tallyhouse.llm.queries import chat_round_trip
-from tallyhouse.llm.reply_trees import best_paths
+from tallyhouse.llm.reply_trees import ReplyTrees
 from tallyhouse.operators.frames import literal_table
 from tests.compare import assert_as_specified, rows_of
 from tests.llm.support import ODD_TEXTS, prose, with_clashes
+from tests.support import plan_of
 
 MESSAGES = "conv_id BIGINT, message_id BIGINT, parent_id BIGINT, role STRING, text STRING, score DOUBLE"
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -31,8 +33,9 @@ def test_the_best_branches_of_deep_and_bushy_trees(spark):
         ranked = sorted((-sum(scores[node] for node in path) / len(path), -len(path), path[-1], path) for path in paths)
         for branch, (*_, path) in enumerate(ranked[:3], start=1):
             expected += [(tree, branch, turn, str(node)) for turn, node in enumerate(path)]
-    found = best_paths(literal_table(spark, rows, MESSAGES), branches=3)
-    assert rows_of(found.select("conv_id", "branch", "turn", "text")) == expected
+    formatted = format_conversations(literal_table(spark, rows, MESSAGES), branches=3)
+    turns = F.posexplode(ChatTemplate().read_turns(F.col("formatted"))["text"]).alias("turn", "text")
+    assert rows_of(formatted.select("conv_id", "branch", turns)) == expected
 
 
 def test_odd_trees(spark, as_if_huge):
@@ -49,6 +52,23 @@ def test_odd_trees(spark, as_if_huge):
     ]
 
 
+def test_texts_are_shuffled_once(spark, as_if_huge):
+    turns = literal_table(spark, [(n // 2, n % 2, "user", str(n)) for n in range(8)], TURNS)
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(chat_round_trip(turns)))) == 1
+
+
+def test_a_crowd_of_equal_turns_goes_on_in_further_rows(spark, as_if_huge):
+    rows = [(1, 0, "user", "a"), *[(1, 1, "assistant", "b")] * 6, (None, 0, "user", "c"), (None, 0, "user", "c")]
+    formatted = format_conversations(ReplyTrees.chained(literal_table(spark, rows, TURNS)), turns_per_row=3)
+    texts = F.array_join(ChatTemplate().read_turns(F.col("formatted"))["text"], "")
+    assert rows_of(formatted.select("conv_id", "part", "parts", texts.alias("texts"))) == [
+        (1, 0, 3, "abb"),
+        (1, 1, 3, "bbb"),
+        (1, 2, 3, "b"),
+        (None, 0, 1, "cc"),
+    ]
+
+
 def test_an_empty_table(spark):
     assert chat_round_trip(literal_table(spark, [], TURNS)).collect() == []
 
