@@ -19,15 +19,21 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.expressions import named
 from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.bm25 import Bm25Index
-from tallyhouse.llm.columns import whole_text
+from tallyhouse.llm.columns import digest, whole_text
 from tallyhouse.llm.tokens import Encoder
 from tallyhouse.llm.workers import prepare_workers
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.windows import SortedGroups, sum_before
+from tallyhouse.sources.scratch import materialize
 
 SHARD_BYTES = 8 << 20
 # Each document counts as this much more than its text, which bounds the rows of a shard too.
 DOCUMENT_BYTES = 512
 # The bound on the broadcast routing table.
 TOPICS = 8192
+# So many rows of one id may go to the same shard. More are numbered beforehand and spread.
+REPEATS_TOGETHER = 16
 
 ID_BYTES = 4
 SEQUENCES = """sequence_id BIGINT, n_tokens BIGINT, input_ids BINARY, pieces ARRAY<STRUCT<
@@ -44,21 +50,23 @@ def pack_sequences(
     document lie at which ``offset``. Every document ends with ``end_id``, so a null or empty text is
     that one id, and a long text runs over several sequences.
 
-    Repeated rows are all packed. They are numbered by ``copy`` from 0 and are not offered to each
-    other as neighbours. A null ``doc_id`` is passed on. Equally good neighbours go by id, so reruns give
-    the same sequences. Other columns are ignored, and an empty table gives no sequence.
+    Repeated rows are all packed, and numbered by ``copy`` from 0. Up to ``REPEATS_TOGETHER`` of them are
+    not offered to each other as neighbours; more are spread over shards. A null ``doc_id`` is an id like
+    any other. Equally good neighbours go by id, so reruns give the same sequences. Other columns are
+    ignored, and an empty table gives no sequence.
     """
     prepare_workers(docs.sparkSession)
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
 
     def pack(key: tuple, shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        shard = shard.append_column("copy", pa.array(_copy_numbers(shard)))
+        shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "text", "copy")])
+        repeats = _copy_numbers(shard)
+        labels = pa.table({"doc_id": shard["doc_id"], "copy": pc.coalesce(shard["copy"], pa.array(repeats))})
         ids, lengths = encoder.value.encode(shard["text"].combine_chunks())
-        order = _retrieval_order(shard, lengths + 1, window)
+        order = _retrieval_order(shard["text"], repeats % REPEATS_TOGETHER, lengths + 1, window)
         by_document, end = np.split(ids, lengths.cumsum()[:-1]), np.array([end_id], np.uint32)
         stream = np.concatenate([part for doc in order for part in (by_document[doc], end)])
-        pieces = _pieces(shard.select(["doc_id", "copy"]).take(order), lengths[order] + 1, window)
+        pieces = _pieces(labels.take(order), lengths[order] + 1, window)
         return _sequences(key[0].as_py(), stream, window, end_id).append_column("pieces", pieces)
 
     return _with_shards(docs, shard_bytes).groupBy("shard").applyInArrow(pack, SEQUENCES)
@@ -66,29 +74,44 @@ def pack_sequences(
 
 def _with_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
     """Lay the topics end to end by their bytes and cut that line evenly; a hot topic spans many shards."""
-    routed = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).select(
-        "*", *named(topic=f"pmod(array_min(transform(split(text, ' '), word -> hash(word))), {TOPICS})")
-    )
-    topics = routed.groupBy("topic").agg(*named(size=f"sum(octet_length(text) + {DOCUMENT_BYTES})"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    topic = named(topic=f"pmod(array_min(transform(split(text, ' '), word -> hash(word))), {TOPICS})")
+    topics = rows.select("text", *topic).groupBy("topic").agg(*named(size=f"sum(octet_length(text) + {DOCUMENT_BYTES})"))
     line = topics.select("*", *named(start="sum(size) OVER (ORDER BY topic) - size"))
-    shard = f"(start + pmod(xxhash64(doc_id, text), size)) DIV {shard_bytes}"
-    return routed.join(F.broadcast(line), "topic", "left").select("doc_id", "text", *named(shard=shard))
+    shard = f"(start + pmod(xxhash64(doc_id, text, copy), size)) DIV {shard_bytes}"
+    routed = _with_crowds_numbered(rows).select("*", *topic).join(F.broadcast(line), "topic", "left")
+    return routed.select("doc_id", "text", "copy", *named(shard=shard))
+
+
+def _with_crowds_numbered(rows: DataFrame) -> DataFrame:
+    """Add ``copy`` where an id has too many rows for one shard, and null elsewhere. Finding them reads only ids."""
+    keyed = rows.select("*", *named(key="struct(doc_id)"))
+    crowds = materialize(keyed.groupBy("key").count().where(f"count > {REPEATS_TOGETHER}"), "repeats")
+    largest = crowds.selectExpr("max(count)").first()[0]
+    if largest is None:
+        return rows.select("*", *named(copy="bigint(NULL)"))
+    marked = lookup(keyed, crowds, "key")
+    crowded = marked.where("count IS NOT NULL").withColumn("key", F.struct("doc_id", digest(F.col("text"))))
+    numbered = SortedGroups.of(crowded, "key", ["doc_id"], largest).with_columns(copy=sum_before("1")).rows
+    return union_all([marked.where("count IS NULL"), numbered]).select(*rows.columns, "copy")
 
 
 def _copy_numbers(shard: pa.Table) -> np.ndarray:
     """For sorted rows, the number of equal rows before each."""
     ids, texts = shard["doc_id"], shard["text"]
-    repeats = pc.and_(pc.equal(ids[1:], ids[:-1]), pc.equal(texts[1:], texts[:-1])).fill_null(False)
+    # Null ids sort last, so what follows one is null too.
+    is_same_id = pc.coalesce(pc.equal(ids[1:], ids[:-1]), pc.is_null(ids[:-1]))
+    repeats = pc.and_(is_same_id, pc.equal(texts[1:], texts[:-1]))
     places = np.arange(len(shard))
     return places - np.maximum.accumulate(np.where(np.r_[False, repeats.to_numpy()], 0, places))
 
 
-def _retrieval_order(shard: pa.Table, lengths: np.ndarray, window: int) -> np.ndarray:
+def _retrieval_order(texts: pa.ChunkedArray, copies: np.ndarray, lengths: np.ndarray, window: int) -> np.ndarray:
     """The rows in packing order: all first copies, then all second ones, and so on."""
-    copies, order, filled = shard["copy"].to_numpy(), [], 0
+    order, filled = [], 0
     for copy in range(copies.max() + 1):
         rows = np.flatnonzero(copies == copy)
-        index = Bm25Index(shard["text"].take(rows).combine_chunks())
+        index = Bm25Index(texts.take(rows).combine_chunks())
         order.append(rows[_fill_windows(index, lengths[rows].tolist(), window, filled)])
         filled = int(filled + lengths[rows].sum()) % window
     return np.concatenate(order)

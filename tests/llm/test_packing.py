@@ -95,6 +95,22 @@ def test_a_hot_text_is_spread_over_shards(spark, path):
     assert max(shards.values()) < 0.25 * shards.total()
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_crowd_of_identical_rows_is_spread_and_numbered(spark, path, as_if_huge, doc_id):
+    docs = documents(spark, [*[(doc_id, prose(0, 80))] * 400, (doc_id, "other"), (8, "twice"), (8, "twice")])
+    sequences = pack_sequences(docs, path, shard_bytes=50_000).collect()
+    shards = Counter(row.sequence_id >> 32 for row in sequences)
+    assert max(shards.values()) < 0.25 * shards.total()
+    firsts = Counter((piece.doc_id, piece["copy"]) for row in sequences for piece in row.pieces if piece.start == 0)
+    assert firsts == Counter([*((doc_id, copy) for copy in range(400)), (doc_id, 0), (8, 0), (8, 1)])
+
+
+@pytest.mark.parametrize("rows", [1, 3])
+def test_a_few_repeats_without_an_id_are_numbered(spark, path, rows):
+    (sequence,) = pack_sequences(documents(spark, [(None, "same")] * rows), path).collect()
+    assert [piece["copy"] for piece in sequence.pieces] == list(range(rows))
+
+
 def test_the_report(spark, sample_dir, ids_of):
     encoded = {doc["doc_id"]: np.array(ids_of(doc["text"]), "<u4") for doc in stored(sample_dir, "documents")}
     pieces, done = sorted(packed_pieces(spark, sample_dir).collect()), Counter()
