@@ -45,12 +45,39 @@ TEMPLATES = {
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ),
+    "MPL-1.1": (
+        "Mozilla Public License Version 1.1",
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may
+        not use this file except in compliance with the License.""",
+    ),
     "MPL-2.0": (
         "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
+    "EPL-2.0": (
+        "Eclipse Public License - v 2.0",
+        """This program and the accompanying materials are made available under the terms of the Eclipse Public
+        License 2.0""",
+    ),
+    "BSL-1.0": (
+        "Boost Software License - Version 1.0 - August 17th, 2003",
+        "Distributed under the Boost Software License, Version 1.0.",
+        """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+        software and accompanying documentation covered by this license (the "Software") to use, reproduce, display,
+        distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to
+        permit third-parties to whom the Software is furnished to do so, all subject to the following:""",
+    ),
+    "Artistic-1.0-Perl": (
+        'The "Artistic License"',
+        """The intent of this document is to state the conditions under which a Package may be copied, such that the
+        Copyright Holder maintains some semblance of artistic control over the development of the package, while
+        giving the users of the package the right to use and distribute the Package in a more-or-less customary
+        fashion, plus the right to make reasonable modifications.""",
+    ),
+    "GPL-1.0": _gnu("General", "1", "February 1989"),
     "GPL-2.0": _gnu("General", "2", "June 1991"),
     "GPL-3.0": _gnu("General", "3", "29 June 2007"),
+    "LGPL-2.0": _gnu("Library General", "2", "June 1991"),
     "LGPL-2.1": _gnu("Lesser General", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("Lesser General", "3", "29 June 2007"),
     "AGPL-3.0": _gnu("Affero General", "3", "19 November 2007"),
