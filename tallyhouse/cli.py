@@ -24,6 +24,7 @@ from tallyhouse.reconciliation.gates import GateError, headline_metrics
 from tallyhouse.registry import ready_made_queries
 from tallyhouse.session import build_session
 from tallyhouse.sources.location import Location
+from tallyhouse.sources.scratch import temporary_tables
 from tallyhouse.sources.views import register_views, update_views
 from tallyhouse.sources.warehouse import ANALYTICS, CLEAN, QUALITY, STAGING, Warehouse
 
@@ -46,8 +47,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(arguments.master)
     try:
-        arguments.run(SparkSession.getActiveSession() or build_session(arguments.master), arguments)
+        with temporary_tables(spark):
+            arguments.run(spark, arguments)
     except (RefreshError, GateError) as error:
         is_verdict = isinstance(error.__cause__ or error, GateError)
         log.error("%s", error, exc_info=not is_verdict)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -35,6 +38,16 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[Location]:
+        """Make a folder with a new name inside this one, and remove it when the block ends."""
+        folder, with_content = self / f"{prefix}-{uuid.uuid4().hex}", True
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            self._file_system.delete(folder._hadoop_path, with_content)
+
     def touch(self) -> bool:
         """Create an empty file; false if the name is already taken."""
         return self._file_system.createNewFile(self._hadoop_path)

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import session_settings
 from tallyhouse.sources.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Set by ``temporary_tables``. As a session setting it reaches every thread that submits jobs.
+RUN_FOLDER_SETTING = "spark.tallyhouse.runFolder"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
@@ -17,13 +22,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return Location(spark, _shared_folder(spark)) / f"tallyhouse-{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Keep what the session materializes during a block in a new folder, and remove that folder at its end.
+
+    So results have to be stored or collected inside the block.
+    """
+    with (
+        Location(spark, _shared_folder(spark)).temporary_folder("tallyhouse-run") as folder,
+        session_settings(spark, {RUN_FOLDER_SETTING: folder.path}),
+    ):
+        yield
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and continue from a written table.
 
     This cuts lineage, survives the loss of executors, and tells later joins the true size.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, purpose).path
+    path = _table_folder(spark, purpose).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -33,13 +51,18 @@ def materialize_by(rows: DataFrame, key: str, purpose: str) -> DataFrame:
     spark, name = rows.sparkSession, f"tallyhouse_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, purpose).uri)
+    writer.saveAsTable(name, "parquet", path=_table_folder(spark, purpose).uri)
     # Only the catalog can describe buckets. The frame keeps that description, and the files stay.
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return stored
 
 
+def _table_folder(spark: SparkSession, purpose: str) -> Location:
+    run = spark.conf.get(RUN_FOLDER_SETTING, None)
+    return Location(spark, run) / f"{purpose}-{uuid.uuid4().hex}" if run else scratch_folder(spark, purpose)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from tallyhouse.operators.frames import literal_table
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.location import Location
-from tallyhouse.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from tallyhouse.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, temporary_tables
 from tallyhouse.sources.stored import KeyedTable, Table
 from tallyhouse.sources.views import register_views
 from tallyhouse.sources.warehouse import ANALYTICS, CLEAN
@@ -124,6 +124,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark, pairs):
     assert spark.conf.get(CHECKPOINT_SETTING) in file
 
 
+def test_a_run_removes_its_own_intermediate_results_even_if_it_fails(spark, pairs):
+    earlier = materialize(pairs(("a", 1)), "test")
+    with pytest.raises(InterruptedError), temporary_tables(spark):
+        (own,) = in_parallel(spark, lambda rows: materialize(rows, "test"), [earlier])
+        (file,) = own.inputFiles()
+        assert Location(spark, file).exists()
+        raise InterruptedError
+    assert not Location(spark, file).exists()
+    assert rows_of(materialize(earlier, "test")) == [("a", 1)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
