@@ -69,10 +69,14 @@ def keep_payable(payments: DataFrame) -> DataFrame:
 REPAIRS = {"orders": blank_reversed_milestones, "products": blank_weightless_measures, "order_payments": keep_payable}
 
 
+def repaired(typed: DataFrame, name: str) -> DataFrame:
+    """The typed rows of the table ``name`` after its repairs, if it has any."""
+    return REPAIRS[name](typed) if name in REPAIRS else typed
+
+
 def clean_table(raw: DataFrame, name: str) -> DataFrame:
     """Type the staging table ``name`` and apply its repairs. Extra columns pass through."""
-    rows = with_types(raw, TABLES[name])
-    return REPAIRS[name](rows) if name in REPAIRS else rows
+    return repaired(with_types(raw, TABLES[name]), name)
 
 
 def clean_tables(staging: Tables) -> Tables:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MONEY = "DECIMAL(38, 2)"
+
 
 def quoted(column: str) -> str:
     """A column name as SQL, whatever characters it holds."""
@@ -23,7 +25,7 @@ def named(**expressions: str) -> list[Column]:
 
 def money(amount: str) -> str:
     """An amount in the one type that every published total has, exact to the cent."""
-    return f"CAST({amount} AS DECIMAL(38, 2))"
+    return f"CAST({amount} AS {MONEY})"
 
 
 def total(amount: str) -> str:

@@ -9,7 +9,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tallyhouse.cleaning.quarantine import invalid_records, stamped
-from tallyhouse.cleaning.tables import clean_tables
 from tallyhouse.marts.core import QUARANTINE, build_marts
 from tallyhouse.model import TABLES
 from tallyhouse.operators.frames import literal_table, union_all
@@ -26,13 +25,13 @@ from tallyhouse.reconciliation.gates import (
     cross_grain_checks,
     headline_metrics,
 )
-from tallyhouse.reconciliation.layers import blanked_milestones, mart_checks, row_accounts, staging_rows, volumes
+from tallyhouse.reconciliation.layers import VolumeMeter, blanked_milestones, mart_checks, row_accounts, staging_rows
 from tallyhouse.reporting.pages import cards
 from tallyhouse.reporting.sections import report_sections
 from tallyhouse.reporting.store import ReportStore
 from tallyhouse.session import in_parallel, together
 from tallyhouse.sources.csv_files import Export, read_export
-from tallyhouse.sources.datasets import Tables
+from tallyhouse.sources.datasets import LazyTables, Tables
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.warehouse import ANALYTICS, CLEAN, QUALITY, STAGING, Warehouse
 
@@ -120,15 +119,17 @@ def store_quarantine(records: DataFrame, warehouse: Warehouse, name: str = QUARA
 
 def build_clean_layer(staging: Tables, warehouse: Warehouse) -> Checks:
     """Store the clean tables and the quarantine, then account for rows, blanked times and money."""
+    meter, present = VolumeMeter(), [name for name in TABLES if name in staging]
+    tables = LazyTables(present, lambda name: meter.clean_table(staging[name], name))
     clean, quarantine = together(
         warehouse.spark,
-        lambda: warehouse.replace(CLEAN, clean_tables(staging)),
+        lambda: warehouse.replace(CLEAN, tables),
         lambda: store_quarantine(invalid_records(staging), warehouse),
     )
     accounts = {
         "row_accounts": row_accounts(staging, clean, quarantine),
         "blanked_milestones": blanked_milestones(clean["orders"]),
-        "volumes": volumes(staging, clean),
+        "volumes": meter.volumes(clean),
     }
     return Checks(warehouse.replace(QUALITY, accounts)["row_accounts"])
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from tallyhouse.cleaning.cascade import REASONS
-from tallyhouse.cleaning.tables import PAYMENT_ROUTES, PREDECESSORS, validity_flag
-from tallyhouse.functions.expressions import aliased, money, named, tally, total_or_zero
+from tallyhouse.cleaning.tables import PAYMENT_ROUTES, PREDECESSORS, repaired, validity_flag
+from tallyhouse.functions.expressions import MONEY, aliased, money, named, tally, total_or_zero
 from tallyhouse.functions.parsing import with_types
 from tallyhouse.functions.records import null_cells, text_chars
 from tallyhouse.model import ORDER_PAYMENTS, TABLES
@@ -24,6 +25,7 @@ VOLUMES = {
     "quarantine": "quarantined_total",
     "unaccounted": "unaccounted_total",
 }
+VOLUME_COLUMNS = ("measure", *VOLUMES.values())
 
 # Each check of the marts: the figure from the clean tables, and the one that should equal it.
 MART_CHECKS = {
@@ -98,19 +100,36 @@ def volumes(staging: Tables, clean: Tables | None = None) -> DataFrame:
     With ``clean``, the stored clean tables are added up as well. Without it the result tells, from
     one scan of staging, what cleaning is going to do.
     """
-    before, after = [], []
-    for name, measures in MONEY_COLUMNS.items():
-        conditions = {"staging": "true", **_routes(name)}
-        sums = [
-            (f"'{measure}'", *(total_or_zero(f"CASE WHEN {conditions[route]} THEN {measure} END") for route in VOLUMES))
-            for measure in measures
+    totals = union_all(
+        to_rows(with_types(staging[name], TABLES[name]), VOLUME_COLUMNS, _volume_sums(name)) for name in MONEY_COLUMNS
+    )
+    return _compared(totals, clean)
+
+
+class VolumeMeter:
+    """Takes the staging totals of ``volumes`` from the job that writes the clean tables, which saves a scan."""
+
+    def __init__(self) -> None:
+        self._seen: dict[str, Observation] = {}
+
+    def clean_table(self, raw: DataFrame, name: str) -> DataFrame:
+        """The clean version of a staging table. Its amounts are added up when it is first computed."""
+        typed = with_types(raw, TABLES[name])
+        if name in MONEY_COLUMNS:
+            self._seen[name] = Observation()
+            sums = [total for _, *totals in _volume_sums(name) for total in totals]
+            typed = typed.observe(self._seen[name], *named(**{f"_{place}": total for place, total in enumerate(sums)}))
+        return repaired(typed, name)
+
+    def volumes(self, clean: Tables) -> DataFrame:
+        """The result of ``volumes``, once the tables from ``clean_table`` are stored as ``clean``."""
+        rows = [
+            (measure, *totals)
+            for name, measures in MONEY_COLUMNS.items()
+            for measure, totals in zip(measures, batched(self._seen[name].get.values(), len(VOLUMES)), strict=True)
         ]
-        before.append(to_rows(with_types(staging[name], TABLES[name]), ["measure", *VOLUMES.values()], sums))
-        if clean is not None:
-            stored = [(f"'{measure}'", total_or_zero(measure)) for measure in measures]
-            after.append(to_rows(clean[name], ["measure", "clean_total"], stored))
-    totals = union_all(before).drop("clean_total").join(union_all(after), "measure") if after else union_all(before)
-    return totals.selectExpr("measure", *VOLUMES.values(), "staging_total = clean_total AS is_match")
+        schema = ", ".join(["measure STRING", *(f"{column} {MONEY}" for column in VOLUMES.values())])
+        return _compared(literal_table(clean[ORDER_PAYMENTS.name].sparkSession, rows, schema), clean)
 
 
 def mart_checks(clean: Tables, marts: Tables) -> DataFrame:
@@ -137,6 +156,26 @@ def mart_sums(marts: Tables) -> list[DataFrame]:
     ]
 
 
+def _volume_sums(table: str) -> list[tuple[str, ...]]:
+    """The ``VOLUME_COLUMNS`` of each amount of a table, as SQL over its typed rows."""
+    conditions = {"staging": "true", **_routes(table)}
+    return [
+        (f"'{measure}'", *(total_or_zero(f"CASE WHEN {conditions[route]} THEN {measure} END") for route in VOLUMES))
+        for measure in MONEY_COLUMNS[table]
+    ]
+
+
+def _compared(totals: DataFrame, clean: Tables | None) -> DataFrame:
+    """Add ``is_match``. Stored clean tables, if given, replace the clean totals that staging predicts."""
+    if clean is not None:
+        stored = [
+            to_rows(clean[name], ["measure", "clean_total"], [(f"'{one}'", total_or_zero(one)) for one in measures])
+            for name, measures in MONEY_COLUMNS.items()
+        ]
+        totals = totals.drop("clean_total").join(union_all(stored), "measure")
+    return totals.selectExpr(*VOLUME_COLUMNS, "staging_total = clean_total AS is_match")
+
+
 def _routes(table: str) -> dict[str, str]:
     """The conditions under which cleaning keeps or removes a row. Only payments are ever removed."""
     if table == ORDER_PAYMENTS.name:

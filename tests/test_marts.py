@@ -12,11 +12,14 @@ from tallyhouse.marts.core import marts_of
 from tallyhouse.marts.facts import order_facts
 from tallyhouse.model import ORDERS, PURCHASED
 from tallyhouse.operators.frames import literal_table
+from tallyhouse.plans.stages import build_clean_layer
 from tallyhouse.reconciliation import queries
 from tallyhouse.reconciliation.exports import changes_between
 from tallyhouse.reconciliation.gates import GateError, baseline_checks, baseline_table
 from tallyhouse.reconciliation.layers import volumes
 from tallyhouse.reporting.pages import customer_detail, monthly_trend, top_customers
+from tallyhouse.sources.datasets import read_staging
+from tallyhouse.sources.warehouse import CLEAN, QUALITY
 from tests.compare import rows_of
 from tests.support import raw_table, staging_of
 
@@ -83,6 +86,14 @@ def test_growth_is_against_the_calendar_month_not_the_row_before(spark):
     ]
 
 
+@pytest.mark.parametrize("data_set", ["awkward_dir", "empty_dir"])
+def test_volumes_taken_while_cleaning_equal_those_of_a_second_scan(spark, warehouse, request, data_set):
+    staging = read_staging(spark, request.getfixturevalue(data_set))
+    build_clean_layer(staging, warehouse)
+    measured, scanned = warehouse.table(QUALITY, "volumes").read(), volumes(staging, warehouse.read(CLEAN))
+    assert measured.dtypes == scanned.dtypes and rows_of(measured) == rows_of(scanned)
+
+
 def test_volumes_notice_money_missing_from_the_stored_clean_tables(staging):
     clean = dict(clean_tables(staging))
     clean["order_items"] = clean["order_items"].where("freight_value IS NOT NULL")
