@@ -76,7 +76,8 @@ def _with_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
     """Lay the topics end to end by their bytes and cut that line evenly; a hot topic spans many shards."""
     rows = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     topic = named(topic=f"pmod(array_min(transform(split(text, ' '), word -> hash(word))), {TOPICS})")
-    topics = rows.select("text", *topic).groupBy("topic").agg(*named(size=f"sum(octet_length(text) + {DOCUMENT_BYTES})"))
+    size = f"sum(octet_length(text) + {DOCUMENT_BYTES})"
+    topics = rows.select("text", *topic).groupBy("topic").agg(*named(size=size))
     line = topics.select("*", *named(start="sum(size) OVER (ORDER BY topic) - size"))
     shard = f"(start + pmod(xxhash64(doc_id, text, copy), size)) DIV {shard_bytes}"
     routed = _with_crowds_numbered(rows).select("*", *topic).join(F.broadcast(line), "topic", "left")
