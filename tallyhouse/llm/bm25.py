@@ -18,14 +18,19 @@ B = 0.75
 FIRST_QUERY_TERMS = 32
 
 
+def split_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The text and the term number of each word, and the terms: lower case, without outer punctuation."""
+    owners, words = split_words(texts)
+    spellings = pc.dictionary_encode(pc.utf8_lower(pc.ascii_trim(words.dictionary, string.punctuation)))
+    return owners, spellings.indices.to_numpy().astype(np.int64)[words.indices.to_numpy()], spellings.dictionary
+
+
 class Bm25Index:
     """Finds the documents of a shard that are most like one of them."""
 
     def __init__(self, texts: pa.Array) -> None:
         self._size = size = len(texts)
-        owners, words = split_words(texts)
-        spellings = pc.dictionary_encode(pc.utf8_lower(pc.ascii_trim(words.dictionary, string.punctuation)))
-        terms = spellings.indices.to_numpy().astype(np.int64)[words.indices.to_numpy()]
+        owners, terms, _ = split_terms(texts)
         pairs, counts = np.unique(terms * size + owners, return_counts=True)
         terms, docs = np.divmod(pairs, size)
 

@@ -1,9 +1,9 @@
 """Packing documents into training sequences so that related texts share a window.
 
-Documents are routed to shards of bounded size by a min-hash of their words, so two of them meet about
-as often as their vocabularies overlap. Each shard builds a BM25 index. The document that opens a
-window is its seed, and the seed's best unused neighbours fill it. The neighbour that does not fit is
-cut, and its rest seeds the next window, so only a shard's last window needs padding.
+Documents are routed to shards of bounded size by their rare words, as ``routing`` describes. Each
+shard builds a BM25 index. The document that opens a window is its seed, and the seed's best unused
+neighbours in the shard fill it. The neighbour that does not fit is cut, and its rest seeds the next
+window, so only a shard's last window needs padding.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.bm25 import Bm25Index
 from tallyhouse.llm.columns import digest, whole_text
+from tallyhouse.llm.routing import with_shards
 from tallyhouse.llm.tokens import Encoder
 from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.operators.frames import union_all
@@ -28,10 +29,6 @@ from tallyhouse.operators.windows import SortedGroups, sum_before
 from tallyhouse.sources.scratch import materialize
 
 SHARD_BYTES = 8 << 20
-# Each document counts as this much more than its text, which bounds the rows of a shard too.
-DOCUMENT_BYTES = 512
-# The bound on the broadcast routing table.
-TOPICS = 8192
 # So many rows of one id may go to the same shard. More are numbered beforehand and spread.
 REPEATS_TOGETHER = 16
 
@@ -43,7 +40,7 @@ SEQUENCES = """sequence_id BIGINT, n_tokens BIGINT, input_ids BINARY, pieces ARR
 def pack_sequences(
     docs: DataFrame, tokenizer_path: str, window: int = 1024, end_id: int = 0, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """One row per sequence of at most ``window`` tokens, with one shuffle of the texts.
+    """One row per sequence of at most ``window`` tokens, with at most two shuffles of the texts.
 
     ``input_ids`` holds little-endian unsigned 32-bit ids, padded with ``end_id`` to the window unless
     ``n_tokens`` is a power of two. ``pieces`` tells which ``length`` ids from ``start`` of which
@@ -73,15 +70,9 @@ def pack_sequences(
 
 
 def _with_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
-    """Lay the topics end to end by their bytes and cut that line evenly; a hot topic spans many shards."""
+    """The ``doc_id``, ``text``, ``copy`` and ``shard`` of every row."""
     rows = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    topic = named(topic=f"pmod(array_min(transform(split(text, ' '), word -> hash(word))), {TOPICS})")
-    size = f"sum(octet_length(text) + {DOCUMENT_BYTES})"
-    topics = rows.select("text", *topic).groupBy("topic").agg(*named(size=size))
-    line = topics.select("*", *named(start="sum(size) OVER (ORDER BY topic) - size"))
-    shard = f"(start + pmod(xxhash64(doc_id, text, copy), size)) DIV {shard_bytes}"
-    routed = _with_crowds_numbered(rows).select("*", *topic).join(F.broadcast(line), "topic", "left")
-    return routed.select("doc_id", "text", "copy", *named(shard=shard))
+    return with_shards(_with_crowds_numbered(rows), shard_bytes)
 
 
 def _with_crowds_numbered(rows: DataFrame) -> DataFrame:

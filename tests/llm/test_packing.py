@@ -89,6 +89,16 @@ def test_windows_are_filled_from_one_subject(spark, path):
     assert len(mixed) < len(subjects) and len(sequences) > 70
 
 
+def test_relatives_share_a_shard_although_common_words_join_all_texts(spark, path):
+    rows = [(n, f"{prose(1000, 150)} {prose(2000 + n // 2, 40)} {prose(n, 5)}") for n in range(400)]
+    sequences = pack_sequences(documents(spark, rows), path, shard_bytes=75_000).collect()
+    shard_of = {piece.doc_id: row.sequence_id >> 32 for row in sequences for piece in row.pieces}
+    sizes = Counter(shard_of.values())
+    assert len(shard_of) == len(rows) and max(sizes.values()) < 45
+    # Each cut between two shards may part one pair.
+    assert sum(shard_of[n] != shard_of[n + 1] for n in range(0, 400, 2)) < len(sizes)
+
+
 def test_a_hot_text_is_spread_over_shards(spark, path):
     docs = documents(spark, [(doc_id, prose(0, 80)) for doc_id in range(400)])
     shards = Counter(row.sequence_id >> 32 for row in pack_sequences(docs, path, shard_bytes=50_000).collect())
