@@ -15,7 +15,8 @@ from tallyhouse.llm.arrays import offsets_of, ranges, split_words
 K1 = 1.2
 B = 0.75
 
-FIRST_QUERY_TERMS = 32
+# A term in more than this share of the documents is added faster as a whole row than posting by posting.
+DENSE_SHARE = 0.125
 
 
 def split_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -48,20 +49,23 @@ class Bm25Index:
         self._postings_by_doc = np.argsort(self._docs.astype(np.min_scalar_type(size)), kind="stable")
         self._doc_starts = offsets_of(np.bincount(self._docs, minlength=size))
 
+        self._is_dense = frequencies > DENSE_SHARE * size
+        self._row_numbers, dense = self._is_dense.cumsum() - 1, self._is_dense[self._terms]
+        self._rows = np.zeros((self._is_dense.sum(), size))
+        self._rows[self._row_numbers[self._terms[dense]], self._docs[dense]] = self._weights[dense]
+
     def neighbours(self, seed: int, is_unused: np.ndarray) -> Iterator[int]:
         """The unused documents that share a term with ``seed``, best first, ties to the earlier one.
 
-        The query is made of the seed's weightiest terms. Once their documents run out it is widened,
-        in the end to all its terms. The caller marks a document as used before it asks for the next.
+        The query is made of all the seed's terms. The caller marks a document as used before it asks for the next.
         """
-        own = self._postings_by_doc[self._doc_starts[seed] : self._doc_starts[seed + 1]]
-        query = self._terms[own[np.argsort(-self._weights[own], kind="stable")]]
-        asked, width = 0, FIRST_QUERY_TERMS
-        while asked < len(query):
-            terms = query[asked:width]
-            postings = ranges(self._term_starts[terms], self._frequencies[terms])
-            scores = np.bincount(self._docs[postings], self._weights[postings], self._size) * is_unused
-            while scores[best := int(scores.argmax())] > 0:
-                scores[best] = 0
-                yield best
-            asked, width = width, 4 * width
+        terms = self._terms[self._postings_by_doc[self._doc_starts[seed] : self._doc_starts[seed + 1]]]
+        is_dense = self._is_dense[terms]
+        postings = ranges(self._term_starts[terms[~is_dense]], self._frequencies[terms[~is_dense]])
+        scores = np.bincount(self._docs[postings], self._weights[postings], self._size).astype(float, copy=False)
+        for row in self._row_numbers[terms[is_dense]].tolist():
+            scores += self._rows[row]
+        scores *= is_unused
+        while scores[best := int(scores.argmax())] > 0:
+            scores[best] = 0
+            yield best

@@ -29,8 +29,9 @@ def ids_of(path):
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
-def test_the_index_ranks_like_the_formula():
-    texts = [prose(seed, 8 + seed % 15, "ab") for seed in range(40)]
+@pytest.mark.parametrize("words", [8, 300])
+def test_the_index_ranks_like_the_formula(words):
+    texts = [prose(seed, words + seed % 15, "ab") for seed in range(40)]
     bags, average = [Counter(text.split()) for text in texts], np.mean([len(text.split()) for text in texts])
 
     def score(bag: Counter) -> float:
