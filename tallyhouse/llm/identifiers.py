@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import regex
@@ -38,7 +39,7 @@ def _is_card(value: str) -> bool:
     return 16 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
-# Every identifier holds a digit or an at sign, and runs over a space only from one group of digits to the next.
+# Every known form holds a digit or an at sign, and runs over a space only from one group of digits to the next.
 CLUE = re.compile(r"[0-9@][^ ]*+(?:[ ().-]++[0-9][^ ]*+)*+")
 
 # The form and the check of each kind that needs no context. The look-behinds change no match: they keep
@@ -66,6 +67,14 @@ FIELD_NAME = regex.compile(
     r"(?i)(?<![a-z])(?:(?P<secret>token|secret|password|passwd|api[ _-]?key)|(?P<national_id>ssn|passport)"
     r"""|(?P<account>iban|account[ _-]number))["']? ?[:=] ?["']?\Z"""
 )
+SEPARATOR = re.compile(r"""[:=] ?(["']?)""")
+# A field's value, by the quote that opens it. Without a closing quote it is one word, less closing punctuation.
+FIELD_WORD = r"""[^\s"']*[^\s"'.,;:)\]}>]"""
+FIELD_VALUE = {"": re.compile(FIELD_WORD)} | {
+    quote: re.compile(rf"[^{quote}\n]++(?={quote}(?!\w))|{FIELD_WORD}") for quote in "\"'"
+}
+WORD_CHARACTER = r"[\p{L}\p{M}\p{N}_]"
+INSIDE_WORD = regex.compile(f"(?<={WORD_CHARACTER}){WORD_CHARACTER}")
 TOKEN = regex.compile(r"\w+|\S")
 RUN = regex.compile(r"(?P<x>(?=\d*+[A-Za-z])[A-Za-z0-9]{16,})|(?P<d>\d+)|(?P<a>[A-Za-z]+)")
 
@@ -75,19 +84,22 @@ def base_spans(text: str) -> list[Span]:
     return _base_spans(text, _stretches(text))
 
 
-def mentions(text: str) -> list[dict]:
-    """The base spans and all other candidates. ``label`` is what the text alone tells of one, if anything."""
+def mentions(text: str, values: Iterable[str] = ()) -> list[dict]:
+    """The base spans and all other candidates. ``label`` is what the text alone tells of one, if anything.
+
+    A candidate has the form of an identifier, follows a field name, or is one of the known ``values``.
+    """
     stretches = _stretches(text)
     certain = _base_spans(text, stretches)
     found = [_mention(text, start, end, kind, True) for kind, start, end in certain]
     taken = list(merged(certain))
-    for match in _matches(CANDIDATE, text, stretches):
-        start, end = match.span()
+    formed = (match.span() for match in _matches(CANDIDATE, text, stretches))
+    candidates = {(start, end) for start, end in chain(formed, _field_values(text)) if end - start >= MIN_LENGTH}
+    for start, end in sorted(candidates.union(_occurrences(text, values))):
         before = bisect_left(taken, end, key=lambda span: span.start)
-        if end - start < MIN_LENGTH or (before and taken[before - 1].end > start):
+        if before and taken[before - 1].end > start:
             continue
-        field = FIELD_NAME.search(text[max(0, start - CONTEXT_CHARACTERS) : start])
-        label = field.lastgroup if field else HARMLESS if COUNTER_EXAMPLE.fullmatch(match[0]) else None
+        label = _field_kind(text, start) or (HARMLESS if COUNTER_EXAMPLE.fullmatch(text[start:end]) else None)
         found.append(_mention(text, start, end, label, False))
     return found
 
@@ -132,6 +144,31 @@ def _matches(form: regex.Pattern, text: str, stretches: list[tuple[int, int]]) -
     return (match for start, end in stretches for match in form.finditer(text, start, end))
 
 
+def _field_kind(text: str, start: int) -> str | None:
+    """The kind that a field name states for the value at ``start``."""
+    field = FIELD_NAME.search(text[max(0, start - CONTEXT_CHARACTERS) : start])
+    return field.lastgroup if field else None
+
+
+def _field_values(text: str) -> Iterator[tuple[int, int]]:
+    """The start and end of each value after a field name, whatever its form."""
+    done = 0
+    for separator in SEPARATOR.finditer(text):
+        start = separator.end()
+        if start >= done and _field_kind(text, start) and (value := FIELD_VALUE[separator[1]].match(text, start)):
+            done = value.end()
+            yield start, done
+
+
+def _occurrences(text: str, values: Iterable[str]) -> Iterator[tuple[int, int]]:
+    """The start and end of each value, wherever it is not part of a longer word."""
+    for value in values:
+        start = -1
+        while (start := text.find(value, start + 1)) >= 0:
+            if not INSIDE_WORD.match(text, start) and not INSIDE_WORD.match(text, start + len(value)):
+                yield start, start + len(value)
+
+
 def _base_spans(text: str, stretches: list[tuple[int, int]]) -> list[Span]:
     return [
         Span(kind, *match.span())

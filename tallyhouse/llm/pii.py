@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tallyhouse.functions.expressions import named
 from tallyhouse.llm.arrays import slices_by_bytes
 from tallyhouse.llm.columns import attach, digest, whole_text
-from tallyhouse.llm.identifiers import HARMLESS, Span, masked, mentions
+from tallyhouse.llm.identifiers import HARMLESS, WORD_CHARACTER, Span, masked, mentions
 from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
@@ -50,15 +50,20 @@ def find_pii(
     known values as ``kind`` and ``value``. Discovery ends when a round finds nothing or after ``rounds``,
     because every further step from the seeds is less trustworthy.
 
+    A caller's value may have any form and length, and is marked unless it is part of a longer word. Other
+    values need six characters. One without a digit or an at sign may be an ordinary word, so it is marked
+    only where a field name such as ``password:`` precedes it.
+
     A null or empty text has no spans. Ids play no part, and repeated texts add no evidence. A tie
     between kinds goes by their names. An empty table stays empty, an input column ``pii`` is replaced,
     and all others are passed on.
     """
     prepare_workers(docs.sparkSession)
-    suspects = docs.where(_is_suspect())
+    is_suspect = _is_suspect() if seeds is None else F.lit(True)
+    suspects = docs.where(is_suspect)
     found = _spans_by_text(suspects, seeds, min_confidence, rounds)
     marked = attach(suspects, digest(whole_text()), found)
-    everything = marked.unionByName(docs.where(~_is_suspect()).withColumn("pii", F.lit(None)))
+    everything = marked.unionByName(docs.where(~is_suspect).withColumn("pii", F.lit(None)))
     return everything.withColumn("pii", F.coalesce("pii", F.array()))
 
 
@@ -115,19 +120,32 @@ def _pattern_scores(graph: DataFrame) -> DataFrame:
 
 
 def _is_suspect() -> Column:
-    """Every identifier holds a digit or an at sign, so other texts need neither Python nor a shuffle."""
-    return whole_text().rlike("[0-9@]")
+    """A text without a digit, an at sign or the separator of a field needs neither Python nor a shuffle."""
+    return whole_text().rlike("[0-9@:=]")
+
+
+def _with_seed_values(texts: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    """Add ``sought``: the seeds' values whose first word is in the text. They are joined, so they may be many."""
+    if seeds is None:
+        return texts.withColumn("sought", F.lit(None).cast("array<string>"))
+    word = rf"{WORD_CHARACTER}+|\S"
+    values = seeds.select(F.regexp_extract("value", word, 0).alias("word"), F.col("value").cast("string")).distinct()
+    words = texts.select("key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(word), 0))).alias("word"))
+    sought = lookup(words, values, "word", "inner").groupBy("key").agg(*named(sought="collect_set(value)"))
+    return lookup(texts, materialize(sought, "seed-values"), "key")
 
 
 def _spans_by_text(docs: DataFrame, seeds: DataFrame | None, min_confidence: float, rounds: int) -> DataFrame:
     """The sorted spans ``pii`` of each distinct text that has any, by its digest ``key``."""
 
     @F.arrow_udf(from_arrow_type(pa.list_(MENTION)))
-    def mentions_in(texts: pa.Array) -> pa.Array:
-        parts = (map(mentions, part.to_pylist()) for part in slices_by_bytes(texts, SLICE_BYTES))
+    def mentions_in(texts: pa.Array, sought: pa.Array) -> pa.Array:
+        values = (own.as_py() or () for own in sought)
+        parts = (map(mentions, part.to_pylist(), values) for part in slices_by_bytes(texts, SLICE_BYTES))
         return pa.concat_arrays([pa.array(list(part), pa.list_(MENTION)) for part in parts])
 
-    scanned = docs.select(digest(whole_text()).alias("key"), mentions_in(whole_text()).alias("mentions"))
+    texts = _with_seed_values(docs.select(digest(whole_text()).alias("key"), whole_text().alias("text")), seeds)
+    scanned = texts.select("key", mentions_in("text", "sought").alias("mentions"))
     seen = materialize(scanned.select("key", F.inline("mentions")).distinct(), "mentions")
     edges = materialize(seen.select(F.explode("patterns").alias("pattern"), "value").distinct(), "pattern-graph")
     labelled = seen.select(F.col("label").alias("kind"), "value")

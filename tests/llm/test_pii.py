@@ -57,7 +57,7 @@ def test_base_spans_equal_their_definition():
 
 def test_long_runs_take_linear_time():
     started = time.process_time()
-    for run in ("a", "1", "a.", "1.", "1 ", "a1", "+1", "1-a", "a@"):
+    for run in ("a", "1", "a.", "1.", "1 ", "a1", "+1", "1-a", "a@", "token="):
         mentions(run * 100_000 + "é")
     assert time.process_time() - started < 20
 
@@ -88,6 +88,32 @@ def test_a_context_of_addresses_reveals_identifiers_of_other_forms(spark):
     assert discovered(docs) == {("email", value) for value in unseen}
 
 
+def test_a_field_name_marks_a_value_of_any_form(spark):
+    expected = {
+        "password: correcthorse": "password: [SECRET]",
+        "(passwd=grüne!Wiese), passport: ABCDEFG.": "(passwd=[SECRET]), passport: [NATIONAL_ID].",
+        'secret = "battery staple" ends': 'secret = "[SECRET]" ends',
+        "token: abc123!tail": "token: [SECRET]",
+        "a password: required": "a password: [SECRET]",
+        "note: required reading": "note: required reading",
+    }
+    redacted = redact_pii(documents(spark, enumerate(expected)))
+    assert rows_of(redacted.select("doc_id", "text")) == list(enumerate(expected.values()))
+
+
+def test_a_callers_seed_of_any_form_is_marked(spark):
+    expected = {
+        "ask Ann Lee or Zoë": "ask [NAME] or [NAME]",
+        "bluebird, bluebird": "[PROJECT], [PROJECT]",
+        "bluebirds and Ann Leeds": "bluebirds and Ann Leeds",
+        None: None,
+    }
+    known = [("name", "Ann Lee"), ("name", "Zoë"), ("project", "bluebird"), ("name", ""), ("name", None)]
+    seeds = literal_table(spark, known, "kind STRING, value STRING")
+    redacted = redact_pii(documents(spark, enumerate(expected)), seeds)
+    assert rows_of(redacted.select("doc_id", "text")) == list(enumerate(expected.values()))
+
+
 def test_masking_goes_on_until_nothing_is_left():
     text = "call +1 555 010 7713 97.51.17.173 or a.1.2.3.4@example.org"
     assert masked(text, base_spans(text)) == "call [PHONE] [IP] or [EMAIL]"
