@@ -12,7 +12,17 @@ from tallyhouse.analysis.delivery import IS_LATE, QUANTILE_ACCURACY, deliveries
 from tallyhouse.cleaning.tables import IS_SCORED, clean_tables
 from tallyhouse.functions.calendar import days_between
 from tallyhouse.functions.expressions import named, ratio
-from tallyhouse.learning.training import IS_TEST, IS_TRAINING, fit, log_scale, split_by_purchase, store_model
+from tallyhouse.learning.training import (
+    IS_TEST,
+    IS_TRAINING,
+    fit,
+    load_model,
+    log_scale,
+    save_model,
+    split_by_purchase,
+    store_model,
+    store_scores,
+)
 from tallyhouse.marts.facts import with_customer
 from tallyhouse.model import DELIVERED, ORDERS, PRODUCTS, PROMISED, PURCHASED, SELLERS, WEIGHT
 from tallyhouse.operators.frames import union_all
@@ -110,8 +120,12 @@ def predict_low_reviews(staging: Tables, warehouse: Warehouse, test_from: str) -
     if model is None:
         return examples.select(*shown, *named(low_probability="CAST(NULL AS DOUBLE)"))
 
-    predictions = model.transform(examples).select(*shown, vector_to_array("probability")[1].alias("low_probability"))
-    store_model(model, ranking_scores(predictions.where(IS_TEST)), warehouse, REVIEW_MODEL)
+    # A freshly fitted model holds the session in its training summary, and a session that has ever observed
+    # metrics cannot be sent to executors. The stored model has no summary.
+    save_model(model, warehouse, REVIEW_MODEL)
+    scored = load_model(warehouse, REVIEW_MODEL).transform(examples)
+    predictions = scored.select(*shown, vector_to_array("probability")[1].alias("low_probability"))
+    store_scores(ranking_scores(predictions.where(IS_TEST)), warehouse, REVIEW_MODEL)
     return predictions
 
 

@@ -50,8 +50,18 @@ def fit(examples: DataFrame, features: Sequence[str], *estimators: Estimator) ->
 
 def store_model(model: PipelineModel, scores: DataFrame, warehouse: Warehouse, name: str) -> None:
     """Store a model as ``models/<name>`` and its one row of test scores as ``models/<name>_scores``."""
+    save_model(model, warehouse, name)
+    store_scores(scores, warehouse, name)
+
+
+def save_model(model: PipelineModel, warehouse: Warehouse, name: str) -> None:
+    """Make ``model`` the newest stored one of that name."""
     with VersionedFolder(warehouse.root / MODELS / name).new_version() as version:
         model.save(version.folder.path)
+
+
+def store_scores(scores: DataFrame, warehouse: Warehouse, name: str) -> None:
+    """Store and log the one row of test scores of the model of that name."""
     stored = warehouse.table(MODELS, f"{name}_scores").replace(scores)
     log.info("%s on held-out rows: %s", name, stored.first().asDict())
 

@@ -9,6 +9,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.learning import categories, forecast, freight, orders, queries, segments
@@ -81,6 +82,19 @@ def test_a_single_training_order_or_none(spark, warehouse, first_purchase, has_m
         assert all(0 <= value < math.inf if has_model else value is None for value in predicted)
 
 
+def test_low_reviews_are_predicted_in_a_session_that_has_observed_metrics(spark, warehouse):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    staging = staging_of(
+        spark,
+        orders=[{"order_id": name, "order_status": name, PURCHASED: "2024-01-01"} for name in ("lost", "delivered")],
+        order_reviews=[{"order_id": "lost", "review_score": "1"}, {"order_id": "delivered", "review_score": "5"}],
+    )
+    predictions = orders.predict_low_reviews(staging, warehouse, queries.TEST_FROM)
+    chances = dict(predictions.select("order_id", "low_probability").collect())
+    assert chances["delivered"] < 0.5 < chances["lost"]
+    assert warehouse.read(MODELS)[f"{orders.REVIEW_MODEL}_scores"].count() == 1
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_compact_and_settled(spark, data_root, warehouse, scale):
     customers = queries.learn_customer_segments(spark, str(data_root / scale), warehouse.root.path).toPandas()
