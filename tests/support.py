@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import io
+import random
 from collections.abc import Callable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import redirect_stdout
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import redirect_stdout, suppress
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,26 @@ def staging_of(spark: SparkSession, **tables: list[Mapping[str, str | None]]) ->
     return LazyTables(TABLES, lambda name: raw_table(spark, name, *tables.get(name, [])))
 
 
+def noise(seed: object, length: int) -> str:
+    """Made-up hexadecimal text without repeats, which takes its full length in a shuffle."""
+    return random.Random(str(seed)).randbytes(length // 2).hex()
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job and add up its shuffle files. They are watched meanwhile, as Spark removes them after use."""
+    folder = Path(spark.conf.get("spark.local.dir"))
+    earlier, sizes, finished = set(folder.rglob("shuffle_*.data")), {}, None
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job)
+        while not finished:
+            finished, _ = wait([running], timeout=0.02)
+            for file in set(folder.rglob("shuffle_*.data")) - earlier:
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+    running.result()
+    return sum(sizes.values())
+
+
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")

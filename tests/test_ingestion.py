@@ -20,6 +20,7 @@ from tallyhouse.sources.datasets import read_staging
 from tallyhouse.sources.deliveries import parse_deliveries
 from tallyhouse.sources.warehouse import LAYERS, QUALITY, STAGING
 from tests.compare import rows_of
+from tests.support import shuffled_bytes
 
 HEADER = ",".join(SELLERS.columns)
 
@@ -112,6 +113,19 @@ def test_a_large_file_is_parsed_by_many_tasks(spark, folder, tmp_path, city, nam
     assert sum(task["count"] for task in tasks) == 12_000 and max(task["count"] for task in tasks) < 3_000
 
 
+@pytest.mark.parametrize("city", ["porto, sul", "porto\nsul"])
+def test_a_packed_export_is_small_and_loads_without_moving_its_records(spark, folder, tmp_path, city):
+    columns = ["md5(string(id))", "'01409'", f"'{city}'", "'SP'"]
+    sellers = spark.range(30_000, numPartitions=1).selectExpr(*columns).toDF(*SELLERS.columns)
+    write_csv(sellers, folder / "sellers.csv", packed=True)
+    sizes = [file.stat().st_size for file in (tmp_path / "sellers.csv").glob("*.gz")]
+    assert len(sizes) == 2 and sum(sizes) < 30_000 * 25
+
+    export, loaded = read_export(folder / "sellers.csv", SELLERS), []
+    assert shuffled_bytes(spark, lambda: loaded.extend(export.rows.collect())) < 10_000
+    assert export.record_count == 30_000 and sorted(loaded) == sorted(sellers.collect())
+
+
 def test_a_file_that_ends_inside_a_quote_is_a_mismatch(folder, warehouse, any_block_size):
     (folder / "sellers.csv").write_text(f'{HEADER}\ngood,1,porto,SP\nbad,1,"porto,SP\n' + "lost,1,porto,SP\n" * 9)
     assert ("sellers", 2, 1, "MISMATCH") in rows_of(load_staging(folder.path, warehouse).rows)
