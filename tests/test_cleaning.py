@@ -7,16 +7,17 @@ from datetime import datetime
 from decimal import Decimal
 
 from tallyhouse.cleaning.cascade import cascade
-from tallyhouse.cleaning.duplicates import counted_leads, surplus_rows
+from tallyhouse.cleaning.duplicates import counted_leads, set_aside, surplus_rows
 from tallyhouse.cleaning.quarantine import invalid_payments, invalid_products, restored
 from tallyhouse.cleaning.tables import PREDECESSORS, clean_table, validity_flag
-from tallyhouse.model import MEASURES, MILESTONES, ORDER_ITEMS, TABLES
+from tallyhouse.model import CUSTOMERS, MEASURES, MILESTONES, ORDER_ITEMS, ORDERS, TABLES
+from tallyhouse.operators import sieves
 from tallyhouse.quality.builtin import BUILTIN_RULES
 from tallyhouse.quality.engine import evaluate
 from tallyhouse.sources.datasets import read_staging
 from tallyhouse.sources.scratch import materialize
 from tests.compare import rows_of
-from tests.support import raw_table
+from tests.support import noise, raw_table, shuffled_bytes, staging_of
 
 
 def cleaned_milestones(spark, *days):
@@ -76,3 +77,26 @@ def test_the_cascade_loses_no_row_and_leaves_nothing_to_remove(spark, data_root)
     assert {row.reason for row in removed.collect()} == {"invalid", "duplicate", "orphan"}
     assert evaluate(spark, outcome.kept, BUILTIN_RULES).where("status = 'FAIL'").collect() == []
     assert cascade(spark, outcome.kept).removed.collect() == []
+
+
+def test_the_cascade_leaves_sound_rows_where_they_lie(spark):
+    customers = [dict.fromkeys(CUSTOMERS.columns, f"c{n}") | {"customer_city": noise(n, 4_000)} for n in range(500)]
+    orders = [dict.fromkeys(ORDERS.columns, f"o{n}") | {"customer_id": f"c{n}"} for n in range(501)]
+    staging = staging_of(spark, customers=[*customers, customers[7]], orders=orders)
+    staging = {**staging, "customers": materialize(staging["customers"], "test")}
+
+    def check():
+        outcome = cascade(spark, staging)
+        removed = outcome.removed.select("record_identifier", "reason")
+        assert rows_of(removed) == [("c7", "duplicate"), ("o500", "orphan")]
+        assert rows_of(outcome.kept["customers"]) == sorted(tuple(row.values()) for row in customers)
+
+    assert 0 < shuffled_bytes(spark, check) < 500 * 4_000 / 4
+
+
+def test_an_overfull_sieve_only_sets_more_rows_aside(spark, monkeypatch):
+    monkeypatch.setattr(sieves, "MAX_WORDS", 1)
+    raw = raw_table(spark, "customers", *({"customer_id": str(n % 200)} for n in range(220)), {}, {})
+    single, suspects = (part.collect() for part in set_aside(raw, CUSTOMERS))
+    assert Counter(single + suspects) == Counter(raw.collect())
+    assert len(suspects) > 42 and single and all(int(row.customer_id) >= 20 for row in single)
