@@ -146,3 +146,9 @@ def test_parallel_jobs_all_finish_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda number: finished.append(6 // number), [0, 1, 2])
     assert sorted(finished) == [3, 6]
+
+
+def test_stored_ids_take_less_room_than_their_text(spark, folder, tmp_path):
+    ids = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS key")
+    assert rows_of(Table(folder).replace(ids)) == rows_of(ids)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 0.6 * 32 * 20_000
