@@ -19,9 +19,10 @@ from tallyhouse.quality.queries import dq_rule_drift
 from tallyhouse.quality.report import REPORT_FILE, report_lines
 from tallyhouse.quality.rules import Dimension, Severity, foreign_key, not_null, unique, valid
 from tallyhouse.quality.spellings import spelling_variants
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import QUALITY
 from tests.compare import later_export, rows_of, specified_rows
-from tests.support import staging_of
+from tests.support import noise, shuffled_bytes, staging_of
 
 
 def verdicts(spark, tables, *rules):
@@ -154,3 +155,11 @@ def test_a_lost_and_a_doubled_day_stand_out_but_quiet_weekends_do_not(spark):
         ("t", days[56], 0, 100, "gap"),
         ("t", days[64], 200, 100, "surge"),
     ]
+
+
+def test_a_key_of_several_texts_is_shuffled_only_where_it_may_repeat(spark, as_if_huge):
+    keys = [(noise(n, 4_000), "1") for n in range(500)]
+    keys += [keys[0], keys[0], keys[1], ("a", None), (None, "a"), (None, None), (None, None)]
+    tables, found = {"t": materialize(literal_table(spark, keys, "one STRING, two STRING"), "test")}, []
+    moved = shuffled_bytes(spark, lambda: found.extend(verdicts(spark, tables, unique("t", "one", "two"))))
+    assert found == [(507, 3, "FAIL")] and 0 < moved < 500 * 4_000 / 4
