@@ -8,18 +8,19 @@ from datetime import datetime
 import pytest
 
 from tallyhouse.cleaning.tables import clean_tables
+from tallyhouse.marts import core
 from tallyhouse.marts.core import marts_of
 from tallyhouse.marts.facts import order_facts
 from tallyhouse.model import ORDERS, PURCHASED
 from tallyhouse.operators.frames import literal_table
-from tallyhouse.plans.stages import build_clean_layer
+from tallyhouse.plans.stages import build_clean_layer, publish_stored_marts
 from tallyhouse.reconciliation import queries
 from tallyhouse.reconciliation.exports import changes_between
 from tallyhouse.reconciliation.gates import GateError, baseline_checks, baseline_table
 from tallyhouse.reconciliation.layers import volumes
 from tallyhouse.reporting.pages import customer_detail, monthly_trend, top_customers
 from tallyhouse.sources.datasets import read_staging
-from tallyhouse.sources.warehouse import CLEAN, QUALITY
+from tallyhouse.sources.warehouse import ANALYTICS, CLEAN, QUALITY
 from tests.compare import rows_of
 from tests.support import raw_table, staging_of
 
@@ -139,3 +140,20 @@ def test_changes_between_two_exports(spark):
         ("removed", None, 1),
         ("unchanged", None, 1),
     ]
+
+
+def test_a_publication_joins_customers_to_orders_once(spark, warehouse, monkeypatch):
+    holders = [("c1", "twice"), ("c2", "twice"), ("c2", "once"), ("c3", None), ("c4", "no id"), ("c5", "never")]
+    placed = [("o1", "c1"), ("o2", "c2"), ("o2", "c2"), ("o3", "c3"), ("o4", "c3"), (None, "c4"), ("o5", None)]
+    staging = staging_of(
+        spark,
+        customers=[{"customer_id": customer, "customer_unique_id": person} for customer, person in holders],
+        orders=[{"order_id": order, "customer_id": customer} for order, customer in placed],
+    )
+    expected = marts_of(staging)["v_order_kpis"].first()
+    assert (expected.total_customers, expected.repeat_customers) == (3, 1)
+
+    monkeypatch.setattr(core, "person_counts", lambda *_: pytest.fail("customers and orders are joined again"))
+    build_clean_layer(staging, warehouse)
+    publish_stored_marts(warehouse)
+    assert warehouse.read(ANALYTICS)["v_order_kpis"].collect() == [expected]
