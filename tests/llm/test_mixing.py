@@ -9,10 +9,15 @@ from itertools import cycle
 import numpy as np
 import pytest
 
+from tallyhouse.llm import mixing
 from tallyhouse.llm.mixing import apply_mix, pivot, plan_mix
 from tallyhouse.llm.queries import source_mix
+from tallyhouse.operators.frames import literal_table
+from tallyhouse.session import session_settings
+from tallyhouse.sources.scratch import materialize
 from tests.compare import rows_of
 from tests.llm.support import assert_clashes_survive, documents, stored, with_clashes
+from tests.support import noise, shuffled_bytes
 
 
 def reshared_targets(sizes: Counter) -> dict:
@@ -83,3 +88,19 @@ def test_the_report(spark, sample_dir):
     docs = stored(sample_dir, "documents")
     assert_meets_targets(plan, {doc["doc_id"]: (doc["source"], len(doc["text"].split())) for doc in docs})
     assert all(row.taken == row.size * row.copies for row in plan)
+
+
+@pytest.mark.parametrize("listed_sources", [3, 10])
+def test_a_large_plan_moves_only_the_texts_with_unusual_copies(spark, monkeypatch, listed_sources):
+    monkeypatch.setattr(mixing, "MAX_LISTED_SOURCES", listed_sources)
+    rows = [(n, ("dropped", None, "doubled")[n % 3], noise(n, 4_000)) for n in range(600)]
+    copies = {(n, source): n % 3 + (n % 20 == 0) for n, source, _ in rows} | {(None, None): 3, (1, "small"): 2}
+    rows += [rows[2], (None, None, "no id"), (1, "small", "same id"), (700, "doubled", "not planned")]
+    docs = materialize(literal_table(spark, rows, "doc_id BIGINT, source STRING, text STRING"), "test")
+    plan = literal_table(spark, [(*key, n) for key, n in copies.items()], "doc_id BIGINT, source STRING, copies INT")
+
+    mixed = Counter()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = shuffled_bytes(spark, lambda: mixed.update(map(tuple, apply_mix(docs, plan).collect())))
+    assert 0 < moved < 600 * 4_000 / 4
+    assert mixed == Counter(row for row in rows for _ in range(copies.get(row[:2], 0)))
