@@ -11,10 +11,12 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tallyhouse.llm import routing
 from tallyhouse.llm.bm25 import K1, B, Bm25Index
 from tallyhouse.llm.packing import pack_sequences
 from tallyhouse.llm.queries import PACKING_VOCABULARY, packed_pieces
 from tallyhouse.llm.tokens import tokenizer_file
+from tallyhouse.llm.workers import prepare_workers
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, with_clashes
 
 
@@ -100,6 +102,16 @@ def test_relatives_share_a_shard_although_common_words_join_all_texts(spark, pat
     assert sum(shard_of[n] != shard_of[n + 1] for n in range(0, 400, 2)) < len(sizes)
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_common_words_are_counted_exactly_from_the_sets_of_words(spark, parts):
+    prepare_workers(spark)
+    limit = routing.COMMON_DOCUMENTS
+    rows = [(n, f"{prose(n, 5)} {'often Often! ' * (n <= limit)} {'less less ' * (n < limit)}") for n in range(60)]
+    texts = routing._word_sets(documents(spark, [*rows, (60, "")]).withColumnRenamed("doc_id", "key"))
+    expected = routing._word_hashes(routing._distinct_words(pa.array(["often"])))
+    assert routing._common_words(texts, len(rows), parts).to_pylist() == expected.tolist()
+
+
 def test_a_hot_text_is_spread_over_shards(spark, path):
     docs = documents(spark, [(doc_id, prose(0, 80)) for doc_id in range(400)])
     shards = Counter(row.sequence_id >> 32 for row in pack_sequences(docs, path, shard_bytes=50_000).collect())

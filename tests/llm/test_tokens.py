@@ -77,3 +77,41 @@ def test_the_report(spark, sample_dir):
         for doc, ids in zip(docs, encoded, strict=True)
     )
     assert "Exchange" not in plan_of(report)
+
+
+def test_a_word_reaches_the_model_once_whatever_mark_follows_it(monkeypatch):
+    path, words = tokenizer_file("byte_bpe_50k.json"), prose(4, 500, "abcdeéñßжλ").split()
+    text = "".join(f" {word}{mark}" for mark in ("", ".", ",", "!", "?", ":") for word in words)
+    encoder, seen, told_apart = Encoder(path), [], Encoder._told_apart
+
+    def watched(self, runs, pieces):
+        seen.extend(pieces.to_pylist())
+        return told_apart(self, runs, pieces)
+
+    monkeypatch.setattr(Encoder, "_told_apart", watched)
+    assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(path, [text])[0]
+    stems = [stem for piece in seen if (stem := piece.rstrip(".,!?:"))[-1].isascii()]
+    assert len(stems) == len(set(stems)) > 100
+
+
+def test_pieces_with_the_same_ends_are_told_apart():
+    path = tokenizer_file("byte_bpe_50k.json")
+    encoder = Encoder(path)
+    for middle in ("one", "two", "one", "six"):
+        text = f"a beginning{middle}andthesameend"
+        assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(path, [text])[0]
+
+
+@pytest.mark.parametrize("added", ["abc", "b.c", "<a1>"])
+def test_added_tokens_inside_words_are_kept(tmp_path, added):
+    tokenizer, path = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), str(tmp_path / "added.json")
+    tokenizer.add_tokens([added])
+    tokenizer.save(path)
+    text = f"{prose(5, 200, 'abc')} x{added}y {added}"
+    assert Encoder(path).encode(pa.array([text]))[0].tolist() == library_ids(path, [text])[0]
+
+
+def test_every_early_code_point_is_encoded_like_the_library_does():
+    path = tokenizer_file("byte_bpe_50k.json")
+    text = "".join(f" a{one}b {one}{one} the{one}s" for one in map(chr, range(0x600)))
+    assert Encoder(path, 1000).encode(pa.array([text]))[0].tolist() == library_ids(path, [text])[0]
