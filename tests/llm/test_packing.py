@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -11,11 +12,11 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tallyhouse.llm import routing
-from tallyhouse.llm.bm25 import K1, B, Bm25Index
+from tallyhouse.llm import arrays, bm25, packing, routing
+from tallyhouse.llm.bm25 import K1, B, Bm25Index, count_pairs, split_terms
 from tallyhouse.llm.packing import pack_sequences
 from tallyhouse.llm.queries import PACKING_VOCABULARY, packed_pieces
-from tallyhouse.llm.tokens import tokenizer_file
+from tallyhouse.llm.tokens import Encoder, tokenizer_file
 from tallyhouse.llm.workers import prepare_workers
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, with_clashes
 
@@ -56,6 +57,73 @@ def test_a_neighbour_that_shares_only_a_weak_term_is_still_found():
     assert found == [1, 2, 3]
 
 
+def test_a_seed_with_a_clear_best_neighbour_needs_no_search_of_its_own(monkeypatch):
+    index = Bm25Index(pa.array([f"the {prose(n // 2, 20)} {prose(1000 + n, 5)}" for n in range(200)]))
+    monkeypatch.setattr(index, "_sparse_scores", lambda *_: pytest.fail("postings were read for a single seed"))
+    assert [next(index.neighbours(n, np.arange(200) != n)) for n in range(200)] == [n ^ 1 for n in range(200)]
+
+
+def test_an_index_too_large_to_score_in_one_go_ranks_alike(monkeypatch):
+    texts = pa.array([*(prose(n % 170, 5 + n % 170, "abc") for n in range(200)), "", "alone"])
+    monkeypatch.setattr(bm25, "PAIRS_PER_STEP", 100)
+    in_one_go = Bm25Index(texts)
+    monkeypatch.setattr(bm25, "ALL_SCORES_BYTES", 1000)
+    one_by_one = Bm25Index(texts)
+    assert in_one_go._all_scores is not None and one_by_one._all_scores is None
+    for seed in range(len(texts)):
+        is_unused = np.arange(len(texts)) % 7 != seed % 7
+        assert list(in_one_go.neighbours(seed, is_unused)) == list(one_by_one.neighbours(seed, is_unused))
+
+
+def test_a_shard_splits_each_distinct_word_into_terms_once(path, monkeypatch):
+    texts, split, slices_by_bytes = [f"{prose(0, 300)} {prose(n, 1)}" for n in range(1, 51)], [], bm25.slices_by_bytes
+
+    def watched(strings, size):
+        split.extend(strings.to_pylist())
+        return slices_by_bytes(strings, size)
+
+    monkeypatch.setattr(bm25, "slices_by_bytes", watched)
+    shard = pa.table({"doc_id": range(50), "text": texts, "copy": pa.nulls(50, pa.int64())})
+    packing._pack_shard(0, shard, Encoder(path), 1024, 0)
+    assert sorted(" ".join(split).split()) == sorted(set(" ".join(texts).split()))
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_texts_in_parts_have_the_ids_and_terms_of_whole_texts(name, monkeypatch):
+    monkeypatch.setattr(bm25, "SLICE_BYTES", 300)
+    encoder = Encoder(tokenizer_file(name), 97)
+    odd = [*(text or "" for text in ODD_TEXTS), "-- (Word), ... a.b\x0bword\x0c!", prose(1, 500, "aB.")]
+    for texts in (odd, [""], [" ", "\n"], []):
+        whole = pa.array(["not part of it", *texts])[1:]
+        in_parts = encoder.split(whole)
+        found = arrays.joined(in_parts, *encoder.encode(in_parts.values.dictionary))
+        assert [values.tolist() for values in found] == [values.tolist() for values in encoder.encode(whole)]
+
+        words = [(n, word.decode()) for n, text in enumerate(texts) for word in text.encode().split()]
+        expected = [(n, "".join(one.lower()[0] for one in word.strip(string.punctuation))) for n, word in words]
+        for owners, numbers, terms in map(split_terms, (whole, in_parts)):
+            assert list(zip(owners.tolist(), terms.take(numbers).to_pylist(), strict=True)) == expected
+            assert terms.to_pylist() == list(dict.fromkeys(term for _, term in expected))
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_strings_are_numbered_as_arrow_numbers_them(monkeypatch, hashes_collide):
+    monkeypatch.setattr(arrays, "KEYS_PER_STEP", 50)
+    if hashes_collide:
+        monkeypatch.setattr(arrays, "scramble", np.zeros_like)
+    alike = ["x" * size + end for size in range(20) for end in ("", "\x00", "y", "ÿ")]
+    for strings in ([*alike, *prose(0, 500, "ab").split(), *reversed(alike)], [""], []):
+        sliced = pa.array(["not part of it", *strings])[1:]
+        assert arrays.dictionary_encoded(sliced).equals(sliced.dictionary_encode())
+
+
+@pytest.mark.parametrize("largest", [(0, 0), (2**15 - 1, 2**16 - 1), (2**16 - 1, 2**16 - 1), (2**31 - 1, 2**31 - 1)])
+def test_pairs_are_counted_whatever_their_width(largest):
+    pairs = [largest, (0, largest[1]), (largest[0], 0), (0, 0), largest]
+    first, second, counts = count_pairs(*np.array(pairs, np.int32).T)
+    assert list(zip(zip(first, second, strict=True), counts, strict=True)) == sorted(Counter(pairs).items())
+
+
 def test_odd_rows_come_back_exactly(spark, path, ids_of):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), *[(50, prose(0, 9))] * 3, (51, prose(1, 30_000))]
     rows += [(100 + seed, prose(seed % 7, 20)) for seed in range(60)]
@@ -112,6 +180,26 @@ def test_common_words_are_counted_exactly_from_the_sets_of_words(spark, parts):
     assert routing._common_words(texts, len(rows), parts).to_pylist() == expected.tolist()
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_repeated_bands_are_found_within_and_across_batches(spark, parts):
+    prepare_workers(spark)
+    chance = np.random.default_rng(0)
+    hashes = chance.integers(-(2**63), 2**63, 2000)
+    rows = [(key, chance.choice(hashes, routing.BANDS).tolist()) for key in hashes[:60].tolist()]
+    signed = spark.createDataFrame(rows, "key BIGINT, bands ARRAY<BIGINT>").repartition(3)
+    counts = Counter(band for _, bands in rows for band in bands)
+    expected = sorted((key, band) for key, bands in rows for band in bands if counts[band] > 1)
+    assert sorted(map(tuple, routing._repeated_bands(signed, parts).collect())) == expected
+
+
+def test_the_holders_of_a_hot_band_are_spread_over_parts():
+    keys = np.random.default_rng(0).integers(-(2**63), 2**63, 1000)
+    copies = pa.record_batch({"key": keys, "bands": [list(range(routing.BANDS))] * len(keys)})
+    dealt = routing._holders_by_part(copies, 20)
+    sizes = [len(holders) // routing.HOLDER.itemsize for holders in dealt["holders"].to_pylist()]
+    assert sum(sizes) == routing.BANDS * len(keys) and max(sizes) < 0.1 * sum(sizes)
+
+
 def test_a_hot_text_is_spread_over_shards(spark, path):
     docs = documents(spark, [(doc_id, prose(0, 80)) for doc_id in range(400)])
     shards = Counter(row.sequence_id >> 32 for row in pack_sequences(docs, path, shard_bytes=50_000).collect())
