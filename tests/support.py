@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import io
 import random
+import re
+from collections import Counter
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import redirect_stdout, suppress
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyhouse.model import TABLES
 from tallyhouse.operators.frames import literal_table
@@ -65,6 +68,15 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def scans_while_writing(job: Callable[[], object]) -> Counter[str]:
+    """Run a job and count, by folder, the Parquet scans of all that it writes. Reading only footers is no scan."""
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        job()
+    plans = [plan_of(call.args[0]._df) for call in write.call_args_list]
+    steps = [step for plan in plans for step in plan.split("\n\n") if "PushedAggregation: [COUNT" not in step]
+    return Counter(folder for step in steps for folder in re.findall(r"Location: .*\[file:(.*)\]", step))
+
+
 def check_selected_names(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
     """Run ``check`` for the ``name`` of every selected test of a class, several at a time.
 
