@@ -6,7 +6,7 @@ key; *orphan* rows point to a parent that was never there or has just left. The
 cycle, so settling parents before their children reaches the fixed point in a single sweep.
 
 Repeated keys and lost parents are found from the key columns alone. Only the rows that they may
-concern are shuffled whole.
+concern are shuffled whole. The scan that sets those rows aside takes the invalid ones along.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from tallyhouse.sources.datasets import Tables
 from tallyhouse.sources.scratch import materialize
 
 REASONS = ("invalid", "duplicate", "orphan")
+IS_INVALID = "_is_invalid"
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,15 @@ class Cascade:
 
 def cascade(spark: SparkSession, staging: Tables) -> Cascade:
     """Split staging into the rows that a strict layer keeps and records of those that it removes."""
-    suspects, leads, kept, lost = {}, {}, {}, {}
+    faulty, suspects, leads, kept, lost = {}, {}, {}, {}, {}
 
     def settle(name: str) -> None:
         spec, references = TABLES[name], [rule for rule in REFERENTIAL_RULES if rule.table == name]
         lost_values = {rule.rule_id: lost[rule.parent].toDF(rule.column) for rule in references}
-        sound, suspects[name] = set_aside(staging[name].where(_validity(name)), spec, *lost_values.values())
+        rows = staging[name].selectExpr(*spec.columns, f"NOT ({_validity(name)}) AS {IS_INVALID}")
+        sound, aside = set_aside(rows, spec, *lost_values.values(), fault=IS_INVALID)
+        faulty[name] = aside.where(IS_INVALID).drop(IS_INVALID)
+        suspects[name] = aside.where(f"NOT {IS_INVALID}").drop(IS_INVALID)
         judged = _with_lost_parents(counted_leads(suspects[name], spec), lost_values, suspects[name])
         leads[name] = materialize(judged, "cascade")
         kept[name] = sound.union(leads[name].where("NOT is_orphan").select(spec.columns))
@@ -62,7 +66,7 @@ def cascade(spark: SparkSession, staging: Tables) -> Cascade:
         order.done(*ready)
 
     invalid = [
-        _records(failing_rows(staging, name, SEVERE_VALUE_RULES), name, "invalid")
+        _records(failing_rows(faulty, name, SEVERE_VALUE_RULES), name, "invalid")
         for name in tables_of(SEVERE_VALUE_RULES)
     ]
     duplicate = surplus_rows(suspects, leads).selectExpr(

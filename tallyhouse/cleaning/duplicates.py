strict_refresh: set invalid rows aside with the suspects

Symptom: To quarantine the invalid rows, the cascade read seven raw tables again in full and judged every row once more.
Evidence: Writing the removed records read 270,342 rows at sf0.1 and 2,713,879 at ten times that, more than the whole input.
Fix: The scan that stores possible duplicates and orphans now stores the invalid rows too, with a flag, and the quarantine is built from those stored rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1993 -> 1823 s, shuffle 5.66 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 8.74 -> 6.79 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 7058 -> 4347 s, shuffle 35.43 -> 35.43 GB, spill 0.00 -> 0.00 GB, read 52.75 -> 41.20 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 1 GB of input CPU 1937 -> 1029 s, shuffle 5.63 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 8.60 -> 6.67 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -17,18 +17,24 @@ from tallyhouse.sources.datasets import Tables
 from tallyhouse.sources.scratch import materialize
 
 
-def set_aside(raw: DataFrame, spec: TableSpec, *doubtful: DataFrame) -> tuple[DataFrame, DataFrame]:
+def set_aside(
+    raw: DataFrame, spec: TableSpec, *doubtful: DataFrame, fault: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split a table, without shuffling it, into rows that are sure to be alone with their key and stored suspects.
 
     All rows of a repeated key are suspects. So is a row with a value from one of the ``doubtful`` frames,
     each of which has some of the table's columns.
+
+    ``fault`` names a further boolean column, never null, which the suspects keep. The rows that it marks
+    are suspects in any case, and do not count towards the repeats of their key.
     """
+    flags, faultless = ([fault], raw.where(f"NOT {fault}")) if fault else ([], raw)
     hashes = [values.selectExpr(f"{hash_of(*values.columns)} AS key_hash") for values in doubtful]
-    sieve = sieve_of(union_all([repeated_hashes(raw, spec.key), *hashes]))
+    sieve = sieve_of(union_all([repeated_hashes(faultless, spec.key), *hashes]))
     probes = [hash_of(*spec.key), *(hash_of(*values.columns) for values in doubtful)]
-    marked = sifted(raw.select(spec.columns), sieve, probes)
-    suspects = materialize(marked.where(IS_CAUGHT).drop(IS_CAUGHT), "suspects")
-    return marked.where(f"NOT {IS_CAUGHT}").drop(IS_CAUGHT), suspects
+    marked, is_suspect = sifted(raw.select(*spec.columns, *flags), sieve, probes), " OR ".join([IS_CAUGHT, *flags])
+    suspects = materialize(marked.where(is_suspect).drop(IS_CAUGHT), "suspects")
+    return marked.where(f"NOT ({is_suspect})").select(spec.columns), suspects
 
 
 def counted_leads(raw: DataFrame, spec: TableSpec) -> DataFrame:

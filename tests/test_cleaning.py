@@ -100,3 +100,24 @@ def test_an_overfull_sieve_only_sets_more_rows_aside(spark, monkeypatch):
     single, suspects = (part.collect() for part in set_aside(raw, CUSTOMERS))
     assert Counter(single + suspects) == Counter(raw.collect())
     assert len(suspects) > 42 and single and all(int(row.customer_id) >= 20 for row in single)
+
+
+def test_the_cascade_lists_what_it_removed_without_reading_staging_again(spark):
+    valid, other = (dict.fromkeys(CUSTOMERS.columns, name) for name in ("c1", "c2"))
+    customers = [valid, valid, valid | {"customer_city": None}, other | {"customer_state": None}, {}, {}]
+    orders = [dict.fromkeys(ORDERS.columns, f"o{n}") | {"customer_id": f"c{n}"} for n in (1, 2)]
+    staging = dict(staging_of(spark, customers=customers, orders=[*orders, orders[0] | {"customer_id": None}]))
+    stored = {name: materialize(staging[name], "test") for name in ("customers", "orders")}
+
+    outcome = cascade(spark, staging | stored)
+    removed = outcome.removed.selectExpr("record_identifier", "reason", "rule_ids[0]").collect()
+    assert Counter(map(tuple, removed)) == {
+        ("c1", "duplicate", "UNIQ-customers"): 1,
+        ("c1", "invalid", "COMP-customers-customer_city"): 1,
+        ("c2", "invalid", "COMP-customers-customer_state"): 1,
+        (None, "invalid", "COMP-customers-customer_id"): 2,
+        ("o1", "invalid", "COMP-orders-customer_id"): 1,
+        ("o2", "orphan", "REF-orders-customers"): 1,
+    }
+    assert [row.asDict() for name in stored for row in outcome.kept[name].collect()] == [valid, orders[0]]
+    assert all(set(outcome.removed.inputFiles()).isdisjoint(rows.inputFiles()) for rows in stored.values())
